@@ -62,9 +62,13 @@ class Marketplace:
         self.spark = spark
         self.data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return join_path(self.data_dir, f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, repeats included."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(join_path(self.data_dir, f"{name}.parquet"))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def orders(self, *fields: str, where: Column | None = None) -> DataFrame:
         """One row per order."""

@@ -40,13 +40,14 @@ def product_category_imputation(
     lake = Lake.at(spark, lake_root)
     products = Marketplace(spark, data_dir).table("shop_products").distinct()
     dealt = with_running(products, [], [_CATEGORY, "product_id"], position=running_count())
-    dealt = pin(dealt.withColumn("fold", F.col("position") % folds))
+    # Products without a category form one more fold, whose model learns from every example.
+    dealt = pin(dealt.withColumn("fold", F.when(F.isnull(_CATEGORY), folds).otherwise(F.col("position") % folds)))
 
     def score_fold(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold
         return _predict(dealt.where(~in_fold).dropna(subset=_CATEGORY), dealt.where(in_fold))
 
-    scored = pin(stack(side_by_side(spark, score_fold, range(folds))))
+    scored = pin(stack(side_by_side(spark, score_fold, range(folds + 1))))
     publish_gold_table(scored.where(F.isnull(_CATEGORY)).drop(_CATEGORY), lake, "category_suggestions")
     accuracy = scored.agg(F.avg((F.col("predicted_category") == F.col(_CATEGORY)).cast("int"))).first()[0]
     training.report(spark, lake.models("product_categories"), held_out_accuracy=accuracy)

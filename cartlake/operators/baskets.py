@@ -99,14 +99,18 @@ def _outside_largest_basket(members: DataFrame, largest: DataFrame) -> DataFrame
 
 def _tiled_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair left rows `a` with right rows `b` of their basket, cutting a large basket into tiles for many tasks."""
-    grids = right.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_ITEMS).alias("tiles"))
 
-    def placed(rows: DataFrame, name: str, own_axis: str, other_axis: str) -> DataFrame:
+    def strips(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_ITEMS).alias(f"{side}_strips"))
+
+    grids = strips(left, "a").join(strips(right, "b"), "basket")
+
+    def placed(rows: DataFrame, side: str, other: str) -> DataFrame:
         return lookup(rows, grids, "basket", "inner").select(
             "basket",
-            F.pmod(F.xxhash64("item"), "tiles").alias(own_axis),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other_axis),
-            F.struct(*rows.drop("basket").columns).alias(name),
+            F.pmod(F.xxhash64("item"), f"{side}_strips").alias(f"{side}_strip"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip"),
+            F.struct(*rows.drop("basket").columns).alias(side),
         )
 
-    return placed(left, "a", "row", "column").join(placed(right, "b", "column", "row"), ["basket", "row", "column"])
+    return placed(left, "a", "b").join(placed(right, "b", "a"), ["basket", "a_strip", "b_strip"])

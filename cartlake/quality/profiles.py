@@ -66,12 +66,7 @@ def infer_column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     Every value counts, so one odd value changes the type. `loses_leading_zeros` warns of integer columns,
     such as zip prefixes, that must be declared as text.
     """
-    seen = stack(
-        frame.agg(F.array(*(F.bit_or(_look(frame[n])) for n in range(len(frame.columns)))).alias("looks"))
-        .select(F.lit(table).alias("table_name"), F.posexplode("looks").alias("index", "looks"))
-        .withColumn("column_name", F.get(F.lit(frame.columns), "index"))
-        for table, frame in tables.items()
-    )
+    seen = stack(_looks_per_column(frame).withColumn("table_name", F.lit(table)) for table, frame in tables.items())
     looks = F.col("looks")
     inferred = (
         F.when(looks < _DOUBLE, "integer")
@@ -107,6 +102,14 @@ def _name(column_number: int, table: str, column: StructField) -> Column:
     )
 
 
+def _looks_per_column(frame: DataFrame) -> DataFrame:
+    # A header may hold any text, so the columns are addressed by position.
+    positions = [f"c{index}" for index in range(len(frame.columns))]
+    looks = frame.toDF(*positions).agg(F.array(*(F.bit_or(_look(F.col(name))) for name in positions)).alias("all"))
+    per_column = looks.select(F.posexplode("all").alias("index", "looks"))
+    return per_column.withColumn("column_name", F.get(F.lit(frame.columns), "index"))
+
+
 def _look(text: Column) -> Column:
     return (
         F.when(text.rlike(r"\A0\d+\z"), _ZERO_PADDED)

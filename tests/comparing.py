@@ -1,7 +1,9 @@
 """Comparing a job's result with the same result worked out by DuckDB or by hand."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,13 @@ def assert_matches_definition(result: DataFrame, job: Callable, data_dir: str) -
     assert_rows(result.select(defined.columns), defined.fetchall())
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as text; after an action on the frame, as it was really run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def sort_key(row: tuple) -> list:
         return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
