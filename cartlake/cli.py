@@ -15,7 +15,7 @@ from cartlake.operators.stacking import row_counts
 from cartlake.plans.bronze import Bronze, load_typed_tables
 from cartlake.plans.full_run import LakeRun
 from cartlake.plans.loading import load_payment_lines, load_translations
-from cartlake.quality.profiles import infer_column_types
+from cartlake.quality.inference import infer_column_types
 from cartlake.schemas import SCHEMAS
 from cartlake.session import build_session
 from cartlake.sources.csv_files import preview_csv

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
 from cartlake.models import training
-from cartlake.operators.running import running_count, with_running
+from cartlake.operators.running import running_sum, with_running
 from cartlake.operators.stacking import stack
 from cartlake.plans.gold import publish_gold_table
 from cartlake.session import side_by_side
@@ -33,15 +33,15 @@ def product_category_imputation(
 ) -> DataFrame:
     """Predict a category for every product, and publish `gold.category_suggestions` for those without one.
 
-    Each category's products are dealt out evenly to folds, and a fold is scored by a Gaussian naive Bayes
-    model that learned from the others. No product is scored by a model that saw it, so a prediction that
-    differs from the product's own category is worth a second look.
+    The categorized products are dealt out evenly to folds, and each fold is scored by a Gaussian naive Bayes
+    model that learned from the others. A product's own category has no bearing on its prediction, so one
+    that differs from it is worth a second look.
     """
     lake = Lake.at(spark, lake_root)
     products = Marketplace(spark, data_dir).table("shop_products").distinct()
-    dealt = with_running(products, [], [_CATEGORY, "product_id"], position=running_count())
+    dealt = with_running(products, [], ["product_id"], example=running_sum(F.isnotnull(_CATEGORY).cast("int")))
     # Products without a category form one more fold, whose model learns from every example.
-    dealt = pin(dealt.withColumn("fold", F.when(F.isnull(_CATEGORY), folds).otherwise(F.col("position") % folds)))
+    dealt = pin(dealt.withColumn("fold", F.when(F.isnull(_CATEGORY), folds).otherwise(F.col("example") % folds)))
 
     def score_fold(fold: int) -> DataFrame:
         in_fold = F.col("fold") == fold

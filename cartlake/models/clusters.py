@@ -39,7 +39,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     """
     buyers = buyer_measures(Marketplace(spark, data_dir))
     logs = {f"scaled_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES}
-    spreads = buyers.agg(*map(F.stddev_pop, logs.values())).first()
+    # Floating-point error can give a constant measure a tiny spread, so the extremes decide whether it has one.
+    spreads = buyers.agg(*(F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in logs.values())).first()
     points = buyers.withColumns(
         {axis: value / spread if spread else F.lit(0.0) for (axis, value), spread in zip(logs.items(), spreads)}
     )

@@ -4,12 +4,17 @@ from collections import Counter
 from collections.abc import Iterable
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import format_time, parse_time
 
 
+def by_position(frame: DataFrame) -> DataFrame:
+    """Name the columns `c0`, `c1`, ..., which is how to address those whose names repeat or hold odd characters."""
+    return frame.toDF(*(f"c{position}" for position in range(len(frame.columns))))
+
+
 def repeated_names(names: Iterable[str]) -> set[str]:
     """The names that occur more than once, lower-cased because Spark ignores case in column names."""
     return {name for name, count in Counter(map(str.lower, names)).items() if count > 1}
@@ -24,8 +29,9 @@ def drop_repeated_columns(frame: DataFrame, keep: Literal["none", "first"] = "no
         raise ValueError(f"keep must be 'none' or 'first', not {keep!r}")
     names = [name.lower() for name in frame.columns]
     repeated = repeated_names(names)
-    by_position = frame.toDF(*(f"c{position}" for position in range(len(names))))
-    return by_position.select(
+    if not repeated:
+        return frame
+    return by_position(frame).select(
         *(
             F.col(f"c{position}").alias(frame.columns[position])
             for position, name in enumerate(names)
@@ -34,6 +40,15 @@ def drop_repeated_columns(frame: DataFrame, keep: Literal["none", "first"] = "no
     )
 
 
+def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters will use.
+
+    Spark moves a filter below a projection by copying the expressions that it mentions, and then evaluates
+    every copy. It does not look through a generator, so these columns are computed once per row.
+    """
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def parse_times(frame: DataFrame, columns: Iterable[str], *, strict: bool = False) -> DataFrame:
     """Replace text times with timestamps, in place."""
     return frame.withColumns({name: parse_time(name, strict=strict) for name in columns})

@@ -1,12 +1,14 @@
 """Iterative graph algorithms as joins and aggregates. No node's neighbors are ever gathered in one place."""
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.workspace import pin_as_table
-
-_STEPS_PER_CHECK = 4
+from cartlake.operators.stacking import stack
+from cartlake.workspace import pin, pin_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,19 +32,24 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
     Chebyshev acceleration and about halves the passes. Every score is within `tolerance`, relatively, of
     the exact solution.
     """
+    # The rows are shuffled on every pass, so baskets and items travel as numbers.
     sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    shared = pin_as_table(lookup(members, sizes, "basket", "inner"))
-    items = shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets"))
-    # Scores are scaled to a mean of 1 until the end.
-    state = pin_as_table(items.withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)}))
+    shared = lookup(members, _numbered(sizes, "hub"), "basket", "inner")
+    items = _numbered(shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("hubs")), "node")
+    spokes = pin_as_table(lookup(shared, items, "item", "inner").select("hub", "node"))
 
-    step, momentum = 0, 1.0
+    # Scores have a mean of 1 until the end.
+    state = items.drop("item").withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
+    momenta, shrinkage = _chebyshev_momenta(damping), damping / (1 + math.sqrt(1 - damping**2))
     # A residual within `tolerance` of the restart term bounds the relative error of the scores by the same.
-    while not step or step % _STEPS_PER_CHECK or _exceeds(state, (1 - damping) * tolerance / 2):
-        state = pin_as_table(_pagerank_step(shared, state, damping, momentum))
-        momentum = 1 / (1 - damping**2 * momentum / (4 if step else 2))
-        step += 1
-    return state.select("item", (F.col("score") / state.agg(F.count("*")).scalar()).alias("score"))
+    allowed, passes = (1 - damping) * tolerance, 1
+    while passes:
+        for _ in range(passes):
+            state = pin(_pagerank_pass(spokes, state, damping, next(momenta)))
+        residual = state.agg(F.max(F.abs(F.col("target") - F.col("earlier")))).first()[0] or 0
+        # Look again after half of the passes that the worst case would need.
+        passes = math.ceil(math.log(allowed / residual, shrinkage) / 2) if residual > allowed else 0
+    return items.join(state, "node").select("item", (F.col("target") / items.count()).alias("score"))
 
 
 def _lowest(links: DataFrame, as_end: str) -> DataFrame:
@@ -69,22 +76,33 @@ def _is_flat(links: DataFrame) -> bool:
     return nodes.where((F.col("points_down") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def _pagerank_step(shared: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return pin_as_table(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _chebyshev_momenta(damping: float) -> Iterator[float]:
+    yield 1.0
+    momentum = 2.0
+    while True:
+        momentum = 1 / (1 - damping**2 * momentum / 4)
+        yield momentum
+
+
+def _pagerank_pass(spokes: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
     per_edge = F.col("score") / F.col("weight")
-    offered = lookup(shared, state.select("item", per_edge.alias("offer")), "item", "inner")
-    pots = offered.groupBy("basket").agg(F.sum("offer").alias("pot"))
-    gathered = lookup(shared, pots, "basket", "inner").groupBy("item").agg(F.sum("pot").alias("pots"))
-    # Each pot includes the item's own offer, but an item has no edge to itself.
-    target = (1 - damping) + damping * (F.col("pots") - F.col("baskets") * per_edge)
-    return state.join(gathered, "item").select(
-        "item",
+    offers = lookup(spokes, state.select("node", per_edge.alias("offer")), "node", "inner")
+    pots = offers.groupBy("hub").agg(F.sum("offer").alias("pot"))
+    returns = lookup(spokes, pots, "hub", "inner").select("node", "pot")
+    # A node's own row joins the sum, which spares a join of the state with itself.
+    carried = ("pot", "weight", "hubs", "score", "earlier")
+    gathered = stack([returns, state]).groupBy("node").agg(*(F.sum(name).alias(name) for name in carried))
+    # Each pot includes the node's own offer, but a node has no edge to itself.
+    target = (1 - damping) + damping * (F.col("pot") - F.col("hubs") * per_edge)
+    return gathered.select(
+        "node",
         "weight",
-        "baskets",
+        "hubs",
+        target.alias("target"),
         (F.col("earlier") + momentum * (target - F.col("earlier"))).alias("score"),
         F.col("score").alias("earlier"),
-        F.abs(target - F.col("score")).alias("residual"),
     )
-
-
-def _exceeds(state: DataFrame, limit: float) -> bool:
-    return not state.where(F.col("residual") > limit).isEmpty()

@@ -23,7 +23,7 @@ def gold_order_facts(spark: SparkSession, data_dir: str, lake_root: str | None =
     market = Marketplace(spark, data_dir)
     orders = market.delivered_orders("customer_id", "purchase_date", "delivery_days")
     goods = (
-        market.items("seller_id", "price_cents", "freight_cents")
+        market.sold_items("seller_id", "price_cents", "freight_cents")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("item_count"),

@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StringType, StructField
 
-from cartlake.functions.times import parse_exact_time
 from cartlake.marketplace import Marketplace
 from cartlake.operators.stacking import stack
 from cartlake.schemas import BRONZE_TABLES
 
-# What a single value looks like. A column's values are combined bit by bit.
-_INTEGER, _ZERO_PADDED, _DOUBLE, _TIME, _OTHER = 1, 2, 4, 8, 16
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column with its exact counts, its greatest text length and its numeric extremes.
@@ -60,29 +56,6 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns({name: market.table(name) for name in BRONZE_TABLES})
 
 
-def infer_column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For tables read as text, the narrowest of integer, double, timestamp and string that fits each column.
-
-    Every value counts, so one odd value changes the type. `loses_leading_zeros` warns of integer columns,
-    such as zip prefixes, that must be declared as text.
-    """
-    seen = stack(_looks_per_column(frame).withColumn("table_name", F.lit(table)) for table, frame in tables.items())
-    looks = F.col("looks")
-    inferred = (
-        F.when(looks < _DOUBLE, "integer")
-        .when(looks < _TIME, "double")
-        .when(looks == _TIME, "timestamp")
-        .otherwise("string")
-    )
-    return seen.select(
-        "table_name",
-        "column_name",
-        (F.col("index") + 1).alias("column_position"),
-        inferred.alias("inferred_type"),
-        ((inferred == "integer") & (looks >= _ZERO_PADDED)).alias("loses_leading_zeros"),
-    )
-
-
 def _cell(column_number: int, column: StructField) -> Column:
     """A value of any type in one shape. Doubles go without text, under which 0.0 and -0.0 would differ."""
     value, absent = F.col(column.name), F.lit(None)
@@ -100,21 +73,3 @@ def _name(column_number: int, table: str, column: StructField) -> Column:
         F.lit(column.name).alias("column_name"),
         F.lit(isinstance(column.dataType, StringType)).alias("is_text"),
     )
-
-
-def _looks_per_column(frame: DataFrame) -> DataFrame:
-    # A header may hold any text, so the columns are addressed by position.
-    positions = [f"c{index}" for index in range(len(frame.columns))]
-    looks = frame.toDF(*positions).agg(F.array(*(F.bit_or(_look(F.col(name))) for name in positions)).alias("all"))
-    per_column = looks.select(F.posexplode("all").alias("index", "looks"))
-    return per_column.withColumn("column_name", F.get(F.lit(frame.columns), "index"))
-
-
-def _look(text: Column) -> Column:
-    return (
-        F.when(text.rlike(r"\A0\d+\z"), _ZERO_PADDED)
-        .when(text.rlike(r"\A-?\d+\z"), _INTEGER)
-        .when(text.rlike(r"\A-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\z"), _DOUBLE)
-        .when(parse_exact_time(text).isNotNull(), _TIME)
-        .when(text != "", _OTHER)
-    )

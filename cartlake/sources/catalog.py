@@ -10,19 +10,19 @@ from cartlake.sources.parquet_files import write_parquet
 from cartlake.sources.storage import Storage
 
 
-def publish_view(spark: SparkSession, name: str, path: str, where: str | None = None) -> DataFrame:
+def publish_view(spark: SparkSession, name: str, path: str, where: str | None = None) -> None:
     """Create or replace a view that reads the Parquet files at `path`, narrowed by an SQL condition."""
     files = "parquet.`{}`".format(Storage(spark).qualify(path).replace("`", "``"))
-    return _replace_view(spark, name, f"{files} WHERE {where}" if where else files)
+    _replace_view(spark, name, f"{files} WHERE {where}" if where else files)
 
 
-def publish_merged_view(spark: SparkSession, name: str, path: str) -> DataFrame:
+def publish_merged_view(spark: SparkSession, name: str, path: str) -> None:
     """Create or replace a view with every column that any Parquet file at `path` has, matched by name.
 
     The file footers are merged once, into the table `<name>_files`, and not on every query.
     """
     register_table(spark, f"{name}_files", path, spark.read.parquet(path, mergeSchema=True).schema)
-    return _replace_view(spark, name, f"{name}_files")
+    _replace_view(spark, name, f"{name}_files")
 
 
 def export_table(
@@ -59,10 +59,9 @@ def register_table(
     return spark.table(name)
 
 
-def _replace_view(spark: SparkSession, name: str, source: str) -> DataFrame:
+def _replace_view(spark: SparkSession, name: str, source: str) -> None:
     _ensure_schema(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {source}")
-    return spark.table(name)
 
 
 def _ensure_schema(spark: SparkSession, name: str) -> None:

@@ -15,7 +15,6 @@ from cartlake.marketplace import REVIEW_TEXTS, is_delivered
 from cartlake.operators.joins import lookup
 from cartlake.operators.stacking import stack
 from cartlake.plans.changes import is_delete
-from cartlake.sources.batch_table import BatchTable
 from cartlake.streaming.job import StreamJob
 from cartlake.workspace import pin
 
@@ -48,10 +47,8 @@ class DeliveryReviewMatch(StreamJob):
         events = stack([deliveries, answers]).withColumn("period", F.floor(whole_seconds(F.col("at")) / (3600 * hours)))
         super().__init__(events, lake.progress("delivery_review_match"))
         self._hours = hours
-        self._events = BatchTable(self.spark, lake.silver("deliveries_and_reviews"), schema=events.schema)
-        self._matches = BatchTable(
-            self.spark, lake.gold("delivery_reviews"), ["change_id"], StructType.fromDDL(_MATCH_SCHEMA)
-        )
+        self._events = self._open_table(lake.silver("deliveries_and_reviews"), events.schema)
+        self._matches = self._open_table(lake.gold("delivery_reviews"), StructType.fromDDL(_MATCH_SCHEMA), ["change_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         first, last = batch.agg(F.min("period"), F.max("period")).first()
@@ -100,10 +97,8 @@ class OverdueShipments(StreamJob):
         )
         super().__init__(events, lake.progress("overdue_shipments"))
         self._hours = hours
-        self._events = BatchTable(self.spark, lake.silver("shipment_events"), schema=events.schema)
-        self._watched = BatchTable(
-            self.spark, lake.gold("watched_shipments"), ["order_id"], StructType.fromDDL(_WATCH_SCHEMA)
-        )
+        self._events = self._open_table(lake.silver("shipment_events"), events.schema)
+        self._watched = self._open_table(lake.gold("watched_shipments"), StructType.fromDDL(_WATCH_SCHEMA), ["order_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         matters = F.col("ships") | F.col("settles")

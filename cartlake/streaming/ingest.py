@@ -7,7 +7,6 @@ from cartlake.marketplace import Marketplace
 from cartlake.operators.joins import lookup
 from cartlake.quality.payment_lines import accepted_payments, judge_lines, rejected_lines
 from cartlake.schemas import SCHEMAS
-from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.text_files import locate_lines, number_lines
 from cartlake.streaming.job import StreamJob, first_arrivals
 
@@ -21,8 +20,8 @@ class PaymentIngest(StreamJob):
         """`lines` is a stream of numbered lines; `from_files` starts from the CSV files themselves."""
         super().__init__(lines, lake.progress("payment_ingest"))
         judged = judge_lines(self.spark.createDataFrame([], SCHEMAS["payment_lines"]))
-        self._accepted = BatchTable(self.spark, lake.bronze("streamed_payments"), schema=accepted_payments(judged).schema)
-        self._rejected = BatchTable(self.spark, lake.quarantine("streamed_payments"), schema=rejected_lines(judged).schema)
+        self._accepted = self._open_table(lake.bronze("streamed_payments"), accepted_payments(judged).schema)
+        self._rejected = self._open_table(lake.quarantine("streamed_payments"), rejected_lines(judged).schema)
 
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str, lake: Lake) -> "PaymentIngest":
@@ -49,7 +48,7 @@ class ItemEnrichment(StreamJob):
     def __init__(self, items: DataFrame, market: Marketplace, lake: Lake) -> None:
         super().__init__(first_arrivals(items.select(*_ITEM_COLUMNS)), lake.progress("item_enrichment"))
         self._market = market
-        self._table = BatchTable(self.spark, lake.silver("enriched_items"), schema=self._enrich(items).schema)
+        self._table = self._open_table(lake.silver("enriched_items"), self._enrich(items).schema)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._table.write(number, self._enrich(batch))

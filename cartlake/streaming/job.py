@@ -5,13 +5,17 @@ they remember is kept on disk, in RocksDB or in lake tables, and grows with the
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartlake.schemas import SCHEMAS
 from cartlake.session import enable_skew_splitting, settings
+from cartlake.sources.batch_table import BatchTable
+from cartlake.sources.storage import Storage
 from cartlake.workspace import pin
 
 _STATE_ON_DISK = {
@@ -68,6 +72,13 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self._start(availableNow=True).awaitTermination()
 
+    def _open_table(self, path: str, schema: StructType, key: Sequence[str] = ()) -> BatchTable:
+        table = BatchTable(self.spark, path, key, schema)
+        # Without its checkpoint the stream would count batches from 0 again, and the table would skip them.
+        if table.last_batch() is not None and not Storage(self.spark).exists(self._checkpoint):
+            raise FileNotFoundError(f"{path} holds streamed batches, but their checkpoint {self._checkpoint} is gone")
+        return table
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         enable_skew_splitting(self.spark)
         unset = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}

@@ -9,7 +9,6 @@ from cartlake.marketplace import is_delivered
 from cartlake.operators.columns import normalize_times
 from cartlake.plans.changes import is_delete, winning_changes
 from cartlake.plans.silver import with_delivery_time
-from cartlake.sources.batch_table import BatchTable
 from cartlake.streaming.job import StreamJob, first_arrivals
 
 _SERVED_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date")
@@ -27,8 +26,9 @@ class DeliveredOrders(StreamJob):
     def __init__(self, changes: DataFrame, orders: DataFrame, lake: Lake) -> None:
         """The table starts from the delivered rows of `orders`, unless it exists already."""
         super().__init__(winning_changes(changes), lake.progress("delivered_orders"))
-        self._table = BatchTable(self.spark, lake.gold("delivered_orders"), ["order_id"])
-        self._table.create(_as_served(orders.where(is_delivered())).select(*_SERVED_COLUMNS).distinct())
+        initial = _as_served(orders.where(is_delivered())).select(*_SERVED_COLUMNS).distinct()
+        self._table = self._open_table(lake.gold("delivered_orders"), initial.schema, ["order_id"])
+        self._table.create(initial)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._table.write(number, _as_served(batch), removed=is_delete() | ~is_delivered().eqNullSafe(True))
@@ -51,7 +51,7 @@ class HourlyStatusCounts(StreamJob):
             F.col("changed_at").alias("last_changed_at"),
         )
         super().__init__(counts, lake.progress("hourly_status_counts"))
-        self._table = BatchTable(self.spark, lake.gold("hourly_status_counts"), _HOUR_AND_STATUS, counts.schema)
+        self._table = self._open_table(lake.gold("hourly_status_counts"), counts.schema, _HOUR_AND_STATUS)
 
     def store(self, batch: DataFrame, number: int) -> None:
         so_far = self._table.read().join(batch.select("window_start").distinct(), "window_start", "left_semi")

@@ -62,7 +62,8 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
 def test_paths_are_quoted_and_names_are_checked(spark, tmp_path):
     location = str(tmp_path / "it's a `lake`")
     assert export_table(spark.range(2), "gold.quoted_table", location).count() == 2
-    assert publish_view(spark, "gold.quoted_view", location).count() == 2
+    publish_view(spark, "gold.quoted_view", location)
+    assert spark.table("gold.quoted_view").count() == 2
     with pytest.raises(ValueError, match="schema.name"):
         publish_view(spark, "gold.x AS SELECT 1 --", location)
 

@@ -1,10 +1,13 @@
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.quality.inference import infer_column_types, with_inferred_types
 from cartlake.quality.keys import approx_hot_join_keys, silver_fanout_audit
 from cartlake.quality.orders import order_timeline_violations
 from cartlake.quality.payment_lines import judge_lines, payment_csv_quarantine
-from cartlake.quality.profiles import bronze_column_profile, infer_column_types
+from cartlake.quality.profiles import bronze_column_profile
 from cartlake.schemas import BRONZE_TABLES, SCHEMAS
 from tests.comparing import assert_rows, query
 from tests.tables import PAYMENT_HEADER, order, write_tables
@@ -88,3 +91,10 @@ def test_one_unfitting_value_changes_the_inferred_type(spark):
     table = spark.createDataFrame(list(zip(*cases)), ", ".join(f"`c.{n}` string" for n in range(len(cases))))
     expected = [("t", f"c.{n}", n + 1, *verdict) for n, verdict in enumerate(cases.values())]
     assert_rows(infer_column_types({"t": table}), expected)
+
+
+def test_inferred_types_are_applied_unless_they_would_lose_leading_zeros(spark):
+    text = spark.createDataFrame([("01037", "7", "1.5", "2023-09-03 00:30:00")], ["zip", "n", "a.b", "at"])
+    typed = with_inferred_types(text)
+    assert typed.dtypes == [("zip", "string"), ("n", "bigint"), ("a.b", "double"), ("at", "timestamp_ntz")]
+    assert typed.first() == ("01037", 7, 1.5, datetime(2023, 9, 3, 0, 30))

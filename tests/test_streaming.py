@@ -164,6 +164,12 @@ def test_alerts_are_raised_corrected_and_withdrawn(inbox, lake, crash_once):
     assert_rows(caught_up(job()), [("lost", on_day(10), on_day(24), None), ("slow", on_day(2), on_day(16), on_day(24))])
 
 
+def test_a_stream_refuses_stored_batches_for_which_it_has_no_checkpoint(spark, inbox, lake):
+    BatchTable(spark, lake.gold("hourly_status_counts")).write(0, spark.range(1))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        HourlyStatusCounts(inbox.stream("order_changes"), lake)
+
+
 def test_a_started_stream_follows_new_files(inbox, lake):
     job = HourlyStatusCounts(inbox.stream("order_changes"), lake)
     inbox.deliver("order_changes", change(1, "o1", 0, "created"))
