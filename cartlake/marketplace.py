@@ -54,8 +54,8 @@ class Marketplace:
     """A folder with one `<table>.parquet` per table, such as `plans.bronze.load_typed_tables` writes.
 
     The sources repeat rows by accident. `table` returns them as stored; every other view counts identical
-    rows once. Views take the names of the fields they should carry beside their key, so that nothing else
-    is read or shuffled.
+    rows once, and merges them before any join so that a flood of copies never meets in one task. Views take
+    the names of the fields they should carry beside their key, so that nothing else is read or shuffled.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -101,10 +101,8 @@ class Marketplace:
     def ordered_items(self, *fields: str, where: Column | None = None) -> DataFrame:
         """One row per item of a known order that meets `where`, with fields of the item and of the order."""
         of_order = [name for name in fields if name in ORDER_COLUMNS or name in _ORDER_FIELDS]
-        of_item = [field(name) for name in fields if name not in of_order]
-        items = self.table("order_items").select(*COPY_KEYS["order_items"], *of_item)
-        # Dropping copies after the join reuses its shuffle, so the largest table is shuffled only once.
-        return lookup(items, self.orders(*of_order, where=where), "order_id", "inner").distinct()
+        of_item = [name for name in fields if name not in of_order]
+        return lookup(self.items(*of_item), self.orders(*of_order, where=where), "order_id", "inner")
 
     def sold_items(self, *fields: str) -> DataFrame:
         """One row per item of a delivered order."""

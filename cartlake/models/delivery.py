@@ -128,12 +128,19 @@ def late_delivery_risk_model(
         learner=LogisticRegression(family="binomial", regParam=0.001, tol=1e-4),
         prediction=training.positive_probability(),
     ).toDF("order_id", "was_late", "late_probability")
-    training.report(spark, folder, area_under_roc=training.area_under_roc(scored.dropna(), "was_late", "late_probability"))
+    training.report(spark, folder, area_under_roc=training.area_under_roc(scored, "was_late", "late_probability"))
     return scored
 
 
 def _backtest(
-    market: Marketplace, folder: str, cutoff: str, *, outcome: Column, label: Column, learner: Estimator, prediction: Column
+    market: Marketplace,
+    folder: str,
+    cutoff: str,
+    *,
+    outcome: Column,
+    label: Column,
+    learner: Estimator,
+    prediction: Column,
 ) -> DataFrame:
     """Fit on the orders before the cutoff; return the later ones as `order_id`, outcome and prediction."""
     orders = market.delivered_orders(

@@ -51,7 +51,7 @@ def positive_probability() -> Column:
 
 def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float | None:
     """How well probabilities separate a boolean outcome; None unless both outcomes occur."""
-    rows = scored.select(F.col(outcome).cast("double").alias("label"), F.col(probability).alias("rawPrediction"))
+    rows = scored.select(F.col(outcome).cast("double"), probability).toDF("label", "rawPrediction").dropna()
     if rows.select("label").distinct().count() < 2:
         return None
     return BinaryClassificationEvaluator().evaluate(rows)

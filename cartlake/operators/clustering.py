@@ -31,7 +31,8 @@ def find_centers(rows: DataFrame, axes: Sequence[str], weight: Column, k: int, t
     def fit(seed: int) -> KMeansModel:
         # A far outlier can starve the seeding of candidates, so later attempts draw them more often.
         seeding_steps = 2 + seed // _STARTS * k
-        return KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=300, initSteps=seeding_steps, seed=seed).fit(points)
+        learner = KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=300, initSteps=seeding_steps, seed=seed)
+        return learner.fit(points)
 
     for attempt in range(_ATTEMPTS):
         models = side_by_side(rows.sparkSession, fit, range(attempt * _STARTS, (attempt + 1) * _STARTS))

@@ -201,5 +201,5 @@ def approx_hot_join_keys(spark: SparkSession, data_dir: str, share: float = 0.00
 
 
 def _labelled_values(market: Marketplace, table: str, column: str, alias: str) -> DataFrame:
-    present = market.table(table).where(F.col(column).isNotNull())
-    return present.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias(alias))
+    values = market.table(table).select(F.lit(table), F.lit(column), column)
+    return values.toDF("table_name", "column_name", alias).where(F.isnotnull(alias))

@@ -17,11 +17,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     All tables are read once. Equal values are counted before the shuffle, so the most common value costs
     no more than any other.
     """
-    columns = [(table, column) for table, frame in tables.items() for column in frame.schema]
-    cells = stack(
-        frame.select(F.inline(F.array(*(_cell(n, column) for n, (owner, column) in enumerate(columns) if owner == table))))
-        for table, frame in tables.items()
-    )
+    names, unpivoted = [], []
+    for table, frame in tables.items():
+        numbered = list(enumerate(frame.schema, start=len(names)))
+        names += [_name(number, table, column) for number, column in numbered]
+        unpivoted.append(frame.select(F.inline(F.array(*(_cell(number, column) for number, column in numbered)))))
+    cells = stack(unpivoted)
+
     is_null = F.isnull("text") & F.isnull("number")
     measured = (
         cells.groupBy("column_number", "text", "number")
@@ -38,8 +40,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     # The columns of an empty table have no cells, but are reported all the same.
-    names = cells.sparkSession.tvf.inline(F.array(*(_name(n, *column) for n, column in enumerate(columns))))
-    return names.join(measured, "column_number", "left").select(
+    all_columns = cells.sparkSession.tvf.inline(F.array(*names))
+    return all_columns.join(measured, "column_number", "left").select(
         "table_name",
         "column_name",
         *(F.zeroifnull(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),

@@ -54,7 +54,7 @@ def copurchase_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of categories, of any size, that are in at least one basket in 500, and in at least three."""
     market = Marketplace(spark, data_dir)
-    sold = lookup(market.sold_items("product_id"), market.products("product_category_name").dropna(), "product_id", "inner")
+    sold = lookup(_sold_products(market), market.products("product_category_name").dropna(), "product_id", "inner")
     # A basket holds each category once, so the category list bounds it and not the size of the order.
     baskets = pin(sold.groupBy("order_id").agg(F.collect_set("product_category_name").alias("items")).select("items"))
     basket_count = max(baskets.count(), 1)
@@ -71,6 +71,10 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _sold_products(market: Marketplace) -> DataFrame:
+    ordered = market.table("order_items").select("order_id", "product_id").dropna().distinct()
+    return lookup(ordered, market.delivered_orders(), "order_id", "inner")
+
+
 def _basket_members(market: Marketplace) -> DataFrame:
-    sold = market.sold_items("product_id").select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-    return pin_as_table(sold.dropna().distinct())
+    return pin_as_table(_sold_products(market).toDF("basket", "item"))

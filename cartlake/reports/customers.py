@@ -102,7 +102,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, lake_root: str |
     sketches = sold.groupBy(*cell).agg(F.count("*").alias("item_count"), sketch.alias("buyers"))
     stored = publish_gold_table(sketches, Lake.at(spark, lake_root), "buyer_sketches")
     return stored.cube(*cell).agg(
-        F.sum("item_count").alias("item_count"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate")
+        F.sum("item_count").alias("item_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate"),
     )
 
 

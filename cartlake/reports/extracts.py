@@ -36,7 +36,7 @@ def stratified_order_sample(
     drawn = write_parquet(drawn, lake.gold("order_sample", "weights"))
 
     def extract(table: str) -> DataFrame:
-        rows = lookup(market.table(table), drawn, "order_id", "left_semi").distinct()
+        rows = lookup(market.table(table).distinct(), drawn, "order_id", "left_semi")
         return write_parquet(rows, lake.gold("order_sample", table)).groupBy("order_id").count()
 
     _, items, payments = side_by_side(spark, extract, ["shop_orders", "order_items", "order_payments"])

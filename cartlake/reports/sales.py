@@ -31,7 +31,8 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = Window.orderBy(F.year("purchase_month") * 12 + F.month("purchase_month"))
 
     def ratio_to(months_ago: int) -> Column:
-        return F.try_divide("revenue_cents", F.sum("revenue_cents").over(calendar.rangeBetween(-months_ago, -months_ago)))
+        that_month = calendar.rangeBetween(-months_ago, -months_ago)
+        return F.try_divide("revenue_cents", F.sum("revenue_cents").over(that_month))
 
     return months.withColumns(
         {
@@ -119,7 +120,8 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
         reached=running_sum("revenue_cents"),
         total=group_sum("revenue_cents"),
     )
-    before, total = (F.col("reached") - F.col("revenue_cents")).cast("decimal(19,0)"), F.col("total").cast("decimal(19,0)")
+    before = (F.col("reached") - F.col("revenue_cents")).cast("decimal(19,0)")
+    total = F.col("total").cast("decimal(19,0)")
     return ranked.select(
         "product_id",
         "revenue_cents",

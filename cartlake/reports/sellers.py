@@ -64,7 +64,7 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     )
     moments = F.posexplode(F.array(answered, hours_later(answered, 24 * recent_days))).alias("aged", "at")
-    review_events = order_sellers.join(answers, "order_id").select("order_id", "seller_id", "reviews", "points", moments)
+    review_events = order_sellers.join(answers, "order_id").select("*", moments).drop(answered)
 
     # `aged` is null for a purchase, which therefore sorts before the reviews of the same microsecond.
     timeline = with_running(

@@ -7,7 +7,6 @@ events are ever gathered in one task.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartlake.functions.times import hours_later, whole_seconds
 from cartlake.lake import Lake
@@ -48,7 +47,7 @@ class DeliveryReviewMatch(StreamJob):
         super().__init__(events, lake.progress("delivery_review_match"))
         self._hours = hours
         self._events = self._open_table(lake.silver("deliveries_and_reviews"), events.schema)
-        self._matches = self._open_table(lake.gold("delivery_reviews"), StructType.fromDDL(_MATCH_SCHEMA), ["change_id"])
+        self._matches = self._open_table(lake.gold("delivery_reviews"), _MATCH_SCHEMA, ["change_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         first, last = batch.agg(F.min("period"), F.max("period")).first()
@@ -98,7 +97,7 @@ class OverdueShipments(StreamJob):
         super().__init__(events, lake.progress("overdue_shipments"))
         self._hours = hours
         self._events = self._open_table(lake.silver("shipment_events"), events.schema)
-        self._watched = self._open_table(lake.gold("watched_shipments"), StructType.fromDDL(_WATCH_SCHEMA), ["order_id"])
+        self._watched = self._open_table(lake.gold("watched_shipments"), _WATCH_SCHEMA, ["order_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         matters = F.col("ships") | F.col("settles")
@@ -109,7 +108,8 @@ class OverdueShipments(StreamJob):
         events = self._events.read()
         touched = batch.where(matters).select("order_id").distinct()
         revised = self._shipments(lookup(events, touched, "order_id", "left_semi"))
-        is_overdue = F.col("deadline") < F.lit(events.agg(F.max("changed_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        clock = events.agg(F.max("changed_at").cast("string")).first()[0]
+        is_overdue = F.col("deadline") < F.lit(clock).cast("timestamp_ntz")
         ran_out = self._watched.read().where(~F.col("is_overdue") & is_overdue).join(touched, "order_id", "left_anti")
         updates = stack([revised, ran_out]).withColumn("is_overdue", is_overdue)
         self._watched.write(number, updates, removed=F.col("settled_at") <= F.col("deadline"))

@@ -62,4 +62,5 @@ class ItemEnrichment(StreamJob):
         products = lookup(market.products(category), market.translations(), category)
         with_status = lookup(items, market.orders("order_status"), "order_id")
         enriched = market.with_seller(lookup(with_status, products, "product_id"), "seller_state")
-        return enriched.select(*_ITEM_COLUMNS, "order_status", category, "product_category_name_english", "seller_state")
+        added = ("order_status", category, "product_category_name_english", "seller_state")
+        return enriched.select(*_ITEM_COLUMNS, *added)

@@ -72,8 +72,8 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self._start(availableNow=True).awaitTermination()
 
-    def _open_table(self, path: str, schema: StructType, key: Sequence[str] = ()) -> BatchTable:
-        table = BatchTable(self.spark, path, key, schema)
+    def _open_table(self, path: str, schema: StructType | str, key: Sequence[str] = ()) -> BatchTable:
+        table = BatchTable(self.spark, path, key, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         # Without its checkpoint the stream would count batches from 0 again, and the table would skip them.
         if table.last_batch() is not None and not Storage(self.spark).exists(self._checkpoint):
             raise FileNotFoundError(f"{path} holds streamed batches, but their checkpoint {self._checkpoint} is gone")

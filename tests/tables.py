@@ -230,7 +230,9 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             }
             for n in range(7)
         ],
-        "ingest_manifest": [{"csv_relative_url": f"exports/{name}.csv", "file_name": f"raw_{name}"} for name in exported],
+        "ingest_manifest": [
+            {"csv_relative_url": f"exports/{name}.csv", "file_name": f"raw_{name}"} for name in exported
+        ],
         "payment_lines": [
             {"source_file": f"{name}.csv", "line_number": number, "line_text": text}
             for name in "abcd"

@@ -98,7 +98,9 @@ def test_frequent_category_sets_equal_counting_all_subsets(spark, request, table
     data_dir = request.getfixturevalue(tables)
     sold = query(data_dir, "SELECT order_id, product_category_name FROM baskets JOIN products USING (product_id)")
     baskets = [sorted(names) for names in brute_force.as_sets(row for row in sold if row[1] is not None).values()]
-    counts = Counter(names for basket in baskets for size in range(len(basket)) for names in combinations(basket, size + 1))
+    counts = Counter(
+        names for basket in baskets for size in range(len(basket)) for names in combinations(basket, size + 1)
+    )
     expected = [
         ("|".join(names), len(names), count, count / len(baskets))
         for names, count in counts.items()

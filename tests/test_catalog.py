@@ -14,7 +14,8 @@ from tests.comparing import assert_rows, executed_plan
 @pytest.fixture
 def served(spark, lake):
     statuses = ["delivered", "delivered", "Delivered", "delivered ", "shipped", None]
-    write_parquet(spark.createDataFrame([(status, 1) for status in statuses], "order_status string, n int"), lake.silver())
+    lines = spark.createDataFrame([(status, 1) for status in statuses], "order_status string, n int")
+    write_parquet(lines, lake.silver())
     gold.publish_serving_views(spark, lake.silver())
     return lake
 
@@ -77,7 +78,7 @@ def test_a_later_load_may_bring_new_columns_in_another_order(spark, lake):
 
 
 def test_replacing_partitions_empties_a_chosen_one_and_leaves_the_others(spark, tmp_path):
-    old = spark.createDataFrame([("old", month) for month in ("2024-01", "2024-02", "2024-03")], "age string, month string")
+    old = spark.createDataFrame([("old", month) for month in ("2024-01", "2024-02", "2024-03")], ["age", "month"])
     write_parquet(old, str(tmp_path), partition_by=["month"])
     untouched = sorted((tmp_path / "month=2024-01").iterdir())
 

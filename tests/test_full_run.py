@@ -89,7 +89,8 @@ def test_a_run_that_stopped_midway_is_finished_by_the_next_start(
     bronze_files = files_in(lake.bronze())
 
     data_dir = write_tables(tmp_path / "tables", **rows)
-    [(lines, delivered)] = query(data_dir, "SELECT count(*), count(*) FILTER (order_status = 'delivered') FROM order_lines")
+    sql = "SELECT count(*), count(*) FILTER (order_status = 'delivered') FROM order_lines"
+    [(lines, delivered)] = query(data_dir, sql)
     bronze_counts = [("bronze", table, len(rows[table])) for table in BRONZE_TABLES]
     expected = [*bronze_counts, ("silver", "final", lines), ("gold", "finaltable", delivered)]
     assert_rows(start(), expected)
@@ -102,7 +103,7 @@ def test_a_run_that_stopped_midway_is_finished_by_the_next_start(
     assert files_in(lake.root) == finished
 
 
-def test_a_new_run_does_not_build_on_the_last_run_s_copy_of_a_missing_export(start, lake, tmp_path):
+def test_a_new_run_does_not_build_on_an_old_copy_of_a_missing_export(start, lake, tmp_path):
     start("monday")
     served = files_in(lake.silver(), lake.gold())
     (tmp_path / "exports" / "order_items.csv").unlink()

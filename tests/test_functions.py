@@ -58,7 +58,8 @@ def test_days_are_counted_by_calendar_date(spark):
         ("2020-01-02", "2020-01-01 23:59:00"),
         ("2020-01-01", None),
     ]
-    assert evaluate(spark, days_between(parse_time("b"), parse_time("a")), "a string, b string", rows) == [1, 0, -1, None]
+    days = days_between(parse_time("b"), parse_time("a"))
+    assert evaluate(spark, days, "a string, b string", rows) == [1, 0, -1, None]
 
 
 def test_time_arithmetic_ignores_the_skipped_hour_of_the_session_zone(spark):
@@ -70,7 +71,8 @@ def test_time_arithmetic_ignores_the_skipped_hour_of_the_session_zone(spark):
         seconds_between(skipped, before),
         whole_seconds(skipped) - whole_seconds(before),
     )
-    assert figures.first() == (datetime(2023, 9, 3), date(2023, 9, 1), datetime(2023, 9, 3, 0, 30, 0, 900000), 3599, 3600)
+    an_hour_later = datetime(2023, 9, 3, 0, 30, 0, 900000)
+    assert figures.first() == (datetime(2023, 9, 3), date(2023, 9, 1), an_hour_later, 3599, 3600)
 
 
 def test_cents_are_exact_for_amounts_that_doubles_are_not(spark):

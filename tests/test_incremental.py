@@ -15,8 +15,13 @@ def stored_files(folder):
 
 def test_late_changes_neither_undo_newer_ones_nor_revive_deleted_orders(spark, lake):
     table = OrdersTable(spark, lake.silver("orders"))
-    table.create(frame(spark, "shop_orders", [order(name) for name in ("kept", "kept", "updated", "deleted", "revived")]))
-    first = [change(1, "updated", 5, "shipped"), change(2, "deleted", 5, None, "delete"), change(3, "revived", 5, None, "delete")]
+    orders = [order(name) for name in ("kept", "kept", "updated", "deleted", "revived")]
+    table.create(frame(spark, "shop_orders", orders))
+    first = [
+        change(1, "updated", 5, "shipped"),
+        change(2, "deleted", 5, None, "delete"),
+        change(3, "revived", 5, None, "delete"),
+    ]
     late = [change(4, "updated", 4, "approved"), change(5, "deleted", 4, "shipped"), change(6, "revived", 5, None)]
     unknown = [change(7, "inserted", 1, "created"), change(8, "never seen", 1, None, "delete")]
     for number, batch in enumerate([first, late + unknown, first]):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import left_join, lookup
+from cartlake.operators.joins import hot_keys, left_join, lookup
 from cartlake.session import settings
 from tests.comparing import assert_rows, executed_plan
 
@@ -28,13 +28,29 @@ def test_lookup_lets_spark_split_a_hot_key_although_both_neighbors_group_by_it(s
 
 
 @pytest.mark.parametrize("only_copies", [False, True])
-def test_left_join_spreads_a_hot_right_key_and_loses_nothing(spark, only_copies):
-    right = skewed(spark, 24_000)
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_left_join_spreads_a_hot_key_and_loses_nothing(spark, hot_side, only_copies):
+    many = skewed(spark, 16_000)
     if only_copies:
-        right = right.withColumn("number", F.col("key"))
-    left = spark.createDataFrame([(0, "hot"), (0, "again"), (1, "one"), (-1, "none"), (None, "null")], "key long, tag string")
+        many = many.withColumn("number", F.col("key"))
+    few = spark.createDataFrame([(0, "hot"), (0, "again"), (1, "one"), (-1, "none"), (None, "null")], ["key", "tag"])
+    left, right = (many, few) if hot_side == "left" else (few, many)
 
-    joined = left_join(left, right, "key")
-    assert joined.columns == ["key", "tag", "number"]
+    joined, plain = left_join(left, right, "key"), left.join(right, "key", "left")
+    assert joined.columns == plain.columns
+    assert_rows(joined, plain)
+    per_task = joined.select("key", F.spark_partition_id().alias("task")).groupBy("key", "task").count()
+    assert per_task.agg(F.max("count")).first()[0] <= 8_000
+
+
+def test_keys_may_be_hot_on_both_sides_or_null_or_leave_lanes_empty(spark):
+    left = spark.createDataFrame([(key, n) for key in ("both", "right", "alone", None) for n in range(9)], ["key", "a"])
+    right = spark.createDataFrame([(key, n) for key in ("both", "right", None) for n in range(2)], ["key", "b"])
+    joined = left_join(left, right, "key", hot_left=["both", "alone", None], hot_right=["both", "right", None])
     assert_rows(joined, left.join(right, "key", "left"))
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40_000
+
+
+def test_hot_keys_of_several_columns_are_found_together(spark):
+    rows = skewed(spark, 40_000).withColumn("name", F.when(F.col("number") % 3 == 0, "third"))
+    found = {column: set(values) for column, values in hot_keys(rows, "key", "number", "name").items()}
+    assert found == {"key": {0}, "number": set(), "name": {"third", None}}

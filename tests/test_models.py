@@ -76,7 +76,10 @@ def test_what_happens_after_a_purchase_changes_no_prediction(spark, tmp_path):
 
 
 def test_late_deliveries_are_rated_higher(spark, medium_tables, lake):
-    sql = "SELECT order_id, delay_days > 0 FROM delivered_orders WHERE delay_days IS NOT NULL AND purchased_at >= '2024-07-01'"
+    sql = """
+        SELECT order_id, delay_days > 0 FROM delivered_orders
+        WHERE delay_days IS NOT NULL AND purchased_at >= '2024-07-01'
+    """
     rows = late_delivery_risk_model(spark, medium_tables, lake.root).collect()
     assert_rows([row[:2] for row in rows], query(medium_tables, sql))
     area = area_under_roc([row[1:] for row in rows])
@@ -124,7 +127,8 @@ def test_planted_complaint_themes_are_told_apart(spark, tmp_path):
         for theme, text in themes.items()
         for n in range(60 if theme == "praise" else 30)
     ]
-    data_dir = write_tables(tmp_path, order_reviews=[*reviews, review("vague 0", 2, "the parcel"), review("mute", 1, None)])
+    reviews += [review("vague 0", 2, "the parcel"), review("mute", 1, None)]
+    data_dir = write_tables(tmp_path, order_reviews=reviews)
     labelled = review_complaint_topics(spark, data_dir, themes=2).collect()
     found = as_sets((row.review_id.split()[0], row.topic_terms) for row in labelled)
     assert len(labelled) == 61 and found["vague"] == {None}
@@ -135,7 +139,8 @@ def test_planted_complaint_themes_are_told_apart(spark, tmp_path):
 
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, medium_tables, lake):
     rows = product_category_imputation(spark, medium_tables, lake.root).collect()
-    assert_rows([row[:2] for row in rows], query(medium_tables, "SELECT product_id, product_category_name FROM products"))
+    products = query(medium_tables, "SELECT product_id, product_category_name FROM products")
+    assert_rows([row[:2] for row in rows], products)
     sizes = Counter(row.product_category_name for row in rows if row.product_category_name is not None)
     assert all(row.predicted_category in sizes and 0 <= row.confidence <= 1 for row in rows)
 
@@ -151,7 +156,8 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, medium
 def test_a_product_is_scored_only_from_the_other_examples(spark, tmp_path, categories, expected):
     products = [{"product_id": f"p{n}", "product_category_name": name} for n, name in enumerate(categories)]
     unlabelled = [{"product_id": f"u{n}", "product_weight_g": 0} for n in range(8)]
-    rows = sorted(product_category_imputation(spark, write_tables(tmp_path, shop_products=products * 2 + unlabelled)).collect())
+    data_dir = write_tables(tmp_path, shop_products=products * 2 + unlabelled)
+    rows = sorted(product_category_imputation(spark, data_dir).collect())
     assert [row.predicted_category for row in rows[:2]] == expected
     assert all(row.predicted_category is not None and 0 <= row.confidence <= 1 for row in rows[2:])
 
@@ -197,9 +203,9 @@ def test_recommendations_equal_scoring_every_product(spark, request, tables, lak
     assert lists.keys() == owned.keys()
     best_sellers, hits = sorted(buyers, key=lambda product: (-buyers[product], product)), Counter()
     for customer, products in owned.items():
-        taste = Counter(map(category, products))
+        loyalty = {name: count / category_purchases[name] for name, count in Counter(map(category, products)).items()}
         scores = {
-            product: buyers[product] * (taste[category(product)] / category_purchases[category(product)] + 2 / purchases)
+            product: buyers[product] * (loyalty.get(category(product), 0) + 2 / purchases)
             for product in best_sellers
             if product not in products
         }

@@ -10,7 +10,8 @@ SITES = "site string, weight long, latitude double, longitude double"
 
 def km_between(a, b):
     lat_a, lng_a, lat_b, lng_b = map(math.radians, (*a, *b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lng_b - lng_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lng_b - lng_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6371 * math.asin(min(1.0, math.sqrt(abs(haversine))))
 
 
@@ -31,7 +32,7 @@ def test_dense_cities_the_pole_and_the_date_line(spark):
 
     def scatter(count):
         clusters = [(-23.5, -46.6, 0.3), (-23.5, -46.6, 0.001), (89.8, 10.0, 0.1), (5.0, 180.0, 0.4), (0.0, 0.0, 40.0)]
-        return [(draw.gauss(lat, spread), draw.gauss(lng, spread)) for lat, lng, spread in clusters for _ in range(count)]
+        return [(draw.gauss(lat, size), draw.gauss(lng, size)) for lat, lng, size in clusters for _ in range(count)]
 
     shared = [(0.0, 0.0), (90.0, 0.0), (-131.5, -38.9)]
     compare_with_all_pairs(spark, scatter(40) + shared, scatter(80) + shared * 2, crowded=8)

@@ -70,7 +70,8 @@ def test_the_profile_equals_counting_by_hand(spark, request, tables):
                 of_text = (sum(not value.strip(" ") for value in values), max(map(len, values), default=None))
             elif kind != "timestamp_ntz" and values:
                 of_numbers = (float(min(values)), float(max(values)))
-            expected.append((table, name, len(cells), len(cells) - len(values), len(set(values)), *of_text, *of_numbers))
+            counts = (len(cells), len(cells) - len(values), len(set(values)))
+            expected.append((table, name, *counts, *of_text, *of_numbers))
     assert_rows(bronze_column_profile(spark, data_dir), expected)
 
 

@@ -66,7 +66,8 @@ def test_medians_are_exact(frame, rows):
         if value is not None:
             values.setdefault(group, []).append(value)
     expected = [
-        (group, len(found), statistics.median_low(found), statistics.median_high(found)) for group, found in values.items()
+        (group, len(found), statistics.median_low(found), statistics.median_high(found))
+        for group, found in values.items()
     ]
     assert_rows(medians(frame, ["grp"], "value"), expected)
 

@@ -32,7 +32,9 @@ def test_every_order_row_gets_one_line_per_payment_and_item(spark, counts):
 
 def test_repeated_translations_multiply_lines_and_null_matches_nothing(spark):
     categories = {"p1": "toys", "p2": "Toys", "p3": None}
-    documents = [{"product_category_name": name, "product_category_name_english": "x"} for name in ("toys", "toys", None)]
+    documents = [
+        {"product_category_name": name, "product_category_name_english": "x"} for name in ("toys", "toys", None)
+    ]
     tables = inputs(
         spark,
         shop_orders=[order("o1")],
@@ -70,7 +72,7 @@ def test_every_fact_finds_its_dimension_members(spark, awkward_tables, lake):
 
 
 def test_allocations_add_up_to_the_cent(spark, tmp_path):
-    prices = {"paid": [1.0, 1.0, 1.0], "refunded": [1.0, 1.0, 1.0], "free": [0.0, None], "unpaid": [5.0], "mixed": [-1.0, 2.0]}
+    prices = {"paid": [1.0] * 3, "refunded": [1.0] * 3, "free": [0.0, None], "unpaid": [5.0], "mixed": [-1.0, 2.0]}
     paid = {"paid": 1.0, "refunded": -1.0, "free": 0.03, "mixed": 0.5}
     data_dir = write_tables(
         tmp_path,
@@ -84,4 +86,10 @@ def test_allocations_add_up_to_the_cent(spark, tmp_path):
     allocated = {}
     for row in payment_allocation_to_items(spark, data_dir).orderBy("order_item_id").collect():
         allocated.setdefault(row.order_id, []).append(row.allocated_cents)
-    assert allocated == {"paid": [33, 33, 34], "refunded": [-34, -33, -33], "free": [1, 2], "unpaid": [0], "mixed": [0, 50]}
+    assert allocated == {
+        "paid": [33, 33, 34],
+        "refunded": [-34, -33, -33],
+        "free": [1, 2],
+        "unpaid": [0],
+        "mixed": [0, 50],
+    }

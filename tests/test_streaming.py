@@ -57,7 +57,7 @@ def caught_up(job):
     return job.read()
 
 
-def test_payment_lines_land_exactly_once_although_the_job_dies_between_its_two_tables(spark, tmp_path, lake, crash_once):
+def test_payment_lines_land_once_although_the_job_dies_between_its_two_tables(spark, tmp_path, lake, crash_once):
     def job():
         return PaymentIngest.from_files(spark, str(files), lake)
 
@@ -72,7 +72,9 @@ def test_payment_lines_land_exactly_once_although_the_job_dies_between_its_two_t
 
 
 def test_items_are_enriched_once_however_far_apart_their_copies_arrive(spark, tmp_path, inbox, lake, crash_once):
-    translations = [{"_id": name, "product_category_name": "toys", "product_category_name_english": name} for name in "ab"]
+    translations = [
+        {"_id": name, "product_category_name": "toys", "product_category_name_english": name} for name in "ab"
+    ]
     data_dir = write_tables(
         tmp_path / "tables",
         shop_orders=[order("o1")] * 2,
@@ -99,7 +101,11 @@ def test_orders_enter_and_leave_gold_and_late_changes_do_not_bring_them_back(spa
         return DeliveredOrders(inbox.stream("order_changes"), orders, lake)
 
     times = {"order_purchase_timestamp": "2024-01-01T23:59:00.7", "order_delivered_customer_date": "2024-01-02"}
-    leaving = [change(1, "returned", 5, "returned"), change(2, "deleted", 5, None, "delete"), change(3, "blanked", 5, None)]
+    leaving = [
+        change(1, "returned", 5, "returned"),
+        change(2, "deleted", 5, None, "delete"),
+        change(3, "blanked", 5, None),
+    ]
     inbox.deliver("order_changes", *leaving)
     assert_rows(caught_up(job()).select("order_id"), [("kept",)])
     late = [change(4, "returned", 4, "delivered"), change(5, "deleted", 4, "delivered")]
@@ -141,7 +147,8 @@ def test_deliveries_and_reviews_match_whichever_comes_first(inbox, lake, crash_o
     inbox.deliver("order_reviews", review("first", "o2", 10))
     assert_rows(caught_up(job()).select("change_id", "review_id"), [(1, None), (3, None)])
 
-    inbox.deliver("order_reviews", review("in time", "o1", 17), review("late", "o1", 17.001), review("early", "o1", 9.999))
+    answered = {"in time": 17, "late": 17.001, "early": 9.999}
+    inbox.deliver("order_reviews", *(review(name, "o1", day) for name, day in answered.items()))
     crash_once(job())
     inbox.deliver("order_changes", change(2, "o2", 10, "delivered"), change(4, "o2", 10, "delivered", "delete"))
     inbox.deliver("order_reviews", review("first", "o2", 10))
