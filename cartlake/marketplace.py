@@ -154,4 +154,6 @@ class Marketplace:
     def _once(self, name: str, fields: tuple[str, ...], where: Column | None = None) -> DataFrame:
         rows = self.table(name) if where is None else self.table(name).where(where)
         key = COPY_KEYS[name]
-        return rows.select(*key, *(field(wanted) for wanted in fields if wanted not in key)).distinct()
+        narrow = rows.select(*key, *(field(wanted) for wanted in fields if wanted not in key))
+        # Grouping by a single id leaves the rows where a join on that id needs them.
+        return narrow.dropDuplicates(list(key)) if len(key) == 1 else narrow.distinct()

@@ -29,6 +29,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(dimension.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def only_matching(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows whose key occurs in `wanted`. If that is stored and small, `rows` are scanned but not shuffled."""
+    return lookup(rows, wanted.select(on).distinct(), on, "left_semi")
+
+
 def left_join(
     left: DataFrame, right: DataFrame, on: str, hot_left: Sequence | None = None, hot_right: Sequence | None = None
 ) -> DataFrame:

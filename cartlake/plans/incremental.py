@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import format_time
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, field, is_delivered, latest_translations
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import only_matching
 from cartlake.plans.changes import current_orders, is_delete, winning_changes
-from cartlake.plans.silver import order_lines, silver_inputs
+from cartlake.plans.silver import inputs_for_orders, order_lines, silver_inputs
 from cartlake.schemas import ORDER_COLUMNS, SCHEMAS
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.catalog import export_table, register_table
 from cartlake.sources.documents import Collection
 from cartlake.sources.parquet_files import replace_partitions
 from cartlake.sources.storage import Storage
-from cartlake.workspace import pin
+from cartlake.workspace import pin_as_table
 
 _MONTHLY_TABLE = "delivered_by_month"
+_MONTHLY_COLUMNS = ("order_id", "customer_id", "order_delivered_customer_date")
 _REFRESH_SUMMARY = (
     "order_id",
     "order_status",
@@ -119,13 +120,8 @@ def refresh_order_lines(silver: BatchTable, tables: Mapping[str, DataFrame], cha
     `changes` is the whole feed, because a new change may lose to one that was merged earlier.
     """
     for batch, new_changes in pending_batches(silver, changes, 1):
-        changed = pin(new_changes.select("order_id").distinct())
-        history, payments, items = (
-            lookup(rows, changed, "order_id", "left_semi")
-            for rows in (changes, tables["order_payments"], tables["order_items"])
-        )
-        narrowed = {**tables, "shop_orders": winning_changes(history), "order_payments": payments, "order_items": items}
-        silver.write(batch, order_lines(narrowed, keep_ids=True), removed=is_delete())
+        winners = winning_changes(only_matching(changes, pin_as_table(new_changes.select("order_id")), "order_id"))
+        silver.write(batch, order_lines(inputs_for_orders(tables, winners), keep_ids=True), removed=is_delete())
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -152,7 +148,8 @@ def gold_month_backfill(
     """
     market, lake, storage = Marketplace(spark, data_dir), Lake.at(spark, lake_root), Storage(spark)
     name, location, marker = f"gold.{_MONTHLY_TABLE}", lake.gold(_MONTHLY_TABLE), lake.progress(_MONTHLY_TABLE)
-    orders = market.orders(*ORDER_COLUMNS)
+    needed = (*_MONTHLY_COLUMNS, "order_status", "order_purchase_timestamp")
+    orders = market.table("shop_orders").select(*needed).distinct()
     if not storage.exists(marker):
         export_table(_delivered_by_month(orders), name, location, replace=True, partition_by=["purchase_month"])
         storage.write_text(marker)
@@ -164,6 +161,4 @@ def gold_month_backfill(
 
 def _delivered_by_month(orders: DataFrame) -> DataFrame:
     month = F.coalesce(F.substring(format_time(field("purchased_at")), 1, 7), F.lit("unknown"))
-    return orders.where(is_delivered()).select(
-        month.alias("purchase_month"), "order_id", "customer_id", "order_delivered_customer_date"
-    )
+    return orders.where(is_delivered()).select(month.alias("purchase_month"), *_MONTHLY_COLUMNS)

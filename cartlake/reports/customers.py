@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import days_between
 from cartlake.lake import Lake
-from cartlake.marketplace import Marketplace
+from cartlake.marketplace import Marketplace, field, is_delivered
 from cartlake.operators.joins import lookup
 from cartlake.operators.running import group_sum, previous, running_count, running_sum, with_running
 from cartlake.plans.gold import publish_gold_table
@@ -63,8 +63,8 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each month's new buyers order again in each later month."""
-    orders = Marketplace(spark, data_dir).delivered_orders("customer_id", "purchase_month")
-    active_months = orders.select("customer_id", "purchase_month").dropna().distinct()
+    orders = Marketplace(spark, data_dir).table("shop_orders").where(is_delivered())
+    active_months = orders.select("customer_id", field("purchase_month")).dropna().distinct()
     # A buyer has one row per month here, however many orders they place.
     cohorts = active_months.withColumn("cohort_month", F.min("purchase_month").over(Window.partitionBy("customer_id")))
     month_number = {name: F.year(name) * 12 + F.month(name) for name in ("purchase_month", "cohort_month")}

@@ -8,6 +8,7 @@ from cartlake.marketplace import Marketplace
 from cartlake.operators.joins import lookup
 from cartlake.operators.running import running_sum, with_running
 from cartlake.operators.stacking import stack
+from cartlake.workspace import pin
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,34 +55,36 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
     """
     market = Marketplace(spark, data_dir)
     order_sellers = market.table("order_items").select("order_id", "seller_id").dropna().distinct()
-    purchases = lookup(order_sellers, market.orders("purchased_at").dropna(), "order_id", "inner")
+    purchase_times = market.orders("purchased_at").toDF("order_id", "at").dropna()
+    purchases = lookup(order_sellers, purchase_times, "order_id", "inner")
+    events = pin(_review_events(market, recent_days))
 
-    answered = F.col("review_answer_timestamp")
-    answers = (
-        market.review_scores()
-        .where(answered.isNotNull())
-        .groupBy("order_id", answered)
-        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
-    )
-    moments = F.posexplode(F.array(answered, hours_later(answered, 24 * recent_days))).alias("aged", "at")
-    review_events = order_sellers.join(answers, "order_id").select("*", moments).drop(answered)
+    # Copying the reviews of a much-reviewed order to each of its sellers could square the work. Such an order
+    # gets a timeline of its own instead, which the purchases from its sellers read as well.
+    crowded = _much_reviewed_orders(events)
+    is_crowded = F.col("order_id").isin(crowded)
+    entries = stack([purchases, order_sellers.join(events.where(~is_crowded), "order_id")])
+    entries = entries.withColumn("timeline", F.concat(F.lit("s"), "seller_id"))
+    if crowded:
+        own_timeline = F.concat(F.lit("o"), "order_id").alias("timeline")
+        visits = purchases.join(order_sellers.where(is_crowded).select("seller_id", own_timeline), "seller_id")
+        entries = stack([entries, visits, events.where(is_crowded).select("*", own_timeline)])
 
+    totals = {
+        f"{name}_{amount}": running_sum(F.when(F.col("aged") == aged, F.col(amount)))
+        for aged, name in enumerate(["all", "old"])
+        for amount in ("reviews", "points")
+    }
     # `aged` is null for a purchase, which therefore sorts before the reviews of the same microsecond.
-    timeline = with_running(
-        stack([purchases.withColumnRenamed("purchased_at", "at"), review_events]),
-        ["seller_id"],
-        ["at", "aged", "order_id"],
-        **{
-            f"{name}_{amount}": running_sum(F.when(F.col("aged") == aged, F.col(amount)))
-            for aged, name in enumerate(["all", "old"])
-            for amount in ("reviews", "points")
-        },
-    )
+    in_time_order = ["at", "aged", "order_id", "seller_id"]
+    readings = with_running(entries, ["timeline"], in_time_order, **totals).where(F.isnull("aged"))
+    if crowded:
+        readings = readings.groupBy("order_id", "seller_id").agg(*(F.sum(name).alias(name) for name in totals))
 
     def recent(amount: str) -> Column:
         return F.col(f"all_{amount}") - F.col(f"old_{amount}")
 
-    return timeline.where(F.isnull("aged")).select(
+    return readings.select(
         "order_id",
         "seller_id",
         F.col("all_reviews").alias("prior_review_count"),
@@ -89,3 +92,23 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
         recent("reviews").alias("recent_review_count"),
         F.try_divide(recent("points"), recent("reviews")).alias("recent_mean_score"),
     )
+
+
+def _review_events(market: Marketplace, recent_days: int) -> DataFrame:
+    """An order's `reviews` and `points` at the moment of their answer (`aged` 0) and when they age out (1)."""
+    answered = F.col("review_answer_timestamp")
+    answers = (
+        market.review_scores()
+        .dropna(subset=["order_id", "review_answer_timestamp"])
+        .groupBy("order_id", answered)
+        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
+    )
+    moments = F.posexplode(F.array(answered, hours_later(answered, 24 * recent_days))).alias("aged", "at")
+    return answers.select("order_id", "reviews", "points", moments)
+
+
+def _much_reviewed_orders(events: DataFrame) -> list[str]:
+    """The orders with more than the square root of all events, of which there are fewer than that root."""
+    per_order = events.groupBy("order_id").count()
+    root = per_order.agg(F.sqrt(F.sum("count"))).scalar()
+    return [row["order_id"] for row in per_order.where(F.col("count") > root).collect()]

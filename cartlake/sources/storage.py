@@ -58,6 +58,10 @@ class Storage:
                     stream.close()
         return b""
 
+    def read_text(self, path: str) -> str | None:
+        """The contents of a small file, such as a marker; None if there is none."""
+        return self.head(path, self.size(path)).decode() if self.exists(path) else None
+
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small file, such as a marker, creating its folder if needed."""
         system, location = self._open(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import hours_later, whole_seconds
 from cartlake.lake import Lake
 from cartlake.marketplace import REVIEW_TEXTS, is_delivered
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, only_matching
 from cartlake.operators.stacking import stack
 from cartlake.plans.changes import is_delete
 from cartlake.streaming.job import StreamJob
@@ -56,7 +56,7 @@ class DeliveryReviewMatch(StreamJob):
         self._events.write(number, batch.distinct())
         # Parquet skips the stored batches that lie outside these periods.
         nearby = self._events.read().where(F.col("period").between(first - 1, last + 1))
-        events = pin(lookup(nearby, batch.select("order_id").distinct(), "order_id", "left_semi").distinct())
+        events = pin(only_matching(nearby, batch, "order_id").distinct())
 
         deliveries = events.where(F.isnotnull("change_id") & (F.col("period") <= last)).select(
             "change_id", "order_id", F.col("at").alias("changed_at"), "period"
@@ -107,7 +107,7 @@ class OverdueShipments(StreamJob):
 
         events = self._events.read()
         touched = batch.where(matters).select("order_id").distinct()
-        revised = self._shipments(lookup(events, touched, "order_id", "left_semi"))
+        revised = self._shipments(only_matching(events, touched, "order_id"))
         clock = events.agg(F.max("changed_at").cast("string")).first()[0]
         is_overdue = F.col("deadline") < F.lit(clock).cast("timestamp_ntz")
         ran_out = self._watched.read().where(~F.col("is_overdue") & is_overdue).join(touched, "order_id", "left_anti")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, only_matching
 from cartlake.quality.payment_lines import accepted_payments, judge_lines, rejected_lines
 from cartlake.schemas import SCHEMAS
 from cartlake.sources.text_files import locate_lines, number_lines
 from cartlake.streaming.job import StreamJob, first_arrivals
 
 _ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+_LOOKED_UP_COLUMNS = ("order_status", "product_category_name", "product_category_name_english", "seller_state")
 
 
 class PaymentIngest(StreamJob):
@@ -28,8 +29,11 @@ class PaymentIngest(StreamJob):
         """Follow the CSV files that arrive in a folder."""
         return cls(locate_lines(spark.readStream.text(folder)), lake)
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return batch if "line_number" in batch.columns else number_lines(batch)
+
     def store(self, batch: DataFrame, number: int) -> None:
-        judged = judge_lines(batch if "line_number" in batch.columns else number_lines(batch))
+        judged = judge_lines(batch)
         self._accepted.write(number, accepted_payments(judged))
         self._rejected.write(number, rejected_lines(judged))
 
@@ -46,21 +50,23 @@ class ItemEnrichment(StreamJob):
     """Appends each arriving order item to silver once, with its order status, category and seller state."""
 
     def __init__(self, items: DataFrame, market: Marketplace, lake: Lake) -> None:
-        super().__init__(first_arrivals(items.select(*_ITEM_COLUMNS)), lake.progress("item_enrichment"))
+        new_items = first_arrivals(items.select(*_ITEM_COLUMNS))
+        super().__init__(new_items, lake.progress("item_enrichment"))
         self._market = market
-        self._table = self._open_table(lake.silver("enriched_items"), self._enrich(items).schema)
+        schema = ", ".join([new_items.schema.toDDL(), *(f"{name} string" for name in _LOOKED_UP_COLUMNS)])
+        self._table = self._open_table(lake.silver("enriched_items"), schema)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._table.write(number, self._enrich(batch))
+        market, enriched = self._market, batch
+        dimensions = {
+            "order_id": market.orders("order_status"),
+            "product_id": market.products("product_category_name"),
+            "seller_id": market.sellers("seller_state"),
+        }
+        for key, dimension in dimensions.items():
+            enriched = lookup(enriched, only_matching(dimension, batch, key), key)
+        self._table.write(number, lookup(enriched, market.translations(), "product_category_name"))
 
     def read(self) -> DataFrame:
         """One row per item, with nulls where a lookup found nothing."""
         return self._table.read()
-
-    def _enrich(self, items: DataFrame) -> DataFrame:
-        market, category = self._market, "product_category_name"
-        products = lookup(market.products(category), market.translations(), category)
-        with_status = lookup(items, market.orders("order_status"), "order_id")
-        enriched = market.with_seller(lookup(with_status, products, "product_id"), "seller_state")
-        added = ("order_status", category, "product_category_name_english", "seller_state")
-        return enriched.select(*_ITEM_COLUMNS, *added)

@@ -16,7 +16,7 @@ from cartlake.schemas import SCHEMAS
 from cartlake.session import enable_skew_splitting, settings
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.storage import Storage
-from cartlake.workspace import pin
+from cartlake.workspace import new_folder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,6 +55,11 @@ class StreamJob(ABC):
         self.spark = rows.sparkSession
         self._rows = rows
         self._checkpoint = checkpoint
+        self._current_batch = new_folder(self.spark, "batch")
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """Any step that needs a batch's rows in the order in which they were read."""
+        return batch
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
@@ -83,12 +88,12 @@ class StreamJob(ABC):
         enable_skew_splitting(self.spark)
         unset = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
         with settings(self.spark, unset):
-            writer = self._rows.writeStream.outputMode("update").foreachBatch(self._store_pinned)
+            writer = self._rows.writeStream.outputMode("update").foreachBatch(self._receive)
             return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
 
-    def _store_pinned(self, batch: DataFrame, number: int) -> None:
-        # Pinning runs the stateful part once and in full, however often or little `store` reads the batch.
-        pinned = pin(batch)
-        # Spark turns adaptive planning off for a stateful stream, but what follows is ordinary batch work.
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self.store(pinned, number)
+    def _receive(self, batch: DataFrame, number: int) -> None:
+        batch = self.prepare(batch)
+        # Writing the batch runs its stateful part once and in full, however often `store` reads it. Read back
+        # outside the stream's own session, it has a known size and gets adaptive planning.
+        batch.write.mode("overwrite").parquet(self._current_batch)
+        self.store(self.spark.read.schema(batch.schema).parquet(self._current_batch), number)

@@ -7,6 +7,7 @@ from cartlake.functions.times import hour_start
 from cartlake.lake import Lake
 from cartlake.marketplace import is_delivered
 from cartlake.operators.columns import normalize_times
+from cartlake.operators.joins import only_matching
 from cartlake.plans.changes import is_delete, winning_changes
 from cartlake.plans.silver import with_delivery_time
 from cartlake.streaming.job import StreamJob, first_arrivals
@@ -54,7 +55,7 @@ class HourlyStatusCounts(StreamJob):
         self._table = self._open_table(lake.gold("hourly_status_counts"), counts.schema, _HOUR_AND_STATUS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        so_far = self._table.read().join(batch.select("window_start").distinct(), "window_start", "left_semi")
+        so_far = only_matching(self._table.read(), batch, "window_start")
         totals = (
             batch.unionByName(so_far)
             .groupBy(*_HOUR_AND_STATUS)

@@ -35,8 +35,8 @@ def pin(frame: DataFrame) -> DataFrame:
 def pin_as_table(frame: DataFrame) -> DataFrame:
     """Like `pin`, but as Parquet, so that later plans can skip columns and know the true size.
 
-    A checkpoint inherits the size estimate of its plan. A loop that joins a result with itself squares
-    that estimate on every pass, until the arithmetic alone stalls planning.
+    A checkpoint inherits the size estimate of its plan. That keeps a small result of large inputs from being
+    broadcast, and a loop that joins a result with itself squares it until the arithmetic stalls planning.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "table")

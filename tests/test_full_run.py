@@ -112,6 +112,19 @@ def test_a_new_run_does_not_build_on_an_old_copy_of_a_missing_export(start, lake
     assert files_in(lake.silver(), lake.gold()) == served
 
 
+def test_a_finished_run_does_not_trust_layers_that_another_run_has_begun_to_replace(start, lake, monkeypatch):
+    def stop_midway(*_):
+        # A made-up torn file, as a killed task would leave it.
+        Path(lake.silver("order_lines", "part-0.parquet")).write_bytes(b"PAR1")
+        raise InterruptedError
+
+    expected = start("monday").collect()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(full_run, "build_silver", stop_midway)
+        start("tuesday")
+    assert_rows(start("monday"), expected)
+
+
 def test_the_commands_lead_from_source_files_to_a_report(spark, config_file, tmp_path, capsys):
     (tmp_path / "payments.csv").write_text(f"{PAYMENT_HEADER}\nno such order,1,card,1,12.50\n")
     (tmp_path / "translations.csv").write_text("product_category_name,product_category_name_english\ntoys,toys\n")
