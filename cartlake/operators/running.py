@@ -109,7 +109,10 @@ def with_running(frame: DataFrame, by: Sequence[str], order: Sequence[str], **me
     # Only a slice's first and last group can reach into other slices, which bounds the broadcast at two
     # rows per shuffle partition.
     corrections = _corrections(_outer_groups(sliced, by) if by else sliced, by, order, measures)
-    return _corrected(sliced, F.broadcast(corrections), by, order, measures)
+    # Spark cannot know that each partition is one slice. Saying so keeps the window's shuffle one to one and
+    # even, where hashing would pile several slices into the same task.
+    in_place = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    return _corrected(in_place, F.broadcast(corrections), by, order, measures)
 
 
 def with_running_in_slices(

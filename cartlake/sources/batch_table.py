@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cartlake.operators.joins import lookup
 from cartlake.sources.storage import Storage, join_path
 
-_INITIAL = "initial"
+_INITIAL, _MARKERS = "initial", "committed"
 _KEY, _BATCH, _REMOVED = "_key", "_batch", "_removed"
 _MIN_BATCHES_TO_COMPACT = 16
 
@@ -41,7 +41,7 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The number of the latest committed batch."""
-        return max(_numbers(self._committed(), "batch"), default=None)
+        return max(_numbers(self._committed(), "batch|snapshot"), default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store the first contents, unless the table exists already."""
@@ -84,10 +84,12 @@ class BatchTable:
         if self._live_folders()[1]:
             self._commit(f"snapshot_{self.last_batch()}", self.read())
 
-    def retired_folders(self) -> list[str]:
-        """The folders that compaction has made unnecessary and that housekeeping may remove."""
+    def retired_paths(self) -> list[str]:
+        """The folders and markers that compaction has made unnecessary and that housekeeping may remove."""
         snapshot, batches = self._live_folders()
-        return sorted({join_path(self.path, name) for name in self._committed()} - {*snapshot, *batches})
+        live = {*snapshot, *batches}
+        retired = [name for name in self._committed() if join_path(self.path, name) not in live]
+        return [join_path(self.path, *place, name) for name in retired for place in ([], [_MARKERS])]
 
     @property
     def schema(self) -> StructType:
@@ -101,10 +103,10 @@ class BatchTable:
 
     def _commit(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(join_path(self.path, name))
-        self._storage.write_text(join_path(self.path, "committed", name))
+        self._storage.write_text(join_path(self.path, _MARKERS, name))
 
     def _committed(self) -> list[str]:
-        return self._storage.names(join_path(self.path, "committed"))
+        return self._storage.names(join_path(self.path, _MARKERS))
 
     def _live_folders(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if there is one, and the batches after it."""
@@ -125,5 +127,5 @@ class BatchTable:
         return 2 * sum(map(self._storage.size, batches)) >= sum(map(self._storage.size, snapshot))
 
 
-def _numbers(names: Sequence[str], kind: str) -> list[int]:
-    return sorted(int(match[1]) for name in names if (match := re.fullmatch(rf"{kind}_(-?\d+)", name)))
+def _numbers(names: Sequence[str], kinds: str) -> list[int]:
+    return sorted(int(match[1]) for name in names if (match := re.fullmatch(rf"(?:{kinds})_(-?\d+)", name)))

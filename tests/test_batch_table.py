@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,11 +53,17 @@ def test_without_a_key_batches_only_add_rows(spark, rows, tmp_path):
     assert_rows(table.read(), [("a", 1)] * 2)
 
 
-def test_many_batches_are_folded_into_a_snapshot(rows, reopened):
+def test_many_batches_are_folded_into_a_snapshot(rows, reopened, tmp_path_factory):
     table = reopened()
     table.create(rows(("kept", 0), ("0", -1)))
     for batch in range(17):
         table.write(batch, rows((str(batch % 3), batch)))
-    assert_rows(reopened().read(), [("kept", 0), ("0", 15), ("1", 16), ("2", 14)])
+    expected = [("kept", 0), ("0", 15), ("1", 16), ("2", 14)]
+    assert_rows(reopened().read(), expected)
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot_15", "batch_16"}
-    assert len(table.retired_folders()) == 17 and table.last_batch() == 16
+
+    retired, tidied = table.retired_paths(), tmp_path_factory.mktemp("tidied") / "table"
+    shutil.copytree(table.path, tidied, ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in retired])
+    without_retired = BatchTable(table.spark, str(tidied), ["key"])
+    assert len(retired) == 2 * 17 and without_retired.last_batch() == 16
+    assert_rows(without_retired.read(), expected)
