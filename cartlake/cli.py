@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -84,9 +85,10 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one of the listed jobs on a folder of typed tables."""
-    job = JOBS[options.job]
-    stores = "lake_root" in inspect.signature(job).parameters
-    return job(spark, options.data, **({"lake_root": options.lake} if stores else {}))
+    job, parameters = JOBS[options.job], dict(options.parameters)
+    if "lake_root" in inspect.signature(job).parameters:
+        parameters["lake_root"] = options.lake
+    return job(spark, options.data, **parameters)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -151,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "data")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--lake", help="lake root for the tables that the job stores")
+    run.add_argument("--parameters", type=json.loads, default={}, help="the job's further arguments as a JSON object")
 
     stream = add("stream", _stream, "data")
     stream.add_argument("stream", choices=_STREAMS)

@@ -11,5 +11,10 @@ def cents(amount: str) -> Column:
 
 def floored_share(total: Column, part: Column, whole: Column) -> Column:
     """`floor(total * part / whole)` for a positive `whole`, exact even where the product exceeds 64 bits."""
-    product = total.cast("decimal(19,0)") * part.cast("decimal(19,0)")
-    return F.call_function("div", product - F.pmod(product, whole), whole)
+
+    def floor_divided(product: Column) -> Column:
+        return F.call_function("div", product, whole) - (product % whole < 0).cast("int")
+
+    # Decimals are slow, so they only step in where the product of the integers overflows.
+    wide_product = total.cast("decimal(19,0)") * part.cast("decimal(19,0)")
+    return F.coalesce(floor_divided(F.try_multiply(total, part)), floor_divided(wide_product))

@@ -106,12 +106,12 @@ def with_running(frame: DataFrame, by: Sequence[str], order: Sequence[str], **me
     columns the whole frame is one group. Null is a group value like any other.
     """
     sliced = pin(frame.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    # Only a slice's first and last group can reach into other slices, which bounds the broadcast at two
-    # rows per shuffle partition.
-    corrections = _corrections(_outer_groups(sliced, by) if by else sliced, by, order, measures)
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    corrections = _corrections(_shared_groups(sliced, by, slices), by, order, measures)
     # Spark cannot know that each partition is one slice. Saying so keeps the window's shuffle one to one and
     # even, where hashing would pile several slices into the same task.
-    in_place = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    in_place = sliced.repartitionById(slices, _SLICE)
+    # There are at most two corrections per slice, which bounds the broadcast.
     return _corrected(in_place, F.broadcast(corrections), by, order, measures)
 
 
@@ -123,7 +123,12 @@ def with_running_in_slices(
     return _corrected(sliced, _corrections(sliced, by, order, measures), by, order, measures)
 
 
-def _outer_groups(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+def _shared_groups(sliced: DataFrame, by: Sequence[str], slices: int) -> DataFrame:
+    """The rows whose group may reach into another slice: those of each slice's first and last group."""
+    if slices == 1:
+        return sliced.where(F.lit(False))
+    if not by:
+        return sliced
     group = F.struct(*by)
     ends = sliced.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
     return sliced.join(F.broadcast(ends), _SLICE).where((group == F.col("_first")) | (group == F.col("_last")))

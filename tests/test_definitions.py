@@ -13,4 +13,6 @@ DEFINED_JOBS = [name for name, job in JOBS.items() if has_sql_definition(job)]
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_matches_its_definition(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
+    if tables == "awkward_tables":
+        request.getfixturevalue("many_tasks")
     assert_matches_definition(JOBS[name](spark, data_dir), JOBS[name], data_dir)

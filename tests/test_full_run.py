@@ -140,6 +140,12 @@ def test_the_commands_lead_from_source_files_to_a_report(spark, config_file, tmp
     assert "finaltable" in capsys.readouterr().out
 
 
+def test_a_job_takes_its_parameters_from_the_command_line(spark, small_tables, tmp_path):
+    output = ["--output", str(tmp_path / "best")]
+    cli.main(["run", "top_products_per_category", "--data", small_tables, "--parameters", '{"count": 2}', *output])
+    assert_rows(spark.read.parquet(output[1]).select("sales_rank").distinct(), [(1,), (2,)])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
