@@ -121,7 +121,7 @@ def _stream_job(name: str, market: Marketplace, inbox: str, lake: Lake) -> Strea
 
 
 def _bronze(spark: SparkSession, config: Config) -> Bronze:
-    return Bronze.from_manifest(spark, config.lake.bronze(), config.sources.manifest)
+    return Bronze.filled_from(spark, config.sources, config.lake.bronze())
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,7 +10,7 @@ from cartlake import cli
 from cartlake.config import Config
 from cartlake.jobs import JOBS
 from cartlake.plans import full_run, gold
-from cartlake.plans.bronze import count_landed, fill_bronze
+from cartlake.plans.bronze import Bronze, Sources, count_landed, fill_bronze
 from cartlake.plans.full_run import LakeRun
 from cartlake.plans.loading import PAYMENTS_TABLE
 from cartlake.quality.payment_lines import TEXT_LENGTHS
@@ -70,6 +70,17 @@ def test_receipts_count_records_and_not_lines(spark, rows, config_file, lake):
     assert_rows(found, [(table, "landed", len(rows[table]), len(SCHEMAS[table])) for table in BRONZE_TABLES])
 
 
+def test_an_export_may_have_another_name_and_more_columns_but_not_fewer(spark, tmp_path):
+    (tmp_path / "manifest.json").write_text(json.dumps([{"csv_relative_url": "v2/merchants.csv", "file_name": "m"}]))
+    (tmp_path / "m.csv").write_text("rank,seller_state,seller_city,seller_zip_code_prefix,seller_id\n7,AA,,01037,s1\n")
+    named = dict.fromkeys(["shop_sellers", "shop_customers"], "m")
+    sources = Sources(str(tmp_path / "manifest.json"), str(tmp_path), Database.in_process(), file_names=named)
+    bronze = Bronze.filled_from(spark, sources, str(tmp_path))
+    assert_rows(bronze.read(spark, ["shop_sellers"])["shop_sellers"], [("7", "AA", None, "01037", "s1")])
+    with pytest.raises(ValueError, match="lacks the columns"):
+        bronze.read(spark, ["shop_customers"])
+
+
 @pytest.mark.parametrize(
     ("module", "step", "folder"),
     [(full_run, "build_silver", "silver/order_lines"), (gold, "export_serving_table", "gold/finalServing")],
