@@ -4,7 +4,7 @@ The input of every function is a frame of distinct, non-null (`basket`, `item`)
 times, so it should be pinned.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
@@ -20,7 +20,8 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     basket before pairs are formed, which empties the largest basket of all and thins the next ones. At
     most one shared basket is missed that way, the smaller of the two items' largest, and it is looked up.
     """
-    rest = _outside_largest_basket(members, _largest_baskets(members))
+    with_largest = lookup(members, _largest_baskets(members), "item", "inner")
+    rest = pin_as_table(with_largest.where(F.col("basket") != F.col("largest.basket")))
     pairs = (
         _tiled_pairs(rest, rest)
         .where(F.col("a.item") < F.col("b.item"))
@@ -40,20 +41,26 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     return counted.where(F.col("baskets") >= 2)
 
 
-def neighbor_counts(members: DataFrame) -> DataFrame:
+def neighbor_counts(members: DataFrame, giants: int = 8) -> DataFrame:
     """For each `item`, the `neighbor_count` of other items with which it shares a basket.
 
-    The size of its largest basket gives most of them at once. Only its other baskets are opened, for the
-    items that the largest lacks.
+    Most neighbors are counted without being listed: those in the item's largest basket by its size, and those
+    in the `giants` largest baskets of all by how many items each combination of these baskets holds. Only an
+    item's remaining baskets are opened, for the neighbors that neither count includes.
     """
-    largest = _largest_baskets(members)
-    met = _tiled_pairs(_outside_largest_basket(members, largest), members).select(
-        F.col("a.item").alias("owner"), F.col("a.largest.basket").alias("basket"), F.col("b.item").alias("item")
+    giant_bit = _giant_bit(members, giants)
+    items = _largest_baskets(members, F.bit_or(giant_bit).alias("giants"))
+    ordinary = pin_as_table(lookup(members.where(giant_bit == 0), items, "item", "inner"))
+    met = (
+        _tiled_pairs(ordinary.where(F.col("basket") != F.col("largest.basket")), ordinary.drop("largest"))
+        .where(F.col("a.giants").bitwiseAND(F.col("b.giants")) == 0)
+        .select(F.col("a.item").alias("owner"), F.col("a.largest.basket"), F.col("b.item"))
     )
-    met_elsewhere = lookup(met.distinct(), members, ["basket", "item"], "left_anti")
+    met_elsewhere = lookup(met.distinct(), ordinary, ["basket", "item"], "left_anti")
     further = met_elsewhere.groupBy(F.col("owner").alias("item")).count()
-    return largest.join(further, "item", "left").select(
-        "item", (F.col("largest.size") - 1 + F.zeroifnull("count")).alias("neighbor_count")
+    counted_at_once = F.greatest("largest.size", _items_in_same_giants(items)) - 1
+    return items.join(further, "item", "left").select(
+        "item", (counted_at_once + F.zeroifnull("count")).alias("neighbor_count")
     )
 
 
@@ -88,13 +95,30 @@ def recurring_links(members: DataFrame) -> DataFrame:
     return between_items.select("a", "b").union(within_overlaps.select("item", "first"))
 
 
-def _largest_baskets(members: DataFrame) -> DataFrame:
-    sized = lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket", "inner")
-    return pin_as_table(sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest")))
+def _basket_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _outside_largest_basket(members: DataFrame, largest: DataFrame) -> DataFrame:
-    return lookup(members, largest, "item", "inner").where(F.col("basket") != F.col("largest.basket"))
+def _largest_baskets(members: DataFrame, *further: Column) -> DataFrame:
+    """Each item with the size and name of its `largest` basket, and any further aggregates over its baskets."""
+    sized = lookup(members, _basket_sizes(members), "basket", "inner")
+    return pin_as_table(sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"), *further))
+
+
+def _giant_bit(members: DataFrame, giants: int) -> Column:
+    """A bit of its own for each of the largest baskets that exceed a tile, and 0 for every other basket."""
+    oversized = _basket_sizes(members).where(F.col("size") > _TILE_ITEMS)
+    # Ties fall as in `_largest_baskets`, so the largest basket of an item in any giant is a giant too.
+    largest = oversized.orderBy(F.desc("size"), F.desc("basket")).take(giants)
+    return F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)), F.lit(0))
+
+
+def _items_in_same_giants(items: DataFrame) -> Column:
+    """How many items share one of a row's `giants`, worked out from one count per combination of them."""
+    counts = dict(items.groupBy("giants").count().collect())
+    combinations = range(max(counts, default=0) + 1)
+    sharing = [sum(count for theirs, count in counts.items() if theirs & own) for own in combinations]
+    return F.get(F.lit(sharing), "giants")
 
 
 def _tiled_pairs(left: DataFrame, right: DataFrame) -> DataFrame:

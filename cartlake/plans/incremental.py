@@ -44,10 +44,14 @@ def pending_batches(table: BatchTable, changes: DataFrame, count: int) -> Iterat
     """Cut the changes that `table` lacks into at most `count` even batches, each with its greatest id."""
     change_id, merged = F.col("change_id"), table.last_batch()
     pending = changes if merged is None else changes.where(change_id > merged)
-    cuts = pending.agg(F.percentile_approx(change_id, [step / count for step in range(1, count + 1)])).first()[0]
-    for cut in sorted(set(cuts or [])):
+    shares = [step / count for step in range(count)]
+    starts, newest = pending.agg(F.percentile_approx(change_id, shares), F.max(change_id)).first()
+    if newest is None:
+        return
+    # The estimates pass through doubles, which blur large ids, so only the exact maximum may end the last batch.
+    for cut in sorted({newest, *(start for start in starts[1:] if start < newest)}):
         yield cut, pending.where(change_id <= cut)
-        pending = changes.where(change_id > cut)
+        pending = pending.where(change_id > cut)
 
 
 class OrdersTable:

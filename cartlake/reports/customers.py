@@ -8,6 +8,7 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, field, is_delivered
 from cartlake.operators.joins import lookup
 from cartlake.operators.running import group_sum, previous, running_count, running_sum, with_running
+from cartlake.operators.stacking import stack
 from cartlake.plans.gold import publish_gold_table
 from cartlake.workspace import pin
 
@@ -101,10 +102,12 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, lake_root: str |
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_PRECISION)
     sketches = sold.groupBy(*cell).agg(F.count("*").alias("item_count"), sketch.alias("buyers"))
     stored = publish_gold_table(sketches, Lake.at(spark, lake_root), "buyer_sketches")
-    return stored.cube(*cell).agg(
-        F.sum("item_count").alias("item_count"),
+    merged = [
+        F.zeroifnull(F.sum("item_count")).alias("item_count"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate"),
-    )
+    ]
+    # Unlike the empty grouping set, a plain aggregate gives the grand total even when nothing was sold.
+    return stack([stored.groupingSets([cell, cell[:1], cell[1:]], *cell).agg(*merged), stored.agg(*merged)])
 
 
 def _paid_orders(market: Marketplace, time_field: str) -> DataFrame:

@@ -33,9 +33,10 @@ def test_recurring_pairs_equal_counting_all_pairs(spark, members):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
-def test_neighbor_counts_equal_counting_all_pairs(spark, members):
+@pytest.mark.parametrize("giants", [0, 2, 8])
+def test_neighbor_counts_equal_counting_all_pairs(spark, members, giants):
     neighbors = Counter(item for pair in brute_force.pair_counts(members) for item in pair)
-    assert_rows(neighbor_counts(basket_frame(spark, members)), {(item, neighbors[item]) for _, item in members})
+    assert_rows(neighbor_counts(basket_frame(spark, members), giants), {(item, neighbors[item]) for _, item in members})
 
 
 def test_recurring_links_are_true_pairs_and_connect_the_same_items(spark, members):
@@ -53,6 +54,12 @@ def test_a_basket_far_too_large_to_pair_up_still_counts(spark):
     assert_rows(neighbor_counts(rows).groupBy("neighbor_count").count(), [(2, 1), (199_999, 199_998), (200_000, 2)])
 
 
+def test_neighbors_are_counted_across_several_overlapping_giants(spark):
+    giants = spark.range(600_000).selectExpr("id div 200000 AS basket", "id - id div 200000 * 100000 AS item")
+    counted = neighbor_counts(pin_as_table(giants)).groupBy("neighbor_count").count()
+    assert_rows(counted, [(199_999, 200_000), (299_999, 200_000)])
+
+
 def test_components_follow_long_chains(spark):
     draw = random.Random(0)
     chain = draw.sample(range(100), 100)

@@ -19,7 +19,7 @@ def data_dir(request):
 
 
 def test_buyer_estimates_are_close_in_every_cell_and_total(spark, data_dir):
-    cells = defaultdict(list)
+    cells = defaultdict(list, {(None, None): []})
     sql = "SELECT product_category_name, purchase_month, customer_id FROM sold_items JOIN products USING (product_id)"
     for category, month, customer in (row for row in query(data_dir, sql) if None not in row):
         for cell in product([category, None], [month, None]):
@@ -28,7 +28,8 @@ def test_buyer_estimates_are_close_in_every_cell_and_total(spark, data_dir):
     rows = approx_distinct_buyers(spark, data_dir).collect()
     assert_rows([row[:3] for row in rows], [(*cell, len(customers)) for cell, customers in cells.items()])
     for row in rows:
-        assert 1 <= row.buyer_estimate == pytest.approx(len(set(cells[row[:2]])), rel=0.05, abs=2)
+        assert (row.buyer_estimate >= 1) == (row.item_count >= 1)
+        assert row.buyer_estimate == pytest.approx(len(set(cells[row[:2]])), rel=0.05, abs=2)
     assert spark.table("gold.buyer_sketches").count() == sum(None not in cell for cell in cells)
 
 

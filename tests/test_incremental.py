@@ -32,6 +32,15 @@ def test_late_changes_neither_undo_newer_ones_nor_revive_deleted_orders(spark, l
     )
 
 
+@pytest.mark.parametrize("first_id", [2**60 + 1, 2**60 - 9, -(2**60) - 9])
+@pytest.mark.parametrize("job", [incremental.orders_upsert, incremental.silver_incremental_refresh])
+def test_change_ids_beyond_double_precision_are_all_merged(spark, tmp_path, lake, job, first_id):
+    feed = [change(first_id + number, f"o{number}", number, "created") for number in range(6)]
+    for arrived in (4, 6):
+        merged = job(spark, write_tables(tmp_path / str(arrived), order_changes=feed[:arrived]), lake.root)
+        assert_rows(merged.select("order_id"), [(row["order_id"],) for row in feed[:arrived]])
+
+
 def test_a_stopped_upsert_resumes_at_the_first_unfinished_batch(spark, awkward_tables, lake, monkeypatch):
     merge, merged = OrdersTable.merge, []
 
