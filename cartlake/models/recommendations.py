@@ -18,47 +18,76 @@ from cartlake.models import training
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import top_rows
 from cartlake.operators.running import group_sum, running_count, with_running
+from cartlake.operators.stacking import stack
 from cartlake.plans.gold import publish_gold_table
-from cartlake.session import side_by_side
-from cartlake.workspace import pin, pin_as_table
+from cartlake.session import shuffle_partitions, side_by_side
+from cartlake.workspace import pin_as_table
 
 _PRIOR_PURCHASES = 2
 _PLACES_PER_PAGE = 1_000
+_GENERAL_SHELF = "all"
 _PAIR = ["customer_id", "product_id"]
 
 
-def rank_candidates(owned: DataFrame, length: int) -> DataFrame:
-    """Score enough unowned products per buyer to fill a list of `length`, by model `score` or by `buyers`.
-
-    `owned` has one row per `customer_id` and `product_id`, with its `product_category_name`.
-    """
-    # The general shelf is the empty list, and a category's shelf is the list of its name, which may be null.
-    both_shelves = F.array(F.array("product_category_name"), F.array().cast("array<string>"))
-    shelved = owned.select(*_PAIR, F.explode(both_shelves).alias("shelf"))
-    popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    shelves = with_running(
-        popularity.withColumn("most_first", -F.col("buyers")),
-        ["shelf"],
-        ["most_first", "product_id"],
-        place=running_count(),
-        shelf_purchases=group_sum("buyers"),
-    )
-
-    # Pages spread the candidates of a buyer who owns half the catalog over many tasks.
-    last_place = F.col("owned") + length
-    visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    pages = visits.withColumn("first", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_PAGE))))
-    page = F.sequence("first", F.least(last_place, F.col("first") + _PLACES_PER_PAGE - 1))
-    places = pages.repartition("customer_id", "first").withColumn("place", F.explode(page))
-
-    loyalty = F.when(F.size("shelf") > 0, F.col("owned") / F.col("shelf_purchases")).otherwise(0.0)
-    candidates = (
-        lookup(places, shelves, ["shelf", "place"], "inner")
-        .groupBy(*_PAIR)
-        .agg(F.max("buyers").alias("buyers"), F.max(loyalty).alias("loyalty"))
-    )
-    score = F.col("buyers") * (F.col("loyalty") + _PRIOR_PURCHASES / max(owned.count(), 1))
-    return candidates.join(owned, _PAIR, "left_anti").select(*_PAIR, "buyers", score.alias("score"))
+class Recommender:
+    """Lists of `length` products, learned from what each buyer owns."""
+
+    def __init__(self, owned: DataFrame, length: int) -> None:
+        """`owned` has one row per `customer_id` and `product_id`, with its `product_category_name`."""
+        self._owned = pin_as_table(owned)
+        self._length = length
+        own_shelf = F.coalesce(F.concat(F.lit("="), "product_category_name"), F.lit("unknown"))
+        self._shelved = self._owned.select(*_PAIR, F.explode(F.array(own_shelf, F.lit(_GENERAL_SHELF))).alias("shelf"))
+        popularity = self._shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+        placed = with_running(
+            popularity.withColumn("most_first", -F.col("buyers")),
+            ["shelf"],
+            ["most_first", "product_id"],
+            place=running_count(),
+            shelf_purchases=group_sum("buyers"),
+        )
+        self._shelves = pin_as_table(placed.drop("most_first"))
+
+    def lists(self) -> DataFrame:
+        """Every buyer's best unowned products, each with its `list_position` and `score`."""
+        loyalty = F.when(F.col("shelf") != _GENERAL_SHELF, F.col("owned") / F.col("shelf_purchases")).otherwise(0.0)
+        score = F.col("buyers") * (loyalty + _PRIOR_PURCHASES / max(self._owned.count(), 1))
+        # An owned product joins in without a score, which spares an anti-join of all candidates.
+        offers = stack([self._candidates().select(*_PAIR, score.alias("score")), self._owned.select(*_PAIR)])
+        unowned_score = F.when(F.every(F.isnotnull("score")), F.max("score"))
+        scored = offers.groupBy(*_PAIR).agg(unowned_score.alias("score")).dropna()
+        best = top_rows(scored, ["customer_id"], [F.desc("score"), "product_id"], self._length, "list_position")
+        return best.select("customer_id", "list_position", "product_id", "score")
+
+    def buyers_of_best_sellers(self, purchases: DataFrame) -> DataFrame:
+        """The buyers for whom one of these distinct purchases is on a plain list of unowned best sellers.
+
+        The lists are not formed: a product's position on one is its place less the owned products before it.
+        """
+        places = self._shelves.where(F.col("shelf") == _GENERAL_SHELF).select("product_id", "place")
+        new = lookup(purchases.join(self._owned, _PAIR, "left_anti"), places, "product_id", "inner")
+        best = new.groupBy("customer_id").agg(F.min("place").alias("best"))
+        return (
+            lookup(lookup(self._owned, best, "customer_id", "inner"), places, "product_id", "inner")
+            .groupBy("customer_id", "best")
+            .agg(F.count_if(F.col("place") < F.col("best")).alias("owned_before"))
+            .where(F.col("best") - F.col("owned_before") <= self._length)
+            .select("customer_id")
+        )
+
+    def _candidates(self) -> DataFrame:
+        """For each buyer and shelf that they know, the first places: as many as they own there, plus a list."""
+        visits = pin_as_table(self._shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")))
+        last_place = F.col("owned") + self._length
+        # The part of the shelves that anyone reaches is usually small enough for Spark to broadcast.
+        reach = visits.groupBy("shelf").agg(F.max(last_place).alias("reach"))
+        fronts = pin_as_table(lookup(self._shelves, reach, "shelf").where(F.col("place") <= F.col("reach")))
+
+        # Pages spread the candidates of a buyer who owns half the catalog over many tasks.
+        pages = visits.withColumn("first", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_PAGE))))
+        spread = pages.repartition(shuffle_partitions(pages.sparkSession), "customer_id", "first")
+        page = F.sequence("first", F.least(last_place, F.col("first") + _PLACES_PER_PAGE - 1))
+        return lookup(spread.withColumn("place", F.explode(page)), fronts, ["shelf", "place"], "inner")
 
 
 def product_recommendations(
@@ -74,18 +103,14 @@ def product_recommendations(
     """
     market, lake = Marketplace(spark, data_dir), Lake.at(spark, lake_root)
     sold = market.sold_items(*_PAIR, "purchase_date").dropna()
-    is_past = training.is_before("purchase_date", cutoff)
-    owned = pin_as_table(market.with_product(sold.where(is_past).select(*_PAIR).distinct(), "product_category_name"))
-    candidates = pin(rank_candidates(owned, length))
-
-    def best_by(merit: str) -> DataFrame:
-        return top_rows(candidates, ["customer_id"], [F.desc(merit), "product_id"], length, "list_position")
-
-    def hits(lists: DataFrame) -> int:
-        return lookup(sold.where(~is_past), lists, _PAIR, "left_semi").select("customer_id").distinct().count()
-
-    recommended = best_by("score").select("customer_id", "list_position", "product_id", "score")
-    published = publish_gold_table(recommended, lake, "recommendations")
-    model_hits, baseline_hits = side_by_side(spark, hits, [published, best_by("buyers")])
+    bought = pin_as_table(sold.select(*_PAIR, training.is_before("purchase_date", cutoff).alias("is_past")).distinct())
+    past, later = (bought.where(F.col("is_past") == is_past).select(*_PAIR) for is_past in (True, False))
+
+    recommender = Recommender(market.with_product(past, "product_category_name"), length)
+    published = publish_gold_table(recommender.lists(), lake, "recommendations")
+    reached = later.join(published, _PAIR, "left_semi").select("customer_id").distinct()
+    model_hits, baseline_hits = side_by_side(
+        spark, lambda buyers: buyers.count(), [reached, recommender.buyers_of_best_sellers(later)]
+    )
     training.report(spark, lake.models("recommendations"), model_hits=model_hits, baseline_hits=baseline_hits)
     return published

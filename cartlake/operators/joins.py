@@ -1,20 +1,15 @@
-"""Joins that stay parallel when one key holds a large share of the rows.
+"""Joins to a table with one row per key, which stay parallel when one key holds a large share of the other side.
 
 None of them forces a broadcast. Spark broadcasts a side that it has measured to be small, and otherwise
-shuffles both sides and splits oversized partitions. These functions cover the cases where it cannot.
+shuffles both sides and splits oversized partitions. For tables whose keys repeat on both sides, see `raw_joins`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.session import bytes_setting, enable_skew_splitting, shuffle_partitions
-
-_SAMPLED_SHARE = 0.01
-_MIN_HOT_ROWS = 5_000
-_LANE = "_lane"
-_MATCHED = "_matched"
+from cartlake.session import enable_skew_splitting
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -32,70 +27,3 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 def only_matching(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """The rows whose key occurs in `wanted`. If that is stored and small, `rows` are scanned but not shuffled."""
     return lookup(rows, wanted.select(on).distinct(), on, "left_semi")
-
-
-def left_join(
-    left: DataFrame, right: DataFrame, on: str, hot_left: Sequence | None = None, hot_right: Sequence | None = None
-) -> DataFrame:
-    """Left-join raw tables, in which any key or row may repeat on either side. Null keys never match.
-
-    Spark cannot split the right side of a left join, and it overlooks a flood of copies because it measures
-    compressed bytes. So the rows of a hot key are dealt out to lanes here, and their partners visit every
-    lane. The hot keys of a side are searched for unless they are given.
-    """
-    enable_skew_splitting(left.sparkSession)
-    if _fits_broadcast(right):
-        return left.join(right, on, "left")
-    hot_left = hot_keys(left, on)[on] if hot_left is None else hot_left
-    hot_right = hot_keys(right, on)[on] if hot_right is None else hot_right
-    if not hot_left and not hot_right:
-        return left.join(right, on, "left")
-
-    deal_right = _is_among(on, hot_right) & F.isnotnull(on)
-    deal_left = _is_among(on, hot_left) & ~deal_right
-    partners = _in_lanes(right, dealt=deal_right, visiting=deal_left).withColumn(_MATCHED, F.lit(True))
-    joined = _in_lanes(left, dealt=deal_left, visiting=deal_right).join(partners, [on, _LANE], "left")
-    # A key that is hot on the right has partners in some lane, so a visit to an empty one is no unmatched row.
-    return joined.where(F.col(_MATCHED) | ~deal_right).drop(_LANE, _MATCHED)
-
-
-def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list]:
-    """For each column, the values that would fill a shuffle task on their own, found in one pass.
-
-    There are at most as many per column as there are tasks. They are estimated from a sample, which decides
-    only how rows are spread and never which rows a join returns.
-    """
-    found = {column: [] for column in columns}
-    if _fits_broadcast(frame):
-        return found
-
-    def entry(column: str) -> Column:
-        """One column's value in a field of its own type, with the other fields null."""
-        fields = (F.when(F.lit(name == column), F.col(name)).alias(name) for name in columns)
-        return F.struct(F.lit(column).alias("_of"), *fields)
-
-    sample = frame.select(*columns).sample(_SAMPLED_SHARE, seed=0).select(F.inline(F.array(*map(entry, columns))))
-    counts = sample.groupBy(*sample.columns).count()
-    fair_share = counts.agg(F.sum("count")).scalar() / len(columns) / shuffle_partitions(frame.sparkSession)
-    for row in counts.where(F.col("count") >= F.greatest(fair_share, F.lit(_MIN_HOT_ROWS * _SAMPLED_SHARE))).collect():
-        found[row["_of"]].append(row[row["_of"]])
-    return found
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-
-
-def _is_among(column: str, values: Sequence) -> Column:
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return F.when(F.isnull(column), None in values).otherwise(listed)
-
-
-def _in_lanes(rows: DataFrame, dealt: Column, visiting: Column) -> DataFrame:
-    """Put `dealt` rows in one lane each, `visiting` rows in every lane, and all others in lane 0."""
-    lanes = shuffle_partitions(rows.sparkSession)
-    # Unlike a random number, this is the same when a task is retried. The partition number spreads copies.
-    own_lane = F.when(dealt, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)).otherwise(0)
-    last_lane = F.when(visiting, lanes - 1).otherwise(F.col(_LANE))
-    return rows.withColumn(_LANE, own_lane).withColumn(_LANE, F.explode(F.sequence(_LANE, last_lane)))

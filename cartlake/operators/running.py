@@ -150,7 +150,8 @@ def _corrections(
 def _corrected(
     sliced: DataFrame, corrections: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
+    # Spark sorts fastest by the leading column, and the slice is the same throughout a task.
+    in_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
     windowed = sliced.select(
         "*",
         F.struct(_SLICE, *by).alias(_PART),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import left_join
+from cartlake.operators.raw_joins import left_join
 
 
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import hot_keys, left_join, lookup
+from cartlake.operators.joins import lookup
+from cartlake.operators.raw_joins import JoinInput, hot_keys, left_join
 from cartlake.session import settings
 from tests.comparing import assert_rows, executed_plan
 
@@ -46,8 +47,29 @@ def test_left_join_spreads_a_hot_key_and_loses_nothing(spark, hot_side, only_cop
 def test_keys_may_be_hot_on_both_sides_or_null_or_leave_lanes_empty(spark):
     left = spark.createDataFrame([(key, n) for key in ("both", "right", "alone", None) for n in range(9)], ["key", "a"])
     right = spark.createDataFrame([(key, n) for key in ("both", "right", None) for n in range(2)], ["key", "b"])
-    joined = left_join(left, right, "key", hot_left=["both", "alone", None], hot_right=["both", "right", None])
-    assert_rows(joined, left.join(right, "key", "left"))
+    hot_left, hot_right = {"key": ["both", "alone", None]}, {"key": ["both", "right", None]}
+    joined = JoinInput(left, hot_left).left_join(JoinInput(right, hot_right), "key")
+    assert_rows(joined.unfolded(), left.join(right, "key", "left"))
+
+
+def test_a_flood_from_one_partition_is_spread_through_a_chain_of_joins(spark):
+    orders = spark.createDataFrame([(1, 0), (2, 7), (3, None)], "order_id int, customer_id long")
+    customers = spark.range(40_001, numPartitions=1).select(F.lit(0).cast("long").alias("customer_id"))
+    items = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "order_id int, item string")
+    joined = (
+        JoinInput.of(orders, "order_id", "customer_id")
+        .left_join(JoinInput.of(customers, "customer_id"), "customer_id")
+        .left_join(JoinInput.of(items, "order_id"), "order_id")
+        .unfolded()
+    )
+    expected = [(1, 0, "a", 40_001), (1, 0, "b", 40_001), (2, 7, "c", 1), (3, None, None, 1)]
+    assert_rows(joined.groupBy(*joined.columns).count(), expected)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 15_000
+
+
+def test_floods_on_both_sides_multiply(spark):
+    left, right = (spark.range(rows).select((F.col("id") < 2).alias("key")) for rows in (9_002, 8_002))
+    assert_rows(left_join(left, right, "key").groupBy("key").count(), [(True, 4), (False, 72_000_000)])
 
 
 def test_hot_keys_of_several_columns_are_found_together(spark):
