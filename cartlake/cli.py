@@ -14,7 +14,8 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
 from cartlake.operators.stacking import row_counts
 from cartlake.plans.bronze import Bronze, load_typed_tables
-from cartlake.plans.full_run import LakeRun
+from cartlake.plans.full_run import STAGES, LakeRun
+from cartlake.plans.gold import restore_catalog
 from cartlake.plans.loading import load_payment_lines, load_translations
 from cartlake.quality.inference import infer_column_types
 from cartlake.schemas import SCHEMAS
@@ -38,6 +39,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "describe":
+        print(_description(JOBS[options.job]))
+        return
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
@@ -48,6 +52,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(100, truncate=40)
 
 
+def _description(job: Callable) -> str:
+    """A job's documentation, followed by the arguments that `--parameters` can set and their defaults."""
+    tunable = list(inspect.signature(job).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in tunable if parameter.default is not None}
+    return inspect.getdoc(job) + (f"\n\nParameters: {json.dumps(defaults)}" if defaults else "")
+
+
 def _load_payments(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the relational payments table with the good lines of CSV files."""
     sources = options.config.sources
@@ -62,7 +73,14 @@ def _load_translations(spark: SparkSession, options: argparse.Namespace) -> None
 def _load_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fill bronze, silver and gold, or finish a run that was stopped."""
     config = options.config
-    return LakeRun(spark, config.sources, config.translations, config.lake, options.run_id).run()
+    load = LakeRun(spark, config.sources, config.translations, config.lake, options.run_id, options.keep_ids)
+    return load.run(options.stages)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement over a lake's gold views and tables."""
+    restore_catalog(spark, Lake(options.lake))
+    return spark.sql(options.statement)
 
 
 def _typed_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -128,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartlake", description="Lake jobs for an online marketplace.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that `run` knows.")
+    describe = commands.add_parser("describe", help="Show what a job does and which parameters it takes.")
+    describe.add_argument("job", choices=JOBS, metavar="job")
     shared = {
         "config": {"type": Config.read, "help": "JSON file that names the lake and its sources"},
         "csv": {"help": "a CSV file or a folder of them"},
@@ -146,6 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     add("load-translations", _load_translations, "config", "csv")
     load_lake = add("load-lake", _load_lake, "config")
     load_lake.add_argument("--run-id", required=True, help="name of this load; give it again to resume")
+    load_lake.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
+    load_lake.add_argument("--keep-ids", action="store_true", help="keep the four id columns in silver and gold")
+    sql = add("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--lake", required=True, help="lake root")
     add("typed-tables", _typed_tables, "config", "data")
     add("infer-types", _infer_types, "config")
     add("preview", _preview, "csv")

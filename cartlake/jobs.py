@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cartlake.models import categories, clusters, delivery, demand, recommendations, review_text
 from cartlake.plans import changes, gold, incremental, loading, marts, places, silver, single_joins
-from cartlake.quality import keys, orders, payment_lines, profiles
+from cartlake.quality import fanout, keys, orders, payment_lines, profiles
 from cartlake.reports import copurchases, customers, deliveries, extracts, reviews, sales, sellers
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,9 +37,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.orders_upsert,
         incremental.silver_incremental_refresh,
         incremental.gold_month_backfill,
+        fanout.silver_fanout_audit,
+        fanout.layer_reconciliation,
         keys.bronze_key_audit,
         keys.bronze_orphan_audit,
-        keys.silver_fanout_audit,
         keys.translation_coverage,
         keys.approx_hot_join_keys,
         orders.order_timeline_violations,
@@ -78,6 +79,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         clusters.customer_segments,
         delivery.delivery_days_model,
         delivery.late_delivery_risk_model,
+        delivery.open_order_outlook,
         demand.category_demand_forecast,
         recommendations.product_recommendations,
         review_text.review_sentiment_model,

@@ -4,6 +4,8 @@ Both models are linear in what is known at purchase: the distance to the farthes
 slowest seller has taken to hand over earlier orders, the destination state, the load and the promise.
 """
 
+from dataclasses import dataclass
+
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -14,10 +16,12 @@ from pyspark.sql import functions as F
 from cartlake.functions.geo import great_circle_km
 from cartlake.functions.times import days_between, seconds_between
 from cartlake.lake import Lake
-from cartlake.marketplace import Marketplace
+from cartlake.marketplace import Marketplace, is_delivered
 from cartlake.models import training
 from cartlake.operators.joins import lookup
+from cartlake.plans.gold import publish_gold_table
 from cartlake.plans.places import prefix_positions, with_position
+from cartlake.session import side_by_side
 from cartlake.sources.parquet_files import write_parquet
 from cartlake.sources.storage import join_path
 from cartlake.workspace import pin, pin_as_table
@@ -34,6 +38,48 @@ _FEATURES = {
 # A seller's own record counts as much as the overall mean once it has this many orders.
 _PRIOR_ORDERS = 3
 
+_ORDER_FIELDS = (
+    "customer_id",
+    "purchased_at",
+    "promised_date",
+    "order_delivered_carrier_date",
+    "delivery_days",
+    "delay_days",
+)
+_OPEN_STATUSES = ("created", "approved", "shipped")
+
+
+@dataclass(frozen=True)
+class _Question:
+    """Something to predict about an order."""
+
+    outcome: Column
+    """The true answer, null if it is unknown."""
+    label: Column
+    """The column `outcome` in the form that the learner needs."""
+    learner: Estimator
+    answer: Column
+    """The prediction, from the fitted model's output."""
+
+
+def _how_many_days() -> _Question:
+    return _Question(
+        outcome=F.col("delivery_days"),
+        # On a log scale, the few orders that take months do not drag the typical prediction up.
+        label=F.log1p(F.greatest("outcome", F.lit(0))),
+        learner=LinearRegression(regParam=0.001),
+        answer=F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.log1p(F.lit(3650)))),
+    )
+
+
+def _whether_late() -> _Question:
+    return _Question(
+        outcome=F.col("delay_days") > 0,
+        label=F.col("outcome").cast("double"),
+        learner=LogisticRegression(family="binomial", regParam=0.001, tol=1e-4),
+        answer=training.positive_probability(),
+    )
+
 
 def parcels(market: Marketplace, orders: DataFrame) -> DataFrame:
     """One row per order and seller with what is known at purchase; an order without items has one empty row.
@@ -99,16 +145,8 @@ def delivery_days_model(
 ) -> DataFrame:
     """Learn delivery days from the orders before `cutoff`, and predict them for the later delivered orders."""
     folder = Lake.at(spark, lake_root).models("delivery_days")
-    scored = _backtest(
-        Marketplace(spark, data_dir),
-        folder,
-        cutoff,
-        outcome=F.col("delivery_days"),
-        # On a log scale, the few orders that take months do not drag the typical prediction up.
-        label=F.log1p(F.greatest("outcome", F.lit(0))),
-        learner=LinearRegression(regParam=0.001),
-        prediction=F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.log1p(F.lit(3650)))),
-    ).toDF("order_id", "actual_days", "predicted_days")
+    tested = _backtest(Marketplace(spark, data_dir), _how_many_days(), cutoff, folder)
+    scored = tested.toDF("order_id", "actual_days", "predicted_days")
     error = scored.agg(F.avg(F.abs(F.col("predicted_days") - F.col("actual_days")))).first()[0]
     training.report(spark, folder, mean_absolute_error=error)
     return scored
@@ -119,42 +157,51 @@ def late_delivery_risk_model(
 ) -> DataFrame:
     """Learn from the orders before `cutoff` which miss their promised date, and rate the later delivered orders."""
     folder = Lake.at(spark, lake_root).models("late_delivery_risk")
-    scored = _backtest(
-        Marketplace(spark, data_dir),
-        folder,
-        cutoff,
-        outcome=F.col("delay_days") > 0,
-        label=F.col("outcome").cast("double"),
-        learner=LogisticRegression(family="binomial", regParam=0.001, tol=1e-4),
-        prediction=training.positive_probability(),
-    ).toDF("order_id", "was_late", "late_probability")
+    tested = _backtest(Marketplace(spark, data_dir), _whether_late(), cutoff, folder)
+    scored = tested.toDF("order_id", "was_late", "late_probability")
     training.report(spark, folder, area_under_roc=training.area_under_roc(scored, "was_late", "late_probability"))
     return scored
 
 
-def _backtest(
-    market: Marketplace,
-    folder: str,
-    cutoff: str,
-    *,
-    outcome: Column,
-    label: Column,
-    learner: Estimator,
-    prediction: Column,
-) -> DataFrame:
-    """Fit on the orders before the cutoff; return the later ones as `order_id`, outcome and prediction."""
-    orders = market.delivered_orders(
-        "customer_id", "purchased_at", "promised_date", "order_delivered_carrier_date", "delivery_days", "delay_days"
-    )
-    orders = orders.withColumn("outcome", outcome).dropna(subset=["purchased_at", "outcome"])
-    known = pin_as_table(parcels(market, orders))
+def open_order_outlook(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish `gold.open_order_outlook`: when each order on its way should arrive, and its risk of being late.
+
+    Both models learn from all delivered orders. Every created, approved or shipped order with a purchase time
+    gets an `expected_date` and a `late_probability`, which are null only if there was nothing to learn from.
+    """
+    market, lake = Marketplace(spark, data_dir), Lake.at(spark, lake_root)
+    is_open = F.col("order_status").isin(*_OPEN_STATUSES)
+    orders = market.orders(*_ORDER_FIELDS, "order_status", where=is_open | is_delivered())
+    known = pin_as_table(parcels(market, orders.dropna(subset="purchased_at")))
+    past, under_way = known.where(is_delivered()), known.where(is_open)
+    questions = {"outlook_days": _how_many_days(), "outlook_lateness": _whether_late()}
+
+    def answer(model: str) -> DataFrame:
+        kept = ("order_status", "purchased_at", "promised_date")
+        return _learn_and_answer(questions[model], past, under_way, lake.models(model), *kept)
+
+    days, risks = side_by_side(spark, answer, questions)
+    expected_date = F.date_add(F.col("purchased_at").cast("date"), F.round("answer").cast("int"))
+    dated = days.select("order_id", "order_status", "promised_date", expected_date.alias("expected_date"))
+    outlook = dated.join(risks.select("order_id", F.col("answer").alias("late_probability")), "order_id")
+    return publish_gold_table(outlook, lake, "open_order_outlook")
+
+
+def _backtest(market: Marketplace, question: _Question, cutoff: str, folder: str) -> DataFrame:
+    """Fit on the orders before the cutoff; return the later ones as `order_id`, `outcome` and `answer`."""
+    orders = market.delivered_orders(*_ORDER_FIELDS).withColumn("outcome", question.outcome)
+    known = pin_as_table(parcels(market, orders.dropna(subset=["purchased_at", "outcome"])))
     is_past = training.is_before("purchased_at", cutoff)
-    past, later = known.where(is_past), known.where(~is_past)
-    if past.isEmpty():
-        return later.select("order_id", "outcome", F.lit(None).cast("double")).distinct()
+    return _learn_and_answer(question, known.where(is_past), known.where(~is_past), folder, "outcome")
+
 
-    fit_delivery_model(past.withColumn("label", label), learner, folder)
-    return pin(apply_delivery_model(later, folder, "outcome").select("order_id", "outcome", prediction))
+def _learn_and_answer(question: _Question, past: DataFrame, new: DataFrame, folder: str, *kept: str) -> DataFrame:
+    """One row per order of the `new` parcels, with the `kept` columns and the `answer`, null without examples."""
+    examples = past.withColumn("outcome", question.outcome).dropna(subset="outcome")
+    if examples.isEmpty():
+        return new.select("order_id", *kept, F.lit(None).cast("double").alias("answer")).distinct()
+    fit_delivery_model(examples.withColumn("label", question.label), question.learner, folder)
+    return pin(apply_delivery_model(new, folder, *kept).select("order_id", *kept, question.answer.alias("answer")))
 
 
 def _order_features(rows: DataFrame, record: DataFrame, own_days: Column, *kept: str) -> DataFrame:

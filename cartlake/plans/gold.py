@@ -7,8 +7,9 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, is_delivered
 from cartlake.plans.silver import ORDER_LINES, order_lines, silver_inputs
 from cartlake.schemas import DELIVERED
-from cartlake.sources.catalog import export_table, publish_view
+from cartlake.sources.catalog import export_table, publish_view, register_table
 from cartlake.sources.parquet_files import write_parquet
+from cartlake.sources.storage import Storage
 
 # The names under which dashboards know the served data.
 ALL_LINES_VIEW = "gold.final"
@@ -16,6 +17,9 @@ DELIVERED_VIEW = "gold.final_delivered_orders"
 SERVING_TABLE = "gold.finaltable"
 SERVING_FOLDER = "finalServing"
 
+# The file with which Spark marks a folder that it has finished writing.
+_COMPLETE = "_SUCCESS"
+
 
 def publish_serving_views(spark: SparkSession, silver_path: str) -> None:
     """Publish one view of all of silver and one of its delivered rows. Both read the files directly."""
@@ -41,6 +45,23 @@ def publish_gold_table(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
     return export_table(rows, f"gold.{name}", lake.gold(name), replace=True)
 
 
+def register_stored_table(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
+    """Make the table in a gold folder known to the catalog again, with its partitions if it has any."""
+    location, name = lake.gold(folder), SERVING_TABLE if folder == SERVING_FOLDER else f"gold.{folder}"
+    partition_by = list({entry.partition("=")[0] for entry in Storage(spark).names(location) if "=" in entry})
+    return register_table(spark, name, location, spark.read.parquet(location).schema, partition_by)
+
+
+def restore_catalog(spark: SparkSession, lake: Lake) -> None:
+    """Make a lake's serving views and completely written gold tables known to a session that lacks them."""
+    storage = Storage(spark)
+    if storage.exists(lake.silver(ORDER_LINES, _COMPLETE)):
+        publish_serving_views(spark, lake.silver(ORDER_LINES))
+    for folder in storage.names(lake.gold()):
+        if storage.exists(lake.gold(folder, _COMPLETE)):
+            register_stored_table(spark, lake, folder)
+
+
 def silver_serving_views(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store silver, publish the two serving views over it and count their rows."""
     _serve_silver(Marketplace(spark, data_dir), Lake.at(spark, lake_root))

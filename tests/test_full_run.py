@@ -124,7 +124,7 @@ def test_a_new_run_does_not_build_on_an_old_copy_of_a_missing_export(start, lake
 
 
 def test_a_finished_run_does_not_trust_layers_that_another_run_has_begun_to_replace(start, lake, monkeypatch):
-    def stop_midway(*_):
+    def stop_midway(*_, **__):
         # A made-up torn file, as a killed task would leave it.
         Path(lake.silver("order_lines", "part-0.parquet")).write_bytes(b"PAR1")
         raise InterruptedError
@@ -136,6 +136,33 @@ def test_a_finished_run_does_not_trust_layers_that_another_run_has_begun_to_repl
     assert_rows(start("monday"), expected)
 
 
+def test_stages_run_one_at_a_time_but_never_on_an_unfinished_layer(spark, rows, config_file, tmp_path):
+    def run(stage):
+        cli.main(["load-lake", "--config", config_file, "--run-id", "monday", "--keep-ids", "--stages", stage])
+
+    run("bronze")
+    with pytest.raises(RuntimeError, match="silver is unfinished"):
+        run("gold")
+    run("silver")
+    run("gold")
+    data_dir = write_tables(tmp_path / "tables", **rows)
+    assert_matches_definition(spark.table(gold.SERVING_TABLE), JOBS["delivered_order_lines"], data_dir)
+
+
+def test_sql_sees_the_finished_tables_of_a_lake_that_another_session_filled(spark, awkward_tables, lake, tmp_path):
+    jobs = {"finaltable": "silver_to_gold", "delivered_by_month": "gold_month_backfill"}
+    stored = {table: JOBS[job](spark, awkward_tables, lake.root).count() for table, job in jobs.items()}
+    # A made-up torn file, as a killed task would leave it.
+    Path(lake.gold("unfinished")).mkdir()
+    Path(lake.gold("unfinished", "part-0.parquet")).write_bytes(b"PAR1")
+    spark.sql("DROP SCHEMA gold CASCADE")
+
+    counts = ", ".join(f"(SELECT count(*) FROM gold.{name}) {name}" for name in [*stored, "final_delivered_orders"])
+    cli.main(["sql", f"SELECT {counts}", "--lake", lake.root, "--output", str(tmp_path / "counts")])
+    assert_rows(spark.read.parquet(str(tmp_path / "counts")), [(*stored.values(), stored["finaltable"])])
+    assert not spark.catalog.tableExists("gold.unfinished")
+
+
 def test_the_commands_lead_from_source_files_to_a_report(spark, config_file, tmp_path, capsys):
     (tmp_path / "payments.csv").write_text(f"{PAYMENT_HEADER}\nno such order,1,card,1,12.50\n")
     (tmp_path / "translations.csv").write_text("product_category_name,product_category_name_english\ntoys,toys\n")
@@ -162,6 +189,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_a_job_is_described_with_its_parameters(capsys):
+    for name in JOBS:
+        cli.main(["describe", name])
+    assert 'Parameters: {"one_in": 10, "seed": 0}' in capsys.readouterr().out
+
+
 def test_the_example_settings_need_their_password_from_the_environment(monkeypatch):
     example = str(Path(__file__).parents[1] / "examples" / "lake.json")
     monkeypatch.delenv("PAYMENTS_PASSWORD", raising=False)

@@ -8,17 +8,19 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.jobs import JOBS
 from cartlake.models.categories import product_category_imputation
 from cartlake.models.clusters import customer_segments, delivery_hub_clusters
-from cartlake.models.delivery import delivery_days_model, late_delivery_risk_model
+from cartlake.models.delivery import delivery_days_model, late_delivery_risk_model, open_order_outlook
 from cartlake.models.demand import category_demand_forecast, forecast_totals
 from cartlake.models.recommendations import product_recommendations
 from cartlake.models.review_text import review_complaint_topics, review_sentiment_model
 from cartlake.operators.clustering import find_centers
+from cartlake.schemas import BRONZE_TABLES
 from tests.brute_force import as_sets
 from tests.comparing import assert_rows, query
 from tests.tables import awkward_rows, on_day, order, write_tables
@@ -98,6 +100,35 @@ def test_one_bare_training_order_is_enough_and_none_gives_null(spark, tmp_path,
     assert_rows(model(spark, taught), [("2024-07-01", 0, 0.0)])
 
 
+def test_the_outlook_foresees_deliveries_that_were_hidden_from_it(spark, medium_tables, tmp_path):
+    sql = "SELECT order_id, delivered_at::DATE FROM delivered_orders WHERE delay_days IS NOT NULL AND purchased_at"
+    arrivals = dict(query(medium_tables, f"{sql} >= '2024-07-01'"))
+    rows = {table: pq.read_table(f"{medium_tables}/{table}.parquet").to_pylist() for table in BRONZE_TABLES}
+    hidden = {"order_status": "approved", "order_delivered_carrier_date": None, "order_delivered_customer_date": None}
+    rows["shop_orders"] = [{**row, **hidden} if row["order_id"] in arrivals else row for row in rows["shop_orders"]]
+    data_dir = write_tables(tmp_path, **rows)
+
+    outlook = open_order_outlook(spark, data_dir).collect()
+    sql = """
+        SELECT order_id, order_status, promised_at::DATE FROM timed_orders
+        WHERE order_status IN ('created', 'approved', 'shipped') AND purchased_at IS NOT NULL
+    """
+    assert_rows([row[:3] for row in outlook], query(data_dir, sql))
+    held_out = [(arrivals[row.order_id], row) for row in outlook if row.order_id in arrivals]
+    assert area_under_roc([(arrived > row.promised_date, row.late_probability) for arrived, row in held_out]) >= 0.8
+    model_miss, promise_miss = (
+        np.mean([abs((row[name] - arrived).days) for arrived, row in held_out])
+        for name in ("expected_date", "promised_date")
+    )
+    assert model_miss < promise_miss / 2
+
+
+def test_an_open_order_is_listed_even_if_nothing_has_been_delivered(spark, tmp_path):
+    orders = [order(status, order_status=status) for status in ("shipped", "shipped", "canceled")]
+    data_dir = write_tables(tmp_path, shop_orders=[*orders, order("undated", None, order_status="created")])
+    assert_rows(open_order_outlook(spark, data_dir), [("shipped", "shipped", None, None, None)])
+
+
 def test_complaints_are_recognized_by_their_text(spark, medium_tables):
     sql = """
         SELECT review_id, order_id, review_score <= 2 FROM scored_reviews

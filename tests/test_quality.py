@@ -3,8 +3,10 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.plans.gold import silver_to_gold
+from cartlake.quality.fanout import layer_reconciliation, silver_fanout_audit
 from cartlake.quality.inference import infer_column_types, with_inferred_types
-from cartlake.quality.keys import approx_hot_join_keys, silver_fanout_audit
+from cartlake.quality.keys import approx_hot_join_keys
 from cartlake.quality.orders import order_timeline_violations
 from cartlake.quality.payment_lines import judge_lines, payment_csv_quarantine
 from cartlake.quality.profiles import bronze_column_profile
@@ -99,3 +101,23 @@ def test_inferred_types_are_applied_unless_they_would_lose_leading_zeros(spark):
     typed = with_inferred_types(text)
     assert typed.dtypes == [("zip", "string"), ("n", "bigint"), ("a.b", "double"), ("at", "timestamp_ntz")]
     assert typed.first() == ("01037", 7, 1.5, datetime(2023, 9, 3, 0, 30))
+
+
+def test_reconciliation_finds_lost_rows_surplus_rows_and_wrong_amounts(spark, tmp_path, lake):
+    def tables(name, statuses, paid):
+        orders = [order(status, order_status=status) for status in statuses]
+        payments = [{"order_id": "delivered", "payment_value": paid}]
+        return write_tables(tmp_path / name, shop_orders=orders, order_payments=payments)
+
+    silver_to_gold(spark, tables("then", ["delivered", "shipped", "canceled"], 1.00), lake.root)
+    report = layer_reconciliation(spark, tables("now", ["delivered", "shipped", "created"], 1.01), lake.root)
+    assert_rows(
+        report.drop("expected_goods_cents", "stored_goods_cents"),
+        [
+            ("silver", "shipped", 1, 1, 0, 0, True),
+            ("silver", "created", 1, 0, 0, 0, False),
+            ("silver", "canceled", 0, 1, 0, 0, False),
+            ("silver", "delivered", 1, 1, 101, 100, False),
+            ("gold", "delivered", 1, 1, 101, 100, False),
+        ],
+    )
