@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import cents
 from cartlake.functions.times import days_between, month_start, parse_time
 from cartlake.operators.joins import lookup
+from cartlake.operators.skew import spreads_evenly
 from cartlake.schemas import COPY_KEYS, DELIVERED, ORDER_COLUMNS, SCHEMAS
 from cartlake.sources.storage import join_path
 
@@ -56,11 +57,15 @@ class Marketplace:
     The sources repeat rows by accident. `table` returns them as stored; every other view counts identical
     rows once, and merges them before any join so that a flood of copies never meets in one task. Views take
     the names of the fields they should carry beside their key, so that nothing else is read or shuffled.
+
+    Most jobs go on to join or group by order. Where no order is hot, one shuffle by order serves both that and
+    the merging of copies. Where one is, the copies are merged by a shuffle of their own, which spreads it.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._spreads_by_order: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -70,6 +75,23 @@ class Marketplace:
         """A table as it is stored, repeats included."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def spreads_by_order(self, name: str) -> bool:
+        """Whether a table is large, and no single order holds enough of it to overload a task."""
+        if name not in self._spreads_by_order:
+            self._spreads_by_order[name] = spreads_evenly(self.table(name), "order_id")
+        return self._spreads_by_order[name]
+
+    def distinct_rows(self, name: str, *columns: Column | str) -> DataFrame:
+        """The distinct rows of a table about orders, or of some of its columns including `order_id`."""
+        rows = self.table(name).select(*columns or ["*"])
+        return (rows.repartition("order_id") if self.spreads_by_order(name) else rows).distinct()
+
+    def join_by_order(self, name: str, rows: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows` that come from the table `name` to a frame with one row per order."""
+        if self.spreads_by_order(name):
+            return rows.join(per_order, "order_id", how)
+        return lookup(rows, per_order, "order_id", how)
+
     def orders(self, *fields: str, where: Column | None = None) -> DataFrame:
         """One row per order."""
         return self._once("shop_orders", fields, where)
@@ -80,7 +102,7 @@ class Marketplace:
 
     def items(self, *fields: str) -> DataFrame:
         """One row per unit ordered, whether or not its order is known."""
-        return self._once("order_items", fields)
+        return self.distinct_rows("order_items", *COPY_KEYS["order_items"], *map(field, fields))
 
     def customers(self, *fields: str) -> DataFrame:
         """One row per customer."""
@@ -102,7 +124,7 @@ class Marketplace:
         """One row per item of a known order that meets `where`, with fields of the item and of the order."""
         of_order = [name for name in fields if name in ORDER_COLUMNS or name in _ORDER_FIELDS]
         of_item = [name for name in fields if name not in of_order]
-        return lookup(self.items(*of_item), self.orders(*of_order, where=where), "order_id", "inner")
+        return self.join_by_order("order_items", self.items(*of_item), self.orders(*of_order, where=where))
 
     def sold_items(self, *fields: str) -> DataFrame:
         """One row per item of a delivered order."""
@@ -110,7 +132,7 @@ class Marketplace:
 
     def payments(self) -> DataFrame:
         """The payments that name an order. The table has no key, so only wholly equal rows are copies."""
-        return self.table("order_payments").dropna(subset="order_id").distinct()
+        return self.distinct_rows("order_payments").dropna(subset="order_id")
 
     def paid_per_order(self) -> DataFrame:
         """The `payment_count` and `paid_cents` of each order that has payments."""
@@ -124,8 +146,9 @@ class Marketplace:
 
     def review_scores(self) -> DataFrame:
         """`reviews` without the comments, which are compared by digest to keep them out of the shuffle."""
-        digests = {name: F.xxhash64(name) for name in REVIEW_TEXTS}
-        return self._scored_reviews().withColumns(digests).distinct().drop(*REVIEW_TEXTS)
+        names = SCHEMAS["order_reviews"].names
+        columns = (F.xxhash64(name).alias(name) if name in REVIEW_TEXTS else name for name in names)
+        return self.distinct_rows("order_reviews", *columns).where(_is_scored()).drop(*REVIEW_TEXTS)
 
     def latest_review_scores(self) -> DataFrame:
         """Each order's `review_score` from its last answer; undated answers come first, ties go to the higher."""
@@ -149,11 +172,14 @@ class Marketplace:
         return lookup(rows, self.sellers(*fields), "seller_id")
 
     def _scored_reviews(self) -> DataFrame:
-        return self.table("order_reviews").where(F.col("review_score").between(1, 5))
+        return self.table("order_reviews").where(_is_scored())
 
     def _once(self, name: str, fields: tuple[str, ...], where: Column | None = None) -> DataFrame:
         rows = self.table(name) if where is None else self.table(name).where(where)
-        key = COPY_KEYS[name]
-        narrow = rows.select(*key, *(field(wanted) for wanted in fields if wanted not in key))
-        # Grouping by a single id leaves the rows where a join on that id needs them.
-        return narrow.dropDuplicates(list(key)) if len(key) == 1 else narrow.distinct()
+        [key] = COPY_KEYS[name]
+        # Grouping by the id alone leaves the rows where a join on that id needs them.
+        return rows.select(key, *(field(wanted) for wanted in fields if wanted != key)).dropDuplicates([key])
+
+
+def _is_scored() -> Column:
+    return F.col("review_score").between(1, 5)

@@ -5,8 +5,6 @@ because it measures compressed bytes. So two things are done by hand, and only w
 
 - The rows of a hot key are dealt out to lanes by their content, and their partners visit every lane.
 - Identical rows travel as one row with a count, and are multiplied out by many tasks after the last join.
-
-The sample decides only how rows are spread, never which rows a join returns.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.columns import drop_repeated_columns
-from cartlake.session import bytes_setting, enable_skew_splitting, shuffle_partitions
+from cartlake.operators.skew import MIN_HOT_ROWS, fits_broadcast, has_flood, hot_keys
+from cartlake.session import enable_skew_splitting, shuffle_partitions
 
-_SAMPLED_SHARE = 0.01
-_MIN_HOT_ROWS = 5_000
 _LANE, _MATCHED, _COPIES, _PARTNER_COPIES, _PIECE = "_lane", "_matched", "_copies", "_partner_copies", "_piece"
 
 
@@ -38,7 +35,7 @@ class JoinInput:
         hot = hot_keys(table, *keys)
         # A flood makes every one of its keys hot.
         may_flood = reduce(and_, (_is_among(key, values) for key, values in hot.items()))
-        if not all(hot.values()) or _frequent(table.where(may_flood).sample(_SAMPLED_SHARE, seed=0)).isEmpty():
+        if not all(hot.values()) or not has_flood(table.where(may_flood)):
             return cls(table, hot)
         folded = table.where(may_flood).groupBy(*table.columns).agg(F.count("*").alias(_COPIES))
         return cls(table.where(~may_flood).withColumn(_COPIES, F.lit(1)).unionByName(folded), hot)
@@ -57,7 +54,7 @@ class JoinInput:
         """All rows, each as often as it occurs."""
         if not self._is_folded:
             return self.rows
-        is_flood = F.col(_COPIES) >= _MIN_HOT_ROWS
+        is_flood = F.col(_COPIES) >= MIN_HOT_ROWS
         portions = self.rows.where(~is_flood).unionByName(_in_pieces(self.rows.where(is_flood)))
         return portions.withColumn(_COPIES, F.explode(F.sequence(F.lit(1), _COPIES))).drop(_COPIES)
 
@@ -68,41 +65,14 @@ class JoinInput:
 
 def left_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """The rows of `left.join(right, on, "left")`, spread evenly however the keys and copies fall."""
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(right, on, "left")
     return JoinInput.of(left, on).left_join(JoinInput.of(right, on), on).unfolded()
 
 
-def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list]:
-    """For each column, the values that would fill a shuffle task on their own, found in one pass.
-
-    There are at most as many per column as there are tasks.
-    """
-    found = {column: [] for column in columns}
-    if _fits_broadcast(frame):
-        return found
-
-    def entry(column: str) -> Column:
-        """One column's value in a field of its own type, with the other fields null."""
-        fields = (F.when(F.lit(name == column), F.col(name)).alias(name) for name in columns)
-        return F.struct(F.lit(column).alias("_of"), *fields)
-
-    sample = frame.select(*columns).sample(_SAMPLED_SHARE, seed=0).select(F.inline(F.array(*map(entry, columns))))
-    for row in _frequent(sample, entries_per_row=len(columns)).collect():
-        found[row["_of"]].append(row[row["_of"]])
-    return found
-
-
-def _frequent(sample: DataFrame, entries_per_row: int = 1) -> DataFrame:
-    """The entries of a sample that stand for at least one task's share of the sampled rows."""
-    counts = sample.groupBy(*sample.columns).agg(F.count("*").alias(_COPIES))
-    fair_share = counts.agg(F.sum(_COPIES)).scalar() / entries_per_row / shuffle_partitions(sample.sparkSession)
-    return counts.where(F.col(_COPIES) >= F.greatest(fair_share, F.lit(_MIN_HOT_ROWS * _SAMPLED_SHARE)))
-
-
 def _join_in_lanes(left: DataFrame, right: DataFrame, on: str, hot_left: Sequence, hot_right: Sequence) -> DataFrame:
     enable_skew_splitting(left.sparkSession)
-    if not (hot_left or hot_right) or _fits_broadcast(right):
+    if not (hot_left or hot_right) or fits_broadcast(right):
         return left.join(right, on, "left")
 
     deal_right = _is_among(on, hot_right) & F.isnotnull(on)
@@ -130,11 +100,6 @@ def _in_pieces(floods: DataFrame) -> DataFrame:
     return shared.repartition(shuffle_partitions(floods.sparkSession)).drop(_PIECE)
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-
-
 def _is_among(column: str, values: Sequence) -> Column:
     listed = F.col(column).isin([value for value in values if value is not None])
     return F.when(F.isnull(column), None in values).otherwise(listed)

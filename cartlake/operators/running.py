@@ -30,6 +30,10 @@ class Measure:
     combine: Callable[[Column, Column], Column]
     """The result, from the value within the slice and the correction, which may be null."""
 
+    def alone(self, window: WindowSpec) -> Column:
+        """The result where the window holds whole groups, so that there is nothing to correct."""
+        return self.combine(self.within(window), F.lit(None))
+
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -99,12 +103,18 @@ def _neighbor(value: Column | str, shift: Callable[..., Column], outermost: Call
     )
 
 
-def with_running(frame: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def with_running(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], *, groups_fit: bool = False, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, computed within each group of `by` along ascending `order`.
 
     `order` should tell the rows of a group apart, because rows that tie stay in one slice. With no `by`
-    columns the whole frame is one group. Null is a group value like any other.
+    columns the whole frame is one group. Null is a group value like any other. A caller who has
+    checked that every group fits into one task says so with `groups_fit`, and gets a plain window.
     """
+    if groups_fit:
+        window = Window.partitionBy(*by).orderBy(*order)
+        return frame.withColumns({name: measure.alone(window) for name, measure in measures.items()})
     sliced = pin(frame.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
     slices = max(sliced.rdd.getNumPartitions(), 1)
     corrections = _corrections(_shared_groups(sliced, by, slices), by, order, measures)

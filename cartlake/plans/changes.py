@@ -5,6 +5,8 @@ with the greatest `changed_at`, then `change_id`. It removes the order if it is
 sets the whole row.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +69,20 @@ def order_status_history(spark: SparkSession, data_dir: str, lake_root: str | No
     A period starts with an order's first change, a new status, or a change after a delete. It ends with
     the next such start or the next delete, and is current if there is none.
     """
-    changes = Marketplace(spark, data_dir).changes("order_id", "changed_at", "change_type", "order_status")
-    in_time_order = (["order_id"], ["changed_at", "change_id"])
+    market = Marketplace(spark, data_dir)
+    changes = market.distinct_rows("order_changes", "order_id", "changed_at", "change_id", "change_type", "order_status")
+    in_time_order = partial(
+        with_running,
+        by=["order_id"],
+        order=["changed_at", "change_id"],
+        groups_fit=market.spreads_by_order("order_changes"),
+    )
 
     state = F.when(~is_delete(), F.struct("order_status"))
-    compared = with_running(changes, *in_time_order, state_before=previous(state))
+    compared = in_time_order(changes, state_before=previous(state))
     turns = compared.where(~state.eqNullSafe(F.col("state_before"))).drop("state_before")
-    periods = with_running(
-        turns, *in_time_order, period_number=running_sum((~is_delete()).cast("int")), valid_to=following("changed_at")
-    )
+    starts = (~is_delete()).cast("int")
+    periods = in_time_order(turns, period_number=running_sum(starts), valid_to=following("changed_at"))
     history = periods.where(~is_delete()).select(
         "order_id",
         F.col("period_number").cast("int"),

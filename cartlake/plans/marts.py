@@ -21,9 +21,8 @@ def gold_order_facts(spark: SparkSession, data_dir: str, lake_root: str | None =
     Items, payments and reviews are each reduced to the order before they meet, so none multiplies another.
     """
     market = Marketplace(spark, data_dir)
-    orders = market.delivered_orders("customer_id", "purchase_date", "delivery_days")
     goods = (
-        market.sold_items("seller_id", "price_cents", "freight_cents")
+        market.items("seller_id", "price_cents", "freight_cents")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("item_count"),
@@ -32,12 +31,12 @@ def gold_order_facts(spark: SparkSession, data_dir: str, lake_root: str | None =
             F.sum("freight_cents").alias("freight_cents"),
         )
     )
-    joined = market.with_customer(orders, "customer_state")
+    joined = market.delivered_orders("customer_id", "purchase_date", "delivery_days")
     for per_order in (goods, market.paid_per_order(), market.latest_review_scores()):
         joined = joined.join(per_order, "order_id", "left")
 
     totals = ("item_count", "seller_count", "payment_count", "goods_cents", "freight_cents", "paid_cents")
-    facts = joined.fillna(0, totals).select(
+    facts = market.with_customer(joined.fillna(0, totals), "customer_state").select(
         "order_id", "customer_id", "customer_state", "purchase_date", "delivery_days", *totals, "review_score"
     )
     return publish_gold_table(facts, Lake.at(spark, lake_root), "order_facts")
@@ -95,13 +94,14 @@ def payment_allocation_to_items(spark: SparkSession, data_dir: str) -> DataFrame
         items,
         ["order_id"],
         ["order_item_id"],
+        groups_fit=market.spreads_by_order("order_items"),
         charge_so_far=running_sum("charge"),
         order_charge=group_sum("charge"),
         items_so_far=running_count(),
         order_items=group_sum(F.lit(1)),
     )
     is_free = F.col("order_charge") == 0
-    weighted = lookup(placed, market.paid_per_order(), "order_id").withColumns(
+    weighted = market.join_by_order("order_items", placed, market.paid_per_order(), "left").withColumns(
         {
             "paid_cents": F.zeroifnull("paid_cents"),
             "weight": F.when(is_free, 1).otherwise(F.col("charge")),

@@ -72,8 +72,8 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sold_products(market: Marketplace) -> DataFrame:
-    ordered = market.table("order_items").select("order_id", "product_id").dropna().distinct()
-    return lookup(ordered, market.delivered_orders(), "order_id", "inner")
+    ordered = market.distinct_rows("order_items", "order_id", "product_id").dropna()
+    return market.join_by_order("order_items", ordered, market.delivered_orders())
 
 
 def _basket_members(market: Marketplace) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import lookup
 from cartlake.operators.running import group_sum, running_count, with_running
 from cartlake.session import side_by_side
 from cartlake.sources.parquet_files import write_parquet
@@ -36,7 +35,7 @@ def stratified_order_sample(
     drawn = write_parquet(drawn, lake.gold("order_sample", "weights"))
 
     def extract(table: str) -> DataFrame:
-        rows = lookup(market.table(table).distinct(), drawn, "order_id", "left_semi")
+        rows = market.join_by_order(table, market.distinct_rows(table), drawn, "left_semi")
         return write_parquet(rows, lake.gold("order_sample", table)).groupBy("order_id").count()
 
     _, items, payments = side_by_side(spark, extract, ["shop_orders", "order_items", "order_payments"])

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import cents
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import top_rows
 from cartlake.operators.running import group_sum, running_count, running_sum, with_running
 from cartlake.plans.gold import publish_gold_table
@@ -134,7 +133,7 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivered orders were paid each month: each payment type's share and its use of installments."""
     market = Marketplace(spark, data_dir)
-    payments = lookup(market.payments(), market.delivered_orders("purchase_month"), "order_id", "inner")
+    payments = market.join_by_order("order_payments", market.payments(), market.delivered_orders("purchase_month"))
     installments = F.col("payment_installments")
     mix = payments.groupBy("purchase_month", F.lower(F.trim("payment_type")).alias("payment_type")).agg(
         F.count("*").alias("payment_count"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import hours_later
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import lookup
 from cartlake.operators.running import running_sum, with_running
 from cartlake.operators.stacking import stack
 from cartlake.workspace import pin
@@ -32,7 +31,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("reviews"), F.sum("review_score").alias("points")
     )
     sellers = (
-        lookup(seller_orders, reviews, "order_id")
+        market.join_by_order("order_items", seller_orders, reviews, "left")
         .groupBy("seller_id")
         .agg(
             F.sum("items").alias("item_count"),
@@ -54,9 +53,9 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
     is answered and ages out later, and each purchase reads off the running totals.
     """
     market = Marketplace(spark, data_dir)
-    order_sellers = market.table("order_items").select("order_id", "seller_id").dropna().distinct()
+    order_sellers = market.distinct_rows("order_items", "order_id", "seller_id").dropna()
     purchase_times = market.orders("purchased_at").toDF("order_id", "at").dropna()
-    purchases = lookup(order_sellers, purchase_times, "order_id", "inner")
+    purchases = market.join_by_order("order_items", order_sellers, purchase_times)
     events = pin(_review_events(market, recent_days))
 
     # Copying the reviews of a much-reviewed order to each of its sellers could square the work. Such an order

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cartlake.lake import Lake
+from cartlake.operators import skew
 from cartlake.session import build_session, settings
 from tests.tables import awkward_rows, write_tables
 
@@ -35,6 +36,13 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def few_rows_are_hot(many_tasks, monkeypatch):
+    """Makes a key count as hot by its share alone, so that a few rows take the plans for skewed tables."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -5,6 +5,7 @@ import pytest
 from cartlake.definitions import has_sql_definition
 from cartlake.jobs import JOBS
 from tests.comparing import assert_matches_definition
+from tests.tables import awkward_rows, write_tables
 
 DEFINED_JOBS = [name for name, job in JOBS.items() if has_sql_definition(job)]
 
@@ -16,3 +17,18 @@ def test_job_matches_its_definition(spark, request, name, tables):
     if tables == "awkward_tables":
         request.getfixturevalue("many_tasks")
     assert_matches_definition(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def flooded_tables(tmp_path_factory):
+    """Awkward tables, whose keys are hot already, in which one row of each joined table also has many copies."""
+    rows = awkward_rows(seed=4)
+    for table in ("shop_orders", "shop_customers", "order_payments", "order_items", "order_reviews", "order_changes"):
+        rows[table] += rows[table][:1] * (len(rows[table]) // 4)
+    return write_tables(tmp_path_factory.mktemp("flooded"), **rows)
+
+
+@pytest.mark.usefixtures("few_rows_are_hot")
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_the_plans_for_hot_keys_and_floods_give_the_same_rows(spark, flooded_tables, name):
+    assert_matches_definition(JOBS[name](spark, flooded_tables), JOBS[name], flooded_tables)

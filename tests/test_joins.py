@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.operators.raw_joins import JoinInput, hot_keys, left_join
+from cartlake.operators.raw_joins import JoinInput, left_join
+from cartlake.operators.skew import hot_keys
 from cartlake.session import settings
 from tests.comparing import assert_rows, executed_plan
 

@@ -65,6 +65,19 @@ def test_silver_broadcasts_lookups_only_while_they_are_small(spark, small_tables
     assert (steps(large, "BroadcastExchange"), steps(large, "SortMergeJoin"), steps(large, "Exchange")) == (0, 6, 11)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffled"),
+    [
+        ("order_status_history", ["changes"]),
+        ("payment_allocation_to_items", ["items", "payments"]),
+        ("payment_reconciliation", ["items", "payments", "orders", "mismatches, after their full join"]),
+    ],
+)
+def test_large_tables_without_a_hot_order_are_shuffled_once_each(spark, plans_of, name, shuffled):
+    with settings(spark, NO_BROADCAST):
+        assert steps(plans_of(name), "Exchange") == len(shuffled)
+
+
 def test_top_products_are_cut_down_before_the_shuffle(plans_of):
     assert re.search(r"row_number\(\), 10, Partial", plans_of("top_products_per_category"))
 

@@ -34,8 +34,8 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, "grp string, at int, value int")
 
 
-@pytest.mark.parametrize("by", [["grp"], []])
-def test_measures_equal_plain_windows(frame, by):
+@pytest.mark.parametrize(("by", "groups_fit"), [(["grp"], False), ([], False), (["grp"], True)])
+def test_measures_equal_plain_windows(frame, by, groups_fit):
     window = Window.partitionBy(*by).orderBy("at")
     cases = {
         "position": (running_count(), F.row_number().over(window)),
@@ -45,7 +45,8 @@ def test_measures_equal_plain_windows(frame, by):
         "before": (previous("value"), F.lag("value").over(window)),
         "after": (following("value"), F.lead("value").over(window)),
     }
-    result = with_running(frame, by, ["at"], **{name: measure for name, (measure, _) in cases.items()})
+    measures = {name: measure for name, (measure, _) in cases.items()}
+    result = with_running(frame, by, ["at"], groups_fit=groups_fit, **measures)
     assert_rows(result, frame.withColumns({name: plain for name, (_, plain) in cases.items()}))
 
 
