@@ -111,7 +111,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Process the files that have arrived, or keep doing so with --every."""
-    job = _stream_job(options.stream, Marketplace(spark, options.data), options.inbox, Lake(options.lake))
+    job = _stream_job(spark, options)
     if options.every:
         job.start(options.every).awaitTermination()
     else:
@@ -119,19 +119,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.read()
 
 
-def _stream_job(name: str, market: Marketplace, inbox: str, lake: Lake) -> StreamJob:
+def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
+    market, lake = Marketplace(spark, options.data), Lake(options.lake)
+    pace = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
+
     def arrivals(table: str) -> DataFrame:
-        return read_arrivals(market.spark, join_path(inbox, table), table)
+        return read_arrivals(spark, join_path(options.inbox, table), table, **pace)
 
-    match name:
+    match options.stream:
         case "payments":
-            return PaymentIngest.from_files(market.spark, join_path(inbox, "payment_files"), lake)
+            return PaymentIngest.from_files(spark, join_path(options.inbox, "payment_files"), lake, **pace)
         case "items":
-            return ItemEnrichment(arrivals("order_items"), market, lake)
+            return ItemEnrichment(arrivals("order_items"), market, lake, options.copies_within)
         case "delivered_orders":
             return DeliveredOrders(arrivals("order_changes"), market.table("shop_orders"), lake)
         case "hourly_status_counts":
-            return HourlyStatusCounts(arrivals("order_changes"), lake)
+            return HourlyStatusCounts(arrivals("order_changes"), lake, options.copies_within)
         case "delivery_reviews":
             return DeliveryReviewMatch(arrivals("order_changes"), arrivals("order_reviews"), lake)
         case _:
@@ -185,4 +188,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving files per table")
     stream.add_argument("--lake", required=True, help="lake root for the stream's tables and checkpoint")
     stream.add_argument("--every", help="interval such as '1 minute'")
+    stream.add_argument("--batch-bytes", help="work through a backlog in batches of about this many bytes")
+    stream.add_argument("--copies-within", help="interval such as '7 days', after which rows are no longer repeated")
     return parser

@@ -78,12 +78,12 @@ class Marketplace:
     def spreads_by_order(self, name: str) -> bool:
         """Whether a table is large, and no single order holds enough of it to overload a task."""
         if name not in self._spreads_by_order:
-            self._spreads_by_order[name] = spreads_evenly(self.table(name), "order_id")
+            self._spreads_by_order[name] = spreads_evenly(self._of_orders(name), "order_id")
         return self._spreads_by_order[name]
 
     def distinct_rows(self, name: str, *columns: Column | str) -> DataFrame:
-        """The distinct rows of a table about orders, or of some of its columns including `order_id`."""
-        rows = self.table(name).select(*columns or ["*"])
+        """The distinct rows of a table that name an order, or of some of their columns including `order_id`."""
+        rows = self._of_orders(name).select(*columns or ["*"])
         return (rows.repartition("order_id") if self.spreads_by_order(name) else rows).distinct()
 
     def join_by_order(self, name: str, rows: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
@@ -132,7 +132,7 @@ class Marketplace:
 
     def payments(self) -> DataFrame:
         """The payments that name an order. The table has no key, so only wholly equal rows are copies."""
-        return self.distinct_rows("order_payments").dropna(subset="order_id")
+        return self.distinct_rows("order_payments")
 
     def paid_per_order(self) -> DataFrame:
         """The `payment_count` and `paid_cents` of each order that has payments."""
@@ -145,7 +145,7 @@ class Marketplace:
         return self._scored_reviews().distinct()
 
     def review_scores(self) -> DataFrame:
-        """`reviews` without the comments, which are compared by digest to keep them out of the shuffle."""
+        """The `reviews` that name an order, without the comments; a digest of those keeps the shuffle small."""
         names = SCHEMAS["order_reviews"].names
         columns = (F.xxhash64(name).alias(name) if name in REVIEW_TEXTS else name for name in names)
         return self.distinct_rows("order_reviews", *columns).where(_is_scored()).drop(*REVIEW_TEXTS)
@@ -171,6 +171,9 @@ class Marketplace:
         """Add fields of each row's seller, null if unknown."""
         return lookup(rows, self.sellers(*fields), "seller_id")
 
+    def _of_orders(self, name: str) -> DataFrame:
+        return self.table(name).where(F.isnotnull("order_id"))
+
     def _scored_reviews(self) -> DataFrame:
         return self.table("order_reviews").where(_is_scored())
 

@@ -70,13 +70,9 @@ def order_status_history(spark: SparkSession, data_dir: str, lake_root: str | No
     the next such start or the next delete, and is current if there is none.
     """
     market = Marketplace(spark, data_dir)
-    changes = market.distinct_rows("order_changes", "order_id", "changed_at", "change_id", "change_type", "order_status")
-    in_time_order = partial(
-        with_running,
-        by=["order_id"],
-        order=["changed_at", "change_id"],
-        groups_fit=market.spreads_by_order("order_changes"),
-    )
+    feed, sequence = "order_changes", ["changed_at", "change_id"]
+    changes = market.distinct_rows(feed, "order_id", *sequence, "change_type", "order_status")
+    in_time_order = partial(with_running, by=["order_id"], order=sequence, groups_fit=market.spreads_by_order(feed))
 
     state = F.when(~is_delete(), F.struct("order_status"))
     compared = in_time_order(changes, state_before=previous(state))

@@ -60,7 +60,7 @@ def reconcile_layers(tables: Mapping[str, DataFrame], silver: DataFrame, gold: D
 
     entries = stack([expected.withColumn("layer", F.explode(layers)), stored("silver", silver), stored("gold", gold)])
     figures = [f"{side}_{total}" for total in _TOTALS for side in ("expected", "stored")]
-    compared = entries.groupBy("layer", "order_status").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+    compared = entries.groupBy("layer", "order_status").agg(*(F.sum(name).alias(name) for name in figures)).fillna(0)
     agreements = (F.col(f"expected_{total}") == F.col(f"stored_{total}") for total in _TOTALS)
     return compared.withColumn("is_balanced", reduce(and_, agreements))
 

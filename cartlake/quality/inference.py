@@ -10,7 +10,7 @@ from cartlake.operators.columns import by_position
 from cartlake.operators.stacking import stack
 
 # What a single value looks like. A column's values are combined bit by bit.
-_INTEGER, _ZERO_PADDED, _DOUBLE, _TIME, _OTHER = 1, 2, 4, 8, 16
+_INTEGER, _OVER_64_BITS, _ZERO_PADDED, _DOUBLE, _TIME, _OTHER = 1, 2, 4, 8, 16, 32
 
 _SPARK_TYPES = {"integer": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
 
@@ -22,31 +22,38 @@ def infer_column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     such as zip prefixes, that must be declared as text.
     """
     seen = stack(_looks_per_column(frame).withColumn("table_name", F.lit(table)) for table, frame in tables.items())
-    looks = F.col("looks")
-    inferred = (
-        F.when(looks < _DOUBLE, "integer")
-        .when(looks < _TIME, "double")
-        .when(looks == _TIME, "timestamp")
-        .otherwise("string")
-    )
     return seen.select(
         "table_name",
         "column_name",
         (F.col("index") + 1).alias("column_position"),
-        inferred.alias("inferred_type"),
-        ((inferred == "integer") & (looks >= _ZERO_PADDED)).alias("loses_leading_zeros"),
+        _inferred_type().alias("inferred_type"),
+        _is_integer_from(_ZERO_PADDED).alias("loses_leading_zeros"),
     )
 
 
 def with_inferred_types(table: DataFrame) -> DataFrame:
-    """Give a table that was read as text its inferred types, keeping as text what would lose leading zeros."""
-    columns = []
-    for column in sorted(infer_column_types({"": table}).collect(), key=lambda row: row.column_position):
-        spark_type = "string" if column.loses_leading_zeros else _SPARK_TYPES[column.inferred_type]
-        columns.append(F.col(f"c{column.column_position - 1}").cast(spark_type).alias(column.column_name))
+    """Give a table that was read as text its inferred types. Integers that a bigint would alter stay text."""
+    safe_type = F.when(_is_integer_from(_OVER_64_BITS), "string").otherwise(_inferred_type())
+    inferred = sorted(_looks_per_column(table).select("index", "column_name", safe_type).collect())
+    columns = (F.col(f"c{index}").cast(_SPARK_TYPES[kind]).alias(name) for index, name, kind in inferred)
     return by_position(table).select(*columns)
 
 
+def _inferred_type() -> Column:
+    looks = F.col("looks")
+    return (
+        F.when(looks < _DOUBLE, "integer")
+        .when(looks < _TIME, "double")
+        .when(looks == _TIME, "timestamp")
+        .otherwise("string")
+    )
+
+
+def _is_integer_from(look: int) -> Column:
+    """Whether a column holds only integers, of which one has this look or a more awkward one."""
+    return (_inferred_type() == "integer") & (F.col("looks") >= look)
+
+
 def _looks_per_column(frame: DataFrame) -> DataFrame:
     cells = by_position(frame)
     looks = cells.agg(F.array(*(F.bit_or(_look(F.col(name))) for name in cells.columns)).alias("all"))
@@ -57,7 +64,7 @@ def _looks_per_column(frame: DataFrame) -> DataFrame:
 def _look(text: Column) -> Column:
     return (
         F.when(text.rlike(r"\A0\d+\z"), _ZERO_PADDED)
-        .when(text.rlike(r"\A-?\d+\z"), _INTEGER)
+        .when(text.rlike(r"\A-?\d+\z"), F.nvl2(text.try_cast("long"), F.lit(_INTEGER), F.lit(_OVER_64_BITS)))
         .when(text.rlike(r"\A-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?\z"), _DOUBLE)
         .when(parse_exact_time(text).isNotNull(), _TIME)
         .when(text != "", _OTHER)

@@ -98,7 +98,7 @@ def _review_events(market: Marketplace, recent_days: int) -> DataFrame:
     answered = F.col("review_answer_timestamp")
     answers = (
         market.review_scores()
-        .dropna(subset=["order_id", "review_answer_timestamp"])
+        .dropna(subset="review_answer_timestamp")
         .groupBy("order_id", answered)
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     )

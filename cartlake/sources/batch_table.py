@@ -13,6 +13,8 @@ from cartlake.sources.storage import Storage, join_path
 _INITIAL, _MARKERS = "initial", "committed"
 _KEY, _BATCH, _REMOVED = "_key", "_batch", "_removed"
 _MIN_BATCHES_TO_COMPACT = 16
+# Every read lists and opens all live batches, so even tiny ones must not pile up without end.
+_MAX_LIVE_BATCHES = 1024
 
 
 class BatchTable:
@@ -122,6 +124,8 @@ class BatchTable:
     def _compaction_pays(self) -> bool:
         """Waiting until the batches reach half the snapshot's size keeps the rewriting in proportion to them."""
         snapshot, batches = self._live_folders()
+        if len(batches) >= _MAX_LIVE_BATCHES:
+            return True
         if len(batches) % _MIN_BATCHES_TO_COMPACT:
             return False
         return 2 * sum(map(self._storage.size, batches)) >= sum(map(self._storage.size, snapshot))

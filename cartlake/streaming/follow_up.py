@@ -97,18 +97,17 @@ class OverdueShipments(StreamJob):
         super().__init__(events, lake.progress("overdue_shipments"))
         self._hours = hours
         self._events = self._open_table(lake.silver("shipment_events"), events.schema)
+        self._batch_ends = self._open_table(lake.silver("shipment_clock"), "newest timestamp_ntz")
         self._watched = self._open_table(lake.gold("watched_shipments"), _WATCH_SCHEMA, ["order_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        matters = F.col("ships") | F.col("settles")
-        # The batch's newest change is kept whatever it says, because it moves the clock.
-        is_newest = F.col("changed_at") == batch.agg(F.max("changed_at")).scalar()
-        self._events.write(number, batch.where(matters | is_newest).distinct())
-
-        events = self._events.read()
-        touched = batch.where(matters).select("order_id").distinct()
-        revised = self._shipments(only_matching(events, touched, "order_id"))
-        clock = events.agg(F.max("changed_at").cast("string")).first()[0]
+        new_events = batch.where(F.col("ships") | F.col("settles"))
+        self._events.write(number, new_events.distinct())
+        self._batch_ends.write(number, batch.agg(F.max("changed_at").alias("newest")))
+
+        touched = new_events.select("order_id").distinct()
+        revised = self._shipments(only_matching(self._events.read(), touched, "order_id"))
+        clock = self._batch_ends.read().agg(F.max("newest").cast("string")).first()[0]
         is_overdue = F.col("deadline") < F.lit(clock).cast("timestamp_ntz")
         ran_out = self._watched.read().where(~F.col("is_overdue") & is_overdue).join(touched, "order_id", "left_anti")
         updates = stack([revised, ran_out]).withColumn("is_overdue", is_overdue)

@@ -25,9 +25,9 @@ class PaymentIngest(StreamJob):
         self._rejected = self._open_table(lake.quarantine("streamed_payments"), rejected_lines(judged).schema)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str, lake: Lake) -> "PaymentIngest":
-        """Follow the CSV files that arrive in a folder."""
-        return cls(locate_lines(spark.readStream.text(folder)), lake)
+    def from_files(cls, spark: SparkSession, folder: str, lake: Lake, **options: str) -> "PaymentIngest":
+        """Follow the CSV files that arrive in a folder. `options` go to Spark's file source."""
+        return cls(locate_lines(spark.readStream.options(**options).text(folder)), lake)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return batch if "line_number" in batch.columns else number_lines(batch)
@@ -49,8 +49,8 @@ class PaymentIngest(StreamJob):
 class ItemEnrichment(StreamJob):
     """Appends each arriving order item to silver once, with its order status, category and seller state."""
 
-    def __init__(self, items: DataFrame, market: Marketplace, lake: Lake) -> None:
-        new_items = first_arrivals(items.select(*_ITEM_COLUMNS))
+    def __init__(self, items: DataFrame, market: Marketplace, lake: Lake, copies_within: str | None = None) -> None:
+        new_items = first_arrivals(items.select(*_ITEM_COLUMNS), copies_within)
         super().__init__(new_items, lake.progress("item_enrichment"))
         self._market = market
         schema = ", ".join([new_items.schema.toDDL(), *(f"{name} string" for name in _LOOKED_UP_COLUMNS)])

@@ -1,7 +1,7 @@
 """What the streaming jobs share.
 
-None of them uses a watermark, because each must be right however late a row or its copy arrives. What
-they remember is kept on disk, in RocksDB or in lake tables, and grows with the number of keys.
+None of them drops a row for being late. What they remember is kept on disk, in RocksDB or in lake tables,
+and grows with the number of keys unless a job is told how soon it may forget a row's copies.
 """
 
 from abc import ABC, abstractmethod
@@ -36,13 +36,20 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, **options: str)
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
     """Each distinct row once, in the batch that first brings it.
 
     A streaming `dropDuplicates` shuffles every copy to the task that owns the row. An aggregate merges the
     copies before the shuffle, and a row is new as long as only one batch time has been seen for it.
+
+    If the source repeats rows only within an interval such as `7 days`, giving it as `copies_within` lets
+    the stream forget them afterwards, which bounds its state.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    if copies_within:
+        recent = stamped.withWatermark("_batch_time", copies_within)
+        return recent.dropDuplicatesWithinWatermark(stream.columns).drop("_batch_time")
+    seen = stamped.groupBy(*stream.columns)
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 

@@ -42,9 +42,9 @@ class DeliveredOrders(StreamJob):
 class HourlyStatusCounts(StreamJob):
     """Counts order changes by the hour in which they happened and by status, correcting hours as needed."""
 
-    def __init__(self, changes: DataFrame, lake: Lake) -> None:
-        new_changes = first_arrivals(changes.select("change_id", "change_type", "changed_at", "order_status"))
-        counts = new_changes.select(
+    def __init__(self, changes: DataFrame, lake: Lake, copies_within: str | None = None) -> None:
+        narrow = changes.select("change_id", "change_type", "changed_at", "order_status")
+        counts = first_arrivals(narrow, copies_within).select(
             hour_start(F.col("changed_at")).alias("window_start"),
             "order_status",
             F.lit(1).cast("long").alias("change_count"),

@@ -3,6 +3,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.sources import batch_table
 from cartlake.sources.batch_table import BatchTable
 from tests.comparing import assert_rows
 
@@ -67,3 +68,12 @@ def test_many_batches_are_folded_into_a_snapshot(rows, reopened, tmp_path_factor
     without_retired = BatchTable(table.spark, str(tidied), ["key"])
     assert len(retired) == 2 * 17 and without_retired.last_batch() == 16
     assert_rows(without_retired.read(), expected)
+
+
+def test_batches_do_not_pile_up_beyond_the_limit_however_small_they_are(rows, reopened, monkeypatch):
+    monkeypatch.setattr(batch_table, "_MAX_LIVE_BATCHES", 3)
+    table = reopened()
+    for batch in range(4):
+        table.write(batch, rows(("a", batch)))
+    assert_rows(table.read(), [("a", 3)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot_2", "batch_3"}

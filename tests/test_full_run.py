@@ -189,6 +189,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in catalog] == []
+
+
 def test_a_job_is_described_with_its_parameters(capsys):
     for name in JOBS:
         cli.main(["describe", name])

@@ -166,6 +166,7 @@ def test_planted_complaint_themes_are_told_apart(spark, tmp_path):
     for theme in ("late", "broken"):
         [terms] = found[theme]
         assert set(terms.split()[:4]) == set(themes[theme].split())
+    assert_rows(spark.table("gold.complaint_themes").drop("topic", "topic_terms"), [(30, 1.0), (30, 1.0), (1, 2.0)])
 
 
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, medium_tables, lake):

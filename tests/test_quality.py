@@ -121,3 +121,10 @@ def test_reconciliation_finds_lost_rows_surplus_rows_and_wrong_amounts(spark, tm
             ("gold", "delivered", 1, 1, 101, 100, False),
         ],
     )
+
+
+def test_integers_beyond_64_bits_stay_text(spark):
+    table = spark.createDataFrame([(str(2**63 - 1), str(2**63)), ("-1", "-1")], ["fits", "too_large"])
+    inferred = infer_column_types({"numbers": table}).select("inferred_type", "loses_leading_zeros")
+    assert_rows(inferred, [("integer", False)] * 2)
+    assert_rows(with_inferred_types(table), [(2**63 - 1, str(2**63)), (-1, "-1")])

@@ -136,6 +136,15 @@ def test_hours_are_corrected_by_late_changes_and_nothing_counts_twice(inbox, lak
     )
 
 
+@pytest.mark.parametrize(("copies_within", "counted"), [("1 day", 1), ("1 millisecond", 2)])
+def test_copies_are_forgotten_only_after_the_given_interval(inbox, lake, copies_within, counted):
+    repeated = change(1, "o1", 0, "created")
+    for rows in ([repeated, repeated], [change(2, "o2", 1, "shipped")], [repeated]):
+        inbox.deliver("order_changes", *rows)
+        counts = caught_up(HourlyStatusCounts(inbox.stream("order_changes"), lake, copies_within))
+    assert_rows(counts.select("order_status", "change_count"), [("created", counted), ("shipped", 1)])
+
+
 def test_deliveries_and_reviews_match_whichever_comes_first(inbox, lake, crash_once):
     def job():
         return DeliveryReviewMatch(inbox.stream("order_changes"), inbox.stream("order_reviews"), lake)
@@ -192,3 +201,13 @@ def test_a_stream_can_be_run_from_the_command_line(spark, inbox, lake, empty_tab
     inbox.deliver("order_changes", change(1, "stuck", 0, "shipped"), change(2, "other", 30, "created"))
     cli.main(["stream", "overdue_shipments", "--inbox", str(inbox.folder), "--lake", lake.root, "--data", empty_tables])
     assert "stuck" in capsys.readouterr().out
+
+
+def test_a_backlog_can_be_worked_through_in_small_batches(spark, inbox, lake, empty_tables):
+    for number in range(3):
+        inbox.deliver("order_changes", change(number, "o1", 0, "created"))
+    places = ["--inbox", str(inbox.folder), "--lake", lake.root, "--data", empty_tables]
+    cli.main(["stream", "hourly_status_counts", *places, "--batch-bytes", "1"])
+    counts = BatchTable(spark, lake.gold("hourly_status_counts"), ["window_start", "order_status"])
+    assert counts.last_batch() == 2
+    assert_rows(counts.read().select("change_count"), [(3,)])
