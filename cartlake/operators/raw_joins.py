@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.columns import drop_repeated_columns
-from cartlake.operators.skew import MIN_HOT_ROWS, fits_broadcast, has_flood, hot_keys
+from cartlake.operators.skew import MIN_HOT_ROWS, fits_broadcast, has_flood, hot_keys, is_among
 from cartlake.session import enable_skew_splitting, shuffle_partitions
 
 _LANE, _MATCHED, _COPIES, _PARTNER_COPIES, _PIECE = "_lane", "_matched", "_copies", "_partner_copies", "_piece"
@@ -34,7 +34,7 @@ class JoinInput:
         """Find a table's hot keys. If it has a flood, fold up the rows that may belong to one."""
         hot = hot_keys(table, *keys)
         # A flood makes every one of its keys hot.
-        may_flood = reduce(and_, (_is_among(key, values) for key, values in hot.items()))
+        may_flood = reduce(and_, (is_among(key, values) for key, values in hot.items()))
         if not all(hot.values()) or not has_flood(table.where(may_flood)):
             return cls(table, hot)
         folded = table.where(may_flood).groupBy(*table.columns).agg(F.count("*").alias(_COPIES))
@@ -75,8 +75,8 @@ def _join_in_lanes(left: DataFrame, right: DataFrame, on: str, hot_left: Sequenc
     if not (hot_left or hot_right) or fits_broadcast(right):
         return left.join(right, on, "left")
 
-    deal_right = _is_among(on, hot_right) & F.isnotnull(on)
-    deal_left = _is_among(on, hot_left) & ~deal_right
+    deal_right = is_among(on, hot_right) & F.isnotnull(on)
+    deal_left = is_among(on, hot_left) & ~deal_right
     partners = _in_lanes(right, dealt=deal_right, visiting=deal_left).withColumn(_MATCHED, F.lit(True))
     joined = _in_lanes(left, dealt=deal_left, visiting=deal_right).join(partners, [on, _LANE], "left")
     # A key that is hot on the right has partners in some lane, so a visit to an empty one is no unmatched row.
@@ -98,8 +98,3 @@ def _in_pieces(floods: DataFrame) -> DataFrame:
     numbered = floods.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
     shared = numbered.withColumn(_COPIES, F.call_function("div", F.col(_COPIES) + F.col(_PIECE), pieces))
     return shared.repartition(shuffle_partitions(floods.sparkSession)).drop(_PIECE)
-
-
-def _is_among(column: str, values: Sequence) -> Column:
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return F.when(F.isnull(column), None in values).otherwise(listed)

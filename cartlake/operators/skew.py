@@ -3,6 +3,8 @@
 The answers only choose between plans that return the same rows, so an unlucky sample costs time and nothing else.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,26 @@ def spreads_evenly(frame: DataFrame, key: str) -> bool:
     return not fits_broadcast(frame) and not hot_keys(frame, key)[key]
 
 
+def split_off_hot_groups(frame: DataFrame, key: str) -> Iterator[tuple[DataFrame, bool]]:
+    """Divide a stored table into parts that hold whole groups, each with whether its groups fit into a task.
+
+    Those that fit come partitioned by `key`. A small table is not searched, and is one part that may not fit.
+    """
+    if fits_broadcast(frame):
+        yield frame, False
+        return
+    hot = hot_keys(frame, key)[key]
+    yield frame.where(~is_among(key, hot)).repartition(key), True
+    if hot:
+        yield frame.where(is_among(key, hot)), False
+
+
+def is_among(column: str, values: Sequence) -> Column:
+    """Whether a column holds one of `values`, which may include None. The answer is never null."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return F.when(F.isnull(column), None in values).otherwise(listed)
+
+
 def has_flood(frame: DataFrame) -> bool:
     """Whether the copies of one row would fill a shuffle task on their own."""
     return not _frequent(_sample(frame)).isEmpty()

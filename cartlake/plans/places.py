@@ -1,5 +1,7 @@
 """One position, city and state per zip prefix, from the many raw geolocation points."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import medians
+from cartlake.operators.skew import split_off_hot_groups
+from cartlake.operators.stacking import stack
 from cartlake.sources.parquet_files import write_parquet
 
 
@@ -16,17 +20,7 @@ def prefix_positions(market: Marketplace) -> DataFrame:
 
     The position is the median of the distinct points, which stray coordinates hardly move.
     """
-    located = _points(market).dropna(subset=["latitude", "longitude"])
-    coordinates = located.unpivot("zip_prefix", ["latitude", "longitude"], "axis", "degrees")
-    middle = (F.col("lower_median") + F.col("upper_median")) / 2
-    return (
-        medians(coordinates, ["zip_prefix", "axis"], "degrees")
-        .groupBy("zip_prefix")
-        .agg(
-            F.max("value_count").alias("point_count"),
-            *(F.max(F.when(F.col("axis") == axis, middle)).alias(axis) for axis in ("latitude", "longitude")),
-        )
-    )
+    return stack(_positions(points, groups_fit) for points, groups_fit in _distinct_points(market))
 
 
 def with_position(parties: DataFrame, positions: DataFrame, role: str) -> DataFrame:
@@ -51,24 +45,48 @@ def zip_prefix_dimension(spark: SparkSession, data_dir: str, lake_root: str | No
     City and state are the prefix's most frequent ones once spelling variants are folded together; a tie
     goes to the text that sorts first.
     """
-    market = Marketplace(spark, data_dir)
-    spellings = _points(market).groupBy("zip_prefix", "city", "state").count()
-    folded = spellings.withColumns({"city": fold_name("city"), "state": F.upper(F.trim("state"))})
-    votes = (
-        folded.unpivot(["zip_prefix", "count"], ["city", "state"], "kind", "name")
-        .groupBy("zip_prefix", "kind", "name")
-        .agg(F.sum("count").alias("votes"))
+    prefixes = stack(
+        _usual_names(points).join(_positions(points, groups_fit), "zip_prefix", "left")
+        for points, groups_fit in _distinct_points(Marketplace(spark, data_dir))
     )
-    ballot = F.when(F.col("name") != "", F.struct(-F.col("votes"), "name"))
-    names = votes.groupBy("zip_prefix").agg(
-        *(F.min(F.when(F.col("kind") == kind, ballot))["name"].alias(kind) for kind in ("city", "state"))
-    )
-    dimension = names.join(prefix_positions(market), "zip_prefix", "left").select(
+    dimension = prefixes.select(
         "zip_prefix", F.zeroifnull("point_count").alias("point_count"), "latitude", "longitude", "city", "state"
     )
     return write_parquet(dimension, Lake.at(spark, lake_root).silver("zip_prefixes"))
 
 
-def _points(market: Marketplace) -> DataFrame:
+def _distinct_points(market: Marketplace) -> Iterator[tuple[DataFrame, bool]]:
+    """The points of ordinary prefixes, which need one shuffle in all, apart from those of the crowded ones."""
     points = market.table("geolocation").toDF("zip_prefix", "latitude", "longitude", "city", "state")
-    return points.dropna(subset="zip_prefix").distinct()
+    for part, groups_fit in split_off_hot_groups(points.where(F.isnotnull("zip_prefix")), "zip_prefix"):
+        yield part.distinct(), groups_fit
+
+
+def _positions(points: DataFrame, groups_fit: bool) -> DataFrame:
+    axes = ["latitude", "longitude"]
+    coordinates = points.dropna(subset=axes).select("zip_prefix", F.posexplode(F.array(axes)).alias("axis", "degrees"))
+    middle = (F.col("lower_median") + F.col("upper_median")) / 2
+    return (
+        medians(coordinates, ["zip_prefix", "axis"], "degrees", groups_fit=groups_fit)
+        .groupBy("zip_prefix")
+        .agg(
+            F.max("value_count").alias("point_count"),
+            *(F.max(F.when(F.col("axis") == number, middle)).alias(axis) for number, axis in enumerate(axes)),
+        )
+    )
+
+
+def _usual_names(points: DataFrame) -> DataFrame:
+    folded = {"city": fold_name("city"), "state": F.upper(F.trim("state"))}
+    votes = (
+        points.groupBy("zip_prefix", *folded)
+        .count()
+        .withColumns(folded)
+        .select("zip_prefix", "count", F.posexplode(F.array(*folded)).alias("kind", "name"))
+        .groupBy("zip_prefix", "kind", "name")
+        .agg(F.sum("count").alias("votes"))
+    )
+    ballot = F.when(F.col("name") != "", F.struct(-F.col("votes"), "name"))
+    return votes.groupBy("zip_prefix").agg(
+        *(F.min(F.when(F.col("kind") == number, ballot))["name"].alias(kind) for number, kind in enumerate(folded))
+    )
