@@ -1,14 +1,12 @@
 """Iterative graph algorithms as joins and aggregates. No node's neighbors are ever gathered in one place."""
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.operators.stacking import stack
-from cartlake.workspace import pin, pin_as_table
+from cartlake.workspace import pin_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,9 +26,8 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
     """The PageRank `score` of each `item` with a neighbor, where an edge weighs the baskets two items share.
 
     `members` are distinct (`basket`, `item`) rows. Scores flow from items to baskets and back, so a pass
-    costs as much as these rows and the edges are never formed. The graph is undirected, which permits
-    Chebyshev acceleration and about halves the passes. Every score is within `tolerance`, relatively, of
-    the exact solution.
+    costs as much as these rows and the edges are never formed. Every score is within `tolerance`, relatively,
+    of the exact solution.
     """
     # The rows are shuffled on every pass, so baskets and items travel as numbers.
     sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
@@ -38,18 +35,8 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
     items = _numbered(shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("hubs")), "node")
     spokes = pin_as_table(lookup(shared, items, "item", "inner").select("hub", "node"))
 
-    # Scores have a mean of 1 until the end.
-    state = items.drop("item").withColumns({"score": F.lit(1.0), "earlier": F.lit(1.0)})
-    momenta, shrinkage = _chebyshev_momenta(damping), damping / (1 + math.sqrt(1 - damping**2))
-    # A residual within `tolerance` of the restart term bounds the relative error of the scores by the same.
-    allowed, passes = (1 - damping) * tolerance, 1
-    while passes:
-        for _ in range(passes):
-            state = pin(_pagerank_pass(spokes, state, damping, next(momenta)))
-        residual = state.agg(F.max(F.abs(F.col("target") - F.col("earlier")))).first()[0] or 0
-        # Look again after half of the passes that the worst case would need.
-        passes = math.ceil(math.log(allowed / residual, shrinkage) / 2) if residual > allowed else 0
-    return items.join(state, "node").select("item", (F.col("target") / items.count()).alias("score"))
+    scores = _solve_pagerank(spokes, items.drop("item"), damping, tolerance)
+    return items.join(scores, "node").select("item", (F.col("score") / items.count()).alias("score"))
 
 
 def _lowest(links: DataFrame, as_end: str) -> DataFrame:
@@ -80,29 +67,35 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return pin_as_table(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum
-
+def _solve_pagerank(spokes: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve `score - damping * inflow(score) = 1 - damping`, which gives scores with a mean of 1.
 
-def _pagerank_pass(spokes: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
-    per_edge = F.col("score") / F.col("weight")
+    The graph is undirected, so conjugate gradients apply, and need far fewer passes than letting the scores
+    settle. The variant of Chronopoulos and Gear (1989) takes just one row of sums per pass.
+    """
+    score, residual, response, step, effect = map(F.col, ("score", "residual", "response", "step", "effect"))
+    zeros = dict.fromkeys(["score", "step", "effect"], F.lit(0.0))
+    state = nodes.withColumns({**zeros, "residual": F.lit(1 - damping)})
+    sums = [F.sum(residual * value / F.col("weight")) for value in (residual, response)]
+    earlier_error, stride = math.inf, 1.0
+    while True:
+        state = pin_as_table(_with_response(spokes, state.drop("response"), damping))
+        error, curvature, worst = state.agg(*sums, F.zeroifnull(F.max(F.abs(residual)))).first()
+        # A residual within `tolerance` of the restart term bounds the relative error of the scores by the same.
+        if worst <= (1 - damping) * tolerance:
+            return state.select("node", "score")
+        carry = error / earlier_error
+        earlier_error, stride = error, error / (curvature - carry * error / stride)
+        state = state.withColumns({"step": residual + carry * step, "effect": response + carry * effect})
+        state = state.withColumns({"score": score + stride * step, "residual": residual - stride * effect})
+
+
+def _with_response(spokes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Add `residual - damping * inflow(residual)`: every node offers its share to its baskets and takes their pots."""
+    per_edge = F.col("residual") / F.col("weight")
     offers = lookup(spokes, state.select("node", per_edge.alias("offer")), "node", "inner")
     pots = offers.groupBy("hub").agg(F.sum("offer").alias("pot"))
-    returns = lookup(spokes, pots, "hub", "inner").select("node", "pot")
-    # A node's own row joins the sum, which spares a join of the state with itself.
-    carried = ("pot", "weight", "hubs", "score", "earlier")
-    gathered = stack([returns, state]).groupBy("node").agg(*(F.sum(name).alias(name) for name in carried))
+    taken = lookup(spokes, pots, "hub", "inner").groupBy("node").agg(F.sum("pot").alias("taken"))
     # Each pot includes the node's own offer, but a node has no edge to itself.
-    target = (1 - damping) + damping * (F.col("pot") - F.col("hubs") * per_edge)
-    return gathered.select(
-        "node",
-        "weight",
-        "hubs",
-        target.alias("target"),
-        (F.col("earlier") + momentum * (target - F.col("earlier"))).alias("score"),
-        F.col("score").alias("earlier"),
-    )
+    inflow = F.col("taken") - F.col("hubs") * per_edge
+    return state.join(taken, "node").withColumn("response", F.col("residual") - damping * inflow).drop("taken")
