@@ -17,6 +17,7 @@ from cartlake.plans.bronze import Bronze, load_typed_tables
 from cartlake.plans.full_run import STAGES, LakeRun
 from cartlake.plans.gold import restore_catalog
 from cartlake.plans.loading import load_payment_lines, load_translations
+from cartlake.quality.fanout import reconcile_layers
 from cartlake.quality.inference import infer_column_types
 from cartlake.schemas import SCHEMAS
 from cartlake.session import build_session
@@ -28,6 +29,7 @@ from cartlake.streaming.follow_up import DeliveryReviewMatch, OverdueShipments
 from cartlake.streaming.ingest import ItemEnrichment, PaymentIngest
 from cartlake.streaming.job import StreamJob, read_arrivals
 from cartlake.streaming.orders import DeliveredOrders, HourlyStatusCounts
+from cartlake.workspace import pin
 
 _STREAMS = ("payments", "items", "delivered_orders", "hourly_status_counts", "delivery_reviews", "overdue_shipments")
 
@@ -91,6 +93,16 @@ def _typed_tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return row_counts(tables, "table_name")
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check silver and gold against the typed tables, and fail if a row or a cent differs."""
+    report = pin(reconcile_layers(Marketplace(spark, options.data), Lake(options.lake)))
+    unbalanced = report.where("NOT is_balanced")
+    if not unbalanced.isEmpty():
+        unbalanced.show(100)
+        raise SystemExit("the lake does not match the tables")
+    return report
+
+
 def _infer_types(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Infer the column types of the bronze tables from their text."""
     return infer_column_types(_bronze(spark, options.config).read_as_text(spark))
@@ -155,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         "config": {"type": Config.read, "help": "JSON file that names the lake and its sources"},
         "csv": {"help": "a CSV file or a folder of them"},
         "data": {"help": "folder with one <table>.parquet per marketplace table"},
+        "lake": {"help": "the lake's root folder"},
     }
 
     def add(name: str, action: Callable, *required: str) -> argparse.ArgumentParser:
@@ -171,10 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     load_lake.add_argument("--run-id", required=True, help="name of this load; give it again to resume")
     load_lake.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
     load_lake.add_argument("--keep-ids", action="store_true", help="keep the four id columns in silver and gold")
-    sql = add("sql", _sql)
-    sql.add_argument("statement")
-    sql.add_argument("--lake", required=True, help="lake root")
+    add("sql", _sql, "lake").add_argument("statement")
     add("typed-tables", _typed_tables, "config", "data")
+    add("reconcile", _reconcile, "data", "lake")
     add("infer-types", _infer_types, "config")
     add("preview", _preview, "csv")
 
@@ -183,10 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--lake", help="lake root for the tables that the job stores")
     run.add_argument("--parameters", type=json.loads, default={}, help="the job's further arguments as a JSON object")
 
-    stream = add("stream", _stream, "data")
+    stream = add("stream", _stream, "data", "lake")
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving files per table")
-    stream.add_argument("--lake", required=True, help="lake root for the stream's tables and checkpoint")
     stream.add_argument("--every", help="interval such as '1 minute'")
     stream.add_argument("--batch-bytes", help="work through a backlog in batches of about this many bytes")
     stream.add_argument("--copies-within", help="interval such as '7 days', after which rows are no longer repeated")

@@ -38,7 +38,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.silver_incremental_refresh,
         incremental.gold_month_backfill,
         fanout.silver_fanout_audit,
-        fanout.layer_reconciliation,
         keys.bronze_key_audit,
         keys.bronze_orphan_audit,
         keys.translation_coverage,

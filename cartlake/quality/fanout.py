@@ -16,7 +16,7 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, is_delivered
 from cartlake.operators.joins import lookup
 from cartlake.operators.stacking import stack
-from cartlake.plans.gold import SERVING_FOLDER, silver_to_gold
+from cartlake.plans.gold import SERVING_FOLDER
 from cartlake.plans.silver import ORDER_LINES, silver_inputs
 
 _TOTALS = ("rows", "paid_cents", "goods_cents")
@@ -43,14 +43,17 @@ def order_fanout(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def reconcile_layers(tables: Mapping[str, DataFrame], silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Per `layer` and `order_status`, the expected and the stored rows and amounts, and whether they agree."""
-    per_status = order_fanout(tables).groupBy("order_status")
+def reconcile_layers(market: Marketplace, lake: Lake) -> DataFrame:
+    """Check that a lake's silver and gold have neither lost nor gained a row or a cent against the tables.
+
+    Returns per `layer` and `order_status` the expected and the stored figures, and whether it `is_balanced`.
+    """
+    per_status = order_fanout(silver_inputs(market)).groupBy("order_status")
     expected = per_status.agg(*(F.sum(f"silver_{total}").alias(f"expected_{total}") for total in _TOTALS))
     layers = F.when(is_delivered(), F.lit(["silver", "gold"])).otherwise(F.lit(["silver"]))
 
-    def stored(layer: str, lines: DataFrame) -> DataFrame:
-        return lines.select(
+    def stored(layer: str, path: str) -> DataFrame:
+        return market.spark.read.parquet(path).select(
             F.lit(layer).alias("layer"),
             "order_status",
             F.lit(1).alias("stored_rows"),
@@ -58,7 +61,8 @@ def reconcile_layers(tables: Mapping[str, DataFrame], silver: DataFrame, gold: D
             cents("price").alias("stored_goods_cents"),
         )
 
-    entries = stack([expected.withColumn("layer", F.explode(layers)), stored("silver", silver), stored("gold", gold)])
+    silver, gold = stored("silver", lake.silver(ORDER_LINES)), stored("gold", lake.gold(SERVING_FOLDER))
+    entries = stack([expected.withColumn("layer", F.explode(layers)), silver, gold])
     figures = [f"{side}_{total}" for total in _TOTALS for side in ("expected", "stored")]
     compared = entries.groupBy("layer", "order_status").agg(*(F.sum(name).alias(name) for name in figures)).fillna(0)
     agreements = (F.col(f"expected_{total}") == F.col(f"stored_{total}") for total in _TOTALS)
@@ -71,18 +75,6 @@ def silver_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fanout.where(F.col("silver_rows") > 1).drop("order_status")
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Check that stored silver and gold have neither lost nor gained a row or a cent against the tables.
-
-    A given lake is only read. Without one, both layers are first built in a new lake, as a trial load.
-    """
-    lake = Lake.at(spark, lake_root)
-    if lake_root is None:
-        silver_to_gold(spark, data_dir, lake.root)
-    silver, gold = map(spark.read.parquet, (lake.silver(ORDER_LINES), lake.gold(SERVING_FOLDER)))
-    return reconcile_layers(silver_inputs(Marketplace(spark, data_dir)), silver, gold)
-
-
 def _factor(partners: str) -> Column:
     """A left join keeps a row without partners once."""
     return F.coalesce(partners, F.lit(1))

@@ -3,8 +3,10 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake import cli
+from cartlake.marketplace import Marketplace
 from cartlake.plans.gold import silver_to_gold
-from cartlake.quality.fanout import layer_reconciliation, silver_fanout_audit
+from cartlake.quality.fanout import reconcile_layers, silver_fanout_audit
 from cartlake.quality.inference import infer_column_types, with_inferred_types
 from cartlake.quality.keys import approx_hot_join_keys
 from cartlake.quality.orders import order_timeline_violations
@@ -109,8 +111,14 @@ def test_reconciliation_finds_lost_rows_surplus_rows_and_wrong_amounts(spark, tm
         payments = [{"order_id": "delivered", "payment_value": paid}]
         return write_tables(tmp_path / name, shop_orders=orders, order_payments=payments)
 
-    silver_to_gold(spark, tables("then", ["delivered", "shipped", "canceled"], 1.00), lake.root)
-    report = layer_reconciliation(spark, tables("now", ["delivered", "shipped", "created"], 1.01), lake.root)
+    loaded = tables("loaded", ["delivered", "shipped", "canceled"], 1.00)
+    altered = tables("altered", ["delivered", "shipped", "created"], 1.01)
+    silver_to_gold(spark, loaded, lake.root)
+    cli.main(["reconcile", "--data", loaded, "--lake", lake.root])
+    with pytest.raises(SystemExit, match="does not match"):
+        cli.main(["reconcile", "--data", altered, "--lake", lake.root])
+
+    report = reconcile_layers(Marketplace(spark, altered), lake)
     assert_rows(
         report.drop("expected_goods_cents", "stored_goods_cents"),
         [
