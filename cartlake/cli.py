@@ -14,7 +14,7 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
 from cartlake.operators.stacking import row_counts
 from cartlake.plans.bronze import Bronze, load_typed_tables
-from cartlake.plans.full_run import STAGES, LakeRun
+from cartlake.plans.full_run import STAGES, LakeRun, refuse_unfinished
 from cartlake.plans.gold import restore_catalog
 from cartlake.plans.loading import load_payment_lines, load_translations
 from cartlake.quality.fanout import reconcile_layers
@@ -154,6 +154,7 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
 
 
 def _bronze(spark: SparkSession, config: Config) -> Bronze:
+    refuse_unfinished(spark, config.lake, "bronze")
     return Bronze.filled_from(spark, config.sources, config.lake.bronze())
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.digests import digest
 from cartlake.functions.money import cents
 from cartlake.functions.times import days_between, month_start, parse_time
 from cartlake.operators.joins import lookup
@@ -83,8 +84,12 @@ class Marketplace:
 
     def distinct_rows(self, name: str, *columns: Column | str) -> DataFrame:
         """The distinct rows of a table that name an order, or of some of their columns including `order_id`."""
-        rows = self._of_orders(name).select(*columns or ["*"])
-        return (rows.repartition("order_id") if self.spreads_by_order(name) else rows).distinct()
+        return self._ready_to_merge(name, columns).distinct()
+
+    def counted_rows(self, name: str, *columns: str) -> DataFrame:
+        """`distinct_rows`, each with the number of its `copies`."""
+        rows = self._ready_to_merge(name, columns)
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
     def join_by_order(self, name: str, rows: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` that come from the table `name` to a frame with one row per order."""
@@ -145,10 +150,10 @@ class Marketplace:
         return self._scored_reviews().distinct()
 
     def review_scores(self) -> DataFrame:
-        """The `reviews` that name an order, without the comments; a digest of those keeps the shuffle small."""
-        names = SCHEMAS["order_reviews"].names
-        columns = (F.xxhash64(name).alias(name) if name in REVIEW_TEXTS else name for name in names)
-        return self.distinct_rows("order_reviews", *columns).where(_is_scored()).drop(*REVIEW_TEXTS)
+        """The score and answer time of the `reviews` that name an order. A digest stands in for the rest."""
+        kept = ("order_id", "review_score", "review_answer_timestamp")
+        content = digest(*SCHEMAS["order_reviews"].names).alias("content")
+        return self.distinct_rows("order_reviews", *kept, content).where(_is_scored()).select(*kept)
 
     def latest_review_scores(self) -> DataFrame:
         """Each order's `review_score` from its last answer; undated answers come first, ties go to the higher."""
@@ -174,6 +179,10 @@ class Marketplace:
     def _of_orders(self, name: str) -> DataFrame:
         return self.table(name).where(F.isnotnull("order_id"))
 
+    def _ready_to_merge(self, name: str, columns: tuple[Column | str, ...]) -> DataFrame:
+        rows = self._of_orders(name).select(*columns or ["*"])
+        return rows.repartition("order_id") if self.spreads_by_order(name) else rows
+
     def _scored_reviews(self) -> DataFrame:
         return self.table("order_reviews").where(_is_scored())
 

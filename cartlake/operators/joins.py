@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.skew import fits_broadcast
 from cartlake.session import enable_skew_splitting
 
 
@@ -27,3 +28,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 def only_matching(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """The rows whose key occurs in `wanted`. If that is stored and small, `rows` are scanned but not shuffled."""
     return lookup(rows, wanted.select(on).distinct(), on, "left_semi")
+
+
+def narrowed_if_cheap(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """`only_matching` where a few keys spare a large table its shuffle, and otherwise all `rows`."""
+    pays = fits_broadcast(wanted.select(on)) and not fits_broadcast(rows)
+    return only_matching(rows, wanted, on) if pays else rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, is_delivered
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, narrowed_if_cheap
 from cartlake.operators.running import following, previous, running_sum, with_running
 from cartlake.schemas import ORDER_COLUMNS
 from cartlake.sources.parquet_files import write_parquet
@@ -44,11 +44,10 @@ def gold_change_set(spark: SparkSession, data_dir: str, lake_root: str | None =
     refresh just these orders.
     """
     market = Marketplace(spark, data_dir)
-    row = F.struct(*ORDER_COLUMNS)
-    old_rows = market.delivered_orders(*ORDER_COLUMNS).select("order_id", row.alias("old"))
-    new_rows = winning_changes(market.table("order_changes")).select(
-        "order_id", F.when(~is_delete() & is_delivered(), row).alias("new")
-    )
+    changes, row = market.table("order_changes"), F.struct(*ORDER_COLUMNS)
+    delivered = narrowed_if_cheap(market.delivered_orders(*ORDER_COLUMNS), changes, "order_id")
+    old_rows = delivered.select("order_id", row.alias("old"))
+    new_rows = winning_changes(changes).select("order_id", F.when(~is_delete() & is_delivered(), row).alias("new"))
     old, new = F.col("old"), F.col("new")
     unequal = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in ORDER_COLUMNS))
     differences = (

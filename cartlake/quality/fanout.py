@@ -4,7 +4,6 @@ A left join repeats a row once per partner, so an order's share of silver follow
 key. That is far cheaper than building the wide rows, and independent of the code that builds them.
 """
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -17,20 +16,21 @@ from cartlake.marketplace import Marketplace, is_delivered
 from cartlake.operators.joins import lookup
 from cartlake.operators.stacking import stack
 from cartlake.plans.gold import SERVING_FOLDER
-from cartlake.plans.silver import ORDER_LINES, silver_inputs
+from cartlake.plans.silver import ORDER_LINES
+from cartlake.workspace import pin_as_table
 
 _TOTALS = ("rows", "paid_cents", "goods_cents")
 
 
-def order_fanout(tables: Mapping[str, DataFrame]) -> DataFrame:
+def order_fanout(market: Marketplace) -> DataFrame:
     """Each order's status and true amounts, beside the `silver_rows` that it gets and the sums over those."""
-    customers = _row_counts(tables["shop_customers"], "customer_id", "customers")
-    orders = tables["shop_orders"].groupBy("order_id", "customer_id", "order_status").count()
-    order_rows = F.col("count") * _factor("customers")
+    customers = _multiplying_keys(market.table("shop_customers"), "customer_id", "customers")
+    orders = market.counted_rows("shop_orders", "order_id", "customer_id", "order_status")
+    order_rows = F.col("copies") * _factor("customers")
     return (
         lookup(orders, customers, "customer_id")
-        .join(_payment_rows(tables["order_payments"]), "order_id", "left")
-        .join(_item_rows(tables), "order_id", "left")
+        .join(_payment_rows(market), "order_id", "left")
+        .join(_item_rows(market), "order_id", "left")
         .select(
             "order_id",
             "order_status",
@@ -48,7 +48,7 @@ def reconcile_layers(market: Marketplace, lake: Lake) -> DataFrame:
 
     Returns per `layer` and `order_status` the expected and the stored figures, and whether it `is_balanced`.
     """
-    per_status = order_fanout(silver_inputs(market)).groupBy("order_status")
+    per_status = order_fanout(market).groupBy("order_status")
     expected = per_status.agg(*(F.sum(f"silver_{total}").alias(f"expected_{total}") for total in _TOTALS))
     layers = F.when(is_delivered(), F.lit(["silver", "gold"])).otherwise(F.lit(["silver"]))
 
@@ -71,8 +71,7 @@ def reconcile_layers(market: Marketplace, lake: Lake) -> DataFrame:
 
 def silver_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order with several silver rows: how many, and how far sums over them overstate its amounts."""
-    fanout = order_fanout(silver_inputs(Marketplace(spark, data_dir)))
-    return fanout.where(F.col("silver_rows") > 1).drop("order_status")
+    return order_fanout(Marketplace(spark, data_dir)).where(F.col("silver_rows") > 1).drop("order_status")
 
 
 def _factor(partners: str) -> Column:
@@ -80,29 +79,30 @@ def _factor(partners: str) -> Column:
     return F.coalesce(partners, F.lit(1))
 
 
-def _row_counts(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias(name))
+def _multiplying_keys(rows: DataFrame, key: str, name: str, weight: Column | int = 1) -> DataFrame:
+    """The keys that have more than one row, with that number. They are few, so Spark can mostly broadcast them."""
+    return pin_as_table(rows.groupBy(key).agg(F.sum(F.lit(weight)).alias(name)).where(F.col(name) > 1))
 
 
-def _payment_rows(payments: DataFrame) -> DataFrame:
-    copies = payments.groupBy(*payments.columns).count()
-    return copies.groupBy("order_id").agg(
-        F.sum("count").alias("payments"),
+def _payment_rows(market: Marketplace) -> DataFrame:
+    payments = market.counted_rows("order_payments")
+    return payments.groupBy("order_id").agg(
+        F.sum("copies").alias("payments"),
         F.sum(cents("payment_value")).alias("paid_cents"),
-        F.sum(F.col("count") * cents("payment_value")).alias("joined_paid"),
+        F.sum(F.col("copies") * cents("payment_value")).alias("joined_paid"),
     )
 
 
-def _item_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    translations = _row_counts(tables["category_translations"], "product_category_name", "translations")
-    translated = lookup(tables["shop_products"], translations, "product_category_name")
-    products = translated.groupBy("product_id").agg(F.sum(_factor("translations")).alias("products"))
-    sellers = _row_counts(tables["shop_sellers"], "seller_id", "sellers")
+def _item_rows(market: Marketplace) -> DataFrame:
+    translations = _multiplying_keys(market.table("category_translations"), "product_category_name", "translations")
+    translated = lookup(market.table("shop_products"), translations, "product_category_name")
+    products = _multiplying_keys(translated, "product_id", "products", _factor("translations"))
+    sellers = _multiplying_keys(market.table("shop_sellers"), "seller_id", "sellers")
 
-    copies = tables["order_items"].groupBy("order_id", "order_item_id", "product_id", "seller_id", "price").count()
-    joined_rows = F.col("count") * _factor("products") * _factor("sellers")
+    items = market.counted_rows("order_items", "order_id", "order_item_id", "product_id", "seller_id", "price")
+    joined_rows = F.col("copies") * _factor("products") * _factor("sellers")
     return (
-        lookup(lookup(copies, products, "product_id"), sellers, "seller_id")
+        lookup(lookup(items, products, "product_id"), sellers, "seller_id")
         .groupBy("order_id")
         .agg(
             F.sum(joined_rows).alias("items"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.digests import digest
 from cartlake.marketplace import Marketplace
 from cartlake.operators.stacking import stack
 
@@ -46,15 +47,15 @@ _JOIN_KEYS = [
 
 def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says how far `key` is from unique, telling mere copies from rows that conflict."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    per_key = versions.groupBy(*key).agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
+    content = digest(*rows.columns)
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("conflicts"))
     is_whole = F.forall(F.array(*map(F.isnotnull, key)), lambda present: present)
     return per_key.agg(
         F.zeroifnull(F.sum("rows")).alias("row_count"),
         F.zeroifnull(F.sum(F.when(~is_whole, F.col("rows")))).alias("null_key_rows"),
         F.count_if(is_whole).alias("distinct_keys"),
         F.count_if(is_whole & (F.col("rows") > 1)).alias("repeated_keys"),
-        F.count_if(is_whole & (F.col("versions") > 1)).alias("conflicting_keys"),
+        F.count_if(is_whole & F.col("conflicts")).alias("conflicting_keys"),
         F.zeroifnull(F.max(F.when(is_whole, F.col("rows")))).alias("max_rows_per_key"),
     )
 

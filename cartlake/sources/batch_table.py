@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.operators.joins import lookup
+from cartlake.session import enable_skew_splitting
 from cartlake.sources.storage import Storage, join_path
 
 _INITIAL, _MARKERS = "initial", "committed"
-_KEY, _BATCH, _REMOVED = "_key", "_batch", "_removed"
+_BATCH, _REMOVED = "_batch", "_removed"
 _MIN_BATCHES_TO_COMPACT = 16
 # Every read lists and opens all live batches, so even tiny ones must not pile up without end.
 _MAX_LIVE_BATCHES = 1024
@@ -73,11 +73,7 @@ class BatchTable:
         marked_schema = StructType(list(self.schema)).add(_BATCH, "long").add(_REMOVED, "boolean")
         recent = self.spark.read.schema(marked_schema).parquet(*batches)
         if self._key:
-            # As a struct, a key that holds a null matches itself.
-            stored, recent = (rows.withColumn(_KEY, F.struct(*self._key)) for rows in (stored, recent))
-            latest = recent.groupBy(_KEY).agg(F.max(_BATCH).alias(_BATCH))
-            stored = lookup(stored, latest, _KEY, "left_anti")
-            recent = lookup(recent.where(~F.col(_REMOVED)), latest, [_KEY, _BATCH], "left_semi")
+            stored, recent = self._without_replaced(stored, recent)
         recent = recent.select(*self.schema.names)
         return stored.select(*self.schema.names).union(recent) if snapshot else recent
 
@@ -103,6 +99,17 @@ class BatchTable:
             self._schema = self.spark.read.parquet([*snapshot, *batches][0]).drop(_BATCH, _REMOVED).schema
         return self._schema
 
+    def _without_replaced(self, stored: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Keep of every key only the rows from its latest batch, if it has one. A null in a key matches itself."""
+        enable_skew_splitting(self.spark)
+        compared = [*self._key, _BATCH]
+        latest = recent.groupBy(*self._key).max(_BATCH).toDF(*(f"_latest_{name}" for name in compared))
+        *same_key, same_batch = (F.col(name).eqNullSafe(F.col(f"_latest_{name}")) for name in compared)
+        return (
+            stored.join(latest, same_key, "left_anti"),
+            recent.where(~F.col(_REMOVED)).join(latest, [*same_key, same_batch], "left_semi"),
+        )
+
     def _commit(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(join_path(self.path, name))
         self._storage.write_text(join_path(self.path, _MARKERS, name))

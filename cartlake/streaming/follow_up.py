@@ -8,6 +8,7 @@ events are ever gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.digests import digest
 from cartlake.functions.times import hours_later, whole_seconds
 from cartlake.lake import Lake
 from cartlake.marketplace import REVIEW_TEXTS, is_delivered
@@ -40,7 +41,7 @@ class DeliveryReviewMatch(StreamJob):
             "review_id",
             "review_score",
             # Tells a redelivered review from a different one without storing the comments.
-            F.xxhash64(*map(F.xxhash64, [*REVIEW_TEXTS, "review_creation_date"])).alias("digest"),
+            digest(*REVIEW_TEXTS, "review_creation_date").alias("digest"),
         )
         # A review can only match deliveries of its own period and of the one before.
         events = stack([deliveries, answers]).withColumn("period", F.floor(whole_seconds(F.col("at")) / (3600 * hours)))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import lookup, only_matching
-from cartlake.operators.skew import fits_broadcast
+from cartlake.operators.joins import lookup, narrowed_if_cheap
 from cartlake.quality.payment_lines import accepted_payments, judge_lines, rejected_lines
 from cartlake.schemas import SCHEMAS
 from cartlake.sources.text_files import locate_lines, number_lines
@@ -65,9 +64,7 @@ class ItemEnrichment(StreamJob):
             "seller_id": market.sellers("seller_state"),
         }
         for key, dimension in dimensions.items():
-            # The keys of a small batch filter a large table while it is scanned, so that it is never shuffled whole.
-            can_narrow = fits_broadcast(batch.select(key)) and not fits_broadcast(dimension)
-            enriched = lookup(enriched, only_matching(dimension, batch, key) if can_narrow else dimension, key)
+            enriched = lookup(enriched, narrowed_if_cheap(dimension, batch, key), key)
         self._table.write(number, lookup(enriched, market.translations(), "product_category_name"))
 
     def read(self) -> DataFrame:

@@ -114,13 +114,15 @@ def test_a_run_that_stopped_midway_is_finished_by_the_next_start(
     assert files_in(lake.root) == finished
 
 
-def test_a_new_run_does_not_build_on_an_old_copy_of_a_missing_export(start, lake, tmp_path):
+def test_a_new_run_does_not_build_on_an_old_copy_of_a_missing_export(start, config_file, lake, tmp_path):
     start("monday")
     served = files_in(lake.silver(), lake.gold())
     (tmp_path / "exports" / "order_items.csv").unlink()
     with pytest.raises(ValueError, match="order_items"):
         start("tuesday")
     assert files_in(lake.silver(), lake.gold()) == served
+    with pytest.raises(RuntimeError, match="bronze is unfinished"):
+        cli.main(["typed-tables", "--config", config_file, "--data", str(tmp_path / "typed")])
 
 
 def test_a_finished_run_does_not_trust_layers_that_another_run_has_begun_to_replace(start, lake, monkeypatch):

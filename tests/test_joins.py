@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, narrowed_if_cheap
 from cartlake.operators.raw_joins import JoinInput, left_join
-from cartlake.operators.skew import hot_keys
+from cartlake.operators.skew import hot_keys, split_off_hot_groups, spreads_evenly
 from cartlake.session import settings
 from tests.comparing import assert_rows, executed_plan
 
@@ -77,3 +77,23 @@ def test_hot_keys_of_several_columns_are_found_together(spark):
     rows = skewed(spark, 40_000).withColumn("name", F.when(F.col("number") % 3 == 0, "third"))
     found = {column: set(values) for column, values in hot_keys(rows, "key", "number", "name").items()}
     assert found == {"key": {0}, "number": set(), "name": {"third", None}}
+
+
+def test_hot_groups_are_split_off_and_every_row_is_in_one_part(spark):
+    rows = skewed(spark, 40_000)
+    assert spreads_evenly(rows, "number") and not spreads_evenly(rows, "key")
+    (ordinary, ordinary_fit), (hot, hot_fit) = split_off_hot_groups(rows, "key")
+    assert ordinary_fit and not hot_fit
+    assert_rows(hot.groupBy("key").count(), [(0, 20_000)])
+    assert_rows(ordinary.union(hot), rows)
+
+
+def test_a_few_keys_filter_a_large_table_before_its_copies_are_merged(spark):
+    large = spark.range(100_000).selectExpr("id % 1000 AS key", "'text' AS value").dropDuplicates(["key"])
+    few = spark.range(3).toDF("key")
+    assert narrowed_if_cheap(large, few, "key") is large
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        narrowed = narrowed_if_cheap(large, few, "key")
+        from_the_top = executed_plan(narrowed)
+        assert from_the_top.index("Exchange") < from_the_top.index("BroadcastHashJoin LeftSemi")
+        assert_rows(narrowed.select("key"), few)

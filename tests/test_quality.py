@@ -8,7 +8,7 @@ from cartlake.marketplace import Marketplace
 from cartlake.plans.gold import silver_to_gold
 from cartlake.quality.fanout import reconcile_layers, silver_fanout_audit
 from cartlake.quality.inference import infer_column_types, with_inferred_types
-from cartlake.quality.keys import approx_hot_join_keys
+from cartlake.quality.keys import approx_hot_join_keys, audit_key
 from cartlake.quality.orders import order_timeline_violations
 from cartlake.quality.payment_lines import judge_lines, payment_csv_quarantine
 from cartlake.quality.profiles import bronze_column_profile
@@ -136,3 +136,9 @@ def test_integers_beyond_64_bits_stay_text(spark):
     inferred = infer_column_types({"numbers": table}).select("inferred_type", "loses_leading_zeros")
     assert_rows(inferred, [("integer", False)] * 2)
     assert_rows(with_inferred_types(table), [(2**63 - 1, str(2**63)), (-1, "-1")])
+
+
+def test_rows_conflict_even_if_they_only_have_their_null_in_another_column(spark):
+    rows = [(1, "a", None), (1, None, "a"), (2, None, None), (2, None, None)]
+    audited = audit_key(spark.createDataFrame(rows, "id int, title string, message string"), ["id"])
+    assert_rows(audited.select("repeated_keys", "conflicting_keys"), [(2, 1)])
