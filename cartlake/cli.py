@@ -19,6 +19,7 @@ from cartlake.plans.gold import restore_catalog
 from cartlake.plans.loading import load_payment_lines, load_translations
 from cartlake.quality.fanout import reconcile_layers
 from cartlake.quality.inference import infer_column_types
+from cartlake.quality.payment_lines import judge_lines, rejected_lines
 from cartlake.schemas import SCHEMAS
 from cartlake.session import build_session
 from cartlake.sources.csv_files import preview_csv
@@ -61,10 +62,11 @@ def _description(job: Callable) -> str:
     return inspect.getdoc(job) + (f"\n\nParameters: {json.dumps(defaults)}" if defaults else "")
 
 
-def _load_payments(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace the relational payments table with the good lines of CSV files."""
-    sources = options.config.sources
-    load_payment_lines(read_lines(spark, options.csv), sources.database, sources.payments_table)
+def _load_payments(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Replace the relational payments table with the good lines of CSV files, and show the others."""
+    lines, sources = read_lines(spark, options.csv), options.config.sources
+    load_payment_lines(lines, sources.database, sources.payments_table)
+    return rejected_lines(judge_lines(lines))
 
 
 def _load_translations(spark: SparkSession, options: argparse.Namespace) -> None:

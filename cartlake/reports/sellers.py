@@ -7,7 +7,15 @@ from cartlake.functions.times import hours_later
 from cartlake.marketplace import Marketplace
 from cartlake.operators.running import running_sum, with_running
 from cartlake.operators.stacking import stack
-from cartlake.workspace import pin
+from cartlake.workspace import pin_as_table
+
+# The running totals along a timeline, each with the amount that it adds up and the `aged` flag of its events.
+_TOTALS = {
+    "all_reviews": ("reviews", 0),
+    "all_points": ("points", 0),
+    "old_reviews": ("reviews", 1),
+    "old_points": ("points", 1),
+}
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,29 +64,20 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
     order_sellers = market.distinct_rows("order_items", "order_id", "seller_id").dropna()
     purchase_times = market.orders("purchased_at").toDF("order_id", "at").dropna()
     purchases = market.join_by_order("order_items", order_sellers, purchase_times)
-    events = pin(_review_events(market, recent_days))
+    events = pin_as_table(_review_events(market, recent_days))
 
     # Copying the reviews of a much-reviewed order to each of its sellers could square the work. Such an order
     # gets a timeline of its own instead, which the purchases from its sellers read as well.
     crowded = _much_reviewed_orders(events)
     is_crowded = F.col("order_id").isin(crowded)
-    entries = stack([purchases, order_sellers.join(events.where(~is_crowded), "order_id")])
-    entries = entries.withColumn("timeline", F.concat(F.lit("s"), "seller_id"))
-    if crowded:
-        own_timeline = F.concat(F.lit("o"), "order_id").alias("timeline")
-        visits = purchases.join(order_sellers.where(is_crowded).select("seller_id", own_timeline), "seller_id")
-        entries = stack([entries, visits, events.where(is_crowded).select("*", own_timeline)])
-
-    totals = {
-        f"{name}_{amount}": running_sum(F.when(F.col("aged") == aged, F.col(amount)))
-        for aged, name in enumerate(["all", "old"])
-        for amount in ("reviews", "points")
-    }
-    # `aged` is null for a purchase, which therefore sorts before the reviews of the same microsecond.
-    in_time_order = ["at", "aged", "order_id", "seller_id"]
-    readings = with_running(entries, ["timeline"], in_time_order, **totals).where(F.isnull("aged"))
+    readings = _read_timelines(purchases, order_sellers.join(events.where(~is_crowded), "order_id"), "seller_id")
     if crowded:
-        readings = readings.groupBy("order_id", "seller_id").agg(*(F.sum(name).alias(name) for name in totals))
+        their_sellers, their_events = (
+            rows.where(is_crowded).withColumnRenamed("order_id", "reviewed_order") for rows in (order_sellers, events)
+        )
+        further = _read_timelines(purchases.join(their_sellers, "seller_id"), their_events, "reviewed_order")
+        per_purchase = stack([readings, further]).groupBy("order_id", "seller_id")
+        readings = per_purchase.agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
     def recent(amount: str) -> Column:
         return F.col(f"all_{amount}") - F.col(f"old_{amount}")
@@ -93,6 +92,14 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
     )
 
 
+def _read_timelines(purchases: DataFrame, events: DataFrame, owner: str) -> DataFrame:
+    """Add to each purchase the totals of the earlier events that have the same value in the column `owner`."""
+    totals = {name: running_sum(F.when(F.col("aged") == aged, F.col(of))) for name, (of, aged) in _TOTALS.items()}
+    # `aged` is null for a purchase, which therefore sorts before the reviews of the same microsecond.
+    in_time_order = [name for name in ("at", "aged", "order_id", "seller_id") if name != owner]
+    return with_running(stack([purchases, events]), [owner], in_time_order, **totals).where(F.isnull("aged"))
+
+
 def _review_events(market: Marketplace, recent_days: int) -> DataFrame:
     """An order's `reviews` and `points` at the moment of their answer (`aged` 0) and when they age out (1)."""
     answered = F.col("review_answer_timestamp")

@@ -170,6 +170,7 @@ def test_the_commands_lead_from_source_files_to_a_report(spark, config_file, tmp
     (tmp_path / "translations.csv").write_text("product_category_name,product_category_name_english\ntoys,toys\n")
     config, data = ["--config", config_file], ["--data", str(tmp_path / "typed")]
     cli.main(["load-payments", *config, "--csv", str(tmp_path / "payments.csv")])
+    assert "header" in capsys.readouterr().out
     cli.main(["load-translations", *config, "--csv", str(tmp_path / "translations.csv")])
     cli.main(["load-lake", *config, "--run-id", "monday"])
     cli.main(["typed-tables", *config, *data])
