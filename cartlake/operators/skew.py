@@ -17,10 +17,14 @@ _SAMPLED_SHARE = 0.01
 _COLUMN, _COUNT = "_column", "_count"
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for stored tables comes from their files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's estimate of a frame's size is within the session's limit for broadcasts."""
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(frame) <= bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list]:

@@ -1,7 +1,13 @@
 """File system bookkeeping through Hadoop, so that paths and credentials mean what they mean to Spark."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from cartlake.sources.task_files import SETTING_PREFIXES, TaskFiles
+
 
 def join_path(root: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -64,10 +70,14 @@ class Storage:
 
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small file, such as a marker, creating its folder if needed."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """`write_text` for any content."""
         system, location = self._open(path)
         stream = system.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -79,3 +89,19 @@ class Storage:
         system.mkdirs(location.getParent())
         if not system.rename(self._to_path(source), location):
             raise OSError(f"could not rename {source} to {target}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder inside `parent` that is removed, with all that was put there, after the `with` block."""
+        folder = join_path(parent, f"_temporary-{uuid.uuid4().hex}")
+        system, location = self._open(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
+    def for_tasks(self) -> TaskFiles:
+        """The same storage for Python code on the executors, which cannot call Hadoop."""
+        by_prefix = {prefix: self._conf.getPropsWithPrefix(prefix) for prefix in SETTING_PREFIXES}
+        return TaskFiles({prefix + name: found[name] for prefix, found in by_prefix.items() for name in found})

@@ -1,13 +1,22 @@
 """The shared folder that holds intermediate results, so that they outlive any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.sources.storage import join_path
+from cartlake.sources.storage import Storage, join_path
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_LIBRARY_ARCHIVE = "cartlake-library.zip"
+
+Store = Callable[[DataFrame], DataFrame]
+"""Computes a frame once and returns its stored rows."""
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +47,31 @@ def pin_as_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. That keeps a small result of large inputs from being
     broadcast, and a loop that joins a result with itself squares it until the arithmetic stalls planning.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "table")
+    return _stored(frame, new_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `pin_as_table` for a job's intermediate results, which are removed at the end of the `with` block."""
+    with Storage(spark).temporary_folder(shared_folder(spark)) as folder:
+        yield lambda frame: _stored(frame, join_path(folder, uuid.uuid4().hex))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python code on the executors import this package, whether or not it is installed there."""
+    context = spark.sparkContext
+    if any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    storage = Storage(spark)
+    path = storage.qualify(join_path(new_folder(spark, "library"), _LIBRARY_ARCHIVE))
+    storage.write_bytes(path, content.getvalue())
+    context.addPyFile(path)
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
