@@ -30,6 +30,7 @@ SCRIPTS = (
 )
 MIN_WORDS = 50
 
+_SCRIPT_NAMES = np.array(["None", "Other", *SCRIPTS])
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _LONGEST_WORD_BYTES = 1024
 _MOST_REMEMBERED_WORDS = 1 << 19
@@ -38,8 +39,8 @@ _SATURATING_TOKENS = 256
 _BINS_PER_UNIT = 200
 
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string,
-    chars_per_token double, chars_per_piece double, byte_fallback_share double, token_entropy double,
-    entropy_ratio double"""
+    chars_per_token double, letters_per_token double, chars_per_piece double, byte_fallback_share double,
+    token_entropy double, entropy_ratio double"""
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,7 @@ class Band:
 
 BANDS = (
     Band("chars_per_token", below=0.4, above=0.8),
+    Band("letters_per_token", below=0.4, above=None),
     Band("chars_per_piece", below=0.4, above=0.8),
     Band("byte_fallback_share", below=None, above=0.15),
     Band("entropy_ratio", below=0.1, above=None, floor=0.5, spread=1.5),
@@ -127,7 +129,7 @@ def measure_texts(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame
     - `n_symbols` of `#*$%&|<>`; `n_dup_lines` that have a word and equal an earlier line; `n_repeat_words` that
       lie in three words which the text has twice or more.
     - The `script` of most letters: one of `SCRIPTS`, `Other`, or `None` without letters.
-    - `chars_per_token`, `chars_per_piece` and the `byte_fallback_share` of the pieces.
+    - `chars_per_token`, `letters_per_token`, `chars_per_piece` and the `byte_fallback_share` of the pieces.
     - `token_entropy` in bits, and its `entropy_ratio` to what a text of that length can reach.
 
     A null text is empty, and has 0 for every number.
@@ -138,10 +140,11 @@ def measure_texts(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame
         words = Words.between_spaces(texts)
         counts = _plain_counts(texts, words)
         tokens, pieces, fallbacks = shared.value.tokenize(words.cut_to(_LONGEST_WORD_BYTES))
-        entropy = _entropy(tokens)
+        entropy, letters = _entropy(tokens), _letters_by_script(words.utf8)
         return counts | {
-            "script": _main_script(words.utf8),
+            "script": _SCRIPT_NAMES[letters.argmax(axis=1)],
             "chars_per_token": counts["word_chars"] / np.maximum(tokens.counts, 1),
+            "letters_per_token": letters.sum(axis=1) / np.maximum(tokens.counts, 1),
             "chars_per_piece": counts["word_chars"] / np.maximum(pieces, 1),
             "byte_fallback_share": fallbacks / np.maximum(pieces, 1),
             "token_entropy": entropy,
@@ -216,13 +219,12 @@ def _plain_counts(texts: pa.Array, words: Words) -> dict[str, Sequence]:
     }
 
 
-def _main_script(utf8: Utf8) -> np.ndarray:
-    names = np.array(["None", "Other", *SCRIPTS])
+def _letters_by_script(utf8: Utf8) -> np.ndarray:
     scripts = utf8.classify(character_classes(r"\p{L}", *(rf"\p{{Script={name}}}" for name in SCRIPTS)))
     of_text = Lists(scripts * utf8.starts_character(), utf8.bounds)
-    letters = np.array([np.bincount(found, minlength=len(names)) for found in of_text])
+    letters = np.array([np.bincount(found, minlength=len(_SCRIPT_NAMES)) for found in of_text])
     letters[:, 0] = 0
-    return names[letters.argmax(axis=1)]
+    return letters
 
 
 def _entropy(tokens: Lists) -> np.ndarray:

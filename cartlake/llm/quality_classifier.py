@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import Columns, computed_struct, map_batches, text_of, with_computed
@@ -25,6 +25,7 @@ FEATURES = 1 << 18
 # The rows of votes that the label model is fitted on are at most 3 to the power of this.
 _MOST_LABELLERS = 13
 _MOST_ABUSIVE_WORDS = 10_000
+_PRIOR_WORDS = 10
 _STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 150, 4.0, 0.95, 2e-5
 _VERDICT = "quality double, n_abusive_words long, kept boolean"
 
@@ -41,7 +42,10 @@ class QualityModel:
         """The probability that each text is clean; 0 for one without words."""
         surface = Surface(texts)
         log_odds = surface.share_of_words(self.weights[_features(surface)].sum(axis=0)) + self.bias
-        return np.round(sigmoid(log_odds), 6) * (surface.hashes.counts > 0)
+        # Frequencies among a handful of words are mostly chance, so a short text stays near the corpus's own odds.
+        words = surface.hashes.counts
+        shrunk = (words * log_odds + _PRIOR_WORDS * self.label_model.prior_log_odds) / (words + _PRIOR_WORDS)
+        return np.round(sigmoid(shrunk), 6) * (words > 0)
 
 
 def train_quality_model(
@@ -76,7 +80,7 @@ def train_quality_model(
     sample = sample.filter(np.cumsum(sizes) - sizes < sample_words)
     features, frequencies = _sampled_features(texts, sample["hash"].to_numpy())
     labels = label_model.posterior(_vote_matrix(sample, labellers))
-    return QualityModel(label_model, *_fit_scorer(features, frequencies, labels, label_model.clean_share))
+    return QualityModel(label_model, *_fit_scorer(features, frequencies, labels, label_model.prior_log_odds))
 
 
 def learn_abusive_words(
@@ -120,7 +124,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `classify_quality` keeps, with their columns unchanged."""
     spark = documents.sparkSession
-    verdict: Column = computed_struct(spark, _Judge(spark, model, abusive_words, threshold), _VERDICT, text_of())
+    verdict = computed_struct(spark, _Judge(spark, model, abusive_words, threshold), _VERDICT, text_of())
     return documents.where(verdict["kept"])
 
 
@@ -178,10 +182,10 @@ def _sampled_features(texts: DataFrame, sorted_hashes: np.ndarray) -> tuple[List
     return features, frequencies.values
 
 
-def _fit_scorer(features: Lists, frequencies: np.ndarray, labels: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+def _fit_scorer(features: Lists, frequencies: np.ndarray, labels: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities as labels, by gradient descent with momentum and a slight L2 penalty."""
     weights, velocity = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
-    weights[-1] = np.log(prior / (1 - prior))
+    weights[-1] = bias
     columns, counts = features.values.astype(np.intp), features.counts
     for _ in range(_STEPS if len(labels) else 0):
         scores = sigmoid(np.add.reduceat(weights[columns] * frequencies, features.bounds[:-1]) + weights[-1])

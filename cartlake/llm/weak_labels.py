@@ -113,11 +113,16 @@ class LabelModel:
     accuracy_on_junk: np.ndarray
     clean_share: float
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log odds that a text is clean, before any vote."""
+        return math.log(self.clean_share / (1 - self.clean_share))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is clean, for each row of votes."""
         on_clean, on_junk = self.accuracy_on_clean, self.accuracy_on_junk
         evidence = (votes == CLEAN) @ np.log(on_clean / (1 - on_junk)) + (votes == JUNK) @ np.log((1 - on_clean) / on_junk)
-        return sigmoid(evidence + math.log(self.clean_share / (1 - self.clean_share)))
+        return sigmoid(evidence + self.prior_log_odds)
 
 
 def cast_votes(surface: Surface, labellers: Sequence[Labeller]) -> np.ndarray:
