@@ -136,3 +136,20 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        page_texts,
+        document_languages,
+        fertility_verdicts,
+        document_quality,
+        similar_document_groups,
+        texts_without_repeats,
+        benchmark_contamination,
+        token_digests,
+        balanced_shards,
+    )
+}
