@@ -1,5 +1,6 @@
 """File system bookkeeping through Hadoop, so that paths and credentials mean what they mean to Spark."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,11 +15,17 @@ def join_path(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 class Storage:
     """Lists, marks and renames files. Table rows never pass through it."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._to_path = self._hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _open(self, path: str):
@@ -30,6 +37,21 @@ class Storage:
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
+    def uri(self, path: str) -> str:
+        """`qualify` with escapes, as Spark's scans report a path."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toUri().toString()
+
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at `path`."""
+        system, location = self._open(path)
+        return system.isFile(location)
+
+    def modified(self, path: str) -> int:
+        """When a file or folder last changed, in milliseconds."""
+        system, location = self._open(path)
+        return system.getFileStatus(location).getModificationTime()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
         system, location = self._open(path)
@@ -52,14 +74,21 @@ class Storage:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The qualified paths below a folder that match a glob pattern."""
+        system, location = self._open(join_path(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.qualify(folder)), pattern))
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
     def head(self, path: str, length: int) -> bytes:
-        """The first bytes of a file, or of the first data file in a folder."""
+        """The first bytes of a file, or of the first data file in a folder, unpacked if its name asks for that."""
         system, location = self._open(path)
+        is_file = system.isFile(location)
         for status in system.listStatus(location):
-            if status.isFile() and status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            if status.isFile() and status.getLen() and (is_file or not is_hidden(status.getPath().getName())):
+                codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(status.getPath())
                 stream = system.open(status.getPath())
                 try:
-                    return bytes(stream.readNBytes(length))
+                    return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(length))
                 finally:
                     stream.close()
         return b""
@@ -91,15 +120,18 @@ class Storage:
             raise OSError(f"could not rename {source} to {target}")
 
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
+    def temporary_folder(self, parent: str, *, keep_after_failure: bool = False) -> Iterator[str]:
         """A new folder inside `parent` that is removed, with all that was put there, after the `with` block."""
         folder = join_path(parent, f"_temporary-{uuid.uuid4().hex}")
         system, location = self._open(folder)
         system.mkdirs(location)
         try:
             yield folder
-        finally:
-            system.delete(location, True)
+        except BaseException:
+            if not keep_after_failure:
+                system.delete(location, True)
+            raise
+        system.delete(location, True)
 
     def for_tasks(self) -> TaskFiles:
         """The same storage for Python code on the executors, which cannot call Hadoop."""

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyarrow import NativeFile, fs
 
@@ -68,6 +69,10 @@ class TaskFiles:
         system, path = self.locate(location)
         return system.open_input_file(path)
 
+    def open_uri(self, uri: str) -> NativeFile:
+        """`open` for a path with escapes, as Spark's scans report it."""
+        return self.open(unquote(uri))
+
     @contextmanager
     def create(self, location: str) -> Iterator[NativeFile]:
         """Write a file that gets its name only once it is complete, so that a task can be retried or run twice."""

@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ from cartlake.sources.storage import Storage, join_path
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _LIBRARY_ARCHIVE = "cartlake-library.zip"
+_SETTING_UP = threading.RLock()
 
 Store = Callable[[DataFrame], DataFrame]
 """Computes a frame once and returns its stored rows."""
@@ -23,10 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints; only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     named = spark.conf.get(_CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        if not named and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cartlake-"))
+    with _SETTING_UP:
+        if context.getCheckpointDir() is None:
+            if not named and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that every executor can reach")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cartlake-"))
     return named or context.getCheckpointDir()
 
 
@@ -59,17 +62,22 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 def ship_library(spark: SparkSession) -> None:
     """Let Python code on the executors import this package, whether or not it is installed there."""
-    context = spark.sparkContext
-    if any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
+    with _SETTING_UP:
+        if not any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            storage = Storage(spark)
+            path = storage.qualify(join_path(new_folder(spark, "library"), _LIBRARY_ARCHIVE))
+            storage.write_bytes(path, _zipped_library())
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped_library() -> bytes:
     package, content = Path(__file__).parent, io.BytesIO()
+    if package.parent.is_file():
+        return package.parent.read_bytes()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    storage = Storage(spark)
-    path = storage.qualify(join_path(new_folder(spark, "library"), _LIBRARY_ARCHIVE))
-    storage.write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def _stored(frame: DataFrame, path: str) -> DataFrame:
