@@ -9,7 +9,7 @@ from cartlake.functions.digests import digest
 from cartlake.functions.money import cents
 from cartlake.functions.times import days_between, month_start, parse_time
 from cartlake.operators.joins import lookup
-from cartlake.operators.skew import spreads_evenly
+from cartlake.operators.skew import HotKeys, fits_broadcast, hot_keys
 from cartlake.schemas import COPY_KEYS, DELIVERED, ORDER_COLUMNS, SCHEMAS
 from cartlake.sources.storage import join_path
 
@@ -66,7 +66,7 @@ class Marketplace:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self._spreads_by_order: dict[str, bool] = {}
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -76,11 +76,15 @@ class Marketplace:
         """A table as it is stored, repeats included."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def hot_keys(self, name: str, column: str = "order_id") -> HotKeys:
+        """The values of a table's column, other than null, that would overload a task. Each is searched once."""
+        if (name, column) not in self._hot_keys:
+            self._hot_keys[name, column] = hot_keys(self.table(name).where(F.isnotnull(column)), column)[column]
+        return self._hot_keys[name, column]
+
     def spreads_by_order(self, name: str) -> bool:
         """Whether a table is large, and no single order holds enough of it to overload a task."""
-        if name not in self._spreads_by_order:
-            self._spreads_by_order[name] = spreads_evenly(self._of_orders(name), "order_id")
-        return self._spreads_by_order[name]
+        return not fits_broadcast(self.table(name)) and not self.hot_keys(name)
 
     def distinct_rows(self, name: str, *columns: Column | str) -> DataFrame:
         """The distinct rows of a table that name an order, or of some of their columns including `order_id`."""

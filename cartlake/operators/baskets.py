@@ -4,6 +4,8 @@ The input of every function is a frame of distinct, non-null (`basket`, `item`)
 times, so it should be pinned.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,27 +43,35 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     return counted.where(F.col("baskets") >= 2)
 
 
-def neighbor_counts(members: DataFrame, giants: int = 8) -> DataFrame:
+def neighbor_counts(members: DataFrame, giants: int = 20) -> DataFrame:
     """For each `item`, the `neighbor_count` of other items with which it shares a basket.
 
-    Most neighbors are counted without being listed: those in the item's largest basket by its size, and those
-    in the `giants` largest baskets of all by how many items each combination of these baskets holds. Only an
-    item's remaining baskets are opened, for the neighbors that neither count includes.
+    Items are paired only in baskets that fit a tile. Those that are in the same larger baskets, however many, are of
+    one kind, and there kinds are paired instead. The `giants` largest baskets need no pairs at all: their neighbors
+    follow from one count per combination of them, of which there are at most 2 ** `giants`.
     """
-    giant_bit = _giant_bit(members, giants)
-    items = _largest_baskets(members, F.bit_or(giant_bit).alias("giants"))
-    ordinary = pin_as_table(lookup(members.where(giant_bit == 0), items, "item", "inner"))
-    met = (
-        _tiled_pairs(ordinary.where(F.col("basket") != F.col("largest.basket")), ordinary.drop("largest"))
-        .where(F.col("a.giants").bitwiseAND(F.col("b.giants")) == 0)
-        .select(F.col("a.item").alias("owner"), F.col("a.largest.basket"), F.col("b.item"))
-    )
-    met_elsewhere = lookup(met.distinct(), ordinary, ["basket", "item"], "left_anti")
-    further = met_elsewhere.groupBy(F.col("owner").alias("item")).count()
-    counted_at_once = F.greatest("largest.size", _items_in_same_giants(items)) - 1
-    return items.join(further, "item", "left").select(
-        "item", (counted_at_once + F.zeroifnull("count")).alias("neighbor_count")
-    )
+    oversized = pin_as_table(_basket_sizes(members).where(F.col("size") > _TILE_ITEMS))
+    ordinary = lookup(members, oversized, "basket", "left_anti")
+    met = ordinary.join(ordinary.toDF("basket", "other"), "basket").select("item", "other").distinct()
+    if oversized.isEmpty():
+        return met.groupBy("item").agg((F.count("*") - 1).alias("neighbor_count"))
+
+    crowds = lookup(members, oversized.select("basket", _giant_bit(oversized, giants).alias("bit")), "basket", "inner")
+    same_baskets = F.bit_xor(F.xxhash64("basket")).alias("kind")
+    items = pin_as_table(crowds.groupBy("item").agg(same_baskets, F.bit_or("bit").alias("giants")))
+    kinds = pin_as_table(items.groupBy("kind", "giants").count())
+    lesser = lookup(crowds.where(F.col("bit") == 0), items, "item", "inner").select("basket", "kind").distinct()
+    lesser = pin_as_table(lookup(lesser, kinds, "kind", "inner").withColumnRenamed("kind", "item"))
+    apart = _tiled_pairs(lesser, lesser).where(F.col("a.giants").bitwiseAND(F.col("b.giants")) == 0)
+    touching = pin_as_table(apart.select("a.item", "b.item", "b.count").toDF("kind", "other_kind", "count").distinct())
+
+    in_giants = lookup(kinds.drop("count"), _items_in_same_giants(kinds), "giants").select("kind", "count")
+    per_kind = in_giants.union(touching.drop("other_kind")).groupBy("kind").agg(F.sum("count").alias("count"))
+    pairs = lookup(lookup(met, items, "item"), items.toDF("other", "other_kind", "other_giants"), "other")
+    outside_giants = pairs.where(F.zeroifnull(F.col("giants").bitwiseAND(F.col("other_giants"))) == 0)
+    further = lookup(outside_giants, touching, ["kind", "other_kind"], "left_anti").select("item", F.lit(1))
+    reached = lookup(items, per_kind, "kind").select("item", "count").union(further)
+    return reached.groupBy("item").agg((F.sum("count") - 1).alias("neighbor_count"))
 
 
 def recurring_links(members: DataFrame) -> DataFrame:
@@ -99,26 +109,29 @@ def _basket_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _largest_baskets(members: DataFrame, *further: Column) -> DataFrame:
-    """Each item with the size and name of its `largest` basket, and any further aggregates over its baskets."""
+def _largest_baskets(members: DataFrame) -> DataFrame:
+    """Each item with the size and name of its `largest` basket."""
     sized = lookup(members, _basket_sizes(members), "basket", "inner")
-    return pin_as_table(sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"), *further))
+    return pin_as_table(sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest")))
 
 
-def _giant_bit(members: DataFrame, giants: int) -> Column:
-    """A bit of its own for each of the largest baskets that exceed a tile, and 0 for every other basket."""
-    oversized = _basket_sizes(members).where(F.col("size") > _TILE_ITEMS)
-    # Ties fall as in `_largest_baskets`, so the largest basket of an item in any giant is a giant too.
-    largest = oversized.orderBy(F.desc("size"), F.desc("basket")).take(giants)
+def _giant_bit(oversized: DataFrame, giants: int) -> Column:
+    """A bit of its own for each of the largest baskets, and 0 for every other basket."""
+    largest = oversized.orderBy(F.desc("size"), "basket").take(giants)
     return F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)), F.lit(0))
 
 
-def _items_in_same_giants(items: DataFrame) -> Column:
-    """How many items share one of a row's `giants`, worked out from one count per combination of them."""
-    counts = dict(items.groupBy("giants").count().collect())
-    combinations = range(max(counts, default=0) + 1)
-    sharing = [sum(count for theirs, count in counts.items() if theirs & own) for own in combinations]
-    return F.get(F.lit(sharing), "giants")
+def _items_in_same_giants(kinds: DataFrame) -> DataFrame:
+    """For each combination of `giants`, the `count` of items in any of them: all but those in the others only."""
+    combinations, counts = (column.to_numpy() for column in kinds.groupBy("giants").sum("count").toArrow().columns)
+    bits = int(combinations.max()).bit_length()
+    within = np.zeros(1 << bits, np.int64)
+    within[combinations] = counts
+    for bit in range(bits):
+        halves = within.reshape(-1, 2, 1 << bit)
+        halves[:, 1] += halves[:, 0]
+    sharing = pa.table({"giants": combinations, "count": within[-1] - within[~combinations]})
+    return kinds.sparkSession.createDataFrame(sharing)
 
 
 def _tiled_pairs(left: DataFrame, right: DataFrame) -> DataFrame:

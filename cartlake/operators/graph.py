@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cartlake.operators.joins import lookup
 from cartlake.workspace import pin_as_table
 
+# The error of conjugate gradients may rise for a few passes, but never for this many.
+_MOST_PASSES_WITHOUT_PROGRESS = 30
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` that edges (`a`, `b`) tie to a smaller one, the smallest node of its `component`.
@@ -77,17 +80,21 @@ def _solve_pagerank(spokes: DataFrame, nodes: DataFrame, damping: float, toleran
     zeros = dict.fromkeys(["score", "step", "effect"], F.lit(0.0))
     state = nodes.withColumns({**zeros, "residual": F.lit(1 - damping)})
     sums = [F.sum(residual * value / F.col("weight")) for value in (residual, response)]
-    earlier_error, stride = math.inf, 1.0
-    while True:
+    earlier_error, stride, least_error, stalled = math.inf, 1.0, math.inf, 0
+    while stalled < _MOST_PASSES_WITHOUT_PROGRESS:
         state = pin_as_table(_with_response(spokes, state.drop("response"), damping))
         error, curvature, worst = state.agg(*sums, F.zeroifnull(F.max(F.abs(residual)))).first()
         # A residual within `tolerance` of the restart term bounds the relative error of the scores by the same.
         if worst <= (1 - damping) * tolerance:
             return state.select("node", "score")
+        if not (math.isfinite(error) and curvature > 0):
+            break
+        least_error, stalled = (error, 0) if error < least_error else (least_error, stalled + 1)
         carry = error / earlier_error
         earlier_error, stride = error, error / (curvature - carry * error / stride)
         state = state.withColumns({"step": residual + carry * step, "effect": response + carry * effect})
         state = state.withColumns({"score": score + stride * step, "residual": residual - stride * effect})
+    raise ArithmeticError(f"PageRank does not converge: its residual stays at {worst}")
 
 
 def _with_response(spokes: DataFrame, state: DataFrame, damping: float) -> DataFrame:

@@ -3,23 +3,23 @@
 Spark cannot split a hot key on the right side of a left join. It also overlooks a flood of identical rows,
 because it measures compressed bytes. So two things are done by hand, and only where a sample shows the need:
 
-- The rows of a hot key are dealt out to lanes by their content, and their partners visit every lane.
+- The rows of a hot key are dealt out by their content to as many lanes as they fill, and their partners visit these.
 - Identical rows travel as one row with a count, and are multiplied out by many tasks after the last join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.columns import drop_repeated_columns
-from cartlake.operators.skew import MIN_HOT_ROWS, fits_broadcast, has_flood, hot_keys, is_among
+from cartlake.operators.skew import HOT_KEY, LANES, MIN_HOT_ROWS, HotKeys, fits_broadcast, has_flood, hot_keys
+from cartlake.operators.stacking import stack
 from cartlake.session import enable_skew_splitting, shuffle_partitions
 
 _LANE, _MATCHED, _COPIES, _PARTNER_COPIES, _PIECE = "_lane", "_matched", "_copies", "_partner_copies", "_piece"
+_DEALS_RIGHT, _MAY_FLOOD = "_deals_right", "_may_flood"
 
 
 @dataclass(frozen=True)
@@ -27,28 +27,35 @@ class JoinInput:
     """A table, or the result of joins so far, together with the `hot` values of each of its join keys."""
 
     rows: DataFrame
-    hot: Mapping[str, Sequence]
+    hot: Mapping[str, HotKeys]
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> "JoinInput":
         """Find a table's hot keys. If it has a flood, fold up the rows that may belong to one."""
         hot = hot_keys(table, *keys)
         # A flood makes every one of its keys hot.
-        may_flood = reduce(and_, (is_among(key, values) for key, values in hot.items()))
-        if not all(hot.values()) or not has_flood(table.where(may_flood)):
+        if not all(hot.values()):
             return cls(table, hot)
-        folded = table.where(may_flood).groupBy(*table.columns).agg(F.count("*").alias(_COPIES))
-        return cls(table.where(~may_flood).withColumn(_COPIES, F.lit(1)).unionByName(folded), hot)
+        marked = table.withColumn(_MAY_FLOOD, F.lit(True))
+        for found in hot.values():
+            is_hot_too = F.col(_MAY_FLOOD) & F.isnotnull(LANES)
+            marked = found.join(marked, "left").withColumn(_MAY_FLOOD, is_hot_too).drop(LANES)
+        suspects, others = (marked.where(F.col(_MAY_FLOOD) == flag).drop(_MAY_FLOOD) for flag in (True, False))
+        if not has_flood(suspects):
+            return cls(table, hot)
+        folded = suspects.groupBy(*table.columns).agg(F.count("*").alias(_COPIES))
+        return cls(others.withColumn(_COPIES, F.lit(1)).unionByName(folded), hot)
 
     def left_join(self, right: "JoinInput", on: str) -> "JoinInput":
         """Keep every row, once per partner. Null keys never match, and of two equally named columns the left stays."""
+        hot = _hot_on_either_side(self.hot[on], right.hot[on])
         partners = right.rows.withColumnRenamed(_COPIES, _PARTNER_COPIES)
-        joined = drop_repeated_columns(_join_in_lanes(self.rows, partners, on, self.hot[on], right.hot[on]), "first")
+        joined = drop_repeated_columns(_join_in_lanes(self.rows, partners, hot), "first")
         if right._is_folded:
             own_copies = F.col(_COPIES) if self._is_folded else F.lit(1)
             copies = own_copies * F.coalesce(_PARTNER_COPIES, F.lit(1))
             joined = joined.withColumn(_COPIES, copies).drop(_PARTNER_COPIES)
-        return JoinInput(joined, {**self.hot, on: [*self.hot[on], *right.hot[on]]})
+        return JoinInput(joined, {**self.hot, on: hot})
 
     def unfolded(self) -> DataFrame:
         """All rows, each as often as it occurs."""
@@ -70,26 +77,37 @@ def left_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return JoinInput.of(left, on).left_join(JoinInput.of(right, on), on).unfolded()
 
 
-def _join_in_lanes(left: DataFrame, right: DataFrame, on: str, hot_left: Sequence, hot_right: Sequence) -> DataFrame:
+def _hot_on_either_side(left: HotKeys, right: HotKeys) -> HotKeys:
+    """The hot keys of a join, each with the side that is dealt out. One that is hot on both needs every task."""
+    sides = [left.lanes.withColumn(_DEALS_RIGHT, F.lit(False))] if left else []
+    sides += [right.lanes.dropna().withColumn(_DEALS_RIGHT, F.lit(True))] if right else []
+    if not sides:
+        return left
+    lanes = F.when(F.count("*") > 1, shuffle_partitions(sides[0].sparkSession)).otherwise(F.max(LANES))
+    merged = stack(sides).groupBy(HOT_KEY).agg(lanes.alias(LANES), F.some(_DEALS_RIGHT).alias(_DEALS_RIGHT))
+    return HotKeys(left.column, merged)
+
+
+def _join_in_lanes(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
     enable_skew_splitting(left.sparkSession)
-    if not (hot_left or hot_right) or fits_broadcast(right):
-        return left.join(right, on, "left")
+    if not hot or fits_broadcast(right):
+        return left.join(right, hot.column, "left")
 
-    deal_right = is_among(on, hot_right) & F.isnotnull(on)
-    deal_left = is_among(on, hot_left) & ~deal_right
-    partners = _in_lanes(right, dealt=deal_right, visiting=deal_left).withColumn(_MATCHED, F.lit(True))
-    joined = _in_lanes(left, dealt=deal_left, visiting=deal_right).join(partners, [on, _LANE], "left")
+    deals_right = F.col(_DEALS_RIGHT).eqNullSafe(True)
+    partners = _in_lanes(right, hot, dealt=deals_right).drop(_DEALS_RIGHT).withColumn(_MATCHED, F.lit(True))
+    joined = _in_lanes(left, hot, dealt=~deals_right).join(partners, [hot.column, _LANE], "left")
     # A key that is hot on the right has partners in some lane, so a visit to an empty one is no unmatched row.
-    return joined.where(F.col(_MATCHED) | ~deal_right).drop(_LANE, _MATCHED)
+    return joined.where(F.col(_MATCHED) | ~deals_right).drop(_LANE, _MATCHED, _DEALS_RIGHT)
 
 
-def _in_lanes(rows: DataFrame, dealt: Column, visiting: Column) -> DataFrame:
-    """Put `dealt` rows in one lane each, `visiting` rows in every lane, and all others in lane 0."""
-    lanes = shuffle_partitions(rows.sparkSession)
+def _in_lanes(rows: DataFrame, hot: HotKeys, dealt: Column) -> DataFrame:
+    """Put `dealt` rows in one lane of their key, and the others in all of them. An ordinary key has one lane."""
+    lanes = F.coalesce(LANES, F.lit(1))
     # Unlike a random number, a hash of the content is the same when a task is retried.
-    own_lane = F.when(dealt, F.pmod(F.hash("*"), lanes)).otherwise(0)
-    last_lane = F.when(visiting, lanes - 1).otherwise(F.col(_LANE))
-    return rows.withColumn(_LANE, own_lane).withColumn(_LANE, F.explode(F.sequence(_LANE, last_lane)))
+    own_lane = F.when(dealt & (lanes > 1), F.pmod(F.hash("*"), lanes)).otherwise(0)
+    last_lane = F.when(dealt, F.col(_LANE)).otherwise(lanes - 1)
+    placed = hot.join(rows, "left").withColumn(_LANE, own_lane)
+    return placed.withColumn(_LANE, F.explode(F.sequence(_LANE, last_lane))).drop(LANES)
 
 
 def _in_pieces(floods: DataFrame) -> DataFrame:

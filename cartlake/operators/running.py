@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartlake.operators.skew import HotKeys
+from cartlake.operators.stacking import stack
 from cartlake.workspace import pin
 
 _SLICE = "_slice"
@@ -125,6 +127,12 @@ def with_running(
     return _corrected(in_place, F.broadcast(corrections), by, order, measures)
 
 
+def with_running_per_key(frame: DataFrame, hot: HotKeys, order: Sequence[str], **measures: Measure) -> DataFrame:
+    """`with_running` by the column of `hot`. Only its hot groups are sliced; all others share one plain window."""
+    parts = hot.parts(frame)
+    return stack(with_running(part, [hot.column], order, groups_fit=fit, **measures) for part, fit in parts)
+
+
 def with_running_in_slices(
     frame: DataFrame, by: Sequence[str], slice_column: str, order: Sequence[str], **measures: Measure
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 The answers only choose between plans that return the same rows, so an unlucky sample costs time and nothing else.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,37 @@ from cartlake.session import bytes_setting, shuffle_partitions
 # Fewer rows than this are no burden for any task, whatever their share.
 MIN_HOT_ROWS = 5_000
 
+HOT_KEY, LANES = "_hot_key", "_lanes"
+
 _SAMPLED_SHARE = 0.01
 _COLUMN, _COUNT = "_column", "_count"
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a `column` that would fill a shuffle task on their own. It is false if there are none."""
+
+    column: str
+    lanes: DataFrame | None = None
+    """Each such value, null included, as `HOT_KEY`, with the number of `LANES` that its rows should be spread over.
+
+    There are at most as many values as there are shuffle tasks, which bounds the broadcast of this frame.
+    """
+
+    def __bool__(self) -> bool:
+        return self.lanes is not None
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join `rows` to the lanes without shuffling them."""
+        return rows.join(F.broadcast(self.lanes), F.col(self.column).eqNullSafe(F.col(HOT_KEY)), how).drop(HOT_KEY)
+
+    def parts(self, rows: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
+        """Divide rows into parts that hold whole groups, each with whether its groups fit into a task."""
+        yield self.join(rows, "left_anti") if self else rows, True
+        if self:
+            yield self.join(rows, "left_semi"), False
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate of a frame's size, which for stored tables comes from their files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -27,12 +55,9 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list]:
-    """For each column, the values that would fill a shuffle task on their own, found in one pass.
-
-    There are at most as many per column as there are tasks. A frame that fits a broadcast is not searched.
-    """
-    found = {column: [] for column in columns}
+def hot_keys(frame: DataFrame, *columns: str) -> dict[str, HotKeys]:
+    """The hot keys of each column, found in one pass. A frame that fits a broadcast also fits a task, and has none."""
+    found = {column: HotKeys(column) for column in columns}
     if fits_broadcast(frame):
         return found
 
@@ -42,34 +67,18 @@ def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list]:
         return F.struct(F.lit(column).alias(_COLUMN), *fields)
 
     entries = _sample(frame.select(*columns)).select(F.inline(F.array(*map(entry, columns))))
-    for row in _frequent(entries, entries_per_row=len(columns)).collect():
-        found[row[_COLUMN]].append(row[row[_COLUMN]])
+    frequent = _frequent(entries, entries_per_row=len(columns))
+    listed = frequent.toArrow()
+    for column in set(listed[_COLUMN].to_pylist()):
+        own = frame.sparkSession.createDataFrame(listed, frequent.schema).where(F.col(_COLUMN) == column)
+        found[column] = HotKeys(column, own.select(F.col(column).alias(HOT_KEY), LANES))
     return found
 
 
-def spreads_evenly(frame: DataFrame, key: str) -> bool:
-    """Whether a frame is large enough for its shuffles to matter, and has no hot value of `key`."""
-    return not fits_broadcast(frame) and not hot_keys(frame, key)[key]
-
-
 def split_off_hot_groups(frame: DataFrame, key: str) -> Iterator[tuple[DataFrame, bool]]:
-    """Divide a stored table into parts that hold whole groups, each with whether its groups fit into a task.
-
-    Those that fit come partitioned by `key`. A small table is not searched, and is one part that may not fit.
-    """
-    if fits_broadcast(frame):
-        yield frame, False
-        return
-    hot = hot_keys(frame, key)[key]
-    yield frame.where(~is_among(key, hot)).repartition(key), True
-    if hot:
-        yield frame.where(is_among(key, hot)), False
-
-
-def is_among(column: str, values: Sequence) -> Column:
-    """Whether a column holds one of `values`, which may include None. The answer is never null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return F.when(F.isnull(column), None in values).otherwise(listed)
+    """`HotKeys.parts` of a stored table, where the part whose groups fit comes partitioned by `key`."""
+    for part, groups_fit in hot_keys(frame, key)[key].parts(frame):
+        yield part.repartition(key) if groups_fit else part, groups_fit
 
 
 def has_flood(frame: DataFrame) -> bool:
@@ -82,7 +91,10 @@ def _sample(frame: DataFrame) -> DataFrame:
 
 
 def _frequent(entries: DataFrame, entries_per_row: int = 1) -> DataFrame:
-    """The entries of a sample that stand for at least one task's share of the rows."""
+    """The entries of a sample that stand for at least one task's share of the rows, with a lane per half share."""
+    tasks = shuffle_partitions(entries.sparkSession)
     counts = entries.groupBy(*entries.columns).agg(F.count("*").alias(_COUNT))
-    fair_share = counts.agg(F.sum(_COUNT)).scalar() / entries_per_row / shuffle_partitions(entries.sparkSession)
-    return counts.where(F.col(_COUNT) >= F.greatest(fair_share, F.lit(MIN_HOT_ROWS * _SAMPLED_SHARE)))
+    fair_share = counts.agg(F.sum(_COUNT)).scalar() / entries_per_row / tasks
+    shares = counts.withColumn(LANES, F.col(_COUNT) / fair_share)
+    frequent = shares.where((F.col(LANES) >= 1) & (F.col(_COUNT) >= MIN_HOT_ROWS * _SAMPLED_SHARE))
+    return frequent.withColumn(LANES, F.least(F.ceil(2 * F.col(LANES)), F.lit(tasks)))

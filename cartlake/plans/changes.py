@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, is_delivered
 from cartlake.operators.joins import lookup, narrowed_if_cheap
-from cartlake.operators.running import following, previous, running_sum, with_running
+from cartlake.operators.running import following, previous, running_sum, with_running_per_key
 from cartlake.schemas import ORDER_COLUMNS
 from cartlake.sources.parquet_files import write_parquet
 
@@ -71,7 +71,7 @@ def order_status_history(spark: SparkSession, data_dir: str, lake_root: str | No
     market = Marketplace(spark, data_dir)
     feed, sequence = "order_changes", ["changed_at", "change_id"]
     changes = market.distinct_rows(feed, "order_id", *sequence, "change_type", "order_status")
-    in_time_order = partial(with_running, by=["order_id"], order=sequence, groups_fit=market.spreads_by_order(feed))
+    in_time_order = partial(with_running_per_key, hot=market.hot_keys(feed), order=sequence)
 
     state = F.when(~is_delete(), F.struct("order_status"))
     compared = in_time_order(changes, state_before=previous(state))

@@ -7,7 +7,7 @@ from cartlake.functions.money import floored_share
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
 from cartlake.operators.joins import lookup
-from cartlake.operators.running import group_sum, running_count, running_sum, with_running
+from cartlake.operators.running import group_sum, running_count, running_sum, with_running, with_running_per_key
 from cartlake.operators.stacking import stack
 from cartlake.plans.gold import publish_gold_table
 from cartlake.session import side_by_side
@@ -90,11 +90,10 @@ def payment_allocation_to_items(spark: SparkSession, data_dir: str) -> DataFrame
         "seller_id",
         F.greatest(F.col("price_cents") + F.col("freight_cents"), F.lit(0)).alias("charge"),
     )
-    placed = with_running(
+    placed = with_running_per_key(
         items,
-        ["order_id"],
+        market.hot_keys("order_items"),
         ["order_item_id"],
-        groups_fit=market.spreads_by_order("order_items"),
         charge_so_far=running_sum("charge"),
         order_charge=group_sum("charge"),
         items_so_far=running_count(),

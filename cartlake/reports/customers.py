@@ -7,8 +7,14 @@ from cartlake.functions.times import days_between
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, field, is_delivered
 from cartlake.operators.joins import lookup
-from cartlake.operators.running import group_sum, previous, running_count, running_sum, with_running
-from cartlake.operators.skew import spreads_evenly
+from cartlake.operators.running import (
+    group_sum,
+    previous,
+    running_count,
+    running_sum,
+    with_running,
+    with_running_per_key,
+)
 from cartlake.operators.stacking import stack
 from cartlake.plans.gold import publish_gold_table
 from cartlake.workspace import pin
@@ -79,11 +85,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each buyer's orders by purchase time, with the days since the one before and the spend so far."""
     market = Marketplace(spark, data_dir)
-    sequence = with_running(
+    sequence = with_running_per_key(
         _paid_orders(market, "purchased_at"),
-        ["customer_id"],
+        market.hot_keys("shop_orders", "customer_id"),
         ["purchased_at", "order_id"],
-        groups_fit=spreads_evenly(market.table("shop_orders").dropna(subset="customer_id"), "customer_id"),
         order_number=running_count(),
         previous_purchase=previous("purchased_at"),
         lifetime_cents=running_sum("paid_cents"),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import hours_later
 from cartlake.marketplace import Marketplace
-from cartlake.operators.running import running_sum, with_running
+from cartlake.operators.joins import lookup, only_matching
+from cartlake.operators.running import running_sum, with_running, with_running_per_key
+from cartlake.operators.skew import HotKeys
 from cartlake.operators.stacking import stack
 from cartlake.workspace import pin_as_table
 
@@ -69,11 +71,12 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
     # Copying the reviews of a much-reviewed order to each of its sellers could square the work. Such an order
     # gets a timeline of its own instead, which the purchases from its sellers read as well.
     crowded = _much_reviewed_orders(events)
-    is_crowded = F.col("order_id").isin(crowded)
-    readings = _read_timelines(purchases, order_sellers.join(events.where(~is_crowded), "order_id"), "seller_id")
-    if crowded:
+    seller_events = order_sellers.join(lookup(events, crowded, "order_id", "left_anti"), "order_id")
+    readings = _read_timelines(purchases, seller_events, "seller_id", market.hot_keys("order_items", "seller_id"))
+    if not crowded.isEmpty():
         their_sellers, their_events = (
-            rows.where(is_crowded).withColumnRenamed("order_id", "reviewed_order") for rows in (order_sellers, events)
+            only_matching(rows, crowded, "order_id").withColumnRenamed("order_id", "reviewed_order")
+            for rows in (order_sellers, events)
         )
         further = _read_timelines(purchases.join(their_sellers, "seller_id"), their_events, "reviewed_order")
         per_purchase = stack([readings, further]).groupBy("order_id", "seller_id")
@@ -92,12 +95,18 @@ def seller_rating_at_purchase(spark: SparkSession, data_dir: str, recent_days: i
     )
 
 
-def _read_timelines(purchases: DataFrame, events: DataFrame, owner: str) -> DataFrame:
-    """Add to each purchase the totals of the earlier events that have the same value in the column `owner`."""
+def _read_timelines(purchases: DataFrame, events: DataFrame, owner: str, hot: HotKeys | None = None) -> DataFrame:
+    """Add to each purchase the totals of the earlier events that have the same value in the column `owner`.
+
+    Only the timelines of `hot` owners are sliced, or all if these are not known.
+    """
     totals = {name: running_sum(F.when(F.col("aged") == aged, F.col(of))) for name, (of, aged) in _TOTALS.items()}
     # `aged` is null for a purchase, which therefore sorts before the reviews of the same microsecond.
     in_time_order = [name for name in ("at", "aged", "order_id", "seller_id") if name != owner]
-    return with_running(stack([purchases, events]), [owner], in_time_order, **totals).where(F.isnull("aged"))
+    timelines = stack([purchases, events])
+    if hot is None:
+        return with_running(timelines, [owner], in_time_order, **totals).where(F.isnull("aged"))
+    return with_running_per_key(timelines, hot, in_time_order, **totals).where(F.isnull("aged"))
 
 
 def _review_events(market: Marketplace, recent_days: int) -> DataFrame:
@@ -113,8 +122,8 @@ def _review_events(market: Marketplace, recent_days: int) -> DataFrame:
     return answers.select("order_id", "reviews", "points", moments)
 
 
-def _much_reviewed_orders(events: DataFrame) -> list[str]:
+def _much_reviewed_orders(events: DataFrame) -> DataFrame:
     """The orders with more than the square root of all events, of which there are fewer than that root."""
     per_order = events.groupBy("order_id").count()
     root = per_order.agg(F.sqrt(F.sum("count"))).scalar()
-    return [row["order_id"] for row in per_order.where(F.col("count") > root).collect()]
+    return pin_as_table(per_order.where(F.col("count") > root).select("order_id"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.baskets import neighbor_counts, recurring_links, recurring_pairs
-from cartlake.operators.graph import connected_components
+from cartlake.operators.graph import basket_pagerank, connected_components
 from cartlake.reports import copurchases
 from cartlake.workspace import pin_as_table
 from tests import brute_force
@@ -60,6 +60,18 @@ def test_neighbors_are_counted_across_several_overlapping_giants(spark):
     assert_rows(counted, [(199_999, 200_000), (299_999, 200_000)])
 
 
+def test_neighbors_are_counted_across_any_number_of_huge_overlapping_baskets(spark):
+    chain = spark.range(40 * 20_000).selectExpr("id div 20000 AS basket", "id - id div 20000 * 10000 AS item")
+    singles = spark.range(410_000).selectExpr("-1 - id AS basket", "id AS item")
+    counted = neighbor_counts(pin_as_table(chain.union(singles))).groupBy("neighbor_count").count()
+    assert_rows(counted, [(19_999, 20_000), (29_999, 390_000)])
+
+
+def test_page_rank_fails_rather_than_running_forever(spark):
+    with pytest.raises(ArithmeticError, match="does not converge"):
+        basket_pagerank(basket_frame(spark, [(1, 1), (1, 2)]), damping=float("nan"))
+
+
 def test_components_follow_long_chains(spark):
     draw = random.Random(0)
     chain = draw.sample(range(100), 100)

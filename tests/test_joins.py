@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup, narrowed_if_cheap
 from cartlake.operators.raw_joins import JoinInput, left_join
-from cartlake.operators.skew import hot_keys, split_off_hot_groups, spreads_evenly
+from cartlake.operators.skew import HOT_KEY, LANES, HotKeys, hot_keys, split_off_hot_groups
 from cartlake.session import settings
 from tests.comparing import assert_rows, executed_plan
 
@@ -48,7 +48,10 @@ def test_left_join_spreads_a_hot_key_and_loses_nothing(spark, hot_side, only_cop
 def test_keys_may_be_hot_on_both_sides_or_null_or_leave_lanes_empty(spark):
     left = spark.createDataFrame([(key, n) for key in ("both", "right", "alone", None) for n in range(9)], ["key", "a"])
     right = spark.createDataFrame([(key, n) for key in ("both", "right", None) for n in range(2)], ["key", "b"])
-    hot_left, hot_right = {"key": ["both", "alone", None]}, {"key": ["both", "right", None]}
+    hot_left, hot_right = (
+        {"key": HotKeys("key", spark.createDataFrame([("both", 2), (own, 5), (None, 3)], [HOT_KEY, LANES]))}
+        for own in ("alone", "right")
+    )
     joined = JoinInput(left, hot_left).left_join(JoinInput(right, hot_right), "key")
     assert_rows(joined.unfolded(), left.join(right, "key", "left"))
 
@@ -75,13 +78,20 @@ def test_floods_on_both_sides_multiply(spark):
 
 def test_hot_keys_of_several_columns_are_found_together(spark):
     rows = skewed(spark, 40_000).withColumn("name", F.when(F.col("number") % 3 == 0, "third"))
-    found = {column: set(values) for column, values in hot_keys(rows, "key", "number", "name").items()}
-    assert found == {"key": {0}, "number": set(), "name": {"third", None}}
+    found = hot_keys(rows, "key", "number", "name")
+    values = {column: set(dict(hot.lanes.collect())) for column, hot in found.items() if hot}
+    assert values == {"key": {0}, "name": {"third", None}}
+
+
+@pytest.mark.usefixtures("few_rows_are_hot")
+def test_a_key_gets_as_many_lanes_as_its_rows_fill(spark):
+    rows = spark.range(1024).selectExpr("CASE WHEN id < 16 THEN -1 WHEN id < 272 THEN -2 ELSE id END AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "128"}):
+        assert_rows(hot_keys(rows, "key")["key"].lanes, [(-1, 4), (-2, 64)])
 
 
 def test_hot_groups_are_split_off_and_every_row_is_in_one_part(spark):
     rows = skewed(spark, 40_000)
-    assert spreads_evenly(rows, "number") and not spreads_evenly(rows, "key")
     (ordinary, ordinary_fit), (hot, hot_fit) = split_off_hot_groups(rows, "key")
     assert ordinary_fit and not hot_fit
     assert_rows(hot.groupBy("key").count(), [(0, 20_000)])

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartlake.operators import running
 from cartlake.operators.ranking import medians, top_rows
 from cartlake.operators.running import (
     following,
@@ -14,7 +15,9 @@ from cartlake.operators.running import (
     running_max,
     running_sum,
     with_running,
+    with_running_per_key,
 )
+from cartlake.operators.skew import hot_keys
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -50,6 +53,15 @@ def test_measures_equal_plain_windows(frame, by, groups_fit):
     assert_rows(result, frame.withColumns({name: plain for name, (_, plain) in cases.items()}))
 
 
+@pytest.mark.usefixtures("few_rows_are_hot")
+def test_only_hot_groups_are_sliced(frame, monkeypatch):
+    sliced, pin = [], running.pin
+    monkeypatch.setattr(running, "pin", lambda rows: sliced.append(rows.count()) or pin(rows))
+    result = with_running_per_key(frame, hot_keys(frame, "grp")["grp"], ["at"], position=running_count())
+    assert_rows(result, frame.withColumn("position", F.row_number().over(Window.partitionBy("grp").orderBy("at"))))
+    assert sliced == [250]
+
+
 def test_one_group_is_spread_over_several_tasks(spark):
     one_group = spark.range(4000).withColumn("grp", F.col("id") < 0)
     numbered = with_running(one_group, ["grp"], ["id"], position=running_count())
