@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.money import cents
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, is_delivered
 from cartlake.plans.silver import ORDER_LINES, order_lines, silver_inputs
 from cartlake.schemas import DELIVERED
-from cartlake.sources.catalog import export_table, publish_view, register_table
-from cartlake.sources.parquet_files import write_parquet
+from cartlake.sources.catalog import export_table, publish_view, restore_stored_views
+from cartlake.sources.parquet_files import is_complete, write_parquet
+from cartlake.sources.releases import RELEASES, ReleasedTable
 from cartlake.sources.storage import Storage
 
 # The names under which dashboards know the served data.
@@ -17,9 +19,6 @@ DELIVERED_VIEW = "gold.final_delivered_orders"
 SERVING_TABLE = "gold.finaltable"
 SERVING_FOLDER = "finalServing"
 
-# The file with which Spark marks a folder that it has finished writing.
-_COMPLETE = "_SUCCESS"
-
 
 def publish_serving_views(spark: SparkSession, silver_path: str) -> None:
     """Publish one view of all of silver and one of its delivered rows. Both read the files directly."""
@@ -35,31 +34,63 @@ def count_serving_views(spark: SparkSession) -> DataFrame:
     return counted.withColumn("delivered_view_rows", spark.table(DELIVERED_VIEW).agg(F.count("*")).scalar())
 
 
+def gold_table(spark: SparkSession, lake: Lake, folder: str = SERVING_FOLDER) -> ReleasedTable:
+    """The versions of a gold table, by default of the serving table."""
+    return ReleasedTable(spark, SERVING_TABLE if folder == SERVING_FOLDER else f"gold.{folder}", lake.gold(), folder)
+
+
 def export_serving_table(spark: SparkSession, lake: Lake, *, replace: bool = False) -> DataFrame:
-    """Export the delivered view as the external serving table. Existing files are refused unless `replace`."""
-    return export_table(spark.table(DELIVERED_VIEW), SERVING_TABLE, lake.gold(SERVING_FOLDER), replace=replace)
+    """Export the delivered view as the external serving table: into its folder, which must be free, or as a release."""
+    if replace:
+        return gold_table(spark, lake).publish(spark.table(DELIVERED_VIEW))
+    gold_table(spark, lake).refuse_if_occupied()
+    return export_table(spark.table(DELIVERED_VIEW), SERVING_TABLE, lake.gold(SERVING_FOLDER))
 
 
-def publish_gold_table(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
-    """Store a result as the external table `gold.<name>`, in place of its earlier version."""
-    return export_table(rows, f"gold.{name}", lake.gold(name), replace=True)
+def release_silver(silver: DataFrame, lake: Lake, *, replace: bool = False) -> DataFrame:
+    """Serve the delivered rows of a stored silver dataset, once their count and amounts are found to equal silver's.
+
+    Unless `replace` is set, a table that is served already raises FileExistsError before anything is written.
+    After any failure the earlier rows are still served, and after a success `ReleasedTable.roll_back` brings them back.
+    """
+    table, delivered = gold_table(silver.sparkSession, lake), silver.where(is_delivered())
+    if not replace:
+        table.refuse_if_occupied()
+
+    def check(written: DataFrame) -> None:
+        found, expected = line_totals(written).union(line_totals(delivered)).collect()
+        if found != expected:
+            raise RuntimeError(f"the release holds {found}, but silver holds {expected}")
 
+    return table.publish(delivered, check)
 
-def register_stored_table(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
-    """Make the table in a gold folder known to the catalog again, with its partitions if it has any."""
-    location, name = lake.gold(folder), SERVING_TABLE if folder == SERVING_FOLDER else f"gold.{folder}"
-    partition_by = list({entry.partition("=")[0] for entry in Storage(spark).names(location) if "=" in entry})
-    return register_table(spark, name, location, spark.read.parquet(location).schema, partition_by)
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """One row with the `row_count` of order lines and their `goods_cents` and `paid_cents`, repeats included."""
+    return lines.agg(
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum(cents("price"))).alias("goods_cents"),
+        F.zeroifnull(F.sum(cents("payment_value"))).alias("paid_cents"),
+    )
+
+
+def publish_gold_table(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
+    """Store a result as the external table `gold.<name>`. Its earlier version is served until that has succeeded."""
+    return gold_table(rows.sparkSession, lake, name).publish(rows)
 
 
 def restore_catalog(spark: SparkSession, lake: Lake) -> None:
-    """Make a lake's serving views and completely written gold tables known to a session that lacks them."""
+    """Make all that a lake serves known to a session that lacks it: its views and its completely written tables."""
     storage = Storage(spark)
-    if storage.exists(lake.silver(ORDER_LINES, _COMPLETE)):
+    if is_complete(spark, lake.silver(ORDER_LINES)):
         publish_serving_views(spark, lake.silver(ORDER_LINES))
-    for folder in storage.names(lake.gold()):
-        if storage.exists(lake.gold(folder, _COMPLETE)):
-            register_stored_table(spark, lake, folder)
+    for folder in {*storage.names(lake.gold()), *storage.names(lake.gold(RELEASES))}:
+        if (table := gold_table(spark, lake, folder)).location():
+            table.restore()
+    for folder in storage.names(lake.quarantine(RELEASES)):
+        if (table := ReleasedTable(spark, f"quarantine.{folder}", lake.quarantine(), folder)).location():
+            table.restore()
+    restore_stored_views(spark, lake.root)
 
 
 def silver_serving_views(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -69,8 +100,12 @@ def silver_serving_views(spark: SparkSession, data_dir: str, lake_root: str | No
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Store silver, export its delivered rows as the serving table and return that table."""
+    """Store silver, export its delivered rows as the serving table and return that table.
+
+    A lake that has a serving table already is refused before silver is touched.
+    """
     lake = Lake.at(spark, lake_root)
+    gold_table(spark, lake).refuse_if_occupied()
     _serve_silver(Marketplace(spark, data_dir), lake)
     return export_serving_table(spark, lake)
 

@@ -15,7 +15,7 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, is_delivered
 from cartlake.operators.joins import lookup
 from cartlake.operators.stacking import stack
-from cartlake.plans.gold import SERVING_FOLDER
+from cartlake.plans.gold import gold_table
 from cartlake.plans.silver import ORDER_LINES
 from cartlake.workspace import pin_as_table
 
@@ -61,7 +61,7 @@ def reconcile_layers(market: Marketplace, lake: Lake) -> DataFrame:
             cents("price").alias("stored_goods_cents"),
         )
 
-    silver, gold = stored("silver", lake.silver(ORDER_LINES)), stored("gold", lake.gold(SERVING_FOLDER))
+    silver, gold = stored("silver", lake.silver(ORDER_LINES)), stored("gold", gold_table(market.spark, lake).location())
     entries = stack([expected.withColumn("layer", F.explode(layers)), silver, gold])
     figures = [f"{side}_{total}" for total in _TOTALS for side in ("expected", "stored")]
     compared = entries.groupBy("layer", "order_status").agg(*(F.sum(name).alias(name) for name in figures)).fillna(0)

@@ -1,18 +1,22 @@
 """Views and external tables over lake files. Names are given as `schema.name`."""
 
+import json
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.sources.parquet_files import write_parquet
-from cartlake.sources.storage import Storage
+from cartlake.sources.storage import Storage, join_path
+
+_VIEWS, _OWN_FOLDER = "_views", "$folder"
 
 
 def publish_view(spark: SparkSession, name: str, path: str, where: str | None = None) -> None:
     """Create or replace a view that reads the Parquet files at `path`, narrowed by an SQL condition."""
-    files = "parquet.`{}`".format(Storage(spark).qualify(path).replace("`", "``"))
+    files = files_in_view(root=Storage(spark).qualify(path))
     _replace_view(spark, name, f"{files} WHERE {where}" if where else files)
 
 
@@ -25,40 +29,76 @@ def publish_merged_view(spark: SparkSession, name: str, path: str) -> None:
     _replace_view(spark, name, f"{name}_files")
 
 
-def export_table(
-    rows: DataFrame, name: str, location: str, *, replace: bool = False, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def files_in_view(*names: str, root: str | None = None) -> str:
+    """Parquet files as an SQL source: below `root`, or else below the folder of the stored view that uses them."""
+    return "parquet.`{}`".format(join_path(root or _OWN_FOLDER, *names).replace("`", "``"))
+
+
+def publish_stored_view(spark: SparkSession, name: str, folder: str, query: str) -> None:
+    """Create or replace a view of a table's folder, and keep its definition there for `restore_stored_views`."""
+    storage, definition = Storage(spark), json.dumps({"name": name, "query": query})
+    earlier = sorted(storage.find(folder, f"{_VIEWS}/*.json"))
+    if not earlier or storage.read_text(earlier[-1]) != definition:
+        unfinished = join_path(folder, _VIEWS, uuid.uuid4().hex)
+        storage.write_text(unfinished, definition)
+        storage.rename(unfinished, join_path(folder, _VIEWS, f"{len(earlier):09d}.json"))
+    _create_stored_view(spark, folder, name, query)
+
+
+def restore_stored_views(spark: SparkSession, root: str) -> None:
+    """Create the views of all tables at `<root>/<layer>/<table>` again, wherever the lake lay when they were stored."""
+    storage = Storage(spark)
+    paths = sorted(storage.find(root, f"*/*/{_VIEWS}/*.json"))
+    for folder, latest in {path.rsplit("/", 2)[0]: path for path in paths}.items():
+        _create_stored_view(spark, folder, **json.loads(storage.read_text(latest)))
+
+
+def sql_string(text: str) -> str:
+    """Text as a literal of Spark SQL."""
+    return "'{}'".format(re.sub(r"['\\]", r"\\\g<0>", text))
+
+
+def export_table(rows: DataFrame, name: str, location: str) -> DataFrame:
     """Write rows as Snappy Parquet and register the files as an external table, which is returned.
 
-    A location that already holds files is refused unless `replace` is set.
+    A location that already holds files is refused. To replace a table, see `sources.releases`.
     """
     spark = rows.sparkSession
-    if not replace and Storage(spark).holds_files(location):
+    if Storage(spark).holds_files(location):
         raise FileExistsError(f"{location} already holds files")
-    write_parquet(rows, location, mode="overwrite" if replace else "append", partition_by=partition_by)
-    return register_table(spark, name, location, rows.schema, partition_by)
+    write_parquet(rows, location, mode="append")
+    return register_table(spark, name, location, rows.schema)
 
 
 def register_table(
     spark: SparkSession, name: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Point an external table at existing Parquet files. Dropping the table leaves the files."""
+    """Point an external table at existing Parquet files. Dropping the table leaves the files.
+
+    An unpartitioned table that keeps its columns moves in one step, so there is no moment without it.
+    """
     _ensure_schema(spark, name)
+    folder, columns = sql_string(Storage(spark).qualify(location)), schema.toNullable().toDDL()
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table, so dropping it could lose data")
+        if not partition_by and spark.table(name).schema.toDDL() == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+            return spark.table(name)
         spark.sql(f"DROP TABLE {name}")
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    folder = re.sub(r"['\\]", r"\\\g<0>", Storage(spark).qualify(location))
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-        f"OPTIONS (compression 'snappy') {partitions} LOCATION '{folder}'"
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (compression 'snappy') {partitions} LOCATION {folder}"
     )
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def _create_stored_view(spark: SparkSession, folder: str, name: str, query: str) -> None:
+    _replace_view(spark, name, f"({query.replace(_OWN_FOLDER, Storage(spark).qualify(folder).replace('`', '``'))})")
+
+
 def _replace_view(spark: SparkSession, name: str, source: str) -> None:
     _ensure_schema(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {source}")

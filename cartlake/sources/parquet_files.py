@@ -3,12 +3,16 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartlake.sources.storage import join_path
+from cartlake.sources.storage import Storage, join_path
 from cartlake.workspace import pin
 
+# The number of the batch that a table is created with, which lies below that of any other.
+FIRST_BATCH = 1 - 2**63
+
 
 def write_parquet(
     frame: DataFrame, path: str, *, mode: str = "overwrite", partition_by: Sequence[str] = ()
@@ -20,6 +24,39 @@ def write_parquet(
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_at_once(frame: DataFrame, path: str, *, partition_by: Sequence[str] = (), subfolder: str = "") -> None:
+    """Store a frame in a new folder, or in a `subfolder` of it, that appears by one rename when it is complete."""
+    storage = Storage(frame.sparkSession)
+    with storage.temporary_folder(path.rpartition("/")[0]) as hidden:
+        write_parquet(frame, join_path(hidden, "rows", subfolder), partition_by=partition_by)
+        storage.rename(join_path(hidden, "rows"), path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing a folder."""
+    return Storage(spark).exists(join_path(path, "_SUCCESS"))
+
+
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column by which a dataset is split into folders, if there is one."""
+    return list({folder.rpartition("/")[2].partition("=")[0] for folder in Storage(spark).find(path, "*=*")})
+
+
+def batch_folder(path: str, batch: int) -> str:
+    """Where a table that grows in batches keeps one of them."""
+    return join_path(path, f"batch={batch}")
+
+
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The batches that a folder holds, in order."""
+    return sorted(int(name.removeprefix("batch=")) for name in Storage(spark).names(path) if name.startswith("batch="))
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that Spark knows to be empty."""
+    return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def replace_partitions(frame: DataFrame, path: str, column: str, values: Sequence[str]) -> None:
     """Replace the chosen folders of a partitioned dataset with their rows in `frame`, and no others."""
     if not all(re.fullmatch(r"[\w-]+", value, re.ASCII) for value in values):
