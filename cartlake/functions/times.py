@@ -4,6 +4,8 @@ Times have no zone here. `date_format`, `date_trunc` and `timestampdiff` pass th
 and move times that fall into a daylight saving gap, so these helpers use casts and intervals instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,22 @@ def parse_exact_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def parse_time(text: Column | str, *, strict: bool = False) -> Column:
-    """Read a text time, ignoring outer spaces. Unreadable text gives null, or fails the job if `strict`."""
+def parse_formatted_time(text: Column, pattern: str) -> Column:
+    """Read a time in one of Spark's datetime patterns, such as `dd/MM/yyyy HH:mm`; anything else gives null."""
+    micros = F.unix_micros(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * micros
+    return F.when(F.year(time).between(1, 9999), time)
+
+
+def parse_time(text: Column | str, *, strict: bool = False, formats: Sequence[str] = ()) -> Column:
+    """Read a text time in the usual form or one of `formats`, ignoring outer spaces.
+
+    Unreadable text gives null, or fails the job if `strict`.
+    """
     trimmed = F.trim(text)
     parsed = parse_exact_time(trimmed)
+    for pattern in formats:
+        parsed = F.coalesce(parsed, parse_formatted_time(trimmed, pattern))
     if not strict:
         return parsed
     failure = F.raise_error(F.concat(F.lit("unreadable time: "), trimmed))
@@ -30,6 +44,11 @@ def format_time(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, 19)
 
 
+def month_name(time: Column) -> Column:
+    """A time's month as `yyyy-MM`, or `unknown`, to name a folder after."""
+    return F.coalesce(F.substring(time.cast("string"), 1, 7), F.lit("unknown"))
+
+
 def days_between(end: Column, start: Column) -> Column:
     """Calendar days from `start` to `end`: 23:59 to 00:01 the next day is one day."""
     return F.date_diff(end.cast("date"), start.cast("date"))

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import format_time
+from cartlake.functions.times import month_name
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace, field, is_delivered, latest_translations
 from cartlake.operators.joins import only_matching
@@ -17,9 +17,9 @@ from cartlake.plans.changes import current_orders, is_delete, winning_changes
 from cartlake.plans.silver import inputs_for_orders, order_lines, silver_inputs
 from cartlake.schemas import ORDER_COLUMNS, SCHEMAS
 from cartlake.sources.batch_table import BatchTable
-from cartlake.sources.catalog import export_table, register_table
+from cartlake.sources.catalog import register_table
 from cartlake.sources.documents import Collection
-from cartlake.sources.parquet_files import replace_partitions
+from cartlake.sources.parquet_files import replace_partitions, write_parquet
 from cartlake.sources.storage import Storage
 from cartlake.workspace import pin_as_table
 
@@ -41,27 +41,32 @@ _REFRESH_SUMMARY = (
 
 
 def pending_batches(table: BatchTable, changes: DataFrame, count: int) -> Iterator[tuple[int, DataFrame]]:
-    """Cut the changes that `table` lacks into at most `count` even batches, each with its greatest id."""
+    """Cut the changes that `table` lacks into `count` batches of equally many ids, each with its greatest id.
+
+    Replays of a change do not count, and there are fewer batches only if there are fewer ids.
+    """
     change_id, merged = F.col("change_id"), table.last_batch()
     pending = changes if merged is None else changes.where(change_id > merged)
-    shares = [step / count for step in range(count)]
-    starts, newest = pending.agg(F.percentile_approx(change_id, shares), F.max(change_id)).first()
+    newest = pending.agg(F.max(change_id)).first()[0]
     if newest is None:
         return
-    # The estimates pass through doubles, which blur large ids, so only the exact maximum may end the last batch.
-    for cut in sorted({newest, *(start for start in starts[1:] if start < newest)}):
+    # The estimates pass through doubles, which would blur large ids, so they are taken relative to the newest.
+    behind = pending.select((change_id.cast("decimal(20)") - newest).alias("behind")).distinct()
+    shares = [step / count for step in range(1, count)]
+    offsets = behind.agg(F.percentile_approx("behind", shares)).first()[0] if shares else []
+    for cut in sorted({newest, *(newest + int(offset) for offset in offsets)}):
         yield cut, pending.where(change_id <= cut)
         pending = pending.where(change_id > cut)
 
 
 class OrdersTable:
-    """The stored orders, each with the change that last set it.
+    """The stored orders, each with the change that last set it, served as `silver.orders`.
 
     A deleted order stays as a hidden row, so that an older change that arrives later cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, ["order_id"])
+        self._table = BatchTable(spark, path, ["order_id"], view="silver.orders", where="NOT is_deleted")
 
     def create(self, orders: DataFrame) -> None:
         """Store the starting state, unless the table exists already."""
@@ -108,7 +113,7 @@ def merge_translations(spark: SparkSession, collection: Collection, path: str) -
     A document replaces the stored translation only if its `_id` is greater. Returns the lookup.
     """
     offered = latest_translations(collection.read(spark, SCHEMAS["category_translations"]))
-    table = BatchTable(spark, path, ["product_category_name"], offered.schema)
+    table = BatchTable(spark, path, ["product_category_name"], offered.schema, view="silver.category_translations")
     stored = table.read().select("product_category_name", F.col("source_id").alias("stored_id"))
     newer = offered.join(stored, "product_category_name", "left").where(
         F.isnull("stored_id") | (F.col("source_id") > F.col("stored_id"))
@@ -132,7 +137,8 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str, lake_root: st
     """Store silver with its ids if it is not there yet, refresh it from the feed, and return its main columns."""
     market = Marketplace(spark, data_dir)
     tables = silver_inputs(market)
-    silver = BatchTable(spark, Lake.at(spark, lake_root).silver("current_order_lines"), ["order_id"])
+    path = Lake.at(spark, lake_root).silver("current_order_lines")
+    silver = BatchTable(spark, path, ["order_id"], view="silver.current_order_lines")
     if not silver.exists():
         silver.create(order_lines(tables, keep_ids=True))
     refresh_order_lines(silver, tables, market.table("order_changes"))
@@ -155,7 +161,7 @@ def gold_month_backfill(
     needed = (*_MONTHLY_COLUMNS, "order_status", "order_purchase_timestamp")
     orders = market.table("shop_orders").select(*needed).distinct()
     if not storage.exists(marker):
-        export_table(_delivered_by_month(orders), name, location, replace=True, partition_by=["purchase_month"])
+        write_parquet(_delivered_by_month(orders), location, partition_by=["purchase_month"])
         storage.write_text(marker)
 
     current = _delivered_by_month(current_orders(orders, market.table("order_changes")))
@@ -164,5 +170,5 @@ def gold_month_backfill(
 
 
 def _delivered_by_month(orders: DataFrame) -> DataFrame:
-    month = F.coalesce(F.substring(format_time(field("purchased_at")), 1, 7), F.lit("unknown"))
+    month = month_name(field("purchased_at"))
     return orders.where(is_delivered()).select(month.alias("purchase_month"), *_MONTHLY_COLUMNS)

@@ -155,6 +155,25 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_sales_by_status(spark: SparkSession) -> DataFrame:
+    """The orders, items and value of goods per status, from the tables that the merge and the stream keep current."""
+    return spark.sql(
+        """
+        SELECT order_status,
+               count(*) AS order_count,
+               zeroifnull(sum(items)) AS item_count,
+               zeroifnull(sum(cents)) AS goods_cents
+        FROM silver.orders
+        LEFT JOIN (
+            SELECT order_id, count(*) AS items, sum(bigint(rint(price * 100))) AS cents
+            FROM silver.order_items
+            GROUP BY order_id
+        ) USING (order_id)
+        GROUP BY order_status
+        """
+    )
+
+
 def _product_sales(market: Marketplace) -> DataFrame:
     sold = market.sold_items("product_id", "price_cents").dropna(subset="product_id")
     return sold.groupBy("product_id").agg(F.count("*").alias("unit_count"), F.sum("price_cents").alias("revenue_cents"))

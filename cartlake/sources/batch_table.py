@@ -1,6 +1,5 @@
 """A Parquet table that is changed batch by batch and can be read at any moment."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,135 +7,153 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.session import enable_skew_splitting
+from cartlake.sources.catalog import files_in_view, publish_stored_view
+from cartlake.sources.parquet_files import FIRST_BATCH, batch_folder, batch_numbers, empty_frame, write_at_once
 from cartlake.sources.storage import Storage, join_path
 
-_INITIAL, _MARKERS = "initial", "committed"
-_BATCH, _REMOVED = "_batch", "_removed"
+_SNAPSHOTS, _REMOVED = "_snapshots", "_removed"
 _MIN_BATCHES_TO_COMPACT = 16
 # Every read lists and opens all live batches, so even tiny ones must not pile up without end.
 _MAX_LIVE_BATCHES = 1024
 
 
 class BatchTable:
-    """A snapshot folder plus one folder per later batch, so that a write costs as much as its batch.
+    """One folder `batch=N` per batch, so that a write costs as much as its batch.
 
-    A folder counts only once its marker exists in `committed/`. A write that stops midway is therefore
-    invisible, and a batch whose number is not above the last committed one is skipped as a replay.
+    A folder gets its name only when it is complete. A write that stops midway is therefore invisible, and a batch
+    whose number is not above the last one is skipped as a replay. There must be one writer at a time.
 
-    With a `key`, a batch replaces all earlier rows of the keys it holds; without one, it only adds rows.
-    There must be one writer at a time.
+    Without a `key` batches only add rows, and the table's folder is ordinary Parquet. With one, a batch replaces
+    all earlier rows of the keys it holds, and many batches are folded into a snapshot. So are those of a table
+    that is `sorted_by` a column, which lets a read of a range of that column skip most files.
+
+    A table with a `view` is served under that name, narrowed by the SQL condition `where`. The view lists the
+    folders on every query, so it shows each batch as soon as that is complete, in any session.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        *,
+        sorted_by: str | None = None,
+        view: str | None = None,
+        where: str = "true",
     ) -> None:
-        """Open a table. `schema` is only needed to read one to which nothing has been written yet."""
-        self.spark = spark
-        self.path = path
-        self._key = list(key)
-        self._schema = schema
-        self._storage = Storage(spark)
+        """Open a table. `schema` is only needed to read or serve one to which nothing has been written yet."""
+        self.spark, self.path = spark, path
+        self._key, self._schema, self._sorted_by, self._view, self._where = list(key), schema, sorted_by, view, where
+        self._storage, self._snapshots = Storage(spark), join_path(path, _SNAPSHOTS)
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._committed())
+        """Whether the table has been created."""
+        return self._storage.exists(batch_folder(self.path, FIRST_BATCH))
 
     def last_batch(self) -> int | None:
-        """The number of the latest committed batch."""
-        return max(_numbers(self._committed(), "batch|snapshot"), default=None)
+        """The number of the latest batch."""
+        folded, batches = self._live()
+        return max({folded, *batches} - {None, FIRST_BATCH}, default=None)
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the first contents, unless the table exists already."""
-        self._schema = rows.schema
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Store the first contents, or none, unless the table exists already; either way, serve it."""
+        if rows is not None:
+            self._schema = rows.schema
         if not self.exists():
-            self._commit(_INITIAL, rows)
+            if rows is not None and self._key and self._live()[0] is None:
+                write_at_once(rows, batch_folder(self._snapshots, FIRST_BATCH))
+            # Even an empty first batch tells readers the columns.
+            self._commit(FIRST_BATCH, empty_frame(self.spark, self.schema) if rows is None or self._key else rows)
+        self._serve()
 
     def write(self, batch: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Commit a batch. Rows for which `removed` is true only clear their key."""
         last = self.last_batch()
         if last is not None and batch <= last:
             return
-        if self._schema is None and not self.exists():
-            self._schema = rows.schema
-        is_removed = F.lit(False) if removed is None else removed.eqNullSafe(True)
-        marked = rows.select(*self.schema.names, F.lit(batch).cast("long").alias(_BATCH), is_removed.alias(_REMOVED))
-        self._commit(f"batch_{batch}", marked)
+        if not self.exists():
+            self._schema = self._schema or rows.schema
+            self.create()
+        self._commit(batch, rows, removed)
         if self._compaction_pays():
             self.compact()
 
     def read(self) -> DataFrame:
-        """The rows as of the latest committed batch."""
-        snapshot, batches = self._live_folders()
-        stored = self.spark.read.schema(self.schema).parquet(*snapshot)
+        """The rows as of the latest batch."""
+        folded, batches = self._live()
+        stored = empty_frame(self.spark, self.schema)
+        if folded is not None:
+            stored = self.spark.read.schema(self.schema).parquet(batch_folder(self._snapshots, folded))
         if not batches:
             return stored
-        marked_schema = StructType(list(self.schema)).add(_BATCH, "long").add(_REMOVED, "boolean")
-        recent = self.spark.read.schema(marked_schema).parquet(*batches)
-        if self._key:
-            stored, recent = self._without_replaced(stored, recent)
-        recent = recent.select(*self.schema.names)
-        return stored.select(*self.schema.names).union(recent) if snapshot else recent
+        marked = StructType(list(self.schema)).add(_REMOVED, "boolean").add("batch", "long")
+        reader = self.spark.read.schema(marked).option("basePath", self.path)
+        recent = reader.parquet(*(batch_folder(self.path, batch) for batch in batches))
+        enable_skew_splitting(self.spark)
+        return self.spark.sql(self._select("{recent}", "{stored}"), recent=recent, stored=stored)
 
     def compact(self) -> None:
         """Fold the batches into a new snapshot. The old folders stay, for readers that still use them."""
-        if self._live_folders()[1]:
-            self._commit(f"snapshot_{self.last_batch()}", self.read())
+        if batches := self._live()[1]:
+            rows = self.read().orderBy(self._sorted_by) if self._sorted_by else self.read()
+            write_at_once(rows, batch_folder(self._snapshots, batches[-1]))
+            self._serve()
 
     def retired_paths(self) -> list[str]:
-        """The folders and markers that compaction has made unnecessary and that housekeeping may remove."""
-        snapshot, batches = self._live_folders()
-        live = {*snapshot, *batches}
-        retired = [name for name in self._committed() if join_path(self.path, name) not in live]
-        return [join_path(self.path, *place, name) for name in retired for place in ([], [_MARKERS])]
+        """The folders that compaction has made unnecessary and that housekeeping may remove."""
+        _, live = self._live()
+        batches = set(batch_numbers(self.spark, self.path)) - {FIRST_BATCH, *live}
+        snapshots = batch_numbers(self.spark, self._snapshots)[:-1]
+        return [*(batch_folder(self.path, n) for n in batches), *(batch_folder(self._snapshots, n) for n in snapshots)]
 
     @property
     def schema(self) -> StructType:
         """The table's columns."""
         if self._schema is None:
-            snapshot, batches = self._live_folders()
-            if not snapshot and not batches:
+            if not self.exists():
                 raise FileNotFoundError(f"nothing has been committed to {self.path}")
-            self._schema = self.spark.read.parquet([*snapshot, *batches][0]).drop(_BATCH, _REMOVED).schema
+            self._schema = self.spark.read.parquet(batch_folder(self.path, FIRST_BATCH)).drop(_REMOVED).schema
         return self._schema
 
-    def _without_replaced(self, stored: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Keep of every key only the rows from its latest batch, if it has one. A null in a key matches itself."""
-        enable_skew_splitting(self.spark)
-        compared = [*self._key, _BATCH]
-        latest = recent.groupBy(*self._key).max(_BATCH).toDF(*(f"_latest_{name}" for name in compared))
-        *same_key, same_batch = (F.col(name).eqNullSafe(F.col(f"_latest_{name}")) for name in compared)
-        return (
-            stored.join(latest, same_key, "left_anti"),
-            recent.where(~F.col(_REMOVED)).join(latest, [*same_key, same_batch], "left_semi"),
-        )
-
-    def _commit(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(join_path(self.path, name))
-        self._storage.write_text(join_path(self.path, _MARKERS, name))
-
-    def _committed(self) -> list[str]:
-        return self._storage.names(join_path(self.path, _MARKERS))
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        committed = self._committed()
-        folded = max(_numbers(committed, "snapshot"), default=None)
-        snapshot = _INITIAL if folded is None else f"snapshot_{folded}"
-        later = (number for number in _numbers(committed, "batch") if folded is None or number > folded)
-        return (
-            [join_path(self.path, snapshot)] if snapshot in committed else [],
-            [join_path(self.path, f"batch_{number}") for number in later],
-        )
+    def _select(self, recent: str, stored: str | None) -> str:
+        """The rows as SQL: of every key those from its latest batch, if it has one. A null in a key matches itself."""
+        columns = ", ".join(f"r.`{name}`" for name in self.schema.names)
+        newer, older = f"SELECT {columns} FROM {recent} r", f"SELECT {columns} FROM {stored} r"
+        if self._key:
+            latest = f"(SELECT {', '.join(self._key)}, max(batch) AS batch FROM {recent} GROUP BY ALL) latest"
+            same_key = " AND ".join(f"r.{name} <=> latest.{name}" for name in self._key)
+            newer += f" SEMI JOIN {latest} ON {same_key} AND r.batch <=> latest.batch WHERE NOT {_REMOVED}"
+            older += f" ANTI JOIN {latest} ON {same_key}"
+        return f"{older} UNION ALL {newer}" if stored else newer
+
+    def _serve(self) -> None:
+        if self._view:
+            folded, recent, stored = self._live()[0], files_in_view(), None
+            if folded is not None:
+                recent = f"(SELECT * FROM {recent} WHERE batch > {folded})"
+                stored = files_in_view(batch_folder(_SNAPSHOTS, folded))
+            query = f"SELECT * FROM ({self._select(recent, stored)}) WHERE {self._where}"
+            publish_stored_view(self.spark, self._view, self.path, query)
+
+    def _commit(self, batch: int, rows: DataFrame, removed: Column | None = None) -> None:
+        flags = [F.lit(removed).eqNullSafe(True).alias(_REMOVED)] if self._key else []
+        write_at_once(rows.select(*self.schema.names, *flags), batch_folder(self.path, batch))
+
+    def _live(self) -> tuple[int | None, list[int]]:
+        """The number of the latest snapshot, if there is one, and those of the batches after it."""
+        folded = max(batch_numbers(self.spark, self._snapshots), default=None)
+        return folded, [batch for batch in batch_numbers(self.spark, self.path) if folded is None or batch > folded]
 
     def _compaction_pays(self) -> bool:
         """Waiting until the batches reach half the snapshot's size keeps the rewriting in proportion to them."""
-        snapshot, batches = self._live_folders()
+        if not self._key and not self._sorted_by:
+            return False
+        folded, live = self._live()
+        batches = [batch_folder(self.path, batch) for batch in live if batch != FIRST_BATCH]
         if len(batches) >= _MAX_LIVE_BATCHES:
             return True
         if len(batches) % _MIN_BATCHES_TO_COMPACT:
             return False
-        return 2 * sum(map(self._storage.size, batches)) >= sum(map(self._storage.size, snapshot))
-
-
-def _numbers(names: Sequence[str], kinds: str) -> list[int]:
-    return sorted(int(match[1]) for name in names if (match := re.fullmatch(rf"(?:{kinds})_(-?\d+)", name)))
+        snapshot_bytes = 0 if folded is None else self._storage.size(batch_folder(self._snapshots, folded))
+        return 2 * sum(map(self._storage.size, batches)) >= snapshot_bytes

@@ -1,8 +1,8 @@
 """Streams that watch whether one event follows another in time.
 
-Both keep the events they have seen in a narrow lake table, and work out afresh the result of each order
-that a batch touches. A late event can therefore correct or withdraw an earlier result, and no order's
-events are ever gathered in one task.
+Both work out afresh the result of each order that a batch touches, so a late event can correct or withdraw an
+earlier result. What they look back on is kept in narrow lake tables in time order, of which a batch reads only the
+period that it concerns. No order's events are ever gathered in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -23,9 +23,10 @@ _MATCH_SCHEMA = (
     "change_id long, order_id string, changed_at timestamp_ntz, "
     "review_id string, review_score int, review_answer_timestamp timestamp_ntz"
 )
-_WATCH_SCHEMA = (
-    "order_id string, shipped_at timestamp_ntz, deadline timestamp_ntz, settled_at timestamp_ntz, is_overdue boolean"
-)
+_ALERT_SCHEMA = "order_id string, shipped_at timestamp_ntz, deadline timestamp_ntz, settled_at timestamp_ntz"
+# Parquet skips files by numbers but not by wall-clock times, so the logs carry their times as seconds too.
+_SETTLEMENT_SCHEMA = "order_id string, settlement timestamp_ntz, second long"
+_WATCH_SCHEMA = f"{_ALERT_SCHEMA}, revision long, due_from long, due_until long"
 
 
 class DeliveryReviewMatch(StreamJob):
@@ -47,8 +48,8 @@ class DeliveryReviewMatch(StreamJob):
         events = stack([deliveries, answers]).withColumn("period", F.floor(whole_seconds(F.col("at")) / (3600 * hours)))
         super().__init__(events, lake.progress("delivery_review_match"))
         self._hours = hours
-        self._events = self._open_table(lake.silver("deliveries_and_reviews"), events.schema)
-        self._matches = self._open_table(lake.gold("delivery_reviews"), _MATCH_SCHEMA, ["change_id"])
+        self._events = self._open_table(lake.silver("deliveries_and_reviews"), events.schema, sorted_by="period")
+        self._matches = self._serve_table(lake.gold("delivery_reviews"), _MATCH_SCHEMA, ["change_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         first, last = batch.agg(F.min("period"), F.max("period")).first()
@@ -86,44 +87,64 @@ class OverdueShipments(StreamJob):
 
     Delivery, cancellation, unavailability, a return and deletion all settle an order. Time is the feed's
     own: a deadline has passed once any order has a later change.
+
+    The stream remembers four times per order: its first and last shipment and settlement. Every revision of a
+    shipment is logged with the span of the deadlines that it has had. Whenever the clock passes one of these, the
+    latest revision is therefore among those whose span it touches.
     """
 
     def __init__(self, changes: DataFrame, lake: Lake, hours: int = 336) -> None:
-        events = changes.select(
-            "order_id",
-            "changed_at",
-            F.col("order_status").eqNullSafe("shipped").alias("ships"),
-            (is_delete() | F.col("order_status").isin(*_SETTLED_STATUSES)).eqNullSafe(True).alias("settles"),
+        at, status = F.col("changed_at"), F.col("order_status")
+        kinds = {"shipment": status == "shipped", "settlement": is_delete() | status.isin(*_SETTLED_STATUSES)}
+        events = changes.select("order_id", at, *(F.when(is_one, at).alias(kind) for kind, is_one in kinds.items()))
+        spans = events.dropna("all", subset=list(kinds)).groupBy("order_id").agg(
+            *(F.min(kind).alias(f"first_{kind}") for kind in kinds),
+            *(F.max(kind).alias(f"last_{kind}") for kind in kinds),
         )
-        super().__init__(events, lake.progress("overdue_shipments"))
+        super().__init__(stack([spans, events.drop("shipment")]), lake.progress("overdue_shipments"))
         self._hours = hours
-        self._events = self._open_table(lake.silver("shipment_events"), events.schema)
-        self._batch_ends = self._open_table(lake.silver("shipment_clock"), "newest timestamp_ntz")
-        self._watched = self._open_table(lake.gold("watched_shipments"), _WATCH_SCHEMA, ["order_id"])
+        self._settlements = self._open_table(lake.silver("settlements"), _SETTLEMENT_SCHEMA, sorted_by="second")
+        self._watched = self._open_table(lake.silver("watched_shipments"), _WATCH_SCHEMA, sorted_by="due_until")
+        self._clock = self._open_table(lake.silver("shipment_clock"), "number long, at timestamp_ntz", sorted_by="at")
+        self._alerts = self._serve_table(lake.gold("overdue_shipments"), _ALERT_SCHEMA, ["order_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new_events = batch.where(F.col("ships") | F.col("settles"))
-        self._events.write(number, new_events.distinct())
-        self._batch_ends.write(number, batch.agg(F.max("changed_at").alias("newest")))
-
-        touched = new_events.select("order_id").distinct()
-        revised = self._shipments(only_matching(self._events.read(), touched, "order_id"))
-        clock = self._batch_ends.read().agg(F.max("newest").cast("string")).first()[0]
-        is_overdue = F.col("deadline") < F.lit(clock).cast("timestamp_ntz")
-        ran_out = self._watched.read().where(~F.col("is_overdue") & is_overdue).join(touched, "order_id", "left_anti")
-        updates = stack([revised, ran_out]).withColumn("is_overdue", is_overdue)
-        self._watched.write(number, updates, removed=F.col("settled_at") <= F.col("deadline"))
+        settlements = batch.select("order_id", "settlement").dropna().distinct()
+        self._settlements.write(number, settlements.withColumn("second", whole_seconds(F.col("settlement"))))
+        self._watched.write(number, self._revised(batch.dropna(subset="first_shipment"), number))
+        self._clock.write(number, batch.agg(F.lit(number).cast("long"), F.max("changed_at")).toDF("number", "at"))
+
+        readings = (F.max(F.when(F.col("number") <= last, F.col("at"))).cast("string") for last in (number - 1, number))
+        before, now = (F.lit(time).cast("timestamp_ntz") for time in self._clock.read().agg(*readings).first())
+        has_come_due = (F.col("due_from") <= whole_seconds(now)) & (F.col("due_until") >= whole_seconds(before))
+        concerned = self._watched.read().where((F.col("revision") == number) | has_come_due)
+        latest = concerned.groupBy("order_id").agg(F.max_by(F.struct("*"), "revision").alias("row")).select("row.*")
+        is_fine = (F.col("deadline") >= now) | (F.col("settled_at") <= F.col("deadline"))
+        self._alerts.write(number, latest, removed=is_fine)
 
     def read(self) -> DataFrame:
         """The standing alerts; `settled_at` is null for an order that is still not settled."""
-        return self._watched.read().where("is_overdue").drop("is_overdue")
-
-    def _shipments(self, events: DataFrame) -> DataFrame:
-        shipped = events.where("ships").groupBy("order_id").agg(F.min("changed_at").alias("shipped_at"))
-        settles_it = F.col("settles") & (F.col("changed_at") >= F.col("shipped_at"))
-        return (
-            lookup(events, shipped, "order_id", "inner")
-            .groupBy("order_id", "shipped_at")
-            .agg(F.min(F.when(settles_it, F.col("changed_at"))).alias("settled_at"))
-            .withColumn("deadline", hours_later(F.col("shipped_at"), self._hours))
+        return self._alerts.read()
+
+    def _revised(self, spans: DataFrame, number: int) -> DataFrame:
+        """The shipments as they stand. Only one that was settled both before and after needs a look into the log."""
+        shipped_at, first, last = map(F.col, ("first_shipment", "first_settlement", "last_settlement"))
+        settled_at = F.when(first >= shipped_at, first)
+        straddled = spans.where((first < shipped_at) & (shipped_at <= last))
+        period = straddled.agg(F.min(whole_seconds(shipped_at)), F.max(whole_seconds(last))).first()
+        if period[0] is not None:
+            logged = self._settlements.read().where(F.col("second").between(*period))
+            theirs = lookup(logged, straddled.select("order_id", shipped_at), "order_id", "inner")
+            after = theirs.where(F.col("settlement") >= shipped_at).groupBy("order_id")
+            spans = spans.join(after.agg(F.min("settlement").alias("next_settlement")), "order_id", "left")
+            settled_at = F.coalesce(settled_at, "next_settlement")
+        deadline, last_deadline = (hours_later(time, self._hours) for time in (shipped_at, F.col("last_shipment")))
+        return spans.select(
+            "order_id",
+            shipped_at.alias("shipped_at"),
+            deadline.alias("deadline"),
+            settled_at.alias("settled_at"),
+            F.lit(number).cast("long").alias("revision"),
+            whole_seconds(deadline).alias("due_from"),
+            whole_seconds(last_deadline).alias("due_until"),
         )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import lookup, narrowed_if_cheap
+from cartlake.operators.joins import lookup
 from cartlake.quality.payment_lines import accepted_payments, judge_lines, rejected_lines
-from cartlake.schemas import SCHEMAS
+from cartlake.schemas import COPY_KEYS, SCHEMAS
+from cartlake.sources.bucketed_lookup import BucketedLookup
 from cartlake.sources.text_files import locate_lines, number_lines
 from cartlake.streaming.job import StreamJob, first_arrivals
 
@@ -21,8 +22,8 @@ class PaymentIngest(StreamJob):
         """`lines` is a stream of numbered lines; `from_files` starts from the CSV files themselves."""
         super().__init__(lines, lake.progress("payment_ingest"))
         judged = judge_lines(self.spark.createDataFrame([], SCHEMAS["payment_lines"]))
-        self._accepted = self._open_table(lake.bronze("streamed_payments"), accepted_payments(judged).schema)
-        self._rejected = self._open_table(lake.quarantine("streamed_payments"), rejected_lines(judged).schema)
+        self._accepted = self._serve_table(lake.bronze("streamed_payments"), accepted_payments(judged).schema)
+        self._rejected = self._serve_table(lake.quarantine("streamed_payments"), rejected_lines(judged).schema)
 
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str, lake: Lake, **options: str) -> "PaymentIngest":
@@ -30,7 +31,7 @@ class PaymentIngest(StreamJob):
         return cls(locate_lines(spark.readStream.options(**options).text(folder)), lake)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return batch if "line_number" in batch.columns else number_lines(batch)
+        return super().prepare(batch if "line_number" in batch.columns else number_lines(batch))
 
     def store(self, batch: DataFrame, number: int) -> None:
         judged = judge_lines(batch)
@@ -46,26 +47,48 @@ class PaymentIngest(StreamJob):
         return self._rejected.read()
 
 
+class ItemIngest(StreamJob):
+    """Appends each arriving order item once, unchanged, to `silver.order_items`."""
+
+    def __init__(self, items: DataFrame, lake: Lake, copies_within: str | None = None) -> None:
+        super().__init__(first_arrivals(items, COPY_KEYS["order_items"], copies_within), lake.progress("item_ingest"))
+        self._table = self._serve_table(lake.silver("order_items"), items.schema)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self._table.write(number, batch)
+
+    def read(self) -> DataFrame:
+        """One row per item."""
+        return self._table.read()
+
+
 class ItemEnrichment(StreamJob):
-    """Appends each arriving order item to silver once, with its order status, category and seller state."""
+    """Appends each arriving order item to silver once, with its order status, category and seller state.
+
+    Large lookup tables are stored in buckets once, so that a batch reads only the buckets of its own keys.
+    """
 
     def __init__(self, items: DataFrame, market: Marketplace, lake: Lake, copies_within: str | None = None) -> None:
-        new_items = first_arrivals(items.select(*_ITEM_COLUMNS), copies_within)
+        new_items = first_arrivals(items.select(*_ITEM_COLUMNS), COPY_KEYS["order_items"], copies_within)
         super().__init__(new_items, lake.progress("item_enrichment"))
-        self._market = market
+        dimensions = {
+            "shop_orders": market.orders("order_status"),
+            "shop_products": market.products("product_category_name"),
+            "shop_sellers": market.sellers("seller_state"),
+        }
+        self._lookups = [
+            BucketedLookup(dimension, *COPY_KEYS[table], market.path(table), lake.silver("lookups"))
+            for table, dimension in dimensions.items()
+        ]
+        self._translations = market.translations()
         schema = ", ".join([new_items.schema.toDDL(), *(f"{name} string" for name in _LOOKED_UP_COLUMNS)])
-        self._table = self._open_table(lake.silver("enriched_items"), schema)
+        self._table = self._serve_table(lake.silver("enriched_items"), schema)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        market, enriched = self._market, batch
-        dimensions = {
-            "order_id": market.orders("order_status"),
-            "product_id": market.products("product_category_name"),
-            "seller_id": market.sellers("seller_state"),
-        }
-        for key, dimension in dimensions.items():
-            enriched = lookup(enriched, narrowed_if_cheap(dimension, batch, key), key)
-        self._table.write(number, lookup(enriched, market.translations(), "product_category_name"))
+        enriched = batch
+        for dimension in self._lookups:
+            enriched = lookup(enriched, dimension.rows_for(batch), dimension.key)
+        self._table.write(number, lookup(enriched, self._translations, "product_category_name"))
 
     def read(self) -> DataFrame:
         """One row per item, with nulls where a lookup found nothing."""

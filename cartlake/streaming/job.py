@@ -36,8 +36,8 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, **options: str)
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
+def first_arrivals(stream: DataFrame, key: Sequence[str], copies_within: str | None = None) -> DataFrame:
+    """Each row once, in the batch that first brings it. Rows that agree on the `key` are copies.
 
     A streaming `dropDuplicates` shuffles every copy to the task that owns the row. An aggregate merges the
     copies before the shuffle, and a row is new as long as only one batch time has been seen for it.
@@ -48,9 +48,10 @@ def first_arrivals(stream: DataFrame, copies_within: str | None = None) -> DataF
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     if copies_within:
         recent = stamped.withWatermark("_batch_time", copies_within)
-        return recent.dropDuplicatesWithinWatermark(stream.columns).drop("_batch_time")
-    seen = stamped.groupBy(*stream.columns)
-    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+        return recent.dropDuplicatesWithinWatermark(list(key)).drop("_batch_time")
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    values = (F.first(name).alias(name) for name in stream.columns if name not in key)
+    return stamped.groupBy(*key).agg(is_new, *values).where("_is_new").select(stream.columns)
 
 
 class StreamJob(ABC):
@@ -67,8 +68,12 @@ class StreamJob(ABC):
         self._current_batch = new_folder(self.spark, "batch")
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        """Any step that needs a batch's rows in the order in which they were read."""
-        return batch
+        """Write a batch down, which runs its stateful part once and in full however often `store` reads it.
+
+        Read back outside the stream's own session, it has a known size and gets adaptive planning.
+        """
+        batch.write.mode("overwrite").parquet(self._current_batch)
+        return self.spark.read.schema(batch.schema).parquet(self._current_batch)
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
@@ -86,13 +91,22 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self._start(availableNow=True).awaitTermination()
 
-    def _open_table(self, path: str, schema: StructType | str, key: Sequence[str] = ()) -> BatchTable:
-        table = BatchTable(self.spark, path, key, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    def _open_table(self, path: str, schema: StructType | str, key: Sequence[str] = (), **options: str) -> BatchTable:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        table = BatchTable(self.spark, path, key, schema, **options)
         # Without its checkpoint the stream would count batches from 0 again, and the table would skip them.
         if table.last_batch() is not None and not Storage(self.spark).exists(self._checkpoint):
             raise FileNotFoundError(f"{path} holds streamed batches, but their checkpoint {self._checkpoint} is gone")
         return table
 
+    def _serve_table(
+        self, path: str, schema: StructType | str, key: Sequence[str] = (), initial: DataFrame | None = None
+    ) -> BatchTable:
+        """Open the table `<layer>/<name>` of a lake, and serve it as `<layer>.<name>` from before the first batch."""
+        table = self._open_table(path, schema, key, view=".".join(path.split("/")[-2:]))
+        table.create(initial)
+        return table
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         enable_skew_splitting(self.spark)
         unset = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
@@ -101,8 +115,4 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
 
     def _receive(self, batch: DataFrame, number: int) -> None:
-        batch = self.prepare(batch)
-        # Writing the batch runs its stateful part once and in full, however often `store` reads it. Read back
-        # outside the stream's own session, it has a known size and gets adaptive planning.
-        batch.write.mode("overwrite").parquet(self._current_batch)
-        self.store(self.spark.read.schema(batch.schema).parquet(self._current_batch), number)
+        self.store(self.prepare(batch), number)

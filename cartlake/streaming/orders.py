@@ -10,6 +10,7 @@ from cartlake.operators.columns import normalize_times
 from cartlake.operators.joins import only_matching
 from cartlake.plans.changes import is_delete, winning_changes
 from cartlake.plans.silver import with_delivery_time
+from cartlake.schemas import COPY_KEYS
 from cartlake.streaming.job import StreamJob, first_arrivals
 
 _SERVED_TIMES = ("order_purchase_timestamp", "order_delivered_customer_date")
@@ -26,13 +27,21 @@ class DeliveredOrders(StreamJob):
 
     def __init__(self, changes: DataFrame, orders: DataFrame, lake: Lake) -> None:
         """The table starts from the delivered rows of `orders`, unless it exists already."""
-        super().__init__(winning_changes(changes), lake.progress("delivered_orders"))
+        leaves = (is_delete() | ~is_delivered().eqNullSafe(True)).alias("leaves")
+        narrow = _as_served(changes).select("changed_at", "change_id", leaves, *_SERVED_COLUMNS)
+        super().__init__(winning_changes(narrow), lake.progress("delivered_orders"))
         initial = _as_served(orders.where(is_delivered())).select(*_SERVED_COLUMNS).distinct()
-        self._table = self._open_table(lake.gold("delivered_orders"), initial.schema, ["order_id"])
-        self._table.create(initial)
+        self._table = self._serve_table(lake.gold("delivered_orders"), initial.schema, ["order_id"], initial)
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """The batch is used once, so it goes straight into the table."""
+        return batch
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._table.write(number, _as_served(batch), removed=is_delete() | ~is_delivered().eqNullSafe(True))
+        if self._table.last_batch() == number:
+            # The table has a repeated batch already, but the stream's state does not.
+            batch.write.save(format="noop", mode="overwrite")
+        self._table.write(number, batch, removed=F.col("leaves"))
 
     def read(self) -> DataFrame:
         """One row per order that is delivered now, with its times and the days that delivery took."""
@@ -44,7 +53,7 @@ class HourlyStatusCounts(StreamJob):
 
     def __init__(self, changes: DataFrame, lake: Lake, copies_within: str | None = None) -> None:
         narrow = changes.select("change_id", "change_type", "changed_at", "order_status")
-        counts = first_arrivals(narrow, copies_within).select(
+        counts = first_arrivals(narrow, COPY_KEYS["order_changes"], copies_within).select(
             hour_start(F.col("changed_at")).alias("window_start"),
             "order_status",
             F.lit(1).cast("long").alias("change_count"),
@@ -52,7 +61,7 @@ class HourlyStatusCounts(StreamJob):
             F.col("changed_at").alias("last_changed_at"),
         )
         super().__init__(counts, lake.progress("hourly_status_counts"))
-        self._table = self._open_table(lake.gold("hourly_status_counts"), counts.schema, _HOUR_AND_STATUS)
+        self._table = self._serve_table(lake.gold("hourly_status_counts"), counts.schema, _HOUR_AND_STATUS)
 
     def store(self, batch: DataFrame, number: int) -> None:
         so_far = only_matching(self._table.read(), batch, "window_start")

@@ -15,7 +15,11 @@ def rows(spark):
 
 @pytest.fixture
 def reopened(spark, tmp_path):
-    return lambda: BatchTable(spark, str(tmp_path), ["key"])
+    return lambda: BatchTable(spark, str(tmp_path), ["key"], view="silver.pairs")
+
+
+def folders_read(table):
+    return {path.partition(table.path)[2].rpartition("/")[0] for path in table.read().inputFiles()}
 
 
 def test_a_batch_replaces_or_removes_all_rows_of_its_keys(rows, reopened):
@@ -39,7 +43,8 @@ def test_a_write_that_stops_is_invisible_and_can_be_repeated(rows, reopened, tmp
     with pytest.raises(Exception, match="power cut"):
         reopened().write(1, rows(("a", 2)).where(F.raise_error(F.lit("power cut")).isNull()))
     # A made-up torn file, as a killed task would leave it.
-    (tmp_path / "batch_1" / "part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "_temporary-1").mkdir()
+    (tmp_path / "_temporary-1" / "part-0.parquet").write_bytes(b"PAR1")
     assert_rows(reopened().read(), [("a", 1)])
     reopened().write(1, rows(("a", 2)))
     assert_rows(reopened().read(), [("a", 2)])
@@ -52,6 +57,14 @@ def test_without_a_key_batches_only_add_rows(spark, rows, tmp_path):
     for batch in range(2):
         table.write(batch, rows(("a", 1)))
     assert_rows(table.read(), [("a", 1)] * 2)
+    assert_rows(spark.read.parquet(str(tmp_path)), [("a", 1, 0), ("a", 1, 1)])
+
+
+def test_a_view_follows_the_batches_of_a_writer_that_knows_nothing_of_it(spark, rows, reopened, tmp_path):
+    reopened().create(rows(("a", 1), ("b", 1)))
+    assert_rows(spark.table("silver.pairs"), [("a", 1), ("b", 1)])
+    BatchTable(spark, str(tmp_path), ["key"]).write(-7, rows(("a", 2), ("b", None)), removed=F.isnull("value"))
+    assert_rows(spark.table("silver.pairs"), [("a", 2)])
 
 
 def test_many_batches_are_folded_into_a_snapshot(rows, reopened, tmp_path_factory):
@@ -61,12 +74,13 @@ def test_many_batches_are_folded_into_a_snapshot(rows, reopened, tmp_path_factor
         table.write(batch, rows((str(batch % 3), batch)))
     expected = [("kept", 0), ("0", 15), ("1", 16), ("2", 14)]
     assert_rows(reopened().read(), expected)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot_15", "batch_16"}
+    assert folders_read(table) == {"/_snapshots/batch=15", "/batch=16"}
+    assert_rows(table.spark.table("silver.pairs"), expected)
 
     retired, tidied = table.retired_paths(), tmp_path_factory.mktemp("tidied") / "table"
     shutil.copytree(table.path, tidied, ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in retired])
     without_retired = BatchTable(table.spark, str(tidied), ["key"])
-    assert len(retired) == 2 * 17 and without_retired.last_batch() == 16
+    assert len(retired) == 17 and without_retired.last_batch() == 16
     assert_rows(without_retired.read(), expected)
 
 
@@ -76,4 +90,4 @@ def test_batches_do_not_pile_up_beyond_the_limit_however_small_they_are(rows, re
     for batch in range(4):
         table.write(batch, rows(("a", batch)))
     assert_rows(table.read(), [("a", 3)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot_2", "batch_3"}
+    assert folders_read(table) == {"/_snapshots/batch=2", "/batch=3"}

@@ -4,6 +4,7 @@ import pytest
 
 from cartlake.plans import incremental
 from cartlake.plans.incremental import OrdersTable, merge_translations
+from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.documents import Collection
 from tests.comparing import assert_matches_definition, assert_rows
 from tests.tables import awkward_rows, change, frame, order, write_tables
@@ -41,6 +42,14 @@ def test_change_ids_beyond_double_precision_are_all_merged(spark, tmp_path, lake
         assert_rows(merged.select("order_id"), [(row["order_id"],) for row in feed[:arrived]])
 
 
+@pytest.mark.parametrize("ids", [range(3), range(2**60, 2**60 + 100)])
+def test_a_flood_of_replays_does_not_merge_batches(spark, lake, ids):
+    feed = frame(spark, "order_changes", [change(number, "o", 0, None) for number in [*ids, *[ids[-1]] * 1_000]])
+    batches = incremental.pending_batches(BatchTable(spark, lake.silver("orders")), feed, 3)
+    sizes = [changes.distinct().count() for _, changes in batches]
+    assert len(sizes) == 3 and sum(sizes) == len(ids) and max(sizes) - min(sizes) <= 1
+
+
 def test_a_stopped_upsert_resumes_at_the_first_unfinished_batch(spark, awkward_tables, lake, monkeypatch):
     merge, merged = OrdersTable.merge, []
 

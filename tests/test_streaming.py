@@ -6,12 +6,14 @@ import pytest
 
 from cartlake import cli
 from cartlake.marketplace import Marketplace
+from cartlake.session import settings
 from cartlake.sources.batch_table import BatchTable
 from cartlake.streaming.follow_up import DeliveryReviewMatch, OverdueShipments
 from cartlake.streaming.ingest import ItemEnrichment, PaymentIngest
 from cartlake.streaming.job import read_arrivals
 from cartlake.streaming.orders import DeliveredOrders, HourlyStatusCounts
 from tests.comparing import assert_rows
+from tests.measuring import bytes_read, files_in, stored_bytes
 from tests.tables import PAYMENT_HEADER, change, frame, on_day, order, write_table, write_tables
 
 
@@ -92,6 +94,23 @@ def test_items_are_enriched_once_however_far_apart_their_copies_arrive(spark, tm
     inbox.deliver("order_items", known, unknown)
     enriched = caught_up(job()).select("order_id", "order_status", "product_category_name_english")
     assert_rows(enriched, [("o1", "delivered", "b"), ("o2", None, None)])
+    assert_rows(spark.read.parquet(lake.silver("enriched_items")).select("order_id"), [("o1",), ("o2",)])
+
+
+def test_a_few_items_read_a_small_share_of_a_large_lookup_that_is_prepared_once(spark, tmp_path, inbox, lake):
+    ids = [uuid.uuid4().hex for _ in range(150_000)]
+    market = Marketplace(spark, write_tables(tmp_path / "tables", shop_orders=list(map(order, ids))))
+
+    def arrive(order_ids):
+        inbox.deliver("order_items", *({"order_id": name, "order_item_id": 1} for name in order_ids))
+        ItemEnrichment(inbox.stream("order_items"), market, lake).catch_up()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        arrive(ids[:100])
+        prepared = files_in(lake.silver("lookups"))
+        assert bytes_read(spark, lambda: arrive(ids[-2:])) < stored_bytes(lake.silver("lookups")) / 5
+    assert files_in(lake.silver("lookups")) == prepared
+    assert_rows(spark.table("silver.enriched_items").groupBy("order_status").count(), [("delivered", 102)])
 
 
 def test_orders_enter_and_leave_gold_and_late_changes_do_not_bring_them_back(spark, inbox, lake, crash_once):
@@ -180,6 +199,21 @@ def test_alerts_are_raised_corrected_and_withdrawn(inbox, lake, crash_once):
     assert_rows(caught_up(job()), [("lost", on_day(10), on_day(24), None), ("slow", on_day(2), on_day(16), on_day(24))])
 
 
+def test_a_small_batch_reads_a_small_share_of_a_long_history_and_still_corrects_it(spark, inbox, lake):
+    def arrive(*changes):
+        inbox.deliver("order_changes", *changes)
+        return caught_up(OverdueShipments(inbox.stream("order_changes"), lake))
+
+    ids = [uuid.uuid4().hex for _ in range(50_000)]
+    history = (change(0, name, day, status) for name in ids for day, status in ((20, "shipped"), (25, "delivered")))
+    arrive(*history, change(1, "again", 30, "returned"), change(2, "other", 300, "created"))
+    arrive(change(3, "again", 301, "shipped"), change(4, "waiting", 302, "shipped"))
+    recent = change(5, "again", 320, "delivered"), change(6, ids[0], 1, "shipped")
+    assert bytes_read(spark, lambda: arrive(*recent)) < stored_bytes(lake.silver(), lake.gold()) / 10
+    alerts = spark.table("gold.overdue_shipments").select("order_id", "settled_at")
+    assert_rows(alerts, [("again", on_day(320)), ("waiting", None), (ids[0], on_day(25))])
+
+
 def test_a_stream_refuses_stored_batches_for_which_it_has_no_checkpoint(spark, inbox, lake):
     BatchTable(spark, lake.gold("hourly_status_counts")).write(0, spark.range(1))
     with pytest.raises(FileNotFoundError, match="checkpoint"):
@@ -201,6 +235,9 @@ def test_a_stream_can_be_run_from_the_command_line(spark, inbox, lake, empty_tab
     inbox.deliver("order_changes", change(1, "stuck", 0, "shipped"), change(2, "other", 30, "created"))
     cli.main(["stream", "overdue_shipments", "--inbox", str(inbox.folder), "--lake", lake.root, "--data", empty_tables])
     assert "stuck" in capsys.readouterr().out
+    spark.sql("DROP VIEW gold.overdue_shipments")
+    cli.main(["sql", "SELECT upper(order_id) FROM gold.overdue_shipments", "--lake", lake.root])
+    assert "STUCK" in capsys.readouterr().out
 
 
 def test_a_backlog_can_be_worked_through_in_small_batches(spark, inbox, lake, empty_tables):
