@@ -24,7 +24,8 @@ class Config:
     def read(cls, path: str) -> "Config":
         """Read a file like `examples/lake.json`. `${NAME}` stands for an environment variable, such as a password."""
         settings = json.loads(Path(path).read_text("utf-8"), object_hook=_with_environment)
-        sources = Sources(**settings["sources"], database=Database(**settings["database"]))
+        database = Database(**settings["database"]) if "database" in settings else None
+        sources = Sources(**settings["sources"], database=database)
         return cls(Lake(settings["lake_root"]), sources, Collection(**settings["translations"]))
 
 

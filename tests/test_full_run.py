@@ -13,10 +13,14 @@ from cartlake.plans import full_run, gold
 from cartlake.plans.bronze import Bronze, Sources, count_landed, fill_bronze
 from cartlake.plans.full_run import LakeRun
 from cartlake.plans.loading import PAYMENTS_TABLE
+from cartlake.plans.silver import JOINED_TABLES, build_silver
 from cartlake.quality.payment_lines import TEXT_LENGTHS
 from cartlake.schemas import BRONZE_TABLES, SCHEMAS
+from cartlake.session import settings
+from cartlake.sources.documents import Collection
 from cartlake.sources.relational import Database
 from tests.comparing import assert_matches_definition, assert_rows, query
+from tests.measuring import bytes_read, files_in, stored_bytes
 from tests.tables import PAYMENT_HEADER, awkward_rows, frame, write_tables
 
 
@@ -60,16 +64,23 @@ def start(spark, config_file):
     return lambda run_id="first": LakeRun(spark, config.sources, config.translations, config.lake, run_id).run()
 
 
-def files_in(*folders):
-    return {path: path.stat().st_mtime_ns for folder in folders for path in Path(folder).rglob("*")}
-
-
 def test_receipts_count_records_and_not_lines(spark, rows, config_file, lake):
     receipts = count_landed(fill_bronze(spark, Config.read(config_file).sources, lake.bronze()), lake.bronze())
     found = [(Path(row.source).stem, *row[2:]) for row in receipts.collect()]
     assert_rows(found, [(table, "landed", len(rows[table]), len(SCHEMAS[table])) for table in BRONZE_TABLES])
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_silver_reads_large_bronze_tables_once(spark, lake, tmp_path):
+    (tmp_path / "documents.json").write_text("")
+    for table in JOINED_TABLES:
+        header, record = ",".join(SCHEMAS[table].names), table * 100 + "," * (len(SCHEMAS[table]) - 1)
+        (tmp_path / f"{table}.csv").write_text("\n".join([header, *[record] * 3_000]))
+    inputs, size = (Bronze(str(tmp_path)), Collection(str(tmp_path / "documents.json"))), stored_bytes(tmp_path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        assert size <= bytes_read(spark, lambda: build_silver(spark, *inputs, lake.silver())) < 1.2 * size
+
+
 def test_an_export_may_have_another_name_and_more_columns_but_not_fewer(spark, tmp_path):
     (tmp_path / "manifest.json").write_text(json.dumps([{"csv_relative_url": "v2/merchants.csv", "file_name": "m"}]))
     (tmp_path / "m.csv").write_text("rank,seller_state,seller_city,seller_zip_code_prefix,seller_id\n7,AA,,01037,s1\n")
