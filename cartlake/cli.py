@@ -14,25 +14,37 @@ from cartlake.lake import Lake
 from cartlake.marketplace import Marketplace
 from cartlake.operators.stacking import row_counts
 from cartlake.plans.bronze import Bronze, load_typed_tables
+from cartlake.plans.compaction import append_items, items_by_month
+from cartlake.plans.erasure import erase_expired_customers
 from cartlake.plans.full_run import STAGES, LakeRun, refuse_unfinished
-from cartlake.plans.gold import restore_catalog
+from cartlake.plans.gold import gold_table, line_totals, release_silver, restore_catalog
+from cartlake.plans.held_orders import HeldOrders
 from cartlake.plans.loading import load_payment_lines, load_translations
+from cartlake.plans.silver import ORDER_LINES, SilverRules
 from cartlake.quality.fanout import reconcile_layers
 from cartlake.quality.inference import infer_column_types
 from cartlake.quality.payment_lines import judge_lines, rejected_lines
 from cartlake.schemas import SCHEMAS
 from cartlake.session import build_session
-from cartlake.sources.csv_files import preview_csv
+from cartlake.sources.csv_files import preview_csv, read_csv
 from cartlake.sources.parquet_files import write_parquet
 from cartlake.sources.storage import join_path
 from cartlake.sources.text_files import read_lines
 from cartlake.streaming.follow_up import DeliveryReviewMatch, OverdueShipments
-from cartlake.streaming.ingest import ItemEnrichment, PaymentIngest
+from cartlake.streaming.ingest import ItemEnrichment, ItemIngest, PaymentIngest
 from cartlake.streaming.job import StreamJob, read_arrivals
 from cartlake.streaming.orders import DeliveredOrders, HourlyStatusCounts
 from cartlake.workspace import pin
 
-_STREAMS = ("payments", "items", "delivered_orders", "hourly_status_counts", "delivery_reviews", "overdue_shipments")
+_STREAMS = (
+    "payments",
+    "raw_items",
+    "items",
+    "delivered_orders",
+    "hourly_status_counts",
+    "delivery_reviews",
+    "overdue_shipments",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,13 +88,45 @@ def _load_translations(spark: SparkSession, options: argparse.Namespace) -> None
 
 def _load_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fill bronze, silver and gold, or finish a run that was stopped."""
-    config = options.config
-    load = LakeRun(spark, config.sources, config.translations, config.lake, options.run_id, options.keep_ids)
-    return load.run(options.stages)
+    return _lake_run(spark, options).run(options.stages)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the quarantined orders that --time-format makes readable, and show those that remain."""
+    _lake_run(spark, options).replay()
+    return HeldOrders(spark, options.config.lake).read()
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Serve the delivered rows of the stored silver as the gold table."""
+    lake = Lake(options.lake)
+    refuse_unfinished(spark, lake, "silver")
+    silver = spark.read.parquet(options.silver or lake.silver(ORDER_LINES))
+    return line_totals(release_silver(silver, lake, replace=options.replace))
+
+
+def _roll_back(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Serve the gold table's previous release again."""
+    return line_totals(gold_table(spark, Lake(options.lake)).roll_back())
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Erase from every layer the personal data of the buyers whose last purchase was before a day."""
+    return erase_expired_customers(spark, options.config.lake, _bronze(spark, options.config), options.before)
+
+
+def _append_items(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append a CSV load of order items to silver.items_by_month."""
+    append_items(read_csv(spark, options.csv, SCHEMAS["order_items"]), Lake(options.lake))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of silver.items_by_month."""
+    return items_by_month(spark, Lake(options.lake)).compact(options.target_rows, options.max_rows)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL statement over a lake's gold views and tables."""
+    """Run a Spark SQL statement over all views and tables that a lake serves."""
     restore_catalog(spark, Lake(options.lake))
     return spark.sql(options.statement)
 
@@ -143,6 +187,8 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
     match options.stream:
         case "payments":
             return PaymentIngest.from_files(spark, join_path(options.inbox, "payment_files"), lake, **pace)
+        case "raw_items":
+            return ItemIngest(arrivals("order_items"), lake, options.copies_within)
         case "items":
             return ItemEnrichment(arrivals("order_items"), market, lake, options.copies_within)
         case "delivered_orders":
@@ -155,6 +201,13 @@ def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
             return OverdueShipments(arrivals("order_changes"), lake)
 
 
+def _lake_run(spark: SparkSession, options: argparse.Namespace) -> LakeRun:
+    config, unreadable = options.config, options.unreadable_times
+    rules = SilverRules(options.keep_ids, options.delivery_time, unreadable != "null", options.time_format)
+    places = config.sources, config.translations, config.lake
+    return LakeRun(spark, *places, options.run_id, rules, quarantine=unreadable == "quarantine")
+
+
 def _bronze(spark: SparkSession, config: Config) -> Bronze:
     refuse_unfinished(spark, config.lake, "bronze")
     return Bronze.filled_from(spark, config.sources, config.lake.bronze())
@@ -186,7 +239,28 @@ def _parser() -> argparse.ArgumentParser:
     load_lake = add("load-lake", _load_lake, "config")
     load_lake.add_argument("--run-id", required=True, help="name of this load; give it again to resume")
     load_lake.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
-    load_lake.add_argument("--keep-ids", action="store_true", help="keep the four id columns in silver and gold")
+    load_lake.add_argument(
+        "--unreadable-times",
+        choices=("null", "fail", "quarantine"),
+        default="null",
+        help="store them as null, fail the run, or hold their orders back",
+    )
+    replay = add("replay", _replay, "config")
+    replay.set_defaults(run_id="replay", unreadable_times="quarantine")
+    for command in (load_lake, replay):
+        command.add_argument("--keep-ids", action="store_true", help="silver and gold have the four id columns")
+        command.add_argument("--delivery-time", action="store_true", help="they have time_taken_to_deliver")
+        command.add_argument("--time-format", action="append", default=[], help="further pattern of the text times")
+
+    release = add("release", _release, "lake")
+    release.add_argument("--silver", help="another silver dataset than the lake's own")
+    release.add_argument("--replace", action="store_true", help="replace a table that is served already")
+    add("roll-back", _roll_back, "lake")
+    add("erase", _erase, "config").add_argument("--before", required=True, help="first day to retain, as yyyy-MM-dd")
+    add("append-items", _append_items, "lake", "csv")
+    compact = add("compact", _compact, "lake")
+    compact.add_argument("--target-rows", type=int, default=500_000, help="rows in a merged file")
+    compact.add_argument("--max-rows", type=int, default=1_000_000, help="rows above which a file is split")
     add("sql", _sql, "lake").add_argument("statement")
     add("typed-tables", _typed_tables, "config", "data")
     add("reconcile", _reconcile, "data", "lake")
