@@ -5,6 +5,7 @@ slowest seller has taken to hand over earlier orders, the destination state, the
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -37,6 +38,8 @@ _FEATURES = {
 }
 # A seller's own record counts as much as the overall mean once it has this many orders.
 _PRIOR_ORDERS = 3
+# Any more would overflow a double.
+_LARGEST_EXPONENT = 709.0
 
 _ORDER_FIELDS = (
     "customer_id",
@@ -68,7 +71,7 @@ def _how_many_days() -> _Question:
         # On a log scale, the few orders that take months do not drag the typical prediction up.
         label=F.log1p(F.greatest("outcome", F.lit(0))),
         learner=LinearRegression(regParam=0.001),
-        answer=F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.log1p(F.lit(3650)))),
+        answer=F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_EXPONENT))),
     )
 
 
@@ -167,7 +170,8 @@ def open_order_outlook(spark: SparkSession, data_dir: str, lake_root: str | None
     """Publish `gold.open_order_outlook`: when each order on its way should arrive, and its risk of being late.
 
     Both models learn from all delivered orders. Every created, approved or shipped order with a purchase time
-    gets an `expected_date` and a `late_probability`, which are null only if there was nothing to learn from.
+    gets an `expected_date` and a `late_probability`, which are null if there was nothing to learn from. So is a
+    date beyond the calendar.
     """
     market, lake = Marketplace(spark, data_dir), Lake.at(spark, lake_root)
     is_open = F.col("order_status").isin(*_OPEN_STATUSES)
@@ -181,7 +185,9 @@ def open_order_outlook(spark: SparkSession, data_dir: str, lake_root: str | None
         return _learn_and_answer(questions[model], past, under_way, lake.models(model), *kept)
 
     days, risks = side_by_side(spark, answer, questions)
-    expected_date = F.date_add(F.col("purchased_at").cast("date"), F.round("answer").cast("int"))
+    purchase_date = F.col("purchased_at").cast("date")
+    is_in_calendar = F.col("answer") <= F.date_diff(F.lit(date.max), purchase_date)
+    expected_date = F.when(is_in_calendar, F.date_add(purchase_date, F.round("answer").cast("int")))
     dated = days.select("order_id", "order_status", "promised_date", expected_date.alias("expected_date"))
     outlook = dated.join(risks.select("order_id", F.col("answer").alias("late_probability")), "order_id")
     return publish_gold_table(outlook, lake, "open_order_outlook")

@@ -13,7 +13,13 @@ from cartlake.workspace import pin
 
 _CATEGORY = "product_category_name"
 _HALF_LIFE_DAYS = 90
-_MIN_DAYS_FOR_TREND = 56
+# Lines are fitted with each of these half-lives, and blended by their memory and how well they foresaw the last weeks.
+_MEMORIES_IN_DAYS = (5, 15, 45, 90, 180)
+_BACKTEST_WEEKS = 10
+# A slope is half believed once the days that it rests on spread this far around their middle.
+_SLOPE_PRIOR_DAYS = 5
+# A miss of more than this many times the surrounding days' level counts in proportion, and not squared.
+_OUTLIER_LEVELS = 5
 
 
 def category_demand_forecast(
@@ -47,17 +53,50 @@ def category_demand_forecast(
 
 
 def forecast_totals(units_by_day: Mapping[int, int], days: int) -> list[float]:
-    """Extend daily totals, keyed by negative day numbers, to the days from 0: a line times a weekday factor."""
+    """Extend daily totals, keyed by negative day numbers, to the days from 0: a line times a weekday factor.
+
+    Steady demand favors the lines with a long memory, and a lasting change those with a short one. They are fitted
+    under Huber's loss, so a lone bulk order hardly moves any of them.
+    """
     if not units_by_day:
         return [0.0] * days
     past, future = np.arange(min(units_by_day), 0), np.arange(days)
-    # One bulk order says nothing about the days after it.
-    ceiling = 5 * np.percentile(list(units_by_day.values()), 90, method="lower")
-    units = np.minimum([units_by_day.get(day, 0) for day in past], ceiling)
-    recency = 0.5 ** (-past / _HALF_LIFE_DAYS)
-    line = np.polyfit(past, units, deg=int(len(past) >= _MIN_DAYS_FOR_TREND), w=np.sqrt(recency))
+    units = np.array([units_by_day.get(day, 0) for day in past], float)
+    level = np.median(np.lib.stride_tricks.sliding_window_view(np.pad(units, 7, "symmetric"), 15), axis=1)
+    tolerance = _OUTLIER_LEVELS * np.maximum(level, np.median(units[units > 0]))
 
     # One made-up average day per weekday keeps a short history from producing extreme factors.
-    weekday_units = np.bincount(past % 7, units, minlength=7) + units.mean()
-    weekday_factor = weekday_units / (np.bincount(past % 7, minlength=7) + 1) / units.mean()
-    return (np.maximum(np.polyval(line, future), 0) * weekday_factor[future % 7]).tolist()
+    trust, usual = _huber_weights(units - level, tolerance), tolerance / _OUTLIER_LEVELS
+    sold, expected = (np.bincount(past % 7, trust * values, 7) + np.mean(trust * values) for values in (units, usual))
+    weekday_factor = sold / expected / np.mean(sold / expected)
+    adjusted = units / weekday_factor[past % 7]
+
+    def line(half_life: int, today: int, ahead: np.ndarray) -> np.ndarray:
+        known = past < today
+        return _robust_line(past[known] - today, adjusted[known], trust[known], tolerance[known], half_life, ahead)
+
+    def backtest_error(half_life: int) -> float:
+        starts = [today for today in range(-7 * _BACKTEST_WEEKS, 0, 7) if today > past[0]]
+        misses = (adjusted[today:][:days] - line(half_life, today, future[:-today]) for today in starts)
+        return 1 + sum(abs(miss @ trust[today:][:days]) for miss, today in zip(misses, starts))
+
+    skill = [half_life / backtest_error(half_life) ** 8 for half_life in _MEMORIES_IN_DAYS]
+    blended = np.average([line(half_life, 0, future) for half_life in _MEMORIES_IN_DAYS], axis=0, weights=skill)
+    return (blended * weekday_factor[future % 7]).tolist()
+
+
+def _huber_weights(misses: np.ndarray, tolerance: np.ndarray) -> np.ndarray:
+    return tolerance / np.maximum(np.abs(misses), tolerance)
+
+
+def _robust_line(
+    days: np.ndarray, units: np.ndarray, trust: np.ndarray, tolerance: np.ndarray, half_life: int, ahead: np.ndarray
+) -> np.ndarray:
+    """Fit a line with a shrunken slope by reweighted least squares, starting from `trust`, and read it off `ahead`."""
+    for _ in range(5):
+        weights = trust * 0.5 ** (-days / half_life)
+        middle, mean = (np.average(values, weights=weights) for values in (days, units))
+        spread = np.average((days - middle) ** 2, weights=weights)
+        slope = np.average((days - middle) * units, weights=weights) / (spread + _SLOPE_PRIOR_DAYS**2)
+        trust = _huber_weights(units - mean - slope * (days - middle), tolerance)
+    return np.maximum(mean + slope * (ahead - middle), 0)

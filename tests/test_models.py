@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -59,14 +60,15 @@ def test_delivery_days_beat_the_training_median(spark, medium_tables, lake):
     assert reported(lake, "delivery_days") == {"mean_absolute_error": pytest.approx(error)}
 
 
-def test_what_happens_after_a_purchase_changes_no_prediction(spark, tmp_path):
+@pytest.mark.parametrize("model", [delivery_days_model, late_delivery_risk_model])
+def test_what_happens_after_a_purchase_changes_no_prediction(spark, tmp_path, model):
     def predictions(name, rows):
-        scored = delivery_days_model(spark, write_tables(tmp_path / name, **rows)).collect()
-        return {row.order_id: row.predicted_days for row in scored}
+        scored = model(spark, write_tables(tmp_path / name, **rows)).collect()
+        return {order_id: prediction for order_id, _, prediction in scored}
 
     rows = awkward_rows(seed=1)
     original = predictions("original", rows)
-    assert original and all(0 <= days < math.inf for days in original.values())
+    assert original and all(0 <= prediction < math.inf for prediction in original.values())
 
     hindsight = {
         "order_approved_at": datetime(2030, 1, 1),
@@ -169,6 +171,30 @@ def test_planted_complaint_themes_are_told_apart(spark, tmp_path):
     assert_rows(spark.table("gold.complaint_themes").drop("topic", "topic_terms"), [(30, 1.0), (30, 1.0), (1, 2.0)])
 
 
+def test_noisy_themes_of_unequal_size_that_share_words_are_recovered(spark, tmp_path):
+    # The comments are made up for the test. Each theme shares a third of its words with either neighbor.
+    draw = random.Random(0)
+    vocabulary = ["".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(30_000)]
+    themes = [vocabulary[8 * theme : 8 * theme + 12] for theme in range(5)]
+    filler, rare = vocabulary[100:130], vocabulary[130:]
+
+    def comment(*own):
+        return " ".join([*own, *draw.sample(filler, 5), draw.choice(rare)])
+
+    reviews = [review(f"praise {n}", 5, comment()) for n in range(600)] + [
+        review(f"{theme} {n}", 1, comment(*draw.sample(words, 5), draw.choice(vocabulary[:44])))
+        for theme, (words, size) in enumerate(zip(themes, [400, 200, 200, 100, 100]))
+        for n in range(size)
+    ]
+    data_dir = write_tables(tmp_path, order_reviews=[*reviews, review("unique", 1, "unheard")])
+    labelled = review_complaint_topics(spark, data_dir, themes=5).collect()
+    assert all(row.topic is not None for row in labelled)
+    found = Counter((int(row.review_id[0]), row.topic_terms) for row in labelled if row.review_id != "unique")
+    recovered = found.most_common(5)
+    assert {theme for (theme, _), _ in recovered} == set(range(5)) and sum(count for _, count in recovered) >= 930
+    assert all(len(set(terms.split()) & set(themes[theme])) >= 5 for (theme, terms), _ in recovered)
+
+
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, medium_tables, lake):
     rows = product_category_imputation(spark, medium_tables, lake.root).collect()
     products = query(medium_tables, "SELECT product_id, product_category_name FROM products")
@@ -222,6 +248,14 @@ def test_totals_follow_trend_and_weekday_but_not_a_bulk_order():
     assert forecast_totals({-1: 4}, 2) == pytest.approx([4, 4])
 
 
+def test_totals_follow_a_lasting_twentyfold_rise_but_not_one_bulk_order_on_the_last_day():
+    steady = dict.fromkeys(range(-600, 0), 100)
+    step, ramp = dict.fromkeys(range(-60, 0), 2_000), {day: 2_000 + day * 1_900 // 60 for day in range(-60, 0)}
+    assert np.mean(forecast_totals(steady | step, 28)) == pytest.approx(2_000, rel=0.25)
+    assert 1_800 <= np.mean(forecast_totals(steady | ramp, 28)) <= 2_600
+    assert np.mean(forecast_totals(steady | {-1: 10**6}, 28)) == pytest.approx(100, rel=0.2)
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 def test_recommendations_equal_scoring_every_product(spark, request, tables, lake):
     data_dir = request.getfixturevalue(tables)
