@@ -44,7 +44,8 @@ def list_members(spark: SparkSession, path: str) -> DataFrame:
                 yield from ((package, *member) for member in read_members(file))
 
     packages = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{wacz,zip}").select("path")
-    return pin_as_table(map_rows(packages, members, "package string, name string, method int, offset long, length long"))
+    schema = "package string, name string, method int, offset long, length long"
+    return pin_as_table(map_rows(packages, members, schema))
 
 
 def read_index(members: DataFrame, slice_bytes: int = INDEX_SLICE_BYTES) -> DataFrame:
@@ -107,7 +108,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     # Spark would size the tasks by the short rows of the index, and not by the bytes that these stand for.
     total_bytes = index.agg(F.zeroifnull(F.sum("length"))).first()[0]
-    tasks = total_bytes // bytes_setting(spark, "spark.sql.files.maxPartitionBytes") + spark.sparkContext.defaultParallelism
+    task_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    tasks = total_bytes // task_bytes + spark.sparkContext.defaultParallelism
     places = index.select("package", "offset", "length").repartitionByRange(tasks, "package", "offset")
     return map_rows(places.sortWithinPartitions("package", "offset"), records, _RECORD)
 

@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import Columns, text_of, with_computed
 from cartlake.llm.byte_pairs import BytePairs
-from cartlake.llm.words import Lists, Utf8, Words, bounds_of, character_classes, depth, first_occurrences, ranges, shingles
+from cartlake.llm.words import (
+    Lists,
+    Utf8,
+    Words,
+    bounds_of,
+    character_classes,
+    depth,
+    first_occurrences,
+    ranges,
+    shingles,
+)
 from cartlake.operators.joins import lookup
 from cartlake.workspace import pin_as_table
 
@@ -188,7 +198,8 @@ def peer_quartiles(measured: DataFrame, bands: Sequence[Band], min_peers: int) -
     histograms = counts.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
 
     peers = Window.partitionBy("script", "lang", "measure")
-    ranked = histograms.withColumns({"rank": F.sum("count").over(peers.orderBy("bin")), "all": F.sum("count").over(peers)})
+    total = F.sum("count")
+    ranked = histograms.withColumns({"rank": total.over(peers.orderBy("bin")), "all": total.over(peers)})
     low, high = (F.min(F.when(4 * F.col("rank") >= n * F.col("all"), F.col("bin"))) / _BINS_PER_UNIT for n in (1, 3))
     found = ranked.where(F.col("all") >= min_peers).groupBy("script", "lang", "measure")
     entries = found.agg(F.struct("measure", F.struct(low.alias("low"), high.alias("high"))).alias("entry"))

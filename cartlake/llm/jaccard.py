@@ -161,10 +161,12 @@ class _Join:
         across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.array(own_row, column))
         down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: F.array(row, own_column))
         tile = F.explode(F.when(F.col("is_outsider"), F.array_union(across, down)).otherwise(down))
-        sides = {"asks": F.col("is_outsider") & (F.col("tile")[0] == own_row), "answers": F.col("tile")[1] == own_column}
+        in_own_row, in_own_column = F.col("tile")[0] == own_row, F.col("tile")[1] == own_column
+        sides = {"asks": F.col("is_outsider") & in_own_row, "answers": in_own_column}
         tiles = members.withColumn("tile", tile).withColumns(sides).drop("rows", "columns", "is_open")
         similarity = self._similarity
-        return map_groups(tiles, ["leader", "tile"], lambda rows: _screen(rows, similarity), "a long, b long").distinct()
+        screened = map_groups(tiles, ["leader", "tile"], lambda rows: _screen(rows, similarity), "a long, b long")
+        return screened.distinct()
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) that link, with their `overlap` and `jaccard`: partial overlaps, summed per pair."""

@@ -87,7 +87,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, broadcast_cos
     totals = scanned.join(extra, "row", "left").withColumn("costs", costs).withColumn("best", F.array_min("costs"))
 
     winner = F.element_at(F.lit(model.languages), F.array_position("costs", F.col("best")).cast("int"))
-    odds = F.aggregate("costs", F.lit(0.0), lambda total, cost: total + F.exp((F.col("best") - cost) / F.col("n_words")))
+    likelihoods = F.transform("costs", lambda cost: F.exp((F.col("best") - cost) / F.col("n_words")))
+    odds = F.aggregate(likelihoods, F.lit(0.0), lambda total, likelihood: total + likelihood)
     is_readable = F.col("has_letter") & (F.col("n_words") > 0)
     return totals.select(
         "doc_id",
@@ -154,7 +155,8 @@ def _grams(words: DataFrame, longest: int) -> DataFrame:
     """A row for every `gram` of every `size` in each row's `word`."""
     sized = words.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") + 2))))
     placed = sized.withColumn("start", F.explode(F.sequence(*_gram_starts(F.col("size")))))
-    return placed.withColumn("gram", F.substring(F.concat(F.lit(" "), "word", F.lit(" ")), F.col("start"), F.col("size")))
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    return placed.withColumn("gram", F.substring(padded, F.col("start"), F.col("size")))
 
 
 def _totals(word_counts: DataFrame, longest_gram: int) -> dict[str, list[int]]:

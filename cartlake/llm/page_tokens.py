@@ -13,7 +13,9 @@ BLOCKS = HEADINGS | frozenset(
     footer form header hgroup hr li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -153,7 +155,8 @@ def _settle_surroundings(elements: list[Element]) -> bool:
         is_furniture = element.role == _EXCLUDED or element.role == _ASIDE and not is_wrapper and not is_title
         element.is_furniture = is_furniture or element.parent.is_furniture
 
-    marked = [element for element in inner if element.role in (_MAIN, _ARTICLE) and element.words and not element.is_furniture]
+    readable = (element for element in inner if element.words and not element.is_furniture)
+    marked = [element for element in readable if element.role in (_MAIN, _ARTICLE)]
     most_words = max((element.words for element in marked), default=0)
     # A teaser is an article too. The page's own has the headline, or most of what is marked as content.
     substantial = [element for element in marked if element.holds_headline or 3 * element.words >= most_words]

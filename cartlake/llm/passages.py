@@ -145,7 +145,8 @@ def _windows(ids: pa.Array, texts: pa.Array, rule: PassageRule) -> dict[str, np.
     for seed in mix(np.arange(rule.hashes)):
         hashes = Lists(mix(tokens.values ^ seed), tokens.bounds)
         starts, centres, stops = compact_windows(hashes, rule.min_shingles)
-        first, last = np.maximum(starts, centres - rule.min_shingles + 1), np.minimum(centres, stops - rule.min_shingles)
+        first = np.maximum(starts, centres - rule.min_shingles + 1)
+        last = np.minimum(centres, stops - rule.min_shingles)
         found.append(np.stack([hashes.values[centres].view(np.int64), centres, first, last]))
     found = np.concatenate(found, axis=1)
     signatures, centres, first, last = found[:, np.argsort(found[1])]
@@ -226,7 +227,7 @@ def _requests(
     begins[1:] = (np.diff(sources) != 0) | (np.diff(shifts) != 0) | (first[1:] > last[:-1] + 2 * rule.min_words)
     heads = np.flatnonzero(begins)
     stops = np.maximum.reduceat(last, heads) + rule.min_words
-    for source, shift, start, stop in zip(*(values.tolist() for values in (sources[heads], shifts[heads], first[heads], stops))):
+    for source, shift, start, stop in np.stack([sources[heads], shifts[heads], first[heads], stops], axis=1).tolist():
         # The margin allows for inserted words, and for a least shingle that occurs twice in the passage.
         yield start, stop, source, max(start + shift - rule.min_words, 0), stop + shift + rule.min_words
 
@@ -261,7 +262,8 @@ def _compare(texts: DataFrame, suspects: DataFrame, rule: PassageRule, store: St
     # A source may be long and asked for by many, so only the excerpts travel on.
     excerpt = F.slice("words", F.col("source_start") + 1, F.col("source_stop") - F.col("source_start")).alias("words")
     answered = lookup(requests, words.withColumnRenamed("doc_id", "source_id"), "source_id", "inner")
-    excerpts = answered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "source_id", excerpt)).alias("excerpts"))
+    per_request = F.struct("start", "stop", "source_id", excerpt)
+    excerpts = answered.groupBy("doc_id").agg(F.collect_list(per_request).alias("excerpts"))
     together = suspects.join(words, "doc_id").join(excerpts, "doc_id", "left")
     schema = f"doc_id long, passages {_PASSAGES}, unsettled array<struct<start: int, hash: long>>"
     return map_batches(together.select("doc_id", "words", "excerpts", "unanimous"), compare, schema)

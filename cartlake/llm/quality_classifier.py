@@ -68,7 +68,8 @@ def train_quality_model(
         surface = Surface(batch)
         votes = cast_votes(surface, labellers)
         voted = votes.any(axis=1)
-        return {"hash": hashes.filter(voted), "words": surface.hashes.counts[voted], "votes": list(map(bytes, votes[voted]))}
+        ballots = list(map(bytes, votes[voted]))
+        return {"hash": hashes.filter(voted), "words": surface.hashes.counts[voted], "votes": ballots}
 
     with scratch_tables(documents.sparkSession) as store:
         voted = store(map_batches(texts, vote, "hash long, words long, votes binary"))
@@ -90,7 +91,8 @@ def learn_abusive_words(
 
     At most `sample_rows` of `labels` (`doc_id`, `toxic`) are used. A word needs `min_texts` distinct toxic texts.
     """
-    sample = labels.select("doc_id", F.col("toxic").cast("int")).dropna().orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    sample = usable.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     labelled = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
     distinct = labelled.repartition(documents.sparkSession.sparkContext.defaultParallelism, "text").groupBy("text")
 
@@ -116,7 +118,8 @@ def classify_quality(
     A text is kept with a quality of `threshold` or more and no abusive word. One that is null or has no words has
     quality 0. Rows are judged one by one, whatever their ids, and columns of the same names are replaced.
     """
-    return with_computed(documents, _Judge(documents.sparkSession, model, abusive_words, threshold), _VERDICT, text_of())
+    judge = _Judge(documents.sparkSession, model, abusive_words, threshold)
+    return with_computed(documents, judge, _VERDICT, text_of())
 
 
 def drop_low_quality(
@@ -131,7 +134,9 @@ def drop_low_quality(
 class _Judge:
     """The verdict on a batch of texts. The model has a fixed size, and is broadcast."""
 
-    def __init__(self, spark: SparkSession, model: QualityModel, abusive_words: Sequence[str], threshold: float) -> None:
+    def __init__(
+        self, spark: SparkSession, model: QualityModel, abusive_words: Sequence[str], threshold: float
+    ) -> None:
         self._model, self._threshold = spark.sparkContext.broadcast(model), threshold
         self._abusive = _plain_words(pa.array(abusive_words, pa.string())).hashes().values
 

@@ -55,7 +55,8 @@ def assign_shards(
         raise ValueError(f"there can be 1 to {MOST_SHARDS} shards, not {shards}")
     with scratch_tables(weights.sparkSession) as store:
         ends = links.where(F.col("a") != F.col("b")).select(F.col("a").alias("doc_id"), F.col("b").alias("neighbor"))
-        both_ways = F.array(F.struct("doc_id", "neighbor"), F.struct(ends[1].alias("doc_id"), ends[0].alias("neighbor")))
+        reverse = F.struct(F.col("neighbor").alias("doc_id"), F.col("doc_id").alias("neighbor"))
+        both_ways = F.array(F.struct("doc_id", "neighbor"), reverse)
         edges = store(ends.select(F.inline(both_ways)).distinct())
         nodes = store(_nodes(weights, edges))
         mean = nodes.agg(F.zeroifnull(F.sum("weight"))).first()[0] / shards
@@ -87,7 +88,7 @@ def count_cut_links(assignment: DataFrame, links: DataFrame) -> int:
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Store the documents as Parquet in new folders `shard=N`, whose files hold the slots in the order of their names."""
+    """Store the documents as Parquet in new folders `shard=N`, whose files, by name, hold the slots in order."""
     placed = identified(documents).drop("shard", "slot").join(assignment.select("doc_id", "shard", "slot"), "doc_id")
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
@@ -125,8 +126,8 @@ def _wishes(edges: DataFrame, placed: DataFrame, store: Store) -> DataFrame:
     """The documents that would cut fewer links in another shard, with that `target` and their `gain`."""
     homes = placed.select(F.col("doc_id").alias("neighbor"), F.col("shard").alias("target"))
     tally = lookup(edges, homes, "neighbor", "inner").groupBy("doc_id", "target")
-    options = tally.agg(F.count("*").alias("links"), F.max(F.xxhash64("neighbor")).alias("magnet")).join(placed, "doc_id")
-    chosen = options.groupBy("doc_id", "shard", "weight", "degree").agg(
+    options = tally.agg(F.count("*").alias("links"), F.max(F.xxhash64("neighbor")).alias("magnet"))
+    chosen = options.join(placed, "doc_id").groupBy("doc_id", "shard", "weight", "degree").agg(
         F.max(F.struct("links", "magnet", "target")).alias("best"),
         F.sum(F.when(F.col("target") == F.col("shard"), F.col("links")).otherwise(0)).alias("kept"),
     )
@@ -152,7 +153,8 @@ def _within_quotas(wishes: DataFrame, room: np.ndarray, store: Store) -> tuple[D
     while (_net_inflow(flows, len(room)) > room).any():
         if ranked is None:
             queue = wishes.withColumn("loss", -F.col("gain"))
-            ranked = store(with_running(queue, ["shard", "target"], ["loss", "magnet", "doc_id"], end=running_sum("weight")))
+            best_first = ["loss", "magnet", "doc_id"]
+            ranked = store(with_running(queue, ["shard", "target"], best_first, end=running_sum("weight")))
         rows = [(*route, quota) for route, quota in _quotas(flows, room).items()]
         quotas = wishes.sparkSession.createDataFrame(rows, "shard int, target int, quota long")
         granted = ranked.join(F.broadcast(quotas), ["shard", "target"]).where(F.col("end") <= F.col("quota"))
@@ -161,7 +163,8 @@ def _within_quotas(wishes: DataFrame, room: np.ndarray, store: Store) -> tuple[D
 
 
 def _flows(moves: DataFrame) -> Flows:
-    return {(shard, target): weight for shard, target, weight in moves.groupBy("shard", "target").sum("weight").collect()}
+    routes = moves.groupBy("shard", "target").sum("weight").collect()
+    return {(shard, target): weight for shard, target, weight in routes}
 
 
 def _net_inflow(flows: Flows, shards: int) -> np.ndarray:

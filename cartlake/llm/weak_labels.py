@@ -88,7 +88,8 @@ def _letters(surface: Surface) -> np.ndarray:
 
 def _wordless(surface: Surface) -> np.ndarray:
     is_wordlike = np.isin(np.arange(len(_CLASSES) + 1), (LETTER, CAPITAL, DIGIT))
-    return surface.share_of_words(~is_wordlike[surface.classes[surface.words.starts]] & ~is_wordlike[surface.last_classes()])
+    first, last = surface.classes[surface.words.starts], surface.last_classes()
+    return surface.share_of_words(~is_wordlike[first] & ~is_wordlike[last])
 
 
 LABELLERS = (
@@ -121,7 +122,8 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is clean, for each row of votes."""
         on_clean, on_junk = self.accuracy_on_clean, self.accuracy_on_junk
-        evidence = (votes == CLEAN) @ np.log(on_clean / (1 - on_junk)) + (votes == JUNK) @ np.log((1 - on_clean) / on_junk)
+        per_approval, per_objection = np.log(on_clean / (1 - on_junk)), np.log((1 - on_clean) / on_junk)
+        evidence = (votes == CLEAN) @ per_approval + (votes == JUNK) @ per_objection
         return sigmoid(evidence + self.prior_log_odds)
 
 
@@ -138,7 +140,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """
 
     def accuracy(weights: np.ndarray, right: int) -> np.ndarray:
-        return (weights @ (votes == right) + _PRIOR_RIGHT) / (weights @ (votes != ABSTAIN) + _PRIOR_RIGHT + _PRIOR_WRONG)
+        correct, cast = weights @ (votes == right), weights @ (votes != ABSTAIN)
+        return (correct + _PRIOR_RIGHT) / (cast + _PRIOR_RIGHT + _PRIOR_WRONG)
 
     clean = np.maximum(1 - (votes == JUNK).sum(axis=1) / 2, 0)
     for _ in range(_MOST_PASSES):

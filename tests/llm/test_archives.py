@@ -32,7 +32,8 @@ def record(body, http="HTTP/1.1 200 OK"):
 
 
 def index_line(url, filename, offset, length):
-    return f"key 2024 {json.dumps({'url': url, 'filename': filename, 'offset': str(offset), 'length': length})}\n".encode()
+    entry = {"url": url, "filename": filename, "offset": str(offset), "length": length}
+    return f"key 2024 {json.dumps(entry)}\n".encode()
 
 
 @pytest.mark.parametrize("zip64", [False, True])
@@ -43,7 +44,8 @@ def test_members_are_located_in_what_another_writer_packed(monkeypatch, zip64):
     members = {"empty": b"", "large/é": b"PK\x05\x06" * 30, "small": b"abc"}
     content = packed(members, comment=b"PK\x05\x06 looks like the end of the directory")
     assert (b"PK\x06\x06" in content) == zip64
-    found = {name: content[offset : offset + length] for name, _, offset, length in read_members(pa.BufferReader(content))}
+    listed = read_members(pa.BufferReader(content))
+    found = {name: content[offset : offset + length] for name, _, offset, length in listed}
     assert found == members
 
 
@@ -97,7 +99,8 @@ def test_pages_come_back_byte_for_byte_from_packages_that_other_tools_can_open(s
     htmls = [None, "", "short", "short", common, "WARC/1.1\r\n\r\n\0😀", "long " * 400_000]
     rows = [(number, f"https://example.com/{number} \r\nX: y", html) for number, html in enumerate(htmls)]
     copies = [(8, None, common), (8, None, common), (None, None, common)]
-    pages = with_clashing(spark.createDataFrame(rows + copies, "page_id long, url string, html string").coalesce(1), "digest")
+    table = spark.createDataFrame(rows + copies, "page_id long, url string, html string").coalesce(1)
+    pages = with_clashing(table, "digest")
     assert write_packages(pages, str(folder), package_bytes=1_000) == 10
 
     records = read_records(read_index(list_members(spark, str(folder)), slice_bytes=300))

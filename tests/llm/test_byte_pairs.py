@@ -13,7 +13,8 @@ from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing
 
 @pytest.fixture(scope="module")
 def library():
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, read_vocabulary(RANK_FILE).splitlines())}
+    entries = map(bytes.split, read_vocabulary(RANK_FILE).splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -47,7 +48,8 @@ def test_white_space_beyond_the_library_s_own_limit_comes_back_whole(tokenizer):
 def test_texts_get_the_library_s_ids_and_decode_to_their_bytes(spark, library, tokenizer):
     texts = [*ODD_TEXTS, "<|endoftext|>", prose(1, 20_000, "ru")]
     rows = [*enumerate(texts), (0, None), (None, "no id")]
-    coded = decode_ids(encode_texts(with_clashing(documents(spark, rows), "token_ids", "decoded"), tokenizer), tokenizer)
+    table = with_clashing(documents(spark, rows), "token_ids", "decoded")
+    coded = decode_ids(encode_texts(table, tokenizer), tokenizer)
     expected = [(number, library.encode_ordinary(text or ""), (text or "").encode()) for number, text in rows]
     assert_rows(coded.select("doc_id", "token_ids", "decoded"), expected)
     assert "Exchange" not in executed_plan(coded)

@@ -52,7 +52,8 @@ def test_items_are_found_however_they_are_disguised(spark, block_bytes):
         *ODD_TEXTS,
     ]
     items = benchmark(spark, " ".join(ITEM), " ".join(OTHER), " ".join(ITEM), None, "", "two words", "so " * 12)
-    found = find_benchmark_items(with_clashing(documents(spark, texts), "coverage"), items, block_bytes=block_bytes).collect()
+    table = with_clashing(documents(spark, texts), "coverage")
+    found = find_benchmark_items(table, items, block_bytes=block_bytes).collect()
     assert_rows(
         [(row.doc_id, row.item_id, row.coverage, len(row.tiles)) for row in found],
         [(0, 0, 1.0, 1), (1, 0, 1.0, 8), (2, 0, 1.0, 1), (3, 0, 0.5, 1), (3, 1, 1.0, 1), (6, 6, 1.0, 1)],

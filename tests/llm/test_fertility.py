@@ -39,13 +39,15 @@ def test_measures_equal_those_taken_word_by_word(spark, byte_pairs, vocabularies
         tokens = [token for word in words for token in byte_pairs.encoding.encode_ordinary(f" {word}")]
         pieces = [piece for word in words for piece in model.encode(word)]
         return (
-            *(len(words), characters, len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)),
+            *(len(words), characters, len(re.findall(r"[#*$%&|<>]", text))),
+            *(len(lines) - len(set(lines)), len(repeated)),
             *(characters / max(len(units), 1) for units in (tokens, pieces)),
             sum(map(model.is_byte, pieces)) / max(len(pieces), 1),
             sum((-n / len(tokens) * math.log2(n / len(tokens)) for n in Counter(tokens).values()), 0.0),
         )
 
-    texts = [*ODD_TEXTS[:-1], "a b c A b c a b c d\n \n \nx\nx\nx\r\n<#|>", "a a a a", "ᚠᚢᚦ runes", prose(1, 5_000, "de")]
+    repetitive = ["a b c A b c a b c d\n \n \nx\nx\nx\r\n<#|>", "a a a a"]
+    texts = [*ODD_TEXTS[:-1], *repetitive, "ᚠᚢᚦ runes", prose(1, 5_000, "de")]
     measured = measure_texts(with_clashing(documents(spark, texts), "n_words"), vocabularies).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("chars_per_token", "chars_per_piece", "byte_fallback_share", "token_entropy"),
@@ -75,4 +77,5 @@ def test_each_text_is_held_against_its_own_language_or_script(spark, vocabularie
     kinds = {1: clean, 2: junk, None: too_plain}
     table = with_clashing(documents(spark, [(kind, *row) for kind, rows in kinds.items() for row in rows]), "kept")
     verdicts = apply_fertility_rules(table, vocabularies).groupBy("doc_id", "base_failed", "kept").count()
-    assert_rows(verdicts, [(1, False, True, len(clean)), (2, False, False, len(junk)), (None, True, False, len(too_plain))])
+    expected = [(1, False, True, len(clean)), (2, False, False, len(junk)), (None, True, False, len(too_plain))]
+    assert_rows(verdicts, expected)

@@ -29,7 +29,8 @@ def brute_force_links(texts, similarity):
     sets = [shingle_set(split_words(text), similarity.width) for text in texts]
     pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
     threshold = Fraction(str(similarity.threshold))
-    return sets, [(a, b, common, common / either) for a, b, common, either in pairs if common and common >= threshold * either]
+    linked = (pair for pair in pairs if pair[2] and pair[2] >= threshold * pair[3])
+    return sets, [(a, b, common, common / either) for a, b, common, either in linked]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8), Similarity(1, 0.3), Similarity(2, 1.0)])
@@ -65,7 +66,12 @@ def test_pairs_are_all_links_between_different_sets(spark, monkeypatch):
 
 def test_a_large_family_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
     compared, verified = [], jaccard._Join.verified
-    monkeypatch.setattr(jaccard._Join, "verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs))
+
+    def counted(join, pairs):
+        compared.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(jaccard._Join, "verified", counted)
     family = [edited(made_up_words("template", 300), copy, 1 + copy % 2) for copy in range(1000)]
     sharing = [made_up_words("passage", 60) + made_up_words(number, 120) for number in range(1000)]
     groups = similarity_groups(documents(spark, map(" ".join, family + sharing)))

@@ -80,7 +80,8 @@ def test_held_out_languages_are_recognized(spark, corpus):
 
 def test_shards_describe_their_texts_and_hold_equal_ones_together(spark, corpus, texts):
     rows = jobs.balanced_shards(spark, corpus, shards=3).collect()
-    assert_rows([row[:3] for row in rows], [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()])
+    described = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert_rows([row[:3] for row in rows], described)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     loads = [sum(row.size for row in rows if row.shard == shard) for shard in range(3)]
     assert max(loads) <= 1.05 * min(loads)
@@ -98,7 +99,8 @@ def test_token_digests_are_those_of_the_ids_and_the_text(spark, corpus, texts):
 
 def test_just_the_documents_that_quote_the_benchmark_are_contaminated(spark, corpus, texts):
     items = [" ".join(item.split()) for item in read(corpus, "benchmark")["text"].to_pylist()]
-    expected = [(doc_id, any(item in " ".join(text.decode().split()) for item in items)) for doc_id, text in texts.items()]
+    spaced = {doc_id: " ".join(text.decode().split()) for doc_id, text in texts.items()}
+    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in spaced.items()]
     assert any(quotes for _, quotes in expected)
     assert_rows(jobs.benchmark_contamination(spark, corpus).select("doc_id", "contaminated"), expected)
 
@@ -116,7 +118,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):
         -10: f"{prose(3, 96)} {item}",
     }
     clean = [(-1000 - seed, prose(f"clean {seed}", 120)) for seed in range(30)]
-    docs = with_clashing(documents(spark, [*planted.items(), *clean, clean[0], (None, prose(4, 60), None)]), "n_removed_words")
+    rows = [*planted.items(), *clean, clean[0], (None, prose(4, 60), None)]
+    docs = with_clashing(documents(spark, rows), "n_removed_words")
     columns, left = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = pin_as_table(stage(spark, docs, corpus))

@@ -24,7 +24,8 @@ def brute_force(text):
     counts = {(lang, size): Counter() for lang in SYLLABLES for size in range(4)}
     for _, known, lang in TRAINING:
         for size in range(4):
-            counts[lang, size].update(unit for word in regex.findall(r"\p{L}+", known.lower()) for unit in units(word, size))
+            for word in regex.findall(r"\p{L}+", known.lower()):
+                counts[lang, size].update(units(word, size))
     words, costs = regex.findall(r"\p{L}+", text.lower()), dict.fromkeys(SYLLABLES, 0.0)
     for word in words:
         for size in (0, 3, 2, 1):
@@ -36,7 +37,8 @@ def brute_force(text):
             if seen:
                 break
     best = min(costs, key=costs.get)
-    return best, pytest.approx(1 / sum(math.exp((costs[best] - cost) / len(words)) for cost in costs.values()), abs=1e-5)
+    odds = sum(math.exp((costs[best] - cost) / len(words)) for cost in costs.values())
+    return best, pytest.approx(1 / odds, abs=1e-5)
 
 
 @pytest.mark.parametrize("broadcast_costs", [0, 200, 100_000])
@@ -54,5 +56,6 @@ def test_held_out_texts_are_recognized_and_odd_ones_get_an_answer(spark, model):
     table = with_clashing(documents(spark, [*held_out, mostly_german, *odd]), "score", "costs")
     found = identify_languages(table, model).collect()
     assert model.languages == list(SYLLABLES) and len(found) == len(held_out) + 1 + len(odd)
-    assert {(row.doc_id, row.lang_pred) for row in found if row.doc_id is not None} == {*enumerate(SYLLABLES), (9, "und")}
+    answers = {(row.doc_id, row.lang_pred) for row in found if row.doc_id is not None}
+    assert answers == {*enumerate(SYLLABLES), (9, "und")}
     assert all(row.lang_pred in SYLLABLES and 0 < row.score <= 1 for row in found if row.doc_id is None)

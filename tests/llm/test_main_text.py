@@ -15,16 +15,20 @@ MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8))
 CHATTER = f"<p>{prose(3, 400)}</p>"
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{MENU}</header><article>{STORY}</article><aside>{CHATTER}</aside><footer>Bye</footer>",
-    "classes": f"<div id='topNav'>{MENU}</div><div class='post-content'>{STORY}</div><div class='comments'>{CHATTER}</div>",
+    "semantic": f"<header><h1>Site</h1>{MENU}</header><article>{STORY}</article>"
+    f"<aside>{CHATTER}</aside><footer>Bye</footer>",
+    "classes": f"<div id='topNav'>{MENU}</div><div class='post-content'>{STORY}</div>"
+    f"<div class='comments'>{CHATTER}</div>",
     "no_hints": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>{MENU}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table>",
     "in_a_form": f"<form><div class='left-sidebar-layout'><nav>{MENU}</nav><main>{STORY}</main></div></form>",
     "teasers": f"<main><article>{STORY}</article><article><p>{prose(4, 30)}</p></article></main>",
-    "nested_comments": f"<article class='post tag-social'>{STORY}<section><article>{CHATTER}</article></section></article>",
+    "nested_comments": f"<article class='post tag-social'>{STORY}"
+    f"<section><article>{CHATTER}</article></section></article>",
     "advert_inside": f"<div class='cookie-notice'>{CHATTER}</div><article>"
     + STORY.replace("<p>The end", f"<div class='ad'>{MENU}{CHATTER}</div><form><button>Go</button></form><p>The end"),
-    "scripts": f"<head><title>Title</title><style>p{{}}</style></head>{STORY}<script>x='<p>{prose(5, 99)}'</script><!-- <p>no -->",
+    "scripts": f"<head><title>Title</title><style>p{{}}</style></head>{STORY}"
+    f"<script>x='<p>{prose(5, 99)}'</script><!-- <p>no -->",
 }
 
 

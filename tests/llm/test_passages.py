@@ -66,7 +66,7 @@ def test_repeats_and_near_repeats_go_and_everything_else_stays(spark):
     ]
     rows = [(number, before) for number, (before, _, _) in enumerate(cases)]
     table = with_clashing(documents(spark, [*rows, rows[0], (None, text(passage))]), "n_removed_words", "start")
-    expected = [(n, before if after is None else after, count, "mine") for n, (before, after, count) in enumerate(cases)]
+    expected = [(n, old if new is None else new, count, "mine") for n, (old, new, count) in enumerate(cases)]
     found = remove_repeated_passages(table).select("doc_id", "text", "n_removed_words", "start")
     assert_rows(found, [*expected, (None, text(passage), 0, "mine")])
 

@@ -10,7 +10,8 @@ from tests.llm.texts import ODD_TEXTS, SYLLABLES, documents, made_up_words, pros
 def junk(seed):
     """Text that is spoiled on purpose, in one of four ways."""
     words = made_up_words(seed, 80)
-    return [" | ".join(words), "### ".join(words), "!! ".join(words[:15] * 5).upper(), " ".join(sorted(words[:6] * 15))][seed % 4]
+    shouted, stuffed = "!! ".join(words[:15] * 5).upper(), " ".join(sorted(words[:6] * 15))
+    return [" | ".join(words), "### ".join(words), shouted, stuffed][seed % 4]
 
 
 def clean(seed):

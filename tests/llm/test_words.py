@@ -26,7 +26,8 @@ def spelled(words):
 @given(BATCHES)
 def test_words_are_those_of_the_regular_expression(texts):
     batch = pa.array(["skipped", *texts])[1:]
-    for words, pattern in ((Words.between_spaces(batch), r"[^\x20\x09-\x0d]+"), (Words.made_of(r"\p{L}", batch), r"\p{L}+")):
+    splits = (Words.between_spaces(batch), r"[^\x20\x09-\x0d]+"), (Words.made_of(r"\p{L}", batch), r"\p{L}+")
+    for words, pattern in splits:
         expected = [regex.findall(pattern, text) for text in texts]
         assert spelled(words) == sum(expected, [])
         assert words.hashes().counts.tolist() == list(map(len, expected))

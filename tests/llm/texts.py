@@ -45,7 +45,7 @@ def shingle_set(words, width):
 
 def documents(spark, texts, lang="en"):
     """A documents table from texts, which are numbered, or from (`doc_id`, `text`) or (`doc_id`, `text`, `lang`)."""
-    rows = [(*entry, lang)[:3] if isinstance(entry, tuple) else (number, entry, lang) for number, entry in enumerate(texts)]
+    rows = [(*entry, lang)[:3] if isinstance(entry, tuple) else (at, entry, lang) for at, entry in enumerate(texts)]
     return spark.createDataFrame([(*row, "web", len(row[1] or "")) for row in rows], DOCUMENTS).coalesce(2)
 
 
