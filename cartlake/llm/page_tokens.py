@@ -30,6 +30,7 @@ _FURNITURE_HINTS = _DISCUSSION_HINTS | frozenset(
 _CONTENT_NAMES = re.compile(r"main|(?:(?:article|entry|post|story|main)[-_]{0,2}(?:body|content|text))|article|story")
 _DESCRIBES_OTHERS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _PLAIN, _MAIN, _ARTICLE, _ASIDE, _EXCLUDED = range(5)
@@ -64,7 +65,9 @@ def tokenize(html: str) -> tuple[list[Token], bool]:
     parser = _Parser()
     # Older versions of Python's parser fail on a malformed marked section, which to a browser is a comment.
     parser.feed(html.replace("<![", "<!_["))
-    parser.close()
+    # Closing would turn a tag in which the page breaks off into text.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     return parser.tokens, _settle_surroundings(parser.elements)
 
 
