@@ -107,9 +107,9 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     with scratch_tables(documents.sparkSession) as store:
         join = _Join(documents, similarity, store)
         untied = join.circles.withColumns({"is_outsider": F.lit(True), "tied_to": F.col("doc_id")})
-        links = join.verified(join.leader_pairs().union(join.other_pairs(untied)))
-        ordered = links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).distinct()
-        return pin_as_table(ordered), pin_as_table(join.members)
+        pairs = join.leader_pairs().union(join.other_pairs(untied))
+        ordered = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).distinct()
+        return pin_as_table(join.verified(ordered)), pin_as_table(join.members)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -169,7 +169,7 @@ class _Join:
         return screened.distinct()
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (`a`, `b`) that link, with their `overlap` and `jaccard`: partial overlaps, summed per pair."""
+        """Those of distinct pairs (`a`, `b`) that link, with `overlap` and `jaccard`: partial overlaps, summed up."""
         pairs = self._store(pairs)
 
         def segments(end: str) -> DataFrame:
