@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cartlake.llm.batches import Columns, map_batches, text_of, with_computed
 from cartlake.llm.words import Lists, Words, bounds_of, first_occurrences, mix
 from cartlake.operators.joins import lookup
-from cartlake.workspace import pin_as_table, scratch_tables
+from cartlake.session import settings
+from cartlake.workspace import Store, pin_as_table, scratch_tables
 
 UNDETERMINED = "und"
 
@@ -25,6 +26,8 @@ _LETTERS = r"[\p{L}\p{M}]"
 # Scripts without spaces have runs of letters of any length. These are read as several words.
 _LONGEST_WORD_BYTES = 48
 _MOST_LANGUAGES = 5_000
+# Every step ends in a stored table, so its shuffle files need not wait for the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -47,14 +50,14 @@ def train_language_model(labelled: DataFrame, longest_gram: int = 5, unseen_fact
     penalty for all, so that a language does not win unknown words by having little training text.
     """
     rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_of())
-    with scratch_tables(labelled.sparkSession) as store:
+    with scratch_tables(labelled.sparkSession) as store, settings(labelled.sparkSession, _RELEASE_SHUFFLES):
         seen = map_batches(rows, _count_words, "lang string, word string, count long")
         word_counts = store(seen.groupBy("word", "lang").agg(F.sum("count").alias("count")))
         totals = _totals(word_counts, longest_gram)
         languages = list(totals)
 
         words = _with_costs(word_counts.withColumn("size", F.lit(0)), "word", totals, unseen_factor)
-        split = _grams(word_counts.hint("rebalance"), longest_gram)
+        split = _grams(word_counts, longest_gram)
         gram_counts = split.groupBy("gram", "size", "lang").agg(F.sum("count").alias("count"))
         grams = _with_costs(gram_counts, "gram", totals, unseen_factor).drop("count")
         return LanguageModel(languages, pin_as_table(words), pin_as_table(grams), longest_gram)
@@ -73,16 +76,21 @@ def identify_languages(documents: DataFrame, model: LanguageModel, broadcast_cos
     spark, languages = documents.sparkSession, len(model.languages)
     if not languages:
         return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    common = spark.sparkContext.broadcast(_CommonWords(model, broadcast_costs // (languages + 1)))
+    is_common = _is_common(model, broadcast_costs // (languages + 1))
+    common = spark.sparkContext.broadcast(_CommonWords(model.words.where(is_common), languages))
 
     texts = documents.select("doc_id", "text", text_of().rlike(r"\p{L}").alias("has_letter"))
     schema = "n_words long, costs array<double>, rare array<string>"
     scanned = with_computed(texts, lambda batch: common.value.score(batch), schema, text_of())
     scanned = pin_as_table(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    rare = scanned.select("row", F.explode("rare").alias("word"))
-    priced = lookup(rare, _price(rare.select("word").distinct(), model), "word", "inner")
-    extra = priced.groupBy("row").agg(F.array(*(F.sum(F.col("costs")[i]) for i in range(languages))).alias("extra"))
+    with scratch_tables(spark) as store, settings(spark, _RELEASE_SHUFFLES):
+        rare = scanned.select("row", F.explode("rare").alias("word"))
+        looked_up = store(rare.select("word").distinct().join(model.words.where(~is_common), "word", "left"))
+        prices = store(_backed_off(looked_up.where(F.isnull("costs")).select("word"), model, store))
+        priced = lookup(rare, prices.union(looked_up.select("word", "costs").dropna()), "word", "inner")
+        sums = F.array(*(F.sum(F.col("costs")[i]) for i in range(languages))).alias("extra")
+        extra = pin_as_table(priced.groupBy("row").agg(sums))
     costs = F.coalesce(F.zip_with("costs", "extra", lambda common, rare: common + rare), "costs")
     totals = scanned.join(extra, "row", "left").withColumn("costs", costs).withColumn("best", F.array_min("costs"))
 
@@ -100,18 +108,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel, broadcast_cos
 class _CommonWords:
     """The costs of a model's commonest words, by their hashes."""
 
-    def __init__(self, model: LanguageModel, most: int) -> None:
-        histogram = model.words.groupBy(F.floor(8 * F.log2("count")).alias("level")).count().collect()
-        by_level = sorted(histogram, reverse=True)
-        fitting = [level for (level, _), total in zip(by_level, np.cumsum([n for _, n in by_level])) if total <= most]
-        chosen = model.words.where(F.floor(8 * F.log2("count")).isin(fitting)).select("word", "costs")
-
+    def __init__(self, chosen: DataFrame, languages: int) -> None:
         def hashed(words: pa.Array, costs: pa.Array) -> Columns:
             return {"hash": Words.between_spaces(words).hashes().values.view(np.int64), "costs": costs}
 
-        table = map_batches(chosen, hashed, "hash long, costs array<float>").toArrow()
+        table = map_batches(chosen.select("word", "costs"), hashed, "hash long, costs array<float>").toArrow()
         self._hashes = table["hash"].to_numpy().view(np.uint64)
-        costs = table["costs"].combine_chunks().flatten().to_numpy().reshape(-1, len(model.languages))
+        costs = table["costs"].combine_chunks().flatten().to_numpy().reshape(-1, languages)
         # The last column is for words that are not listed.
         self._costs = np.ascontiguousarray(np.pad(costs, ((0, 1), (0, 0))).T)
 
@@ -133,6 +136,14 @@ class _CommonWords:
         }
 
 
+def _is_common(model: LanguageModel, most: int) -> Column:
+    """A condition on a model's words that at most so many of the commonest meet."""
+    level = F.floor(8 * F.log2("count"))
+    histogram = sorted(model.words.groupBy(level).count().collect(), reverse=True)
+    reached = np.cumsum([words for _, words in histogram])
+    return level.isin([value for (value, _), words in zip(histogram, reached) if words <= most])
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.made_of(_LETTERS, pc.utf8_lower(texts)).cut_to(_LONGEST_WORD_BYTES)
 
@@ -179,11 +190,18 @@ def _with_costs(counts: DataFrame, unit: str, totals: dict[str, list[int]], unse
     return units.select(unit, "count", F.array(*(-F.log(f) for f in frequencies)).cast("array<float>").alias("costs"))
 
 
-def _price(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The `costs` of distinct words: their own if known, else those of their longest known n-grams, else no row."""
-    looked_up = words.join(model.words, "word", "left")
-    known = looked_up.where(F.col("costs").isNotNull()).select("word", F.col("costs").cast("array<double>"))
-    grams = _grams(looked_up.where(F.isnull("costs")).select("word"), model.longest_gram)
+def _backed_off(words: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
+    """The `costs` of unseen words: those of their longest known n-grams, or no row if they have none.
+
+    Nearly every word has a known n-gram of the greatest length, so only the others are cut into shorter ones.
+    """
     means = F.array(*(F.avg(F.col("costs")[i]) for i in range(len(model.languages)))).alias("costs")
-    by_size = lookup(grams, model.grams, "gram", "inner").groupBy("word", "size").agg(means)
-    return known.union(by_size.groupBy("word").agg(F.max_by("costs", "size")))
+    is_longest = F.length("gram") == model.longest_gram
+
+    def by_size(unpriced: DataFrame, wanted: Column) -> DataFrame:
+        grams = _grams(unpriced, model.longest_gram).where(wanted)
+        return lookup(grams, model.grams.where(wanted), "gram", "inner").groupBy("word", "size").agg(means)
+
+    by_longest = store(by_size(words, is_longest).drop("size"))
+    by_shorter = by_size(words.join(by_longest, "word", "left_anti"), ~is_longest)
+    return by_longest.union(by_shorter.groupBy("word").agg(F.max_by("costs", "size")))
