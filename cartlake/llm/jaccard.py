@@ -5,8 +5,9 @@ fragment is a segment. The overlap of two documents is counted fragment by fragm
 
 Fragments also tell which pairs are worth counting. Two similar sets differ in few n-grams, so on a cut into more
 fragments than that, some of their segments are identical. Documents with such a segment in common form a circle
-around the most central of them, the leader. Members are compared with their leader, and only those that fail are
-screened against the rest of their circle. A family of near copies so costs one comparison per member.
+around the most central of them, the leader. A member is compared with its closest leader, then with those that
+this has not tied it to, and only where that fails is it screened against the rest of the circle. A family of near
+copies so costs about one comparison per member.
 """
 
 from dataclasses import dataclass
@@ -90,8 +91,9 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
     """
     with scratch_tables(documents.sparkSession) as store:
         join = _Join(documents, similarity, store)
-        to_leader = store(join.verified(join.leader_pairs()))
-        links = to_leader.union(join.verified(join.other_pairs(_with_known_ties(join.circles, to_leader))))
+        to_leader = join.ties_to_leaders()
+        further = join.verified(join.other_pairs(_with_known_ties(join.circles, to_leader)))
+        links = to_leader.union(further.select("a", "b"))
         components = connected_components(links).select(F.col("node").alias("copy_of"), "component")
         grouped = lookup(join.members, components, "copy_of")
         component = F.coalesce("component", "copy_of").alias("component_id")
@@ -135,13 +137,24 @@ class _Join:
         firsts = self.members.where(F.col("doc_id") == F.col("copy_of")).select("doc_id")
         distinct_sets = summaries.where(F.size("signatures") > 0).join(firsts, "doc_id", "left_semi")
         self.circles = store(_circles(store(_rarest_signatures(distinct_sets, shared))))
-        """`leader` and `doc_id`. Any two sets that link are in one circle, or one is the other's leader."""
+        """`leader`, `doc_id` and `is_closest`. Two sets that link are in one circle, or one is the other's leader."""
         involved = self.circles.select(F.explode(F.array("leader", "doc_id")).alias("doc_id"))
         self._sets = store(self._cut_sets(KeyFilter.of(involved)))
 
-    def leader_pairs(self) -> DataFrame:
+    def leader_pairs(self, where: str = "true") -> DataFrame:
         """Each member `a` of a circle with its leader `b`."""
-        return self.circles.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+        return self.circles.where(where).select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+
+    def ties_to_leaders(self) -> DataFrame:
+        """Those `leader_pairs` that link, or that both link with the same closest leader."""
+        closest = self._store(self.verified(self.leader_pairs("is_closest")).select("a", "b"))
+        others = self.leader_pairs("NOT is_closest")
+        for end in ("a", "b"):
+            others = lookup(others, closest.toDF(end, f"leader_{end}"), end)
+        is_tied = (F.col("leader_a") == F.col("leader_b")).eqNullSafe(True)
+        others = self._store(others.select("a", "b", is_tied.alias("is_tied")))
+        tied, doubtful = (others.where(F.col("is_tied") == flag).select("a", "b") for flag in (True, False))
+        return self._store(closest.union(tied).union(self.verified(doubtful).select("a", "b")))
 
     def other_pairs(self, circles: DataFrame) -> DataFrame:
         """Each outsider `a` with the members `b` of its circle that it may link with and is not tied to already.
@@ -171,6 +184,8 @@ class _Join:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of distinct pairs (`a`, `b`) that link, with `overlap` and `jaccard`: partial overlaps, summed up."""
         pairs = self._store(pairs)
+        if pairs.isEmpty():
+            return pairs.withColumns({"overlap": F.lit(0).cast("long"), "jaccard": F.lit(0.0)})
 
         def segments(end: str) -> DataFrame:
             needed, _ = split_by_likely(self._sets, F.col("doc_id"), pairs.select(end))
@@ -258,7 +273,9 @@ def _circles(postings: DataFrame) -> DataFrame:
     leader = F.min(F.struct(-F.col("central"), "doc_id"))["doc_id"].alias("leader")
     leaders = postings.groupBy("signature").agg(leader, F.count("*").alias("members")).where(F.col("members") > 1)
     led = lookup(postings, leaders, "signature", "inner").where(F.col("doc_id") != F.col("leader"))
-    return led.select("leader", "doc_id").distinct()
+    most_shared_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "leader")
+    is_closest = (F.row_number().over(most_shared_first) == 1).alias("is_closest")
+    return led.groupBy("leader", "doc_id").count().select("leader", "doc_id", is_closest)
 
 
 def _with_known_ties(circles: DataFrame, to_leader: DataFrame) -> DataFrame:
