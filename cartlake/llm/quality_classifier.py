@@ -94,7 +94,7 @@ def learn_abusive_words(
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     sample = usable.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     labelled = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
-    distinct = labelled.repartition(documents.sparkSession.sparkContext.defaultParallelism, "text").groupBy("text")
+    distinct = labelled.groupBy("text").agg(F.max("toxic"))
 
     def count(texts: pa.Array, toxic: pa.Array) -> Columns:
         words = _plain_words(texts)
@@ -104,7 +104,7 @@ def learn_abusive_words(
         in_toxic = np.bincount(numbers, toxic.to_numpy()[hashes.owners[once]]).astype(np.int64)
         return {"word": words.strings(once[firsts]), "texts": np.bincount(numbers), "toxic": in_toxic}
 
-    counts = map_batches(distinct.agg(F.max("toxic")), count, "word string, texts long, toxic long")
+    counts = map_batches(distinct, count, "word string, texts long, toxic long")
     totals = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     telling = totals.where((F.col("toxic") >= min_texts) & (F.col("toxic") >= min_precision * F.col("texts")))
     return [row["word"] for row in telling.orderBy(F.desc("toxic"), "word").take(_MOST_ABUSIVE_WORDS)]
