@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -102,8 +103,7 @@ def encode_texts(documents: DataFrame, tokenizer: BytePairs) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> Columns:
-        ids = list(map(shared.value.encode, texts.to_pylist()))
-        return {"token_ids": Lists(np.concatenate(ids), bounds_of(list(map(len, ids)))).to_arrow()}
+        return {"token_ids": _encoded(shared.value, texts).to_arrow()}
 
     return with_computed(documents, encode, "token_ids array<int>", text_of())
 
@@ -119,3 +119,20 @@ def decode_ids(encoded: DataFrame, tokenizer: BytePairs) -> DataFrame:
         return {"decoded": list(map(shared.value.decode, Lists.from_arrow(lists)))}
 
     return with_computed(encoded, decode, "decoded binary", F.col("token_ids"))
+
+
+def encode_and_verify(documents: DataFrame, tokenizer: BytePairs) -> DataFrame:
+    """`encode_texts`, which also adds whether the ids decode to the text again as `round_trips`, in the same pass."""
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode(texts: pa.Array) -> Columns:
+        ids = _encoded(shared.value, texts)
+        decoded = pa.array(map(shared.value.decode, ids), pa.large_binary())
+        return {"token_ids": ids.to_arrow(), "round_trips": pc.equal(decoded, texts.cast(pa.large_binary()))}
+
+    return with_computed(documents, encode, "token_ids array<int>, round_trips boolean", text_of())
+
+
+def _encoded(tokenizer: BytePairs, texts: pa.Array) -> Lists:
+    ids = list(map(tokenizer.encode, texts.to_pylist()))
+    return Lists(np.concatenate(ids), bounds_of(list(map(len, ids))))

@@ -93,7 +93,8 @@ def remove_repeated_passages(
     # The column that is about to be replaced has the one name that cannot clash.
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias(count_column))
     cut = with_computed(
-        lookup(doubtful, spans, "doc_id"),
+        # A broadcast would put the filter and the cut into one task, and so double an executor's Python workers.
+        lookup(doubtful, spans.hint("merge"), "doc_id"),
         lambda texts, spans: dict(zip(("text", count_column), _cut(texts, spans))),
         f"text string, {count_column} long",
         F.make_valid_utf8(F.col("text").cast("string")),

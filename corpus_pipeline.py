@@ -7,8 +7,7 @@ is stored as Parquet and read again, so no stage's plan reaches into another and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import text_of
-from cartlake.llm.byte_pairs import BytePairs, decode_ids, encode_texts, read_vocabulary
+from cartlake.llm.byte_pairs import BytePairs, encode_and_verify, read_vocabulary
 from cartlake.llm.contamination import drop_contaminated
 from cartlake.llm.corpus import read_table, unused_name
 from cartlake.llm.jaccard import Similarity, drop_near_duplicates
@@ -48,15 +47,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, none for a null text, and whether they decode to the text again."""
-    tokenizer = BytePairs(read_vocabulary(RANK_FILE))
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == text_of().cast("binary")).alias("round_trips"),
-    )
+    encoded = encode_and_verify(docs, BytePairs(read_vocabulary(RANK_FILE)))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")
 
 
 STAGES = [
