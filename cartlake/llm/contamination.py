@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import Columns, as_columns, map_batches, text_of
 from cartlake.llm.corpus import without
-from cartlake.llm.words import Lists, RunningHash, Words, bounds_of, depth, ranges, shingles
+from cartlake.llm.words import Lists, RunningHash, Words, bounds_of, ranges, shingles
 from cartlake.operators.running import running_sum, with_running
 from cartlake.operators.stacking import stack
 from cartlake.workspace import pin_as_table
@@ -132,7 +132,8 @@ class _Items:
         self._words = _words(block["text"].combine_chunks())
         self._needed = rule.words_needed(self._words.counts)
         seeds = shingles(self._words, rule.min_tile)
-        self._seeds, counts = np.unique(seeds.values, return_counts=True)
+        self._seeds, numbers, counts = np.unique(seeds.values, return_inverse=True, return_counts=True)
+        self._seeds_of_item = Lists(numbers.astype(np.int32), seeds.bounds)
         places = ranges(self._words.bounds[:-1], seeds.counts)[np.argsort(seeds.values)]
         self._places = Lists(places.astype(np.int32), bounds_of(counts))
 
@@ -147,10 +148,14 @@ class _Items:
         entries = Lists(self._seed_index.get_indexer(seeds.values), seeds.bounds)
         for text in np.flatnonzero(entries.where(entries.values >= 0).counts).tolist():
             starts = np.flatnonzero(entries[text] >= 0)
-            for item in self._promising(np.unique(entries[text][starts])):
-                # Only words in seeds can be tiled. One word after each stretch of them keeps the stretches apart.
-                kept = np.flatnonzero(depth(starts, starts + self._rule.min_tile + 1, len(words[text])))
-                tiles = greedy_tiles(self._words[item], words[text][kept], self._rule.min_tile)
+            starts = starts[np.argsort(entries[text][starts])]
+            shared = entries[text][starts]
+            for item in self._promising(np.unique(shared)):
+                # Each item meets only its own seeds, so a text that quotes thousands is not swept for every one.
+                own = np.unique(self._seeds_of_item[item]).astype(shared.dtype)
+                first, after = np.searchsorted(shared, own), np.searchsorted(shared, own, "right")
+                kept, seeded = _words_in_seeds(words[text], starts[ranges(first, after - first)], self._rule.min_tile)
+                tiles = greedy_tiles(self._words[item], seeded, self._rule.min_tile)
                 covered = sum(length for _, _, length in tiles)
                 if covered >= self._needed[item]:
                     placed = [(item_start, int(kept[start]), length) for item_start, start, length in tiles]
@@ -168,6 +173,13 @@ def _words(texts: pa.Array) -> Lists:
     return Words.made_of(_WORD_CHARACTERS, pc.utf8_lower(texts)).hashes()
 
 
+def _words_in_seeds(words: np.ndarray, starts: np.ndarray, min_tile: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and hashes of the only words that can be tiled. A blank, which no item has, stands for each gap."""
+    positions = np.unique(starts[:, None] + np.arange(min_tile))
+    gaps = np.flatnonzero(np.diff(positions) > 1) + 1
+    return np.insert(positions, gaps, -1), np.insert(words[positions], gaps, 0)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, in parts that exceed `block_bytes` by one item at most."""
     items = benchmark.groupBy(text_of().alias("text")).agg(F.min("item_id").alias("item_id"))

@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartlake.llm.contamination import drop_contaminated, find_benchmark_items, greedy_tiles
+from cartlake.llm import contamination
+from cartlake.llm.contamination import TilingRule, drop_contaminated, find_benchmark_items, greedy_tiles
 from cartlake.llm.words import mix
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, made_up_words, prose, with_clashing
@@ -69,3 +71,27 @@ def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     assert kept.columns == table.columns
     assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[1] != leak])
     assert drop_contaminated(table, benchmark(spark)).count() == len(rows)
+
+
+def items_in(text, *items):
+    block = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    return [match[1:] for match in contamination._Items(block, TilingRule()).found_in(pa.array([" ".join(text)]))]
+
+
+def test_a_tile_does_not_jump_over_unshared_words():
+    item = [f"item{number}" for number in range(20)]
+    text = [*item[:8], item[11], "far", "apart", *item[12:]]
+    assert items_in(text, item) == [(0, 0.8, brute_force_tiles(item, text, 4))]
+
+
+def test_a_dump_of_the_whole_benchmark_costs_no_more_than_its_length(monkeypatch):
+    lengths = []
+
+    def counted(item, text, min_tile):
+        lengths.append(len(text))
+        return greedy_tiles(item, text, min_tile)
+
+    monkeypatch.setattr(contamination, "greedy_tiles", counted)
+    items = [made_up_words(number, 30) for number in range(300)]
+    assert items_in(sum(items, []), *items) == [(number, 1.0, [(0, 30 * number, 30)]) for number in range(300)]
+    assert sum(lengths) < 2 * 300 * 30
