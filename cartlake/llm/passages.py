@@ -274,7 +274,8 @@ def _similar_spans(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> lis
     """The spans of `own` words that are similar enough to a span of the `other` words, each with that similarity.
 
     A span starts and ends with a shingle that both have. It is split at its widest gap for as long as it falls
-    short of the similarity, or would swallow more new words in a row than a shingle has.
+    short of the similarity, or would swallow more new words in a row than a shingle has. Of equally wide gaps the
+    middle one is taken, so that a long text with edits throughout is halved instead of shortened edit by edit.
     """
     ours, theirs = _stretches(own, rule.width), _stretches(other, rule.width)
     order = np.argsort(theirs, kind="stable")
@@ -290,7 +291,9 @@ def _similar_spans(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> lis
             if score >= rule.similarity:
                 spans.append((int(shared[0]), int(shared[-1]) + rule.width, score))
                 continue
-        widest = np.argmax(np.maximum(np.diff(shared), np.abs(np.diff(matched)))) + 1
+        gaps = np.maximum(np.diff(shared), np.abs(np.diff(matched)))
+        tied = np.flatnonzero(gaps == gaps.max())
+        widest = tied[len(tied) // 2] + 1
         was_split |= bool(shared[widest] == shared[widest - 1] + 1)
         pending += [shared[:widest], shared[widest:]]
     if was_split:

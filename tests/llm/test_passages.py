@@ -94,3 +94,18 @@ def test_no_verbatim_repeat_is_missed_where_every_phrase_is_common(spark):
         spans = (shingle_set(source[i:j], 3) for i in range(len(source)) for j in range(i + 3, len(source) + 1))
         assert row.source_id < row.doc_id and row.stop - row.start >= 12
         assert any(len(ours & theirs) >= 0.8 * len(ours | theirs) for theirs in spans)
+
+
+def test_a_long_text_with_evenly_spread_edits_is_split_in_halves(monkeypatch):
+    lengths, jaccard = [], passages._jaccard
+
+    def counted(ours, theirs):
+        lengths.append(len(ours))
+        return jaccard(ours, theirs)
+
+    monkeypatch.setattr(passages, "_jaccard", counted)
+    original = np.arange(1, 20_001, dtype=np.int32)
+    is_edited = (original % 20 == 0) & ((original <= 7_000) | (original > 7_100))
+    spans = passages._similar_spans(np.where(is_edited, -original, original), original, PassageRule())
+    assert any(start <= 7_000 and stop >= 7_119 for start, stop, _ in spans)
+    assert sum(lengths) < 15 * len(original)
