@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import Columns, text_of, with_computed
@@ -190,20 +190,20 @@ def apply_fertility_rules(
 def peer_quartiles(measured: DataFrame, bands: Sequence[Band], min_peers: int) -> DataFrame:
     """The `quartiles` of every measure per `script` and `lang`; a null language stands for the whole script.
 
-    They are read off fine histograms of all rows, so a language of any size costs one short window.
+    Values are rounded down to fine bins first. A task then passes on one short histogram per language and measure,
+    however many rows it read, and the quartiles are those of all rows. Groups below `min_peers` are left out.
     """
-    values = F.create_map(*chain.from_iterable((F.lit(band.measure), F.col(band.measure)) for band in bands))
-    binned = measured.select("script", "lang", F.explode(values).alias("measure", "value"))
-    counts = binned.groupBy("script", "lang", "measure", F.floor(F.col("value") * _BINS_PER_UNIT).alias("bin")).count()
-    histograms = counts.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
-
-    peers = Window.partitionBy("script", "lang", "measure")
-    total = F.sum("count")
-    ranked = histograms.withColumns({"rank": total.over(peers.orderBy("bin")), "all": total.over(peers)})
-    low, high = (F.min(F.when(4 * F.col("rank") >= n * F.col("all"), F.col("bin"))) / _BINS_PER_UNIT for n in (1, 3))
-    found = ranked.where(F.col("all") >= min_peers).groupBy("script", "lang", "measure")
-    entries = found.agg(F.struct("measure", F.struct(low.alias("low"), high.alias("high"))).alias("entry"))
-    return entries.groupBy("script", "lang").agg(F.map_from_entries(F.collect_list("entry")).alias("quartiles"))
+
+    def quartiles(measure: str) -> Column:
+        ranked = f"WITHIN GROUP (ORDER BY floor({measure} * {_BINS_PER_UNIT}))"
+        low, high = (F.expr(f"percentile_disc({share}) {ranked}") / _BINS_PER_UNIT for share in (0.25, 0.75))
+        return F.struct(low.alias("low"), high.alias("high")).alias(measure)
+
+    measures = dict.fromkeys(band.measure for band in bands)
+    twice = measured.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+    peers = twice.groupBy("script", "lang")
+    found = peers.agg(F.count("*").alias("peers"), F.struct(*map(quartiles, measures)).alias("quartiles"))
+    return found.where(F.col("peers") >= min_peers).drop("peers")
 
 
 def _is_outside(band: Band, quartiles: Column) -> Column:

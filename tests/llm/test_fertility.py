@@ -10,7 +10,7 @@ import sentencepiece
 
 from cartlake.llm import fertility
 from cartlake.llm.byte_pairs import BytePairs, read_vocabulary
-from cartlake.llm.fertility import Vocabularies, apply_fertility_rules, measure_texts
+from cartlake.llm.fertility import Band, Vocabularies, apply_fertility_rules, measure_texts, peer_quartiles
 from cartlake.llm.jobs import PIECE_MODEL, RANK_FILE
 from cartlake.llm.words import Words
 from tests.comparing import assert_rows
@@ -79,3 +79,19 @@ def test_each_text_is_held_against_its_own_language_or_script(spark, vocabularie
     verdicts = apply_fertility_rules(table, vocabularies).groupBy("doc_id", "base_failed", "kept").count()
     expected = [(1, False, True, len(clean)), (2, False, False, len(junk)), (None, True, False, len(too_plain))]
     assert_rows(verdicts, expected)
+
+
+def test_quartiles_are_those_of_all_peers_in_sorted_order(spark):
+    generator = random.Random(1)
+    sizes = {"en": 1001, "de": 42, "fr": 29, None: 35}
+    values = {lang: [generator.uniform(1, 5) for _ in range(size)] for lang, size in sizes.items()}
+    rows = [("Latin", lang, value) for lang, own in values.items() for value in own]
+    measured = spark.createDataFrame(rows, "script string, lang string, chars_per_token double")
+
+    def quartiles(own):
+        return (math.floor(sorted(own)[math.ceil(len(own) * share) - 1] * 200) / 200 for share in (0.25, 0.75))
+
+    bands = [Band("chars_per_token", below=0.4, above=None), Band("chars_per_token", below=None, above=0.8)]
+    found = peer_quartiles(measured, bands, min_peers=30).select("lang", "quartiles.chars_per_token.*")
+    groups = {"en": values["en"], "de": values["de"], None: sum(values.values(), [])}
+    assert_rows(found, [(lang, *quartiles(own)) for lang, own in groups.items()])
