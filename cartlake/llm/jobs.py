@@ -8,6 +8,7 @@ says what becomes of odd rows.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.abuse import learn_abuse_rule
 from cartlake.llm.archive_reader import read_packages
 from cartlake.llm.archive_writer import PAGE_ID_HEADER, write_packages
 from cartlake.llm.batches import text_of
@@ -19,7 +20,7 @@ from cartlake.llm.jaccard import Similarity, similarity_groups
 from cartlake.llm.language import identify_languages, train_language_model
 from cartlake.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
 from cartlake.llm.passages import remove_repeated_passages
-from cartlake.llm.quality_classifier import classify_quality, learn_abusive_words, train_quality_model
+from cartlake.llm.quality_classifier import classify_quality, train_quality_model
 from cartlake.llm.sharding import assign_shards, equal_text_links
 from cartlake.operators.joins import lookup
 from cartlake.workspace import new_folder, pin_as_table
@@ -76,8 +77,8 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's `quality` by the weakly supervised classifier, and whether it is `kept`."""
     documents = read_table(spark, data_dir, "documents")
-    abusive_words = learn_abusive_words(documents, read_table(spark, data_dir, "labels"))
-    judged = classify_quality(documents, train_quality_model(documents), abusive_words)
+    abuse = learn_abuse_rule(documents, read_table(spark, data_dir, "labels"))
+    judged = classify_quality(documents, train_quality_model(documents), abuse)
     return judged.select("doc_id", "quality", "n_abusive_words", "kept")
 
 

@@ -9,22 +9,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.abuse import AbuseRule
 from cartlake.llm.batches import Columns, computed_struct, map_batches, text_of, with_computed
 from cartlake.llm.weak_labels import LABELLERS, LabelModel, Labeller, Surface, cast_votes, fit_label_model, sigmoid
-from cartlake.llm.words import Lists, Words, bounds_of, first_occurrences, mix
+from cartlake.llm.words import Lists, bounds_of, mix
 from cartlake.workspace import scratch_tables
 
 FEATURES = 1 << 18
 
 # The rows of votes that the label model is fitted on are at most 3 to the power of this.
 _MOST_LABELLERS = 13
-_MOST_ABUSIVE_WORDS = 10_000
 _PRIOR_WORDS = 10
 _STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 150, 4.0, 0.95, 2e-5
 _VERDICT = "quality double, n_abusive_words long, kept boolean"
@@ -84,70 +82,38 @@ def train_quality_model(
     return QualityModel(label_model, *_fit_scorer(features, frequencies, labels, label_model.prior_log_odds))
 
 
-def learn_abusive_words(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, min_texts: int = 6, min_precision: float = 0.95
-) -> list[str]:
-    """The words that nearly only texts labelled `toxic` have, which no surface heuristic could notice.
-
-    At most `sample_rows` of `labels` (`doc_id`, `toxic`) are used. A word needs `min_texts` distinct toxic texts.
-    """
-    usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    sample = usable.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    labelled = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
-    distinct = labelled.groupBy("text").agg(F.max("toxic"))
-
-    def count(texts: pa.Array, toxic: pa.Array) -> Columns:
-        words = _plain_words(texts)
-        hashes = words.hashes()
-        once = np.flatnonzero(~hashes.repeats())
-        firsts, numbers = first_occurrences(hashes.values[once])
-        in_toxic = np.bincount(numbers, toxic.to_numpy()[hashes.owners[once]]).astype(np.int64)
-        return {"word": words.strings(once[firsts]), "texts": np.bincount(numbers), "toxic": in_toxic}
-
-    counts = map_batches(distinct, count, "word string, texts long, toxic long")
-    totals = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    telling = totals.where((F.col("toxic") >= min_texts) & (F.col("toxic") >= min_precision * F.col("texts")))
-    return [row["word"] for row in telling.orderBy(F.desc("toxic"), "word").take(_MOST_ABUSIVE_WORDS)]
-
-
 def classify_quality(
-    documents: DataFrame, model: QualityModel, abusive_words: Sequence[str] = (), threshold: float = 0.5
+    documents: DataFrame, model: QualityModel, abuse: AbuseRule = AbuseRule(), threshold: float = 0.5
 ) -> DataFrame:
     """Add each whole text's `quality` from 0 to 1, its `n_abusive_words`, and whether it is `kept`.
 
-    A text is kept with a quality of `threshold` or more and no abusive word. One that is null or has no words has
-    quality 0. Rows are judged one by one, whatever their ids, and columns of the same names are replaced.
+    A text is kept with a quality of `threshold` or more, unless `abuse` rejects it. One that is null or has no words
+    has quality 0. Rows are judged one by one, whatever their ids, and columns of the same names are replaced.
     """
-    judge = _Judge(documents.sparkSession, model, abusive_words, threshold)
+    judge = _Judge(documents.sparkSession, model, abuse, threshold)
     return with_computed(documents, judge, _VERDICT, text_of())
 
 
 def drop_low_quality(
-    documents: DataFrame, model: QualityModel, abusive_words: Sequence[str] = (), threshold: float = 0.5
+    documents: DataFrame, model: QualityModel, abuse: AbuseRule = AbuseRule(), threshold: float = 0.5
 ) -> DataFrame:
     """The rows that `classify_quality` keeps, with their columns unchanged."""
     spark = documents.sparkSession
-    verdict = computed_struct(spark, _Judge(spark, model, abusive_words, threshold), _VERDICT, text_of())
+    verdict = computed_struct(spark, _Judge(spark, model, abuse, threshold), _VERDICT, text_of())
     return documents.where(verdict["kept"])
 
 
 class _Judge:
-    """The verdict on a batch of texts. The model has a fixed size, and is broadcast."""
+    """The verdict on a batch of texts. The model has a fixed size and the rule a bounded one; both are broadcast."""
 
-    def __init__(
-        self, spark: SparkSession, model: QualityModel, abusive_words: Sequence[str], threshold: float
-    ) -> None:
-        self._model, self._threshold = spark.sparkContext.broadcast(model), threshold
-        self._abusive = _plain_words(pa.array(abusive_words, pa.string())).hashes().values
+    def __init__(self, spark: SparkSession, model: QualityModel, abuse: AbuseRule, threshold: float) -> None:
+        self._judges, self._threshold = spark.sparkContext.broadcast((model, abuse)), threshold
 
     def __call__(self, texts: pa.Array) -> Columns:
-        quality, words = self._model.value.score(texts), _plain_words(texts).hashes()
-        abusive = Lists(pd.Index(words.values).isin(self._abusive), words.bounds).sums()
-        return {"quality": quality, "n_abusive_words": abusive, "kept": (quality >= self._threshold) & (abusive == 0)}
-
-
-def _plain_words(texts: pa.Array) -> Words:
-    return Words.made_of(r"[\p{L}\p{M}]", pc.utf8_lower(texts)).cut_to(64)
+        model, abuse = self._judges.value
+        quality, counts = model.score(texts), abuse.count(texts)
+        kept = (quality >= self._threshold) & ~abuse.rejects(counts)
+        return {"quality": quality, "n_abusive_words": counts["n_abusive"], "kept": kept}
 
 
 def _vote_matrix(rows: pa.Table, labellers: Sequence[Labeller]) -> np.ndarray:

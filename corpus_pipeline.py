@@ -7,20 +7,21 @@ is stored as Parquet and read again, so no stage's plan reaches into another and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.abuse import learn_abuse_rule
 from cartlake.llm.byte_pairs import BytePairs, encode_and_verify, read_vocabulary
 from cartlake.llm.contamination import drop_contaminated
 from cartlake.llm.corpus import read_table, unused_name
 from cartlake.llm.jaccard import Similarity, drop_near_duplicates
 from cartlake.llm.jobs import RANK_FILE
 from cartlake.llm.passages import remove_repeated_passages
-from cartlake.llm.quality_classifier import drop_low_quality, learn_abusive_words, train_quality_model
+from cartlake.llm.quality_classifier import drop_low_quality, train_quality_model
 from cartlake.workspace import pin_as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, trained on these documents, rejects: junk, abuse, and texts without words."""
-    abusive_words = learn_abusive_words(docs, read_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, train_quality_model(docs), abusive_words)
+    abuse = learn_abuse_rule(docs, read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, train_quality_model(docs), abuse)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

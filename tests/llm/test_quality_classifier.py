@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from cartlake.llm.quality_classifier import classify_quality, drop_low_quality, learn_abusive_words, train_quality_model
+from cartlake.llm.abuse import learn_abuse_rule
+from cartlake.llm.quality_classifier import classify_quality, drop_low_quality, train_quality_model
 from cartlake.llm.weak_labels import fit_label_model
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, documents, made_up_words, prose, with_clashing
@@ -54,7 +55,7 @@ def test_words_of_toxic_texts_are_learned_and_reject_others(spark, model):
     texts = [clean(seed) + (" You Gronkle!" if seed % 10 == 0 else " You.") for seed in range(120)]
     table = with_clashing(documents(spark, [*texts, (None, clean(1))]), "kept")
     labelled = [(seed, int(seed % 10 == 0)) for seed in range(100)] + [(None, 1), (101, None), (0, 1)]
-    words = learn_abusive_words(table, spark.createDataFrame(labelled, "doc_id long, toxic int"))
-    kept = drop_low_quality(table, model, words)
-    assert words == ["gronkle"] and kept.columns == table.columns
+    abuse = learn_abuse_rule(table, spark.createDataFrame(labelled, "doc_id long, toxic int"))
+    kept = drop_low_quality(table, model, abuse)
+    assert abuse.words == ["gronkle"] and kept.columns == table.columns
     assert_rows(kept.select("doc_id"), [(None,), *((seed,) for seed in range(120) if seed % 10)])
