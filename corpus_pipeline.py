@@ -2,8 +2,12 @@
 
 Every stage takes a session, the documents that the stage before kept, and the folder of the corpus tables. Its result
 is stored as Parquet and read again, so no stage's plan reaches into another and a lost executor costs little.
+
+    python corpus_pipeline.py --data corpus --output prepared
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from cartlake.llm.jaccard import Similarity, drop_near_duplicates
 from cartlake.llm.jobs import RANK_FILE
 from cartlake.llm.passages import remove_repeated_passages
 from cartlake.llm.quality_classifier import drop_low_quality, train_quality_model
-from cartlake.workspace import pin_as_table
+from cartlake.llm.stages import count_survivors, run_stages
+from cartlake.session import build_session
+from cartlake.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +68,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the `documents` of a corpus folder through all stages. No documents give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin_as_table(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Put the `documents` of a corpus folder through all stages. No documents give no rows.
+
+    The stages' results are kept in `folder`, where a run that was stopped goes on at its unfinished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, folder or new_folder(spark, "pipeline"))
+
+
+def main() -> None:
+    """Run or resume the pipeline, and show how many documents of each source are left after each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with one <table>.parquet per corpus table")
+    parser.add_argument("--output", required=True, help="folder that gets one Parquet table per stage")
+    options = parser.parse_args()
+    spark = build_session()
+    run(spark, options.data, options.output)
+    count_survivors(spark, STAGES, options.data, options.output).orderBy(F.desc("documents"), "source").show(100)
+
+
+if __name__ == "__main__":
+    main()
