@@ -7,7 +7,7 @@ Fragments also tell which pairs are worth counting. Two similar sets differ in f
 fragments than that, some of their segments are identical. Documents with such a segment in common form a circle
 around the most central of them, the leader. A member is compared with its closest leader, then with those that
 this has not tied it to, and only where that fails is it screened against the rest of the circle. A family of near
-copies so costs about one comparison per member.
+copies so costs about one comparison per member. Circles in which many fail are first thinned out by `crowds`.
 """
 
 from dataclasses import dataclass
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import Columns, map_batches, map_groups, text_of
 from cartlake.llm.corpus import KeyFilter, identified, split_by_likely, without
+from cartlake.llm.crowds import thin_out
 from cartlake.llm.words import Lists, Words, bounds_of, mix, ranges, shingles
 from cartlake.operators.graph import connected_components
 from cartlake.operators.joins import lookup
@@ -86,14 +87,14 @@ class Similarity:
 def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each `doc_id` its `n_shingles`, and as `component_id` the smallest id that links lead to, or its own.
 
-    `copy_of` is the smallest id with the very same set. No link is missed. Rows without an id are ignored, of rows
-    that share one the greatest text counts, and so is any column but `doc_id` and `text`. No rows give no rows.
+    `copy_of` is the smallest id with the very same set. No link is missed. Rows without an id are ignored, and so is
+    any column but `doc_id` and `text`. Of rows that share an id, the greatest text counts. No rows give no rows.
     """
     with scratch_tables(documents.sparkSession) as store:
         join = _Join(documents, similarity, store)
-        to_leader = join.ties_to_leaders()
-        further = join.verified(join.other_pairs(_with_known_ties(join.circles, to_leader)))
-        links = to_leader.union(further.select("a", "b"))
+        families = connected_components(join.ties_to_leaders()).toDF("a", "b")
+        further = join.verified(join.other_pairs(store(_with_known_ties(join.circles, families)), every_pair=False))
+        links = families.union(further.select("a", "b"))
         components = connected_components(links).select(F.col("node").alias("copy_of"), "component")
         grouped = lookup(join.members, components, "copy_of")
         component = F.coalesce("component", "copy_of").alias("component_id")
@@ -108,8 +109,8 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     with scratch_tables(documents.sparkSession) as store:
         join = _Join(documents, similarity, store)
-        untied = join.circles.withColumns({"is_outsider": F.lit(True), "tied_to": F.col("doc_id")})
-        pairs = join.leader_pairs().union(join.other_pairs(untied))
+        untied = join.circles.selectExpr("leader", "doc_id", "true AS is_seeker", "doc_id AS tied_to")
+        pairs = join.leader_pairs().union(join.other_pairs(untied, every_pair=True))
         ordered = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).distinct()
         return pin_as_table(join.verified(ordered)), pin_as_table(join.members)
 
@@ -156,16 +157,20 @@ class _Join:
         tied, doubtful = (others.where(F.col("is_tied") == flag).select("a", "b") for flag in (True, False))
         return self._store(closest.union(tied).union(self.verified(doubtful).select("a", "b")))
 
-    def other_pairs(self, circles: DataFrame) -> DataFrame:
-        """Each outsider `a` with the members `b` of its circle that it may link with and is not tied to already.
+    def other_pairs(self, circles: DataFrame, *, every_pair: bool) -> DataFrame:
+        """Members `a` and `b` of a circle that may link and are not tied already: `every_pair`, or enough to tie them.
 
-        Outsiders and members are dealt into blocks, and one task screens one block of each against the other.
+        Seekers and members are dealt into blocks, and one task screens one block of each against the other.
         """
-        outsiders = F.count_if("is_outsider")
+        similarity = self._similarity
+        circles, to_stand_ins = thin_out(
+            circles, self._sets, similarity.ratio, _BLOCK_DOCUMENTS, self._store, every_pair=every_pair
+        )
+        seekers = F.count_if("is_seeker")
         blocks = circles.groupBy("leader").agg(
-            F.ceil(outsiders / _BLOCK_DOCUMENTS).alias("rows"),
+            F.ceil(seekers / _BLOCK_DOCUMENTS).alias("rows"),
             F.ceil(F.count("*") / _BLOCK_DOCUMENTS).alias("columns"),
-            ((outsiders > 0) & (F.count("*") > 1)).alias("is_open"),
+            ((seekers > 0) & (F.min("tied_to") < F.max("tied_to"))).alias("is_open"),
         )
         members = lookup(circles, blocks.where("is_open"), "leader", "inner")
         members = members.join(self._sets.select("doc_id", "size", "parity"), "doc_id")
@@ -173,13 +178,12 @@ class _Join:
         own_row, own_column = (F.pmod(F.xxhash64("doc_id"), F.col(side)) for side in ("rows", "columns"))
         across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.array(own_row, column))
         down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: F.array(row, own_column))
-        tile = F.explode(F.when(F.col("is_outsider"), F.array_union(across, down)).otherwise(down))
+        tile = F.explode(F.when(F.col("is_seeker"), F.array_union(across, down)).otherwise(down))
         in_own_row, in_own_column = F.col("tile")[0] == own_row, F.col("tile")[1] == own_column
-        sides = {"asks": F.col("is_outsider") & in_own_row, "answers": in_own_column}
+        sides = {"asks": F.col("is_seeker") & in_own_row, "answers": in_own_column}
         tiles = members.withColumn("tile", tile).withColumns(sides).drop("rows", "columns", "is_open")
-        similarity = self._similarity
         screened = map_groups(tiles, ["leader", "tile"], lambda rows: _screen(rows, similarity), "a long, b long")
-        return screened.distinct()
+        return screened.union(to_stand_ins).distinct()
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of distinct pairs (`a`, `b`) that link, with `overlap` and `jaccard`: partial overlaps, summed up."""
@@ -278,12 +282,14 @@ def _circles(postings: DataFrame) -> DataFrame:
     return led.groupBy("leader", "doc_id").count().select("leader", "doc_id", is_closest)
 
 
-def _with_known_ties(circles: DataFrame, to_leader: DataFrame) -> DataFrame:
-    """Mark members that failed against their leader, and name for each a document that it is `tied_to`."""
-    links = to_leader.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), F.col("b").alias("linked"))
-    tied_to = F.coalesce(F.min("linked").over(Window.partitionBy("doc_id")), "doc_id")
-    marked = circles.join(links, ["doc_id", "leader"], "left")
-    return marked.select("leader", "doc_id", F.isnull("linked").alias("is_outsider"), tied_to.alias("tied_to"))
+def _with_known_ties(circles: DataFrame, families: DataFrame) -> DataFrame:
+    """Name for each member the first document that it is `tied_to`. Those outside a circle's largest family seek."""
+    members = lookup(circles.select("leader", "doc_id"), families.toDF("doc_id", "tied_to"), "doc_id")
+    members = members.withColumn("tied_to", F.coalesce("tied_to", "doc_id"))
+    sizes = members.groupBy("leader", "tied_to").count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "tied_to"))["tied_to"].alias("largest"))
+    is_seeker = (F.col("tied_to") != F.col("largest")).alias("is_seeker")
+    return lookup(members, largest, "leader", "inner").select("leader", "doc_id", is_seeker, "tied_to")
 
 
 def _fragment_numbers(sets: Lists, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -345,16 +351,16 @@ def _parities(sets: Lists, levels: np.ndarray) -> Lists:
 
 def _screen(tile: pa.Table, similarity: Similarity) -> Columns:
     """The pairs of a tile whose sizes and bitmaps allow a link."""
-    ids, sizes, tied_to, is_outsider, asks, answers = (
-        tile[name].to_numpy() for name in ("doc_id", "size", "tied_to", "is_outsider", "asks", "answers")
+    ids, sizes, tied_to, is_seeker, asks, answers = (
+        tile[name].to_numpy() for name in ("doc_id", "size", "tied_to", "is_seeker", "asks", "answers")
     )
     parities = Lists.from_arrow(tile["parity"].combine_chunks())
     width = parities.counts.min()
     folded = np.array([np.bitwise_xor.reduce(bits.reshape(-1, width)) for bits in parities]).view(np.uint64)
     pairs = {"a": [], "b": []}
     for asker in np.flatnonzero(asks):
-        # Two outsiders meet twice, once in each role.
-        others = np.flatnonzero(answers & (tied_to != tied_to[asker]) & ~(is_outsider & (ids > ids[asker])))
+        # Two seekers meet twice, once in each role.
+        others = np.flatnonzero(answers & (tied_to != tied_to[asker]) & ~(is_seeker & (ids > ids[asker])))
         flipped = np.bitwise_count(folded[others] ^ folded[asker]).sum(axis=1, dtype=np.int64)
         differing = np.maximum(flipped, np.abs(sizes[others] - sizes[asker]))
         partners = ids[others[similarity.allows(differing, sizes[others] + sizes[asker])]].tolist()

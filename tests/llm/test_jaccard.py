@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -25,6 +26,22 @@ def families():
     return [" ".join(words) for words in reversed(texts)] + ODD_TEXTS * 2 + ["two\nwords", "É", "é"]
 
 
+def templated():
+    """Pages of templates that no page equals: with an edit or two, a filled slot, or text that a few others have."""
+    generator, texts = random.Random(0), []
+    for number in range(90):
+        words = [f"form{at}" for at in range(80)]
+        for at in generator.sample([0, 9, 10, 30, 31, 33, 55, 79], generator.randint(1, 2)):
+            words[at] = f"own{number}"
+        texts.append(words + [f"tail{number}"] * generator.randrange(3))
+    for number in range(90):
+        words = [f"page{at}" for at in range(70)]
+        words[35] = generator.choice("abc")
+        shared = made_up_words(generator.randrange(25), 30)[: generator.randint(2, 30)]
+        texts.append(words + shared + made_up_words(f"own {number}", generator.randrange(8)))
+    return list(map(" ".join, texts))
+
+
 def brute_force_links(texts, similarity):
     sets = [shingle_set(split_words(text), similarity.width) for text in texts]
     pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
@@ -45,7 +62,7 @@ def test_sets_that_link_share_more_signatures_than_are_spare(similarity):
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8)])
 def test_groups_equal_those_from_comparing_all_pairs(spark, similarity, monkeypatch):
     monkeypatch.setattr(jaccard, "_BLOCK_DOCUMENTS", 3)
-    texts = families()
+    texts = families() + templated()
     sets, links = brute_force_links(texts, similarity)
     component = list(range(len(texts)))
     for a, b, *_ in links:
@@ -57,7 +74,7 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, similarity, monkeypa
 
 def test_pairs_are_all_links_between_different_sets(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_BLOCK_DOCUMENTS", 4)
-    texts, similarity = families(), Similarity(3, 0.9)
+    texts, similarity = families() + templated(), Similarity(3, 0.9)
     sets, links = brute_force_links(texts, similarity)
     expected = [link for link in links if all(sets.index(sets[end]) == end for end in link[:2])]
     assert any(score == 0.9 for *_, score in expected)
@@ -79,6 +96,23 @@ def test_a_large_family_and_a_common_passage_cost_few_comparisons(spark, monkeyp
     assert sum(compared) < 2500
 
 
+def test_pages_of_one_template_that_miss_the_threshold_are_not_all_screened(spark, monkeypatch):
+    screened, map_groups = [], jaccard.map_groups
+
+    def counted(tiles, *arguments):
+        screened.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counted)
+    monkeypatch.setattr(jaccard, "_BLOCK_DOCUMENTS", 16)
+    page, form = made_up_words("page", 100), made_up_words("form", 100)
+    extended = [page + made_up_words(number, 20) for number in range(1000)]
+    filled = [[f"own{n}" if at == 5 + n % 10 * 10 else word for at, word in enumerate(form)] for n in range(1000)]
+    groups = similarity_groups(documents(spark, map(" ".join, extended + filled)), Similarity(3, 0.9))
+    assert groups.select("component_id").distinct().count() == 1010
+    assert sum(screened) < 4000
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(made_up_words(1, 100))
     rows = [(7, text), (3, text.upper()), (3, text.upper()), (9, f"{text} more"), (None, text), (4, None), (5, "")]
