@@ -14,8 +14,10 @@ from cartlake.operators.skew import estimated_bytes
 from cartlake.session import bytes_setting, enable_skew_splitting
 from cartlake.sources.storage import join_path
 
-# The bound on what a key filter takes, on the way to the driver and as a broadcast: 32 MiB.
+# The bound on a key filter: 32 MiB as a broadcast, and 48 MiB while it is gathered.
 _MOST_FILTER_WORDS = 1 << 22
+# With the first number of keys in a word, one in fifty other keys passes too. With the second, half of them do.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 6, 32
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
@@ -23,27 +25,33 @@ _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 class KeyFilter:
     """A Bloom filter of 64-bit keys, which spares most rows without a partner the shuffle of an exact join.
 
-    Its size is bounded. Beyond a hundred million keys it lets more and more through, which costs only time.
+    Its size is bounded, so with more keys it lets more through, which costs only time. One that would hold back too
+    little to pay for itself is not built: it has no `words`, and passes everything.
     """
 
-    words: Broadcast
+    words: Broadcast | None
 
     @classmethod
     def of(cls, stored: DataFrame) -> "KeyFilter":
         """The filter of a stored table of one column."""
-        words = np.zeros(min(stored.count() // 3 + 1, _MOST_FILTER_WORDS), np.uint64)
+        count = stored.count()
+        if count > _MOST_KEYS_PER_WORD * _MOST_FILTER_WORDS:
+            return cls(None)
+        words = np.zeros(min(count // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS), np.uint64)
 
         def marks(keys: pa.Array, length: int = len(words)) -> Columns:
             places, bits = _places_and_bits(keys.to_numpy(), length)
             return {"place": places, "bits": bits.view(np.int64)}
 
-        marked = map_batches(stored.dropna(), marks, "place long, bits long")
+        marked = map_batches(stored.dropna(), marks, "place int, bits long")
         merged = marked.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
         words[merged["place"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
         return cls(stored.sparkSession.sparkContext.broadcast(words))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """Inside a task: which keys may be among the filter's."""
+        if self.words is None:
+            return np.ones(len(keys), bool)
         places, bits = _places_and_bits(keys, len(self.words.value))
         return self.words.value[places] & bits == bits
 
@@ -83,7 +91,10 @@ def identified(documents: DataFrame) -> DataFrame:
 
 def split_by_likely(rows: DataFrame, key: Column, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` may be in a stored table of one column, and all other rows."""
-    may_be_listed = KeyFilter.of(stored_keys).may_hold(rows.sparkSession, key)
+    listed = KeyFilter.of(stored_keys)
+    if listed.words is None:
+        return rows, rows.limit(0)
+    may_be_listed = listed.may_hold(rows.sparkSession, key)
     return rows.where(may_be_listed), rows.where(~may_be_listed)
 
 

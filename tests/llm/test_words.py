@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,8 +63,10 @@ def test_rows_that_share_an_id_become_one(spark):
     assert_rows(once.select("doc_id", "text"), [(1, "b"), (2, None)])
 
 
-def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "_MOST_FILTER_WORDS", 2)
+@pytest.mark.parametrize("words, is_built", [(4, True), (2, False)])
+def test_an_overfull_key_filter_changes_no_result(spark, monkeypatch, words, is_built):
+    monkeypatch.setattr(corpus, "_MOST_FILTER_WORDS", words)
+    assert (corpus.KeyFilter.of(spark.range(0, 300, 3, 1)).words is not None) == is_built
     rows = with_clashing(spark.range(0, 300, 1, 2).union(spark.sql("SELECT NULL")), "unwanted")
     kept = corpus.without(rows, F.col("id"), spark.range(0, 300, 3, 1))
     assert_rows(kept, [(number, "mine", "mine") for number in [None, *range(1, 300, 3), *range(2, 300, 3)]])
