@@ -4,9 +4,10 @@ Under one hash function, the Cartesian tree of a text's shingles has the least h
 side as subtrees. Every stretch that holds a node's shingle and lies within its subtree has the same min-hash, so one
 compact window stands for them all, and a text has only about two windows per passage length.
 
-Each window is joined to the corpus's first window with the same min-hash, never to all of them. Where the windows of
-enough hash functions overlap, the passages that they point to are fetched and compared. A common phrase can lead all
-hash functions astray; such stretches are settled by exact hashes, so that no verbatim repeat is missed.
+Each window is first joined to the corpus's first window with the same min-hash. Where the windows of enough hash
+functions overlap, the passages that they point to are fetched and compared. A window in which that leaves words uncut
+goes on to all other earlier holders of its min-hash. Stretches on which all hash functions agree are also settled by
+exact hashes, so that no verbatim repeat is missed.
 """
 
 from collections.abc import Iterator
@@ -15,20 +16,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Columns, map_batches, text_of, with_computed
+from cartlake.llm.batches import Columns, as_columns, map_batches, text_of, with_computed
 from cartlake.llm.corpus import KeyFilter, identified, split_by_likely
 from cartlake.llm.words import Lists, RunningHash, Words, bounds_of, depth, first_occurrences, mix, ranges, shingles
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, only_matching
 from cartlake.workspace import Store, pin_as_table, scratch_tables
 
 # Equal shingles are ordered by their position times this number, which keeps the tree of a repetitive text shallow.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+# About so many excerpts of each side meet in one task. A signature with more is spread over several.
+_TILE_EXCERPTS = 4096
 
+_WINDOWS = "array<struct<signature: long, first: int, last: int>>"
 _SPANS = "array<struct<start: int, stop: int>>"
 _REQUESTS = "array<struct<start: int, stop: int, source_id: long, source_start: int, source_stop: int>>"
 _PASSAGES = "array<struct<start: int, stop: int, source_id: long, similarity: double>>"
@@ -70,10 +74,13 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     texts = identified(documents.select(F.col("doc_id").cast("long"), "text")).select("doc_id", text_of())
     with scratch_tables(documents.sparkSession) as store:
         anchors = store(_first_windows(texts, rule))
-        suspects = store(_suspects(_later_windows(texts, anchors, rule), rule))
-        compared = store(_compare(texts, suspects, rule, store))
+        windows = store(_shared_windows(texts, anchors, rule))
+        suspects = store(_suspects(windows, rule))
+        words = store(_involved_words(texts, windows, suspects, store))
+        compared = store(_compare(words, suspects, rule))
         verified = compared.select("doc_id", F.inline("passages"))
-        return pin_as_table(verified.union(_verbatim_rest(compared, rule)))
+        further = _from_other_holders(words, windows, compared, rule, store)
+        return pin_as_table(verified.union(further).union(_verbatim_rest(compared, rule)))
 
 
 def remove_repeated_passages(
@@ -158,7 +165,7 @@ def _windows(ids: pa.Array, texts: pa.Array, rule: PassageRule) -> dict[str, np.
 
 
 def _first_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each `signature` that several documents have, its first place: `source_id` and `source_centre`."""
+    """For each `signature` that several `texts` have, their number and the first: `source_id`, `source_centre`."""
 
     def first_in_text(ids: pa.Array, batch: pa.Array) -> Columns:
         windows = _windows(ids, batch, rule)
@@ -167,11 +174,11 @@ def _first_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     by_signature = map_batches(texts, first_in_text, "signature long, doc_id long, centre int").groupBy("signature")
     places = F.min("doc_id").alias("source_id"), F.min_by("centre", "doc_id").alias("source_centre")
-    return by_signature.agg(*places, F.count("*").alias("texts")).where(F.col("texts") > 1).drop("texts")
+    return by_signature.agg(*places, F.count("*").alias("texts")).where(F.col("texts") > 1)
 
 
-def _later_windows(texts: DataFrame, anchors: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows that are not the first with their signature, each with that one's place.
+def _shared_windows(texts: DataFrame, anchors: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows whose signature several documents have, each with the place of the first.
 
     A text in which too few windows can be such is dropped before the join.
     """
@@ -185,8 +192,7 @@ def _later_windows(texts: DataFrame, anchors: DataFrame, rule: PassageRule) -> D
         return {name: values[chosen] for name, values in windows.items()}
 
     windows = map_batches(texts, likely_shared, "signature long, doc_id long, centre int, first int, last int")
-    is_first = (F.col("doc_id") == F.col("source_id")) & (F.col("centre") == F.col("source_centre"))
-    return lookup(windows, anchors, "signature", "inner").where(~is_first)
+    return lookup(windows, anchors, "signature", "inner")
 
 
 def _meet_enough(owners: np.ndarray, first: np.ndarray, last: np.ndarray, enough: int) -> np.ndarray:
@@ -202,21 +208,27 @@ def _meet_enough(owners: np.ndarray, first: np.ndarray, last: np.ndarray, enough
     return agreed_before[stops] > agreed_before[starts]
 
 
-def _suspects(later_windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the `requests` for comparisons, and the `unanimous` starts, which no hash function clears."""
+def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the `requests` for comparisons, and the `unanimous` starts, which no hash function clears.
+
+    Its `common` windows are those of the requests whose signature a third document has too.
+    """
+    is_first = (F.col("doc_id") == F.col("source_id")) & (F.col("centre") == F.col("source_centre"))
     shift = (F.col("source_centre") - F.col("centre")).alias("shift")
-    hits = F.sort_array(F.collect_list(F.struct("source_id", shift, "first", "last")))
+    hits = F.sort_array(F.collect_list(F.struct("source_id", shift, "first", "last", "signature", "texts")))
 
     def plan(ids: pa.Array, lists: pa.ListArray) -> Columns:
-        sources, shifts, first, last = (field.to_numpy() for field in lists.flatten().flatten())
+        sources, shifts, first, last, signatures, holders = (field.to_numpy() for field in lists.flatten().flatten())
         numbers = Lists(np.arange(len(sources)), bounds_of(pc.list_value_length(lists).to_numpy()))
         wanted = _meet_enough(numbers.owners, first, last, rule.agreeing) & (sources != ids.to_numpy()[numbers.owners])
         requests = [list(_requests(sources[i], shifts[i], first[i], last[i], rule)) for i in numbers.where(wanted)]
         unanimous = [_runs(depth(first[i], last[i] + 1, last[i].max() + 1) == rule.hashes) for i in numbers]
-        return {"doc_id": ids, "requests": requests, "unanimous": unanimous}
+        with_others = numbers.where(wanted & (holders > 2))
+        common = [list(zip(signatures[i].tolist(), first[i].tolist(), last[i].tolist())) for i in with_others]
+        return {"doc_id": ids, "requests": requests, "unanimous": unanimous, "common": common}
 
-    schema = f"doc_id long, requests {_REQUESTS}, unanimous {_SPANS}"
-    planned = map_batches(later_windows.groupBy("doc_id").agg(hits), plan, schema)
+    schema = f"doc_id long, requests {_REQUESTS}, unanimous {_SPANS}, common {_WINDOWS}"
+    planned = map_batches(windows.where(~is_first).groupBy("doc_id").agg(hits), plan, schema)
     return planned.where(F.size("requests") + F.size("unanimous") > 0)
 
 
@@ -238,16 +250,27 @@ def _runs(marked: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[0::2], edges[1::2]))
 
 
-def _compare(texts: DataFrame, suspects: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
-    """Per suspect, its verified `passages`, and the hashes of the unanimous stretches that these leave `unsettled`."""
+def _involved_words(texts: DataFrame, windows: DataFrame, suspects: DataFrame, store: Store) -> DataFrame:
+    """The `words` of the suspects, and of all documents that they may be compared with."""
     involved = suspects.select(F.explode(F.array_union(F.col("requests.source_id"), F.array("doc_id"))).alias("doc_id"))
-    wanted = KeyFilter.of(involved)
+    wanted = KeyFilter.of(store(involved.union(windows.where(F.col("texts") > 2).select("doc_id")).distinct()))
 
     def read_words(ids: pa.Array, batch: pa.Array) -> Columns:
         chosen = wanted.passes(ids.to_numpy())
         return {"doc_id": ids.filter(chosen), "words": _words(batch.filter(chosen)).to_arrow()}
 
-    def compare(ids: pa.Array, words: pa.ListArray, excerpts: pa.ListArray, unanimous: pa.ListArray) -> Columns:
+    return map_batches(texts, read_words, "doc_id long, words array<int>")
+
+
+def _compare(words: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per suspect, its verified `passages`, and the hashes of the unanimous stretches that these leave `unsettled`.
+
+    The common windows in which they leave any word are `uncut`.
+    """
+
+    def compare(
+        ids: pa.Array, words: pa.ListArray, excerpts: pa.ListArray, unanimous: pa.ListArray, common: pa.ListArray
+    ) -> Columns:
         own = Lists.from_arrow(words)
         *places, theirs = excerpts.flatten().flatten()
         passages = [[] for _ in own]
@@ -256,9 +279,9 @@ def _compare(texts: DataFrame, suspects: DataFrame, rule: PassageRule, store: St
             found = _similar_spans(own[text][start:stop], excerpt, rule)
             passages[text] += [(start + begin, start + end, source_id, score) for begin, end, score in found]
         unsettled = [_unsettled(*text, rule) for text in zip(own, passages, unanimous.to_pylist())]
-        return {"doc_id": ids, "passages": passages, "unsettled": unsettled}
+        uncut = _uncut(common, own.bounds, passages, rule)
+        return {"doc_id": ids, "passages": passages, "unsettled": unsettled, "uncut": uncut}
 
-    words = store(map_batches(texts, read_words, "doc_id long, words array<int>"))
     requests = suspects.select("doc_id", F.inline("requests"))
     # A source may be long and asked for by many, so only the excerpts travel on.
     excerpt = F.slice("words", F.col("source_start") + 1, F.col("source_stop") - F.col("source_start")).alias("words")
@@ -266,8 +289,149 @@ def _compare(texts: DataFrame, suspects: DataFrame, rule: PassageRule, store: St
     per_request = F.struct("start", "stop", "source_id", excerpt)
     excerpts = answered.groupBy("doc_id").agg(F.collect_list(per_request).alias("excerpts"))
     together = suspects.join(words, "doc_id").join(excerpts, "doc_id", "left")
-    schema = f"doc_id long, passages {_PASSAGES}, unsettled array<struct<start: int, hash: long>>"
-    return map_batches(together.select("doc_id", "words", "excerpts", "unanimous"), compare, schema)
+    schema = f"doc_id long, passages {_PASSAGES}, unsettled array<struct<start: int, hash: long>>, uncut {_WINDOWS}"
+    return map_batches(together.select("doc_id", "words", "excerpts", "unanimous", "common"), compare, schema)
+
+
+def _uncut(windows: pa.ListArray, bounds: np.ndarray, passages: list[list[tuple]], rule: PassageRule) -> pa.ListArray:
+    """Of each text's windows, those with a word that lies in none of its passages."""
+    spans = [(origin + start, origin + stop) for origin, found in zip(bounds, passages) for start, stop, *_ in found]
+    left_before = bounds_of(depth(*np.reshape(spans, (-1, 2)).T, bounds[-1]) == 0)
+    numbers = Lists(np.arange(len(windows.flatten())), bounds_of(pc.list_value_length(windows).to_numpy()))
+    first, last = (bounds[numbers.owners] + field.to_numpy() for field in windows.flatten().flatten()[1:])
+    kept = numbers.where(left_before[last + rule.min_words] > left_before[first])
+    return pa.ListArray.from_arrays(pa.array(kept.bounds, pa.int32()), windows.flatten().take(kept.values))
+
+
+def _from_other_holders(
+    words: DataFrame, windows: DataFrame, compared: DataFrame, rule: PassageRule, store: Store
+) -> DataFrame:
+    """The passages around the uncut windows that any earlier holder of their signatures has.
+
+    Holders with the same excerpt count once. Both sides of a signature are dealt into parts, and every two parts meet.
+    """
+    start = F.greatest(F.col("first") - rule.min_words, F.lit(0))
+    stop = F.col("last") + 2 * rule.min_words
+    excerpt = F.slice("words", start + 1, stop - start).alias("words")
+    near = F.filter("passages", lambda passage: (passage["start"] < stop) & (passage["stop"] > start))
+    cuts = F.flatten(F.transform(near, lambda passage: F.array(passage["start"], passage["stop"]))).alias("cuts")
+
+    unfinished = compared.where(F.size("uncut") > 0).select("doc_id", "passages", "uncut")
+    uncut = unfinished.select(F.inline("uncut"))
+    seekers = unfinished.join(words, "doc_id").select("doc_id", "words", "passages", F.inline("uncut"))
+    seeker = F.struct("doc_id", start.alias("start"), "first", "last", excerpt, cuts)
+    seekers = seekers.select("signature", seeker.alias("seeker"))
+    held = lookup(only_matching(windows, uncut, "signature"), words, "doc_id", "inner")
+    holders = store(held.groupBy("signature", excerpt).agg(F.min("doc_id").alias("doc_id")))
+    holders = holders.select("signature", F.struct("doc_id", "words").alias("holder"))
+
+    def parts(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("signature").agg(F.ceil(F.count("*") / _TILE_EXCERPTS).alias(f"{side}_parts"))
+
+    sizes = parts(uncut, "seeker").join(parts(holders, "holder"), "signature")
+    crowded = store(sizes.where(F.col("seeker_parts") * F.col("holder_parts") > 1))
+
+    def count(side: str) -> Column:
+        return F.coalesce(f"{side}_parts", F.lit(1))
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(side), count(side)).alias(f"{side}_part")
+        met = F.explode(F.sequence(F.lit(0), count(other) - 1)).alias(f"{other}_part")
+        return lookup(rows, crowded, "signature").select("signature", side, part, met)
+
+    def search(seeking: pa.ListArray, holding: pa.ListArray) -> Columns:
+        tiles = ((ours.values, theirs.values) for ours, theirs in zip(seeking, holding) if len(ours) and len(theirs))
+        found = [row for ours, theirs in tiles for row in _Holders(theirs, rule).passages_of(ours)]
+        return as_columns(found, "doc_id", "start", "stop", "source_id", "similarity")
+
+    both = dealt(seekers, "seeker", "holder").unionByName(dealt(holders, "holder", "seeker"), allowMissingColumns=True)
+    tiles = both.groupBy("signature", "seeker_part", "holder_part").agg(
+        F.collect_list("seeker").alias("seekers"), F.sort_array(F.collect_list("holder")).alias("holders")
+    )
+    schema = "doc_id long, start int, stop int, source_id long, similarity double"
+    return map_batches(tiles.select("seekers", "holders"), search, schema).distinct()
+
+
+class _Holders:
+    """Excerpts with one signature, in the order of their documents, with an index of their shingles."""
+
+    def __init__(self, holders: pa.StructArray, rule: PassageRule) -> None:
+        ids, words = holders.flatten()
+        self._rule, self._ids, self._words = rule, ids.to_numpy(), Lists.from_arrow(words)
+        tokens = shingles(Lists(mix(self._words.values), self._words.bounds), rule.width).distinct()
+        self._shingles, numbers = np.unique(tokens.values, return_inverse=True)
+        entries = numbers * len(ids) + tokens.owners
+        self._places = np.argsort(entries)
+        self._entries = entries[self._places]
+
+    def passages_of(self, seekers: pa.StructArray) -> Iterator[tuple[int, int, int, int, float]]:
+        """The passages of the seekers' excerpts that an earlier holder has, where they add to what is cut already."""
+        *places, words, cuts = seekers.flatten()
+        places, words = zip(*(field.to_pylist() for field in places)), Lists.from_arrow(words)
+        tokens = shingles(Lists(mix(words.values), words.bounds), self._rule.width)
+        numbers = np.searchsorted(self._shingles, tokens.values)
+        numbers[self._shingles.take(numbers, mode="clip") != tokens.values] = -1
+        marks = Lists(np.stack([numbers * len(self._ids), ~tokens.repeats()], axis=1), tokens.bounds)
+        for (doc_id, start, first, last), own, ours, ends in zip(places, words, marks, Lists.from_arrow(cuts)):
+            is_left = depth(np.maximum(ends[0::2] - start, 0), ends[1::2] - start, len(own)) == 0
+            is_sought = is_left.copy()
+            is_sought[: first - start] = is_sought[last + self._rule.min_words - start :] = False
+            for holder in self._promising(doc_id, *ours.T, is_sought):
+                for begin, end, score in _similar_spans(own, self._words[holder], self._rule):
+                    if is_left[begin:end].any():
+                        is_left[begin:end] = is_sought[begin:end] = False
+                        yield doc_id, start + begin, start + end, int(self._ids[holder]), score
+
+    def _promising(self, doc_id: int, origins: np.ndarray, is_new: np.ndarray, is_sought: np.ndarray) -> Iterator[int]:
+        """The earlier holders that may have a passage with a word that is still sought when their turn comes.
+
+        They are screened in growing lots, since the first few mostly leave nothing for the others. The screen is an
+        upper bound on the similarity: every shared shingle counts for it, and only first occurrences against it.
+        """
+        rule = self._rule
+
+        def has_sought_word() -> np.ndarray:
+            return np.convolve(is_sought, np.ones(rule.width, bool), "valid")
+
+        first, after = self._entries.searchsorted(origins[:, None] + [0, self._ids.searchsorted(doc_id)]).T
+        lot, losses = 16, -rule.similarity * is_new
+        while (wanted := (after > first) & has_sought_word()).any():
+            if not _has_span(np.where(after > first, 1 - rule.similarity, losses), 0, after > first, wanted, rule):
+                return
+            holders = self._entries[ranges(first[wanted], np.minimum(after - first, lot)[wanted])] % len(self._ids)
+            holders = np.unique(holders)[:lot]
+            entries = origins[:, None] + holders
+            found = self._entries.searchsorted(entries).T
+            is_shared = self._entries.take(found, mode="clip") == entries.T
+            tolls = rule.similarity * self._places.take(found, mode="clip")
+            gains = np.where(is_shared, 1.0, losses)
+            for row in np.flatnonzero(_has_span(gains, tolls, is_shared, wanted, rule, rule.similarity)):
+                if (is_shared[row] & wanted).any():
+                    yield holders[row]
+                    wanted = has_sought_word()
+            if len(holders) < lot:
+                return
+            first, lot = self._entries.searchsorted(origins + holders[-1] + 1), 4 * lot
+
+
+def _has_span(
+    gains: np.ndarray,
+    tolls: np.ndarray | float,
+    is_shared: np.ndarray,
+    wanted: np.ndarray,
+    rule: PassageRule,
+    needed: float = 0.0,
+) -> np.ndarray:
+    """For each row, whether the `gains` of some span, less the rise of the `tolls` across it, reach what is `needed`.
+
+    The span must be as long as a passage, start and end with a shared shingle, and hold a shared one that is `wanted`.
+    """
+    sums, positions = gains.cumsum(axis=-1) - tolls, np.arange(len(wanted))
+    least_before = np.minimum.accumulate(np.where(is_shared, sums - gains, np.inf), axis=-1)
+    last_wanted = np.maximum.accumulate(np.where(is_shared & wanted, positions, -1), axis=-1)
+    latest_start = np.minimum(last_wanted, positions - rule.min_shingles + 1)
+    best = sums - np.take_along_axis(least_before, np.maximum(latest_start, 0), axis=-1)
+    return (is_shared & (latest_start >= 0) & (best > needed - 1e-6)).any(axis=-1)
 
 
 def _similar_spans(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> list[tuple[int, int, float]]:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -109,3 +110,34 @@ def test_a_long_text_with_evenly_spread_edits_is_split_in_halves(monkeypatch):
     spans = passages._similar_spans(np.where(is_edited, -original, original), original, PassageRule())
     assert any(start <= 7_000 and stop >= 7_119 for start, stop, _ in spans)
     assert sum(lengths) < 15 * len(original)
+
+
+def replaced(words, *places):
+    return [f"{word}x" if at in places else word for at, word in enumerate(words)]
+
+
+def cut_words(spark, texts):
+    cut = [set() for _ in texts]
+    for row in find_repeated_passages(documents(spark, map(text, texts))).collect():
+        cut[row.doc_id] |= set(range(row.start, row.stop))
+    return cut
+
+
+@pytest.mark.parametrize("tile", [4096, 3], ids=["one_tile", "several_tiles"])
+def test_a_passage_is_found_in_whichever_earlier_version_is_close_to_it(spark, monkeypatch, tile):
+    monkeypatch.setattr(passages, "_TILE_EXCERPTS", tile)
+    generator, texts = random.Random(0), []
+    for chain in range(40):
+        first = own(f"chain{chain}w", 60)
+        texts += [first, replaced(first, 20), replaced(first, 20, 40)]
+    for family in range(10):
+        versions = [own(f"family{family}w", 60)]
+        for _ in range(15):
+            versions.append(replaced(generator.choice(versions), generator.randrange(5, 55)))
+        texts += versions
+
+    sets, cut = [shingle_set(words, 5) for words in texts], cut_words(spark, texts)
+    close = [n for n, ours in enumerate(sets) if any(len(ours & old) >= 0.8 * len(ours | old) for old in sets[:n])]
+    whole = sum(len(cut[number]) == 60 for number in close)
+    assert len(close) == 230 and whole >= 0.94 * len(close)
+    assert not any(cut[number] for number in range(len(texts)) if number not in close)
