@@ -46,6 +46,9 @@ class PassageRule:
     lower case. A passage is examined where `agreeing` of the `hashes` functions find its min-hash elsewhere. That
     is certain for a verbatim repeat. With the defaults it happens for 94% of the shortest passages that are exactly
     on the threshold, and more often for all others.
+
+    Length and similarity are those of the whole passage. Where it has more than `width` new words in a row, these
+    stay, and the parts around them count as repeats however short they are.
     """
 
     min_words: int = 50
@@ -235,14 +238,40 @@ def _suspects(windows: DataFrame, rule: PassageRule) -> DataFrame:
 def _requests(
     sources: np.ndarray, shifts: np.ndarray, first: np.ndarray, last: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple]:
-    """Merge the sorted windows of one text that lie close together and at the same distance from the same source."""
+    """Merge the sorted windows of one text that lie close together and at the same distance from the same source.
+
+    An insertion or deletion changes that distance within a passage, so neighbors are also asked for as a whole.
+    """
     begins = np.ones(len(sources), bool)
     begins[1:] = (np.diff(sources) != 0) | (np.diff(shifts) != 0) | (first[1:] > last[:-1] + 2 * rule.min_words)
     heads = np.flatnonzero(begins)
     stops = np.maximum.reduceat(last, heads) + rule.min_words
-    for source, shift, start, stop in np.stack([sources[heads], shifts[heads], first[heads], stops], axis=1).tolist():
+    parts = np.stack([sources[heads], first[heads], stops, shifts[heads]], axis=1).tolist()
+    wholes, reachable = [], []
+    for source, start, stop, shift in sorted(parts):
         # The margin allows for inserted words, and for a least shingle that occurs twice in the passage.
-        yield start, stop, source, max(start + shift - rule.min_words, 0), stop + shift + rule.min_words
+        low, high = max(start + shift - rule.min_words, 0), stop + shift + rule.min_words
+        yield start, stop, source, low, high
+        reachable = [whole for whole in reachable if whole.source == source and start <= whole.stop + rule.min_words]
+        if whole := next((whole for whole in reachable if low <= whole.high and whole.low <= high), None):
+            whole.stop, whole.low, whole.high = max(whole.stop, stop), min(whole.low, low), max(whole.high, high)
+            whole.parts += 1
+        else:
+            wholes.append(_Whole(start, stop, source, low, high))
+            reachable.append(wholes[-1])
+    yield from ((whole.start, whole.stop, whole.source, whole.low, whole.high) for whole in wholes if whole.parts > 1)
+
+
+@dataclass(slots=True)
+class _Whole:
+    """Requests that adjoin both in their text and, from `low` to `high`, in their source."""
+
+    start: int
+    stop: int
+    source: int
+    low: int
+    high: int
+    parts: int = 1
 
 
 def _runs(marked: np.ndarray) -> list[tuple[int, int]]:
@@ -438,8 +467,9 @@ def _similar_spans(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> lis
     """The spans of `own` words that are similar enough to a span of the `other` words, each with that similarity.
 
     A span starts and ends with a shingle that both have. It is split at its widest gap for as long as it falls
-    short of the similarity, or would swallow more new words in a row than a shingle has. Of equally wide gaps the
-    middle one is taken, so that a long text with edits throughout is halved instead of shortened edit by edit.
+    short of the similarity. Of equally wide gaps the middle one is taken, so that a long text with edits throughout
+    is halved instead of shortened edit by edit. A span that passes is returned in parts, of any length, where it has
+    more new words in a row than a shingle has.
     """
     ours, theirs = _stretches(own, rule.width), _stretches(other, rule.width)
     order = np.argsort(theirs, kind="stable")
@@ -450,11 +480,11 @@ def _similar_spans(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> lis
         if len(shared) < rule.similarity * rule.min_shingles or shared[-1] - shared[0] + 1 < rule.min_shingles:
             continue
         matched = partners[shared]
-        if np.diff(shared).max(initial=0) <= 2 * rule.width:
-            score = _jaccard(ours[shared[0] : shared[-1] + 1], theirs[matched.min() : matched.max() + 1])
-            if score >= rule.similarity:
-                spans.append((int(shared[0]), int(shared[-1]) + rule.width, score))
-                continue
+        score = _jaccard(ours[shared[0] : shared[-1] + 1], theirs[matched.min() : matched.max() + 1])
+        if score >= rule.similarity:
+            parts = np.split(shared, np.flatnonzero(np.diff(shared) > 2 * rule.width) + 1)
+            spans += [(int(part[0]), int(part[-1]) + rule.width, score) for part in parts]
+            continue
         gaps = np.maximum(np.diff(shared), np.abs(np.diff(matched)))
         tied = np.flatnonzero(gaps == gaps.max())
         widest = tied[len(tied) // 2] + 1
@@ -480,7 +510,7 @@ def _unsettled(words: np.ndarray, passages: list[tuple], unanimous: list[dict],
     for span in unanimous:
         is_open[span["start"] : span["stop"]] = True
     for start, stop, *_ in passages:
-        is_open[start : stop - rule.min_words + 1] = False
+        is_open[start : max(stop - rule.min_words + 1, 0)] = False
     starts = np.flatnonzero(is_open)
     if not len(starts):
         return []

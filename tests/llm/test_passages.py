@@ -141,3 +141,15 @@ def test_a_passage_is_found_in_whichever_earlier_version_is_close_to_it(spark, m
     whole = sum(len(cut[number]) == 60 for number in close)
     assert len(close) == 230 and whole >= 0.94 * len(close)
     assert not any(cut[number] for number in range(len(texts)) if number not in close)
+
+
+def test_short_halves_around_a_long_edit_go_if_the_whole_is_similar_enough(spark):
+    texts, expected = [], []
+    for number in range(10):
+        for added, dropped, is_similar in [(6, 0, True), (6, 6, True), (12, 0, True), (30, 0, False)]:
+            name = f"case{len(texts)}"
+            left, right = own(f"{name}left", 48), own(f"{name}right", 48)
+            texts.append(left + own(f"{name}old", dropped) + right)
+            texts.append(own(f"{name}lead", number) + left + own(f"{name}new", added) + right)
+            expected += [set(), {at for at, word in enumerate(texts[-1]) if is_similar and word in left + right}]
+    assert cut_words(spark, texts) == expected
