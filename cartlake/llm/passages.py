@@ -35,6 +35,7 @@ _TILE_EXCERPTS = 4096
 _WINDOWS = "array<struct<signature: long, first: int, last: int>>"
 _SPANS = "array<struct<start: int, stop: int>>"
 _REQUESTS = "array<struct<start: int, stop: int, source_id: long, source_start: int, source_stop: int>>"
+_STRETCHES = "array<struct<start: int, hash: long, is_cut: boolean>>"
 _PASSAGES = "array<struct<start: int, stop: int, source_id: long, similarity: double>>"
 
 
@@ -292,7 +293,7 @@ def _involved_words(texts: DataFrame, windows: DataFrame, suspects: DataFrame, s
 
 
 def _compare(words: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per suspect, its verified `passages`, and the hashes of the unanimous stretches that these leave `unsettled`.
+    """Per suspect, its verified `passages`, and the hashes of the unanimous stretches that are `unsettled`.
 
     The common windows in which they leave any word are `uncut`.
     """
@@ -302,12 +303,14 @@ def _compare(words: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFr
     ) -> Columns:
         own = Lists.from_arrow(words)
         *places, theirs = excerpts.flatten().flatten()
-        passages = [[] for _ in own]
+        passages, copied = [[] for _ in own], [[] for _ in own]
         requests = zip(pc.list_parent_indices(excerpts).to_pylist(), *(field.to_pylist() for field in places))
         for (text, start, stop, source_id), excerpt in zip(requests, Lists.from_arrow(theirs)):
             found = _similar_spans(own[text][start:stop], excerpt, rule)
             passages[text] += [(start + begin, start + end, source_id, score) for begin, end, score in found]
-        unsettled = [_unsettled(*text, rule) for text in zip(own, passages, unanimous.to_pylist())]
+            if found:
+                copied[text].append(start + np.flatnonzero(_is_verbatim(own[text][start:stop], excerpt, rule)))
+        unsettled = [_unsettled(*text, rule) for text in zip(own, passages, copied, unanimous.to_pylist())]
         uncut = _uncut(common, own.bounds, passages, rule)
         return {"doc_id": ids, "passages": passages, "unsettled": unsettled, "uncut": uncut}
 
@@ -318,7 +321,7 @@ def _compare(words: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFr
     per_request = F.struct("start", "stop", "source_id", excerpt)
     excerpts = answered.groupBy("doc_id").agg(F.collect_list(per_request).alias("excerpts"))
     together = suspects.join(words, "doc_id").join(excerpts, "doc_id", "left")
-    schema = f"doc_id long, passages {_PASSAGES}, unsettled array<struct<start: int, hash: long>>, uncut {_WINDOWS}"
+    schema = f"doc_id long, passages {_PASSAGES}, unsettled {_STRETCHES}, uncut {_WINDOWS}"
     return map_batches(together.select("doc_id", "words", "excerpts", "unanimous", "common"), compare, schema)
 
 
@@ -492,11 +495,16 @@ def _similar_spans(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> lis
         pending += [shared[:widest], shared[widest:]]
     if was_split:
         # A shingle that the other text has twice may have cut through a verbatim repeat.
-        verbatim = np.isin(_stretches(own, rule.min_words), _stretches(other, rule.min_words))
-        spans += [(start, stop - 1 + rule.min_words, 1.0) for start, stop in _runs(verbatim)]
+        spans += [(start, stop - 1 + rule.min_words, 1.0) for start, stop in _runs(_is_verbatim(own, other, rule))]
     return spans
 
 
+def _is_verbatim(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """For each start of a shortest passage among the `own` words, whether the `other` words have it unchanged."""
+    ours, theirs = _stretches(own, rule.min_words), np.sort(_stretches(other, rule.min_words))
+    return theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours
+
+
 def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
     if np.array_equal(ours, theirs):
         return 1.0
@@ -505,16 +513,22 @@ def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
     return common / (len(ours) + len(theirs) - common)
 
 
-def _unsettled(words: np.ndarray, passages: list[tuple], unanimous: list[dict], rule: PassageRule) -> list[tuple]:
-    is_open = np.zeros(len(words), bool)
+def _unsettled(
+    words: np.ndarray, passages: list[tuple], copied: list[np.ndarray], unanimous: list[dict], rule: PassageRule
+) -> list[tuple]:
+    """The unanimous stretches that no source was seen to have verbatim. Even one that is cut may be quoted later."""
+    is_open, is_cut = np.zeros((2, len(words)), bool)
     for span in unanimous:
         is_open[span["start"] : span["stop"]] = True
+    for starts in copied:
+        is_open[starts] = False
     for start, stop, *_ in passages:
-        is_open[start : max(stop - rule.min_words + 1, 0)] = False
+        is_cut[start : max(stop - rule.min_words + 1, 0)] = True
     starts = np.flatnonzero(is_open)
     if not len(starts):
         return []
-    return list(zip(starts.tolist(), RunningHash(mix(words)).at(starts, rule.min_words).view(np.int64).tolist()))
+    hashes = RunningHash(mix(words)).at(starts, rule.min_words).view(np.int64)
+    return list(zip(starts.tolist(), hashes.tolist(), is_cut[starts].tolist()))
 
 
 def _verbatim_rest(compared: DataFrame, rule: PassageRule) -> DataFrame:
@@ -522,7 +536,7 @@ def _verbatim_rest(compared: DataFrame, rule: PassageRule) -> DataFrame:
     stretches = compared.select("doc_id", F.inline("unsettled"))
     firsts = stretches.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     repeats = lookup(stretches, firsts.where(F.col("source_id") < F.col("last_id")), "hash", "inner")
-    later = repeats.where(F.col("source_id") < F.col("doc_id"))
+    later = repeats.where((F.col("source_id") < F.col("doc_id")) & ~F.col("is_cut"))
     return later.select("doc_id", "start", F.col("start") + rule.min_words, "source_id", F.lit(1.0))
 
 

@@ -153,3 +153,13 @@ def test_short_halves_around_a_long_edit_go_if_the_whole_is_similar_enough(spark
             texts.append(own(f"{name}lead", number) + left + own(f"{name}new", added) + right)
             expected += [set(), {at for at, word in enumerate(texts[-1]) if is_similar and word in left + right}]
     assert cut_words(spark, texts) == expected
+
+
+def test_exact_hashes_alone_find_a_quote_from_a_near_copy(spark, monkeypatch):
+    nothing = spark.createDataFrame([], "doc_id long, start int, stop int, source_id long, similarity double")
+    monkeypatch.setattr(passages, "_from_other_holders", lambda *_: nothing)
+    texts = []
+    for number in range(60):
+        first = own(f"text{number}w", 200)
+        texts += [first, replaced(first, 90, 110), replaced(first, 90, 110)[73:128]]
+    assert sum(len(cut) == 55 for cut in cut_words(spark, texts)[2::3]) == 60
