@@ -153,8 +153,8 @@ def _feature(token: Token, is_marked: bool) -> Feature:
     element, text = token
     name = element.name if text is None else "a" if element.in_link else element.block.name
     kind = "furniture" if element.is_furniture else _KINDS.get(name, "box" if name in BLOCKS else "inline")
-    # An element's own tags lie in its parent.
-    in_article = (element.parent if text is None else element).in_article
+    # An element's own tags lie in its parent, but those between the parts of an article must not separate them.
+    in_article = element.is_part or (element.parent if text is None else element).in_article
     return text is not None, (_INSIDE if in_article else _OUTSIDE) if is_marked else _UNMARKED, kind
 
 

@@ -28,6 +28,7 @@ _FURNITURE_HINTS = _DISCUSSION_HINTS | frozenset(
     toolbar topbar""".split()
 )
 _CONTENT_NAMES = re.compile(r"main|(?:(?:article|entry|post|story|main)[-_]{0,2}(?:body|content|text))|article|story")
+_BODY_NAMES = re.compile(r"(?:article|entry|post|story|main)[-_]{0,2}(?:body|content|text)", re.IGNORECASE)
 _DESCRIBES_OTHERS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -54,6 +55,9 @@ class Element:
     """Whether it is, or lies in, a menu, header, footer, sidebar, notice, advert, form, script or comment."""
     in_article: bool = False
     """Whether it is, or lies in, the element that the markup names as the page's content."""
+    names_body: bool = False
+    is_part: bool = False
+    """Whether it is one of several sibling blocks that the content is split over, or lies between two of them."""
 
 
 Token = tuple[Element, str | None]
@@ -95,6 +99,7 @@ class _Parser(HTMLParser):
                 self._close(self._current.block.name)
         parent = self._current
         element = Element(tag, parent, _role(tag, dict(attrs), parent.in_code))
+        element.names_body = element.role == _MAIN and any(_BODY_NAMES.search(value or "") for _, value in attrs)
         element.block = element if tag in BLOCKS else parent.block
         element.in_link, element.in_code = parent.in_link or tag == "a", parent.in_code or tag in ("pre", "code")
         self.elements.append(element)
@@ -164,8 +169,13 @@ def _settle_surroundings(elements: list[Element]) -> bool:
     # A teaser is an article too. The page's own has the headline, or most of what is marked as content.
     substantial = [element for element in marked if element.holds_headline or 3 * element.words >= most_words]
     article = max(substantial, key=lambda element: (element.role, element.holds_headline, element.words), default=None)
+    if article is not None and article.names_body:
+        siblings = [element for element in inner if element.parent is article.parent]
+        bodies = [at for at, element in enumerate(siblings) if element.names_body and element.words]
+        for element in siblings[bodies[0] : bodies[-1] + 1]:
+            element.is_part = len(bodies) > 1
     for element in inner:
-        element.in_article = element is article or element.parent.in_article
+        element.in_article = element is article or element.is_part or element.parent.in_article
         is_comment = element.name == "article" and element.parent.in_article and article.role == _ARTICLE
         element.is_furniture |= element.parent.is_furniture or is_comment and not element.holds_headline
     return article is not None

@@ -51,6 +51,13 @@ def test_the_article_is_found_in_any_layout_with_and_without_training(learned, l
         assert main_text._main_text(LAYOUTS[layout], weights.scores()) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("between", ["", f"<div class='ad'>{MENU}{CHATTER}</div>"], ids=["adjacent", "advert"])
+def test_a_body_split_over_sibling_blocks_is_kept_whole(between):
+    parts = between.join(f"<div class='article-body'><p>{block}</p></div>" for block in BLOCKS)
+    html = f"<div>{MENU}</div>{parts}<div class='story'><p>{prose(4, 30)}</p></div>"
+    assert main_text._main_text(html, TokenWeights().scores()) == "\n".join(BLOCKS)
+
+
 def test_words_score_positive_and_tags_negative(learned):
     assert learned.counts and all((score > 0) == is_text for (is_text, _, _), score in learned.scores().items())
 
