@@ -5,7 +5,6 @@ left, and so on. Tiles may lie in any order and anywhere in the document, so an
 sentences were shuffled, or broken up by other text.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import Columns, as_columns, map_batches, text_of
-from cartlake.llm.corpus import without
+from cartlake.llm.corpus import KeyFilter, split_by_likely, without
 from cartlake.llm.words import Lists, RunningHash, Words, bounds_of, ranges, shingles
-from cartlake.operators.running import running_sum, with_running
-from cartlake.operators.stacking import stack
-from cartlake.workspace import pin_as_table
+from cartlake.operators.joins import lookup
+from cartlake.workspace import Store, pin_as_table, scratch_tables
 
 BLOCK_BYTES = 16 << 20
 
 _WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
+_ITEM_SEEDS = "seed long, item_hash long, start long, needed double"
 _TILES = "array<struct<item_start: int, start: int, length: int>>"
 
 Tile = tuple[int, int, int]
@@ -55,25 +54,37 @@ def find_benchmark_items(
 ) -> DataFrame:
     """A row for every item that a document holds: `doc_id`, `text_hash`, `item_id`, `coverage` and the `tiles`.
 
-    The benchmark (`item_id`, `text`) is broadcast in blocks of `block_bytes`, and the documents are scanned once
-    for each block. Every row is judged by itself, whatever its `doc_id`; other columns are ignored. Items with the
+    The benchmark (`item_id`, `text`) is broadcast if it has `block_bytes` at most. A larger one is never collected:
+    its seeds are joined to those of the documents, and each text is tiled with the items that it shares enough with.
+
+    Every row is judged by itself, whatever its `doc_id`; other columns are ignored. Items with the
     same text count once, under the smallest id. A null text, or one shorter than a tile, matches nothing on either
     side, and neither does an empty table. Of equally long runs the first in the item, then in the document, wins.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text_of()), text_of())
+    spark, text_hash = documents.sparkSession, F.xxhash64(text_of()).alias("text_hash")
+    texts = documents.select(F.col("doc_id").cast("long"), text_hash, text_of().alias("text"))
+    items = benchmark.groupBy(text_of().alias("text")).agg(F.min("item_id").alias("item_id"))
     names = "doc_id", "text_hash", "item_id", "coverage", "tiles"
-    schema = f"doc_id long, text_hash long, item_id {benchmark.schema['item_id'].dataType.simpleString()}"
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    schema = f"doc_id long, text_hash long, item_id {id_type}, coverage double, tiles {_TILES}"
 
-    def search(block: DataFrame) -> DataFrame:
-        items = documents.sparkSession.sparkContext.broadcast(_Items(block.toArrow(), rule))
+    def rows(ids: pa.Array, hashes: pa.Array, found: Iterator[tuple]) -> Columns:
+        return as_columns([(ids[text].as_py(), hashes[text].as_py(), *match) for text, *match in found], *names)
 
-        def matches(ids: pa.Array, hashes: pa.Array, batch: pa.Array) -> Columns:
-            found = items.value.found_in(batch)
-            return as_columns([(ids[text].as_py(), hashes[text].as_py(), *match) for text, *match in found], *names)
+    if benchmark.agg(F.zeroifnull(F.sum(F.octet_length(text_of())))).first()[0] <= block_bytes:
+        block = spark.sparkContext.broadcast(_Items(items.toArrow(), rule))
+        return map_batches(texts, lambda ids, hashes, batch: rows(ids, hashes, block.value.found_in(batch)), schema)
 
-        return map_batches(texts, matches, f"{schema}, coverage double, tiles {_TILES}")
+    def tile(ids: pa.Array, hashes: pa.Array, batch: pa.Array, lists: pa.ListArray) -> Columns:
+        blocks = (_Items(pa.Table.from_struct_array(own.values), rule) for own in lists)
+        found = ((at, *match) for at, own in enumerate(blocks) for _, *match in own.found_in(batch[at : at + 1]))
+        return rows(ids, hashes, found)
 
-    return stack(map(search, _blocks(benchmark, block_bytes)))
+    with scratch_tables(spark) as store:
+        candidates = store(_candidates(texts, store(items), rule, store))
+        likely, _ = split_by_likely(texts, F.col("text_hash"), candidates.select("text_hash"))
+        paired = lookup(likely, candidates, "text_hash", "inner").select(*texts.columns, "items")
+        return pin_as_table(map_batches(paired, tile, schema))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()) -> DataFrame:
@@ -125,7 +136,7 @@ class _Unmarked:
 
 
 class _Items:
-    """One block of the benchmark, with its seeds: the runs of as many words as the shortest tile has."""
+    """Some items of the benchmark, with their seeds: the runs of as many words as the shortest tile has."""
 
     def __init__(self, block: pa.Table, rule: TilingRule) -> None:
         self._rule, self._ids = rule, block["item_id"].to_pylist()
@@ -180,13 +191,31 @@ def _words_in_seeds(words: np.ndarray, starts: np.ndarray, min_tile: int) -> tup
     return np.insert(positions, gaps, -1), np.insert(words[positions], gaps, 0)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items, in parts that exceed `block_bytes` by one item at most."""
-    items = benchmark.groupBy(text_of().alias("text")).agg(F.min("item_id").alias("item_id"))
-    size = F.octet_length("text")
-    blocks = math.ceil(benchmark.agg(F.zeroifnull(F.sum(F.octet_length(text_of())))).first()[0] / block_bytes)
-    if blocks <= 1:
-        return [items]
-    numbered = with_running(items, [], ["text"], end=running_sum(size))
-    numbered = pin_as_table(numbered.withColumn("block", F.floor((F.col("end") - size) / block_bytes)))
-    return [numbered.where(F.col("block") == block) for block in range(numbered.agg(F.max("block")).first()[0] + 1)]
+def _candidates(texts: DataFrame, items: DataFrame, rule: TilingRule, store: Store) -> DataFrame:
+    """For each `text_hash`, the `items` of which the seeds of that text cover enough words."""
+
+    def item_seeds(hashes: pa.Array, batch: pa.Array) -> Columns:
+        words = _words(batch)
+        seeds = shingles(words, rule.min_tile)
+        return {
+            "seed": seeds.values.view(np.int64),
+            "item_hash": hashes.to_numpy()[seeds.owners],
+            "start": ranges(np.zeros(len(seeds), np.int64), seeds.counts),
+            "needed": rule.words_needed(words.counts)[seeds.owners],
+        }
+
+    keyed = items.select(F.xxhash64("text").alias("item_hash"), "text", "item_id")
+    wanted = store(map_batches(keyed.drop("item_id"), item_seeds, _ITEM_SEEDS))
+    known = KeyFilter.of(wanted.select("seed"))
+
+    def text_seeds(hashes: pa.Array, batch: pa.Array) -> Columns:
+        seeds = shingles(_words(batch), rule.min_tile)
+        seeds = seeds.where(known.passes(seeds.values)).distinct()
+        return {"seed": seeds.values.view(np.int64), "text_hash": hashes.to_numpy()[seeds.owners]}
+
+    held = map_batches(texts.select("text_hash", "text"), text_seeds, "seed long, text_hash long").distinct()
+    places = F.sequence("start", F.col("start") + rule.min_tile - 1)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(places)))).alias("covered")
+    pairs = held.join(wanted, "seed").groupBy("text_hash", "item_hash", "needed").agg(covered)
+    promising = lookup(pairs.where(F.col("covered") >= F.col("needed")), keyed, "item_hash", "inner")
+    return promising.groupBy("text_hash").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))

@@ -63,6 +63,20 @@ def test_items_are_found_however_they_are_disguised(spark, block_bytes):
     assert [row.tiles for row in found if row.doc_id == 0] == [[(0, 30_000, 40)]]
 
 
+def test_a_large_benchmark_is_never_collected(spark, monkeypatch):
+    items = benchmark(spark, " ".join(ITEM), " ".join(OTHER))
+    collected, to_arrow = [], type(items).toArrow
+
+    def noted(frame):
+        collected.extend(frame.columns)
+        return to_arrow(frame)
+
+    monkeypatch.setattr(type(items), "toArrow", noted)
+    found = find_benchmark_items(documents(spark, ["clean", " ".join(OTHER)]), items, block_bytes=200)
+    assert_rows(found.select("doc_id", "item_id", "coverage"), [(1, 1, 1.0)])
+    assert "text" not in collected
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     leak = " ".join(ITEM)
     rows = [(1, leak), (1, "clean"), (1, "clean"), (None, leak), (None, "clean"), (2, None)]
