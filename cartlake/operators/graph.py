@@ -1,15 +1,23 @@
 """Iterative graph algorithms as joins and aggregates. No node's neighbors are ever gathered in one place."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.workspace import pin_as_table
+from cartlake.operators.skew import HotKeys, hot_keys
+from cartlake.session import settings, shuffle_partitions
+from cartlake.workspace import pin, pin_as_table
 
 # The error of conjugate gradients may rise for a few passes, but never for this many.
 _MOST_PASSES_WITHOUT_PROGRESS = 30
+# Fewer spokes are not worth a task of their own, and more are spread even if that leaves tasks waiting for a core.
+_FEW_SPOKES, _MANY_SPOKES = 50_000, 1_000_000
+
+_Spread = Callable[[DataFrame], DataFrame]
+"""Joins a value per node, or per hub, to all its spokes."""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,6 +33,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def numbered_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (`basket`, `item`) rows of the baskets with several items, as numbers, and the `name` of each `item`.
+
+    Long ids are then shuffled this once, and not by every step that follows.
+    """
+    shared = _numbered(members.groupBy("basket").count().where(F.col("count") > 1).select("basket"), "hub")
+    named = pin_as_table(lookup(members, shared, "basket", "inner").select("hub", "item"))
+    items = _numbered(named.select("item").distinct(), "node")
+    numbered = pin_as_table(lookup(named, items, "item", "inner").select("hub", "node").toDF("basket", "item"))
+    return numbered, items.toDF("name", "item")
+
+
 def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The PageRank `score` of each `item` with a neighbor, where an edge weighs the baskets two items share.
 
@@ -32,13 +52,23 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
     costs as much as these rows and the edges are never formed. Every score is within `tolerance`, relatively,
     of the exact solution.
     """
-    # The rows are shuffled on every pass, so baskets and items travel as numbers.
+    # Sums per basket and item are shuffled on every pass, so both travel as numbers.
     sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
     shared = lookup(members, _numbered(sizes, "hub"), "basket", "inner")
     items = _numbered(shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("hubs")), "node")
     spokes = pin_as_table(lookup(shared, items, "item", "inner").select("hub", "node"))
 
-    scores = _solve_pagerank(spokes, items.drop("item"), damping, tolerance)
+    spark, count = members.sparkSession, spokes.count()
+    tasks = max(min(count // _FEW_SPOKES, spark.sparkContext.defaultParallelism), count // _MANY_SPOKES, 1)
+    # A checkpoint remembers how its rows are partitioned only if its plan was not adaptive.
+    fixed_partitions = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(min(tasks, shuffle_partitions(spark))),
+    }
+    with settings(spark, fixed_partitions):
+        spreads = [_spread(spokes, hot) for hot in hot_keys(spokes, "node", "hub").values()]
+        scores = _solve_pagerank(*spreads, items.drop("item"), damping, tolerance)
     return items.join(scores, "node").select("item", (F.col("score") / items.count()).alias("score"))
 
 
@@ -70,7 +100,22 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return pin_as_table(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-def _solve_pagerank(spokes: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _spread(spokes: DataFrame, hot: HotKeys) -> _Spread:
+    """Partition the spokes once by one of their ends. Those of a hot end stay scattered, and its value is broadcast."""
+    end = hot.column
+    ordinary, *crowded = (part for part, _ in hot.parts(spokes))
+    placed = pin(ordinary.repartition(end).sortWithinPartitions(end))
+
+    def spread(values: DataFrame) -> DataFrame:
+        joined = placed.join(values, end)
+        return joined.union(crowded[0].join(F.broadcast(hot.join(values, "left_semi")), end)) if hot else joined
+
+    return spread
+
+
+def _solve_pagerank(
+    from_nodes: _Spread, from_hubs: _Spread, nodes: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     """Solve `score - damping * inflow(score) = 1 - damping`, which gives scores with a mean of 1.
 
     The graph is undirected, so conjugate gradients apply, and need far fewer passes than letting the scores
@@ -82,7 +127,7 @@ def _solve_pagerank(spokes: DataFrame, nodes: DataFrame, damping: float, toleran
     sums = [F.sum(residual * value / F.col("weight")) for value in (residual, response)]
     earlier_error, stride, least_error, stalled = math.inf, 1.0, math.inf, 0
     while stalled < _MOST_PASSES_WITHOUT_PROGRESS:
-        state = pin_as_table(_with_response(spokes, state.drop("response"), damping))
+        state = pin_as_table(_with_response(from_nodes, from_hubs, state.drop("response"), damping))
         error, curvature, worst = state.agg(*sums, F.zeroifnull(F.max(F.abs(residual)))).first()
         # A residual within `tolerance` of the restart term bounds the relative error of the scores by the same.
         if worst <= (1 - damping) * tolerance:
@@ -97,12 +142,12 @@ def _solve_pagerank(spokes: DataFrame, nodes: DataFrame, damping: float, toleran
     raise ArithmeticError(f"PageRank does not converge: its residual stays at {worst}")
 
 
-def _with_response(spokes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+def _with_response(from_nodes: _Spread, from_hubs: _Spread, state: DataFrame, damping: float) -> DataFrame:
     """Add `residual - damping * inflow(residual)`: every node offers its share to its baskets and takes their pots."""
     per_edge = F.col("residual") / F.col("weight")
-    offers = lookup(spokes, state.select("node", per_edge.alias("offer")), "node", "inner")
+    offers = from_nodes(state.select("node", per_edge.alias("offer")))
     pots = offers.groupBy("hub").agg(F.sum("offer").alias("pot"))
-    taken = lookup(spokes, pots, "hub", "inner").groupBy("node").agg(F.sum("pot").alias("taken"))
+    taken = from_hubs(pots).groupBy("node").agg(F.sum("pot").alias("taken"))
     # Each pot includes the node's own offer, but a node has no edge to itself.
     inflow = F.col("taken") - F.col("hubs") * per_edge
     return state.join(taken, "node").withColumn("response", F.col("residual") - damping * inflow).drop("taken")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartlake.marketplace import Marketplace
 from cartlake.operators.baskets import neighbor_counts, recurring_links, recurring_pairs
-from cartlake.operators.graph import basket_pagerank, connected_components
+from cartlake.operators.graph import basket_pagerank, connected_components, numbered_members
 from cartlake.operators.joins import lookup
 from cartlake.session import shuffle_partitions
 from cartlake.workspace import pin, pin_as_table
@@ -47,8 +47,9 @@ def copurchase_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copurchase_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by their PageRank among shared baskets, to choose anchors for cross-selling."""
-    members = _basket_members(Marketplace(spark, data_dir))
-    return neighbor_counts(members).join(basket_pagerank(members), "item").withColumnRenamed("item", "product_id")
+    members, names = numbered_members(_basket_members(Marketplace(spark, data_dir)))
+    ranked = neighbor_counts(members).join(basket_pagerank(members), "item").join(names, "item")
+    return ranked.select(F.col("name").alias("product_id"), "neighbor_count", "score")
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.operators import graph
 from cartlake.operators.baskets import neighbor_counts, recurring_links, recurring_pairs
 from cartlake.operators.graph import basket_pagerank, connected_components
 from cartlake.reports import copurchases
 from cartlake.workspace import pin_as_table
 from tests import brute_force
-from tests.comparing import assert_rows, query
+from tests.comparing import assert_rows, executed_plan, query
 from tests.tables import order, write_tables
 
 
@@ -126,3 +128,24 @@ def test_frequent_category_sets_equal_counting_all_subsets(spark, request, table
         if count >= max(3, len(baskets) / 500)
     ]
     assert_rows(copurchases.frequent_category_sets(spark, data_dir), expected)
+
+
+def test_a_pagerank_pass_does_not_shuffle_the_members(spark, many_tasks, monkeypatch):
+    plans = []
+
+    def noted(frame):
+        plans.extend([executed_plan(frame)] * ("response" in frame.columns))
+        return pin_as_table(frame)
+
+    monkeypatch.setattr(graph, "pin_as_table", noted)
+    monkeypatch.setattr(graph, "_FEW_SPOKES", 1, raising=False)
+    basket_pagerank(basket_frame(spark, [(1, 1), (1, 2), (2, 2), (2, 3)]))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    assert shuffled and not [columns for columns in shuffled if "hub#" in columns and "node#" in columns]
+
+
+def test_pagerank_with_a_hot_item_and_a_huge_basket(spark, few_rows_are_hot, monkeypatch):
+    monkeypatch.setattr(graph, "_FEW_SPOKES", 1)
+    rows = [(0, item) for item in range(1, 31)] + [(basket, item) for basket in range(11, 41) for item in (0, basket)]
+    expected = brute_force.pagerank(brute_force.pair_counts(rows))
+    assert dict(basket_pagerank(basket_frame(spark, rows)).collect()) == pytest.approx(expected, rel=1e-3)
