@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlake.lake import Lake
 from cartlake.marketplace import field
 from cartlake.operators.joins import lookup, only_matching
+from cartlake.operators.sieve import KeySieve
 from cartlake.operators.stacking import stack
 from cartlake.plans import gold
 from cartlake.plans.bronze import Bronze
@@ -24,16 +25,17 @@ from cartlake.sources.csv_files import read_csv, read_header, write_csv
 from cartlake.sources.parquet_files import partition_columns, write_parquet
 from cartlake.sources.releases import RELEASES
 from cartlake.sources.storage import Storage, is_hidden, join_path
-from cartlake.workspace import Store, scratch_tables
+from cartlake.workspace import COMPACT, Store, scratch_tables
 
 log = logging.getLogger(__name__)
 
 PERSONAL_PREFIXES = ("customer_", "review_comment_")
 
 _EXPIRED, _PLAN, _RECEIPTS, _OPEN = "_expired", "plan.json", "erasure_receipts", "open"
+_EMPTIED, _SUCCESS = "emptied", "_SUCCESS"
 _RECEIPT = "dataset string, rows_deleted long, rows_changed long"
 # Where a lake keeps datasets, including replaced bronze copies, earlier releases, snapshots and staged files.
-_CSV_PLACES = ("bronze/*.csv", "bronze/{_superseded,_incoming}/*/*.csv")
+_CSV_PLACES = ("bronze/*.csv", "bronze/{_superseded,_incoming}/*/*.csv", "progress/erasure/*/*.csv")
 _PARQUET_PLACES = tuple(f"{{bronze,silver,gold,quarantine,progress}}/{'*/' * depth}" for depth in (1, 2, 3))
 
 
@@ -59,8 +61,8 @@ def erase_expired_customers(spark: SparkSession, lake: Lake, bronze: Bronze, bef
     if "customer_id" not in spark.read.parquet(lake.silver(ORDER_LINES)).columns:
         raise ValueError("silver has no ids, so its buyers cannot be told apart; load the lake with its ids")
     orders = _Dataset(storage.qualify(bronze.path("shop_orders")), is_csv=True)
-    with scratch_tables(spark) as store:
-        eraser = _Eraser(spark, lake, _expired_keys(spark, bronze, before, store))
+    with scratch_tables(spark, COMPACT) as store:
+        eraser = _Eraser(spark, lake, *_expired_keys(spark, bronze, before, store))
         others = [dataset for dataset in _datasets(spark, lake) if dataset != orders]
         for folder in {gold.SERVING_FOLDER, *storage.names(lake.gold(RELEASES))}:
             eraser.release_erased(folder)
@@ -114,24 +116,42 @@ class _Dataset:
 
 @dataclass(frozen=True)
 class _Rewrite(_Dataset):
-    """The plan to put staged rows in a dataset's place. While it is stored beside them, the dataset may be torn."""
+    """The plan to put staged files in a dataset's place. While it is stored beside them, the dataset may be torn."""
 
     partition_by: list[str]
     rows_deleted: int
     rows_changed: int
 
+    def stage(self, rows: DataFrame, staging: str) -> None:
+        """Write the rows once, in the dataset's own format, so that their files only have to be moved."""
+        self._write(rows, self._files(staging))
+        write_parquet(rows.limit(0), join_path(staging, "rows"))
+        Storage(rows.sparkSession).write_text(join_path(staging, _PLAN), json.dumps(asdict(self)))
+
     def finish(self, spark: SparkSession, lake: Lake, staging: str) -> None:
-        rows = spark.read.parquet(join_path(staging, "rows"))
-        if self.is_csv:
-            write_csv(rows, self.path)
-        else:
-            write_parquet(rows, self.path, partition_by=self.partition_by)
-        storage = Storage(spark)
+        storage, files = Storage(spark), self._files(staging)
+        if not storage.exists(join_path(staging, _EMPTIED)):
+            self._write(spark.read.parquet(join_path(staging, "rows")), self.path)
+            # This marks the dataset as unfinished, and keeps a restart from emptying it of the files moved so far.
+            storage.rename(join_path(self.path, _SUCCESS), join_path(staging, _EMPTIED))
+        waiting = [name for name in storage.names(files) if "=" in name or not is_hidden(name)]
+        side_by_side(spark, lambda name: storage.rename(join_path(files, name), join_path(self.path, name)), waiting)
+        storage.write_text(join_path(self.path, _SUCCESS))
+        spark.catalog.refreshByPath(self.path)
         dataset = self.path.removeprefix(join_path(storage.qualify(lake.root), ""))
         entry = {"dataset": dataset, "rows_deleted": self.rows_deleted, "rows_changed": self.rows_changed}
         storage.write_text(lake.progress(_RECEIPTS, _OPEN, f"{staging.rpartition('-')[2]}.json"), json.dumps(entry))
         storage.write_text(join_path(staging, _PLAN))
 
+    def _files(self, staging: str) -> str:
+        return join_path(staging, "files.csv" if self.is_csv else "files")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.is_csv:
+            write_csv(rows, path)
+        else:
+            write_parquet(rows, path, partition_by=self.partition_by)
+
 
 @dataclass(frozen=True)
 class _Eraser:
@@ -140,6 +160,7 @@ class _Eraser:
     spark: SparkSession
     lake: Lake
     keys: dict[str, DataFrame]
+    sieves: dict[str, KeySieve]
 
     def release_erased(self, folder: str) -> None:
         table = gold.gold_table(self.spark, self.lake, folder)
@@ -152,8 +173,7 @@ class _Eraser:
         storage, (rows, *counts) = Storage(self.spark), erased
         plan = _Rewrite(dataset.path, dataset.is_csv, partition_columns(self.spark, dataset.path), *counts)
         with storage.temporary_folder(self.lake.progress("erasure"), keep_after_failure=True) as staging:
-            write_parquet(rows, join_path(staging, "rows"))
-            storage.write_text(join_path(staging, _PLAN), json.dumps(asdict(plan)))
+            plan.stage(rows, staging)
             plan.finish(self.spark, self.lake, staging)
 
     def _erased(self, dataset: _Dataset) -> tuple[DataFrame, int, int] | None:
@@ -166,25 +186,37 @@ class _Eraser:
         rows = dataset.read(self.spark)
         personal = personal_columns(rows.columns)
         holds_any = F.greatest(F.lit(False), *map(F.isnotnull, personal))
-        affected = lookup(rows.where(holds_any), self.keys[key], key, "left_semi").count()
+        doubtful, untouched = self.sieves[key].split(rows)
+        affected = lookup(doubtful.where(holds_any), self.keys[key], key, "left_semi").count()
         if not affected:
             return None
-        marked = lookup(rows, self.keys[key].withColumn(_EXPIRED, F.lit(True)), key)
+        marked = lookup(doubtful, self.keys[key].withColumn(_EXPIRED, F.lit(True)), key)
         if "order_id" not in columns:
-            return marked.where(F.isnull(_EXPIRED)).select(rows.columns), affected, 0
+            return untouched.union(marked.where(F.isnull(_EXPIRED)).select(rows.columns)), affected, 0
         blanked = marked.withColumns({name: F.when(F.isnull(_EXPIRED), F.col(name)) for name in personal})
-        return blanked.select(rows.columns), 0, affected
+        return untouched.union(blanked.select(rows.columns)), 0, affected
 
 
-def _expired_keys(spark: SparkSession, bronze: Bronze, before: str, store: Store) -> dict[str, DataFrame]:
+def _expired_keys(
+    spark: SparkSession, bronze: Bronze, before: str, store: Store
+) -> tuple[dict[str, DataFrame], dict[str, KeySieve]]:
     tables = bronze.read(spark, ["shop_orders", "order_reviews"])
     is_old = (field("purchase_date") < F.lit(before).cast("date")).eqNullSafe(True)
     orders = store(tables["shop_orders"].select("order_id", "customer_id", is_old.alias("is_old")))
     buyers = orders.dropna(subset="customer_id").groupBy("customer_id").agg(F.every("is_old").alias("has_expired"))
-    customers = store(buyers.where("has_expired").select("customer_id"))
-    their_orders = store(only_matching(orders, customers, "customer_id").select("order_id").distinct())
-    reviews = only_matching(tables["order_reviews"], their_orders, "order_id").select("review_id").distinct()
-    return {"customer_id": customers, "order_id": their_orders, "review_id": store(reviews)}
+    keys, sieves = {}, {}
+
+    def note(rows: DataFrame, key: str) -> None:
+        keys[key] = store(rows.select(key).distinct())
+        sieves[key] = KeySieve.of(keys[key], key, store)
+
+    def expired(rows: DataFrame, key: str) -> DataFrame:
+        return only_matching(sieves[key].split(rows)[0], keys[key], key)
+
+    note(buyers.where("has_expired"), "customer_id")
+    note(expired(orders, "customer_id"), "order_id")
+    note(expired(tables["order_reviews"], "order_id"), "review_id")
+    return keys, sieves
 
 
 def _datasets(spark: SparkSession, lake: Lake) -> list[_Dataset]:
