@@ -22,10 +22,11 @@ from cartlake.models import training
 from cartlake.operators.joins import lookup
 from cartlake.plans.gold import publish_gold_table
 from cartlake.plans.places import prefix_positions, with_position
+from cartlake.schemas import COPY_KEYS
 from cartlake.session import side_by_side
 from cartlake.sources.parquet_files import write_parquet
 from cartlake.sources.storage import join_path
-from cartlake.workspace import pin, pin_as_table
+from cartlake.workspace import COMPACT, pin, pin_as_table
 
 _FEATURES = {
     "distance": "sqrt(km)",
@@ -49,6 +50,7 @@ _ORDER_FIELDS = (
     "delivery_days",
     "delay_days",
 )
+_ITEM_FIELDS = ("product_id", "seller_id", "freight_value")
 _OPEN_STATUSES = ("created", "approved", "shipped")
 
 
@@ -93,13 +95,14 @@ def parcels(market: Marketplace, orders: DataFrame) -> DataFrame:
     customers = with_position(market.customers("customer_zip_code_prefix", "customer_state"), positions, "customer")
     sellers = with_position(market.sellers("seller_zip_code_prefix", "seller_state"), positions, "seller")
 
-    items = market.with_product(market.items("product_id", "seller_id", "freight_value"), "product_weight_g")
-    loads = items.groupBy("order_id", "seller_id").agg(
-        F.count("*").alias("units"), F.max("product_weight_g").alias("grams"), F.max("freight_value").alias("freight")
-    )
-    # With an empty row for every order an inner join does, and Spark can split that for an order with many sellers.
-    padded = lookup(loads, sellers, "seller_id").unionByName(orders.select("order_id"), allowMissingColumns=True)
-    joined = lookup(padded, lookup(orders, customers, "customer_id"), "order_id", "inner")
+    addressed = lookup(orders, customers, "customer_id")
+    if market.spreads_by_order("order_items"):
+        joined = addressed.join(_loads_by_order(market, sellers), "order_id", "left")
+    else:
+        loads = _loads(market.with_product(market.items(*_ITEM_FIELDS), "product_weight_g"))
+        # With an empty row for every order an inner join does, and Spark can split that for an order with many sellers.
+        padded = lookup(loads, sellers, "seller_id").unionByName(orders.select("order_id"), allowMissingColumns=True)
+        joined = lookup(padded, addressed, "order_id", "inner")
     return joined.select(
         *orders.columns,
         "seller_id",
@@ -176,7 +179,7 @@ def open_order_outlook(spark: SparkSession, data_dir: str, lake_root: str | None
     market, lake = Marketplace(spark, data_dir), Lake.at(spark, lake_root)
     is_open = F.col("order_status").isin(*_OPEN_STATUSES)
     orders = market.orders(*_ORDER_FIELDS, "order_status", where=is_open | is_delivered())
-    known = pin_as_table(parcels(market, orders.dropna(subset="purchased_at")))
+    known = pin_as_table(parcels(market, orders.dropna(subset="purchased_at")).drop("customer_id"), COMPACT)
     past, under_way = known.where(is_delivered()), known.where(is_open)
     questions = {"outlook_days": _how_many_days(), "outlook_lateness": _whether_late()}
 
@@ -193,10 +196,31 @@ def open_order_outlook(spark: SparkSession, data_dir: str, lake_root: str | None
     return publish_gold_table(outlook, lake, "open_order_outlook")
 
 
+def _loads(items: DataFrame, *kept: str) -> DataFrame:
+    return items.groupBy("order_id", "seller_id", *kept).agg(
+        F.count("*").alias("units"), F.max("product_weight_g").alias("grams"), F.max("freight_value").alias("freight")
+    )
+
+
+def _loads_by_order(market: Marketplace, sellers: DataFrame) -> DataFrame:
+    """`_loads` with their sellers, in one shuffle per join and partitioned by order. No order may be hot.
+
+    Then there is no flood of copies either, so they can be merged where the join to the products has put them.
+    """
+    items = market.table("order_items").select(*COPY_KEYS["order_items"], *_ITEM_FIELDS).dropna(subset="order_id")
+    per_product = _loads(market.with_product(items, "product_weight_g").distinct(), "product_id")
+    sellers = sellers.drop("seller_zip_code_prefix")
+    placed = lookup(per_product, sellers, "seller_id").repartition("order_id")
+    return placed.groupBy("order_id", *sellers.columns).agg(
+        F.sum("units").alias("units"), *(F.max(name).alias(name) for name in ("grams", "freight"))
+    )
+
+
 def _backtest(market: Marketplace, question: _Question, cutoff: str, folder: str) -> DataFrame:
     """Fit on the orders before the cutoff; return the later ones as `order_id`, `outcome` and `answer`."""
     orders = market.delivered_orders(*_ORDER_FIELDS).withColumn("outcome", question.outcome)
-    known = pin_as_table(parcels(market, orders.dropna(subset=["purchased_at", "outcome"])))
+    usable = orders.dropna(subset=["purchased_at", "outcome"])
+    known = pin_as_table(parcels(market, usable).drop("customer_id"), COMPACT)
     is_past = training.is_before("purchased_at", cutoff)
     return _learn_and_answer(question, known.where(is_past), known.where(~is_past), folder, "outcome")
 
