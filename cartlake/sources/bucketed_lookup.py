@@ -5,7 +5,8 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import fits_broadcast
+from cartlake.operators.joins import lookup, lookup_in_place
+from cartlake.operators.skew import estimated_bytes, fits_broadcast, hot_keys
 from cartlake.sources.catalog import sql_string
 from cartlake.sources.parquet_files import is_complete
 from cartlake.sources.storage import Storage, join_path
@@ -26,6 +27,19 @@ class BucketedLookup:
         if not fits_broadcast(dimension):
             self._prepare(source, folder)
 
+    def add_to(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+        """Left-join the dimension to `rows`, which have the keys of a stored batch.
+
+        A large batch travels to the buckets itself, unless they are too few to share its work.
+        """
+        if not self._buckets or fits_broadcast(batch):
+            return lookup(rows, self.rows_for(batch), self.key)
+        if estimated_bytes(batch) > 4 * _BUCKET_BYTES * self._buckets:
+            return lookup(rows, self._rows, self.key)
+        if batch.agg(F.approx_count_distinct(self.key)).first()[0] < self._buckets:
+            return lookup(rows, self.rows_for(batch), self.key)
+        return lookup_in_place(rows, self._rows, hot_keys(batch, self.key)[self.key])
+
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """Enough of the dimension to join a stored batch to.
 

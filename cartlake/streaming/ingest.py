@@ -87,7 +87,7 @@ class ItemEnrichment(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         enriched = batch
         for dimension in self._lookups:
-            enriched = lookup(enriched, dimension.rows_for(batch), dimension.key)
+            enriched = dimension.add_to(enriched, batch)
         self._table.write(number, lookup(enriched, self._translations, "product_category_name"))
 
     def read(self) -> DataFrame:
