@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.digests import digest
 from cartlake.functions.geo import great_circle_km
 from cartlake.functions.times import days_between, seconds_between
 from cartlake.lake import Lake
@@ -129,7 +130,9 @@ def fit_delivery_model(past: DataFrame, learner: Estimator, folder: str) -> None
     record = record.withColumn("overall_days", past.agg(F.avg("handling_days")).scalar())
     record = write_parquet(record, join_path(folder, "seller_record"))
 
-    examples = pin(_order_features(past, record, F.col("handling_days"), "label"))
+    # Training only has to tell ids apart, and they are most of what it shuffles.
+    past, record = _with_digests(past, "order_id", "seller_id"), _with_digests(record, "seller_id")
+    examples = pin(_order_features(past, record, F.col("handling_days"), "label").drop("order_id"))
     stages = [
         training.mean_filler(examples, _FEATURES),
         StringIndexer(inputCol="destination", outputCol="destination_number", handleInvalid="keep"),
@@ -250,6 +253,10 @@ def _order_features(rows: DataFrame, record: DataFrame, own_days: Column, *kept:
     )
 
 
+def _with_digests(rows: DataFrame, *ids: str) -> DataFrame:
+    return rows.withColumns({name: F.when(F.isnotnull(name), digest(name)) for name in ids})
+
+
 def _state_code(state: str) -> Column:
     """A state as two capital letters, else null, which also bounds the model's size."""
     code = F.upper(F.trim(state))
