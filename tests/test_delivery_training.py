@@ -10,7 +10,7 @@ from cartlake.workspace import pin
 from tests.comparing import executed_plan
 
 
-@pytest.mark.parametrize("model", [delivery.delivery_days_model])
+@pytest.mark.parametrize("model", [delivery.delivery_days_model, delivery.late_delivery_risk_model])
 def test_training_shuffles_numbers_for_ids_and_predicts_the_same(spark, awkward_tables, monkeypatch, model):
     plans = []
 
