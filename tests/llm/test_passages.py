@@ -163,3 +163,51 @@ def test_exact_hashes_alone_find_a_quote_from_a_near_copy(spark, monkeypatch):
         first = own(f"text{number}w", 200)
         texts += [first, replaced(first, 90, 110), replaced(first, 90, 110)[73:128]]
     assert sum(len(cut) == 55 for cut in cut_words(spark, texts)[2::3]) == 60
+
+
+def edited(generator, words, vocabulary):
+    words = list(words)
+    for _ in range(generator.randrange(5)):
+        at, source = generator.randrange(len(words)), generator.randrange(len(words))
+        new = generator.choice([[generator.randrange(vocabulary)], words[source : source + generator.randrange(12)]])
+        words[at : at + generator.randrange(3)] = new
+    return words
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(min_words=12, width=3, similarity=0.7)])
+def test_pairs_compared_together_have_the_spans_that_they_have_alone(monkeypatch, rule):
+    generator, pairs = random.Random(0), []
+    for vocabulary in [2, 4, 30, 10_000] * 150:
+        words = generator.choices(range(vocabulary), k=generator.randrange(60, 200))
+        pairs.append([edited(generator, words, vocabulary) for _ in range(2)])
+    sides = [Lists(np.concatenate(side).astype(np.int32), bounds_of(list(map(len, side)))) for side in zip(*pairs)]
+    together = passages._answers(*sides, rule)
+    monkeypatch.setattr(passages, "_LONG_REQUEST", 0)
+    assert together == passages._answers(*sides, rule)
+    assert 300 < sum(map(bool, together[0]))
+
+
+def test_a_family_of_versions_is_not_compared_pair_by_pair(monkeypatch):
+    generator, rule = random.Random(0), PassageRule()
+    versions = [edited(generator, range(60), 10**6) for _ in range(150)]
+    as_words = [np.array(words, np.int32) for words in versions]
+    expected = {
+        (number, at)
+        for number, words in enumerate(as_words)
+        for earlier in as_words[:number]
+        for start, stop, _ in passages._similar_spans(words, earlier, rule)
+        for at in range(start, stop)
+    }
+
+    monkeypatch.delattr(passages, "_similar_spans")
+    whole = {"start": 0, "first": 0, "last": 100}
+    seekers = [{"doc_id": number, **whole, "words": words, "cuts": [0, 0]} for number, words in enumerate(versions)]
+    holders = [{"doc_id": number, "words": words} for number, words in enumerate(versions)]
+    seeking, holding = (
+        pa.ListArray.from_arrays(bounds, pa.RecordBatch.from_pylist(rows * 2).to_struct_array())
+        for bounds, rows in [([0, 150, 150, 300], seekers), ([0, 150, 300, 300], holders)]
+    )
+    found = passages._Search(seeking, holding, rule).passages()
+    assert expected and {(number, at) for number, start, stop, *_ in found for at in range(start, stop)} == expected
+    for one_sided in (slice(1, 2), slice(2, 3)):
+        assert not list(passages._Search(seeking[one_sided], holding[one_sided], rule).passages())
