@@ -18,9 +18,11 @@ from cartlake.functions.digests import digest
 from cartlake.functions.geo import great_circle_km
 from cartlake.functions.times import days_between, seconds_between
 from cartlake.lake import Lake
-from cartlake.marketplace import Marketplace, is_delivered
+from cartlake.marketplace import Marketplace, field, is_delivered
 from cartlake.models import training
 from cartlake.operators.joins import lookup
+from cartlake.operators.skew import hot_keys
+from cartlake.operators.stacking import stack
 from cartlake.plans.gold import publish_gold_table
 from cartlake.plans.places import prefix_positions, with_position
 from cartlake.schemas import COPY_KEYS
@@ -90,16 +92,20 @@ def _whether_late() -> _Question:
 def parcels(market: Marketplace, orders: DataFrame) -> DataFrame:
     """One row per order and seller with what is known at purchase; an order without items has one empty row.
 
-    `orders` have `order_id`, `customer_id`, `purchased_at` and `promised_date`. Other columns are kept.
+    `orders` have `order_id`, `customer_id`, `purchased_at` and `promised_date`. Other columns are kept, and
+    copies of an order count once.
     """
     positions = pin_as_table(prefix_positions(market))
     customers = with_position(market.customers("customer_zip_code_prefix", "customer_state"), positions, "customer")
     sellers = with_position(market.sellers("seller_zip_code_prefix", "seller_state"), positions, "seller")
 
-    addressed = lookup(orders, customers, "customer_id")
     if market.spreads_by_order("order_items"):
+        # The shuffle that brings the orders to their items also merges their copies.
+        addressed = lookup(orders, customers, "customer_id").dropDuplicates(["order_id"])
         joined = addressed.join(_loads_by_order(market, sellers), "order_id", "left")
     else:
+        orders = orders.dropDuplicates(["order_id"])
+        addressed = lookup(orders, customers, "customer_id")
         loads = _loads(market.with_product(market.items(*_ITEM_FIELDS), "product_weight_g"))
         # With an empty row for every order an inner join does, and Spark can split that for an order with many sellers.
         padded = lookup(loads, sellers, "seller_id").unionByName(orders.select("order_id"), allowMissingColumns=True)
@@ -181,8 +187,8 @@ def open_order_outlook(spark: SparkSession, data_dir: str, lake_root: str | None
     """
     market, lake = Marketplace(spark, data_dir), Lake.at(spark, lake_root)
     is_open = F.col("order_status").isin(*_OPEN_STATUSES)
-    orders = market.orders(*_ORDER_FIELDS, "order_status", where=is_open | is_delivered())
-    known = pin_as_table(parcels(market, orders.dropna(subset="purchased_at")).drop("customer_id"), COMPACT)
+    orders = _orders_with_copies(market, is_open | is_delivered(), "order_status")
+    known = pin_as_table(parcels(market, orders).dropna(subset="purchased_at").drop("customer_id"), COMPACT)
     past, under_way = known.where(is_delivered()), known.where(is_open)
     questions = {"outlook_days": _how_many_days(), "outlook_lateness": _whether_late()}
 
@@ -199,6 +205,10 @@ def open_order_outlook(spark: SparkSession, data_dir: str, lake_root: str | None
     return publish_gold_table(outlook, lake, "open_order_outlook")
 
 
+def _orders_with_copies(market: Marketplace, where: Column, *fields: str) -> DataFrame:
+    return market.table("shop_orders").where(where).select("order_id", *map(field, (*_ORDER_FIELDS, *fields)))
+
+
 def _loads(items: DataFrame, *kept: str) -> DataFrame:
     return items.groupBy("order_id", "seller_id", *kept).agg(
         F.count("*").alias("units"), F.max("product_weight_g").alias("grams"), F.max("freight_value").alias("freight")
@@ -209,9 +219,17 @@ def _loads_by_order(market: Marketplace, sellers: DataFrame) -> DataFrame:
     """`_loads` with their sellers, in one shuffle per join and partitioned by order. No order may be hot.
 
     Then there is no flood of copies either, so they can be merged where the join to the products has put them.
+    If Spark had to split that join for a best seller, merging would shuffle all items twice more. So the items of
+    hot products are spread by order instead, and get their weights by a broadcast.
     """
     items = market.table("order_items").select(*COPY_KEYS["order_items"], *_ITEM_FIELDS).dropna(subset="order_id")
-    per_product = _loads(market.with_product(items, "product_weight_g").distinct(), "product_id")
+    products, hot = market.products("product_weight_g"), hot_keys(items, "product_id")["product_id"]
+
+    def weighed(part: DataFrame, groups_fit: bool) -> DataFrame:
+        weights = products if groups_fit else F.broadcast(hot.join(products, "left_semi"))
+        return part.repartition("product_id" if groups_fit else "order_id").join(weights, "product_id", "left")
+
+    per_product = stack(_loads(weighed(part, fit).distinct(), "product_id") for part, fit in hot.parts(items))
     sellers = sellers.drop("seller_zip_code_prefix")
     placed = lookup(per_product, sellers, "seller_id").repartition("order_id")
     return placed.groupBy("order_id", *sellers.columns).agg(
@@ -221,9 +239,8 @@ def _loads_by_order(market: Marketplace, sellers: DataFrame) -> DataFrame:
 
 def _backtest(market: Marketplace, question: _Question, cutoff: str, folder: str) -> DataFrame:
     """Fit on the orders before the cutoff; return the later ones as `order_id`, `outcome` and `answer`."""
-    orders = market.delivered_orders(*_ORDER_FIELDS).withColumn("outcome", question.outcome)
-    usable = orders.dropna(subset=["purchased_at", "outcome"])
-    known = pin_as_table(parcels(market, usable).drop("customer_id"), COMPACT)
+    delivered = parcels(market, _orders_with_copies(market, is_delivered())).withColumn("outcome", question.outcome)
+    known = pin_as_table(delivered.dropna(subset=["purchased_at", "outcome"]).drop("customer_id"), COMPACT)
     is_past = training.is_before("purchased_at", cutoff)
     return _learn_and_answer(question, known.where(is_past), known.where(~is_past), folder, "outcome")
 
